@@ -13,6 +13,7 @@ SAFETY_HOURS = 4
 
 REPORT_DAY = date(2025, 9, 8)
 ORDER_SEASON = DayRange(date(2025, 7, 14), date(2025, 9, 7))
+DEMAND_DAYS = DayRange(date(2025, 8, 11), date(2025, 9, 7))
 BACKFILL_DAYS = DayRange(date(2025, 8, 11), date(2025, 8, 24))
 
 MONTH_WINDOW = ChangeWindow(datetime(2025, 8, 1), datetime(2025, 8, 31, 23, 59, 59))

@@ -7,12 +7,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockmart.functions.choices import all_of, any_of, classify
 from dockmart.functions.periods import DayRange
 
+_DATE_PARTS = ("cc", "yy", "mm", "dd")
+
 
 @dataclass(frozen=True)
 class SplitTime:
@@ -25,7 +27,7 @@ class SplitTime:
 
     def date_parts(self) -> list[Column]:
         """Century, year, month and day as stored."""
-        return [F.col(self.prefix + part) for part in ("cc", "yy", "mm", "dd")]
+        return [F.col(self.prefix + part) for part in _DATE_PARTS]
 
     def hms(self) -> Column:
         """The time of day as stored."""
@@ -33,14 +35,13 @@ class SplitTime:
 
     def day(self) -> Column:
         """The date, or null unless the calendar has it."""
-        zero = F.lit(0)
-        return self._at(zero, zero, zero).cast("date")
+        return F.expr(self._timestamp("0", "0", "0")).cast("date")
 
     def time(self) -> Column:
         """The timestamp, or null unless both the date and the time of day exist."""
-        hms = self.hms()
-        hour, minute, second = (hms / 10000).cast("int"), (hms / 100).cast("int") % 100, hms % 100
-        return F.when((hms >= 0) & (second < 60), self._at(hour, minute, second))
+        hms = self.prefix + "hms"
+        time = self._timestamp(f"int({hms} div 10000)", f"int({hms} div 100 % 100)", f"{hms} % 100")
+        return F.expr(f"CASE WHEN {hms} >= 0 AND {hms} % 100 < 60 THEN {time} END")
 
     def status(self) -> Column:
         """'VALID', or the first reason why there is no timestamp."""
@@ -53,14 +54,19 @@ class SplitTime:
         }
         return classify(rules, otherwise="VALID")
 
-    def within(self, days: DayRange) -> Column:
-        """Whether the stored numbers lie in ``days``, phrased so that Parquet statistics can skip files."""
-        return self._on_or(operator.gt, days.first) & self._on_or(operator.lt, days.last)
+    def dated(self, rows: DataFrame, days: DayRange | None = None) -> DataFrame:
+        """The ``rows`` that have a valid date, within ``days`` if given, with that date as ``day``.
+
+        The range is put to the stored numbers, so that Parquet statistics can skip files.
+        """
+        if days is not None:
+            rows = rows.where(self._on_or(operator.gt, days.first) & self._on_or(operator.lt, days.last))
+        return rows.withColumn("day", self.day()).where(F.col("day").isNotNull())
 
-    def _at(self, hour: Column, minute: Column, second: Column) -> Column:
-        century, year, month, day = self.date_parts()
-        time = F.try_make_timestamp_ntz(century * 100 + year, month, day, hour, minute, second)
-        return F.when(century.between(1, 99) & year.between(0, 99), time)
+    def _timestamp(self, hour: str, minute: str, second: str) -> str:
+        century, year, month, day = (self.prefix + part for part in _DATE_PARTS)
+        time = f"try_make_timestamp_ntz({century} * 100 + {year}, {month}, {day}, {hour}, {minute}, {second})"
+        return f"CASE WHEN {century} >= 1 AND {century} <= 99 AND {year} >= 0 AND {year} <= 99 THEN {time} END"
 
     def _on_or(self, beyond: Callable[[Column, int], Column], bound: date) -> Column:
         limits = [*divmod(bound.year, 100), bound.month, bound.day]

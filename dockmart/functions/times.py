@@ -36,7 +36,7 @@ def latest_change(*times: Column | str, floor: datetime = NEVER_CHANGED) -> Colu
 
 def plus_hours(time: Column, hours: Column | int) -> Column:
     """``time`` moved by a whole number of hours, which may be negative."""
-    return time + F.make_dt_interval(hours=F.lit(hours).cast("int"))
+    return time + F.lit(hours).cast("interval hour")
 
 
 def hour_start(time: Column) -> Column:

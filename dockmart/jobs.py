@@ -12,6 +12,7 @@ from dockmart.loading.replays import (
     vas_billing_load,
     vas_billing_load_by_code,
 )
+from dockmart.loading.sync import vas_billing_sync
 from dockmart.models.item_volume import item_volume_estimate
 from dockmart.models.packing_risk import late_packing_risk
 from dockmart.plans.audits.change_windows import change_window_any_all, changed_preps_recompute
@@ -29,11 +30,12 @@ from dockmart.plans.billing.reports import vas_monthly_statement, vas_unbilled_s
 from dockmart.plans.billing.services import order_line_slots, vas_service_lines
 from dockmart.plans.inbound.fact import inbound_fact, inbound_window
 from dockmart.plans.inbound.received import inbound_received
-from dockmart.plans.inbound.reports import dock_to_stock_times, inbound_discrepancies
-from dockmart.plans.items.barcodes import barcode_item_groups, latest_barcode, latest_barcode_ties
+from dockmart.plans.inbound.reports import appointment_punctuality, dock_to_stock_times, inbound_discrepancies
+from dockmart.plans.items.barcodes import barcode_item_groups, latest_barcode, latest_barcode_ties, unscannable_barcodes
 from dockmart.plans.items.fact import item_master_fact, item_master_window
 from dockmart.plans.outbound.fact import outbound_fact, outbound_window
 from dockmart.plans.outbound.instructions import outbound_vas_summary, prep_comments
+from dockmart.plans.outbound.lead_times import carrier_punctuality, order_cycle_times
 from dockmart.plans.outbound.lines import outbound_quantities, prep_line_rollup
 from dockmart.plans.outbound.reports import (
     daily_prep_backlog,
@@ -56,15 +58,17 @@ from dockmart.plans.productivity.report import daily_productivity_report, produc
 from dockmart.plans.stock.fact import stock_fact, stock_positions, stock_window
 from dockmart.plans.stock.journal import daily_stock_balance, stock_ledger_reconciliation
 from dockmart.plans.stock.places import stock_storage_areas
-from dockmart.plans.stock.reports import sku_pick_classes, stock_ageing
+from dockmart.plans.stock.reports import sku_pick_classes, stock_ageing, stock_days_of_cover
 from dockmart.plans.stock.visibility import stock_visibility
 from dockmart.plans.yard.reports import yard_dwell_daily, yard_hourly_occupancy
 from dockmart.plans.yard.timeline import yard_timeline
-from dockmart.streaming.billing import stream_billing_refresh
-from dockmart.streaming.inbound import stream_inbound_matching
-from dockmart.streaming.stock import stream_stock_upsert
-from dockmart.streaming.throughput import stream_hourly_throughput
-from dockmart.streaming.yard import stream_yard_status
+from dockmart.sources.extracts import land_order_lines
+from dockmart.sources.remote import land_billing_sources
+from dockmart.streaming.billing import BILLING_STREAM, stream_billing_refresh
+from dockmart.streaming.inbound import MATCHING_STREAM, stream_inbound_matching
+from dockmart.streaming.stock import STOCK_STREAM, stream_stock_upsert
+from dockmart.streaming.throughput import THROUGHPUT_STREAM, stream_hourly_throughput
+from dockmart.streaming.yard import YARD_STREAM, stream_yard_status
 
 AREAS = {
     "billing": [
@@ -79,9 +83,23 @@ AREAS = {
         vas_monthly_statement,
         vas_unbilled_services,
     ],
-    "inbound": [inbound_fact, inbound_window, inbound_received, inbound_discrepancies, dock_to_stock_times],
+    "inbound": [
+        inbound_fact,
+        inbound_window,
+        inbound_received,
+        inbound_discrepancies,
+        dock_to_stock_times,
+        appointment_punctuality,
+    ],
     "yard": [yard_timeline, yard_dwell_daily, yard_hourly_occupancy],
-    "items": [item_master_fact, item_master_window, latest_barcode, latest_barcode_ties, barcode_item_groups],
+    "items": [
+        item_master_fact,
+        item_master_window,
+        latest_barcode,
+        latest_barcode_ties,
+        barcode_item_groups,
+        unscannable_barcodes,
+    ],
     "stock": [
         stock_fact,
         stock_window,
@@ -91,6 +109,7 @@ AREAS = {
         stock_ledger_reconciliation,
         daily_stock_balance,
         stock_ageing,
+        stock_days_of_cover,
         sku_pick_classes,
     ],
     "outbound": [
@@ -111,6 +130,8 @@ AREAS = {
         order_fulfilment,
         packing_punctuality,
         daily_prep_backlog,
+        order_cycle_times,
+        carrier_punctuality,
     ],
     "productivity": [
         daily_productivity_report,
@@ -127,6 +148,7 @@ AREAS = {
         mart_refresh,
         vas_billing_load,
         vas_billing_load_by_code,
+        vas_billing_sync,
         outbound_load,
         inbound_load,
         stock_load,
@@ -157,6 +179,10 @@ AREAS = {
         stream_billing_refresh,
     ],
     "models": [late_packing_risk, item_volume_estimate],
+    "sources": [land_order_lines, land_billing_sources],
 }
 
 JOBS = {job.__name__: job for jobs in AREAS.values() for job in jobs}
+
+# The stream jobs above replay a source's history. These run the same streams on a live feed.
+STREAMS = {job.name: job for job in (STOCK_STREAM, YARD_STREAM, THROUGHPUT_STREAM, MATCHING_STREAM, BILLING_STREAM)}

@@ -13,21 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import SAFETY_HOURS
-from dockmart.functions.choices import none_null
-from dockmart.functions.times import NEVER_CHANGED, latest_change, wall_clock
+from dockmart.functions.choices import classify, none_null
+from dockmart.functions.times import NEVER_CHANGED, wall_clock
 from dockmart.operators.merge import MergeRule
-from dockmart.operators.quality import fits, refusal_reason
-from dockmart.operators.ranking import first_per_key
-from dockmart.operators.reshape import stack
+from dockmart.operators.quality import refusal_reason
+from dockmart.operators.ranking import flag_first_per_key
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.control import ControlTable, LoadState
-from dockmart.storage.layout import Field, Layout
+from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
 from dockmart.storage.workspace import staged
 
 log = logging.getLogger(__name__)
 
-_ROW_ID = "_row_id"
+# What becomes of a row that a run takes.
+_MERGED, _BEATEN, _REJECTED = "merged", "beaten", "rejected"
 
 
 class NullKeys(Enum):
@@ -40,7 +40,7 @@ class NullKeys(Enum):
 
 @dataclass(frozen=True)
 class Scope:
-    """How to avoid building a whole fact whose change time is known only after its joins and sums.
+    """How to build just the part of a fact that has changed, instead of building all and filtering.
 
     Attributes:
         changed_keys: the keys whose inputs changed at or after a time. It may name too many, never too few.
@@ -84,10 +84,10 @@ class RunResult:
     run: int
     mark_before: datetime
     mark_after: datetime
-    taken: int
-    inserted: int
-    updated: int
-    set_aside: int
+    taken: int = 0
+    inserted: int = 0
+    updated: int = 0
+    set_aside: int = 0
 
 
 class IncrementalLoad:
@@ -95,9 +95,9 @@ class IncrementalLoad:
 
     Beside its ``fact`` it keeps the rows that lost on their key (``conflicts``) and those that did not fit
     (``rejects``). All its state is in those tables and the ``control`` table, so a run that stops at any
-    point is finished by simply running again. The fact is published under the run's label, which keeps a
-    second attempt from merging twice, and the new mark is read from what was published, so it can never
-    be ahead of it.
+    point is finished by simply running again. The fact is published together with the run's number, which
+    keeps a second attempt from merging twice, and the new mark is read from what was published, so it can
+    never be ahead of it.
     """
 
     def __init__(self, spark: SparkSession, spec: LoadSpec, mart: str, safety_hours: int = SAFETY_HOURS) -> None:
@@ -108,9 +108,9 @@ class IncrementalLoad:
         self.overlap = timedelta(hours=safety_hours)
 
         folder = f"{mart}/{spec.name}"
-        aside = spec.layout.plus(Field("run", "int")).partitioned_by("run")
+        aside = spec.layout.plus(Field("run", "int")).unpartitioned()
         self.control = ControlTable(spark, mart)
-        self.fact = Table(spark, f"{folder}/fact", spec.layout.plus(Field("first_run", "int"), Field("last_run", "int")))
+        self.fact = Table(spark, f"{folder}/fact", spec.layout.plus(*columns("int", "first_run", "last_run")))
         self.conflicts = Table(spark, f"{folder}/conflicts", aside)
         self.rejects = Table(spark, f"{folder}/rejects", aside.plus(Field("reason")))
 
@@ -118,16 +118,12 @@ class IncrementalLoad:
         """Take the rows that changed since the mark, less the overlap, and merge them into the fact."""
         before = self.control.state(self.spec.name)
         run = before.last_run + 1
-        for table in (self.fact, self.conflicts, self.rejects):
-            table.create_if_missing()
-
-        label = f"run {run}"
-        if self.fact.version().label != label:
+        self.fact.create_if_missing()
+        if self.fact.version().notes.get("run") != run:
             with self._slice(Replica.of(self.spark, source), before.mark - self.overlap) as taken:
-                if not taken.isEmpty():
-                    self._merge(self._winners(self._accepted(taken, run), run), run, label)
+                self._store(taken, run)
 
-        result = self._tally(run, before.mark)
+        result = self._published(run, before.mark)
         self.control.record(self.spec.name, LoadState(result.mark_after, run))
         log.info("%s", result)
         return result
@@ -139,7 +135,7 @@ class IncrementalLoad:
 
     @contextmanager
     def _slice(self, replica: Replica, since: datetime) -> Iterator[DataFrame]:
-        """The rows to load, staged so that all later steps agree on them even if the sources move on."""
+        """The rows to load and their outcomes, staged so that all later steps agree even if the sources move on."""
         scope = self.spec.scope
         with ExitStack() as stage:
             if scope and since > NEVER_CHANGED:
@@ -147,44 +143,51 @@ class IncrementalLoad:
             else:
                 rows = self.spec.rows(self.spark, replica)
             taken = rows.where(F.col("updated_ts") >= wall_clock(since))
-            yield stage.enter_context(staged(taken.withColumn(_ROW_ID, F.monotonically_increasing_id())))
-
-    def _accepted(self, taken: DataFrame, run: int) -> DataFrame:
-        layout = self.spec.layout
-        if not layout.has_limits:
-            return taken
-        _set_aside(self.rejects, taken.where(~fits(layout)).withColumn("reason", refusal_reason(layout)), run)
-        return taken.where(fits(layout))
-
-    def _winners(self, rows: DataFrame, run: int) -> DataFrame:
-        spec = self.spec
-        if spec.tie_break is None:
-            return rows
-        contest: list[Column | str] = list(spec.key)
-        if spec.null_keys is NullKeys.INSERT_ALL:
-            contest.append(F.when(~none_null(spec.key), F.col(_ROW_ID)))
-        winners = first_per_key(rows, contest, [F.desc("updated_ts"), *spec.tie_break()])
-        _set_aside(self.conflicts, rows.join(winners.select(_ROW_ID), _ROW_ID, "left_anti"), run)
-        return winners
-
-    def _merge(self, rows: DataFrame, run: int, label: str) -> None:
-        rule = MergeRule(self.spec.key, keep=["first_run"], nulls_match=self.spec.null_keys is NullKeys.MATCH)
-        self.fact.upsert(rows.withColumns({"first_run": F.lit(run), "last_run": F.lit(run)}), rule, label)
-
-    def _tally(self, run: int, mark: datetime) -> RunResult:
-        written = self.fact.read().where(F.col("last_run") == run).select("updated_ts", "first_run")
-        aside = [table.read().where(F.col("run") == run).select("updated_ts") for table in (self.conflicts, self.rejects)]
-        first_run = F.col("first_run")
-        figures = stack([written, *aside]).agg(
-            latest_change(F.max("updated_ts"), floor=mark).alias("mark_after"),
-            F.count("*").alias("taken"),
-            F.count_if(first_run == run).alias("inserted"),
-            F.count_if(first_run < run).alias("updated"),
-            F.count_if(first_run.isNull()).alias("set_aside"),
+            yield stage.enter_context(staged(_with_outcome(taken, self.spec)))
+
+    def _store(self, taken: DataFrame, run: int) -> None:
+        """Send each row where its outcome says. The fact goes last, so once it is published all are."""
+        tally = taken.groupBy("outcome").agg(F.count("*").alias("rows"), F.max("updated_ts").alias("newest")).collect()
+        counts = {group["outcome"]: group["rows"] for group in tally}
+        numbered = taken.withColumns(dict.fromkeys(["run", "first_run", "last_run"], F.lit(run)))
+
+        for table, outcome in ((self.rejects, _REJECTED), (self.conflicts, _BEATEN)):
+            table.append(numbered.where(F.col("outcome") == outcome) if outcome in counts else None, batch=run)
+        if counts:
+            self.fact.upsert(
+                numbered.where(F.col("outcome") == _MERGED),
+                MergeRule(self.spec.key, keep=["first_run"], nulls_match=self.spec.null_keys is NullKeys.MATCH),
+                run=run,
+                newest=max(group["newest"] for group in tally).isoformat(),
+                taken=sum(counts.values()),
+                merged=counts.get(_MERGED, 0),
+            )
+
+    def _published(self, run: int, mark: datetime) -> RunResult:
+        """What the fact itself records of ``run``. A run with an empty slice has left no trace there."""
+        version = self.fact.version()
+        notes = version.notes
+        if notes.get("run") != run:
+            return RunResult(self.spec.name, run, mark_before=mark, mark_after=mark)
+        return RunResult(
+            self.spec.name,
+            run,
+            mark_before=mark,
+            mark_after=max(mark, datetime.fromisoformat(notes["newest"])),
+            taken=notes["taken"],
+            inserted=notes["merged"] - version.matched_rows,
+            updated=version.matched_rows,
+            set_aside=notes["taken"] - notes["merged"],
         )
-        return RunResult(self.spec.name, run, mark, **figures.first().asDict())
 
 
-def _set_aside(table: Table, rows: DataFrame, run: int) -> None:
-    """Replaces, rather than adds to, what an earlier attempt at the same run set aside."""
-    table.replace_where(F.col("run") == run, rows.withColumn("run", F.lit(run)))
+def _with_outcome(taken: DataFrame, spec: LoadSpec) -> DataFrame:
+    """``taken`` with each row's ``outcome`` and, if it is rejected, the ``reason``."""
+    rows = taken.withColumn("reason", refusal_reason(spec.layout))
+    outcomes = {_REJECTED: F.col("reason") != ""}
+    if spec.tie_break:
+        # With the reason in the key, a rejected row never beats one that fits.
+        rows = flag_first_per_key(rows, [*spec.key, "reason"], [F.desc("updated_ts"), *spec.tie_break()], "_best")
+        competes = none_null(spec.key) if spec.null_keys is NullKeys.INSERT_ALL else F.lit(True)
+        outcomes[_BEATEN] = competes & ~F.col("_best")
+    return rows.withColumn("outcome", classify(outcomes, otherwise=_MERGED))

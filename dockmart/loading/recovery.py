@@ -34,8 +34,8 @@ class StopsBeforeMark(ControlTable):
 class StopsWhileWriting(Table):
     """A fact whose load ends with new files on disk that it never publishes."""
 
-    def write_files(self, rows: DataFrame, *more_rows: DataFrame) -> list[str]:
-        written = super().write_files(rows, *more_rows)
+    def write_files(self, rows: DataFrame) -> list[str]:
+        written = super().write_files(rows)
         raise Interrupted(f"the run stopped with {len(written)} unpublished files")
 
 

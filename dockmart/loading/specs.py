@@ -12,7 +12,7 @@ from dockmart.plans.inbound.fact import INBOUND_LAYOUT, goods_changed_since, inb
 from dockmart.plans.inbound.received import POSITION
 from dockmart.plans.items.fact import ITEM_LAYOUT, item_rows
 from dockmart.plans.outbound.fact import OUTBOUND_LAYOUT, outbound_rows, outbound_rows_of, preps_changed_since
-from dockmart.plans.stock.fact import STOCK_LAYOUT, stock_rows
+from dockmart.plans.stock.fact import STOCK_LAYOUT, stock_rows, stock_rows_of, units_changed_since
 from dockmart.plans.stock.places import STOCK_POSITION
 from dockmart.storage.layout import Field, Layout
 
@@ -69,7 +69,8 @@ BILLING_LOAD_BY_CODE = LoadSpec(
 OUTBOUND_LOAD = LoadSpec(
     name="outbound_load",
     rows=outbound_rows,
-    layout=OUTBOUND_LAYOUT,
+    # The reporting table's three characters would turn away every prep whose customs area is 'EXTRA'.
+    layout=OUTBOUND_LAYOUT.widened(customs_area=5),
     key=["fact_key"],
     null_keys=NullKeys.MATCH,
     feeds=["prep_headers", "prep_lines", "shipments", "stock_units"],
@@ -95,6 +96,7 @@ STOCK_LOAD = LoadSpec(
     null_keys=NullKeys.INSERT_ALL,
     feeds=["stock_units"],
     tie_break=lambda: [F.desc("stock_id")],
+    scope=Scope(units_changed_since, stock_rows_of),
 )
 
 ITEM_LOAD = LoadSpec(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockmart.functions.choices import classify
 from dockmart.operators.joins import lookup
 from dockmart.operators.reshape import stack
 from dockmart.storage.workspace import materialize
@@ -24,16 +25,9 @@ def trace_roots(links: DataFrame) -> DataFrame:
     In each pass an unsettled node adopts the ancestor of its ancestor, which doubles its reach. Any path
     that ends has a node at every distance from that end, so once a pass settles nothing only loops remain.
     """
-    is_root = F.col("parent").isNull()
-    start = links.select(
-        "node",
-        F.coalesce("parent", "node").alias("ancestor"),
-        F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-        F.when(is_root, ROOTED).alias("status"),
-    )
     unsettled = F.col("status").isNull()
     settled: list[DataFrame] = []
-    latest = materialize(start, "ancestors")
+    latest = materialize(_first_step(links), "ancestors")
     before, remaining = None, latest.where(unsettled).count()
     while remaining not in (0, before):
         known = stack([*settled, latest])
@@ -50,13 +44,23 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
 
 
+def _first_step(links: DataFrame) -> DataFrame:
+    """Settle the roots, their children and the orphans. Every other node's ancestor is then a node."""
+    parents = links.select(F.col("node").alias("parent"), F.col("parent").isNull().alias("below_root"))
+    is_root, below_root = F.col("parent").isNull(), F.col("below_root")
+    return lookup(links, parents, ["parent"]).select(
+        "node",
+        F.coalesce("parent", "node").alias("ancestor"),
+        F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
+        classify({ROOTED: is_root | below_root, BROKEN: below_root.isNull()}).alias("status"),
+    )
+
+
 def _jump(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    """The join is an inner one, so that the last few ``nodes`` can be broadcast and ``known`` only scanned."""
     onward = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "status").alias("up"))
-    return lookup(nodes, onward, ["ancestor"]).select(
-        "node",
-        "up.ancestor",
-        (F.col("depth") + F.col("up.depth")).alias("depth"),
-        F.when(F.col("up").isNull(), BROKEN).otherwise(F.col("up.status")).alias("status"),
+    return lookup(nodes, onward, ["ancestor"], "inner").select(
+        "node", "up.ancestor", (F.col("depth") + F.col("up.depth")).alias("depth"), "up.status"
     )
 
 

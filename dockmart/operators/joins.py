@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from dockmart.functions.choices import surely
 from dockmart.functions.periods import ChangeWindow
 
-_KEY_HASH = "_key_hash"
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -25,25 +23,17 @@ def lookup(
     Adaptive execution cuts a hot partition into many tasks, but only in a join that reads straight from
     two shuffles and whose partitioning no later step relies on. A plain join to an aggregate fails the
     first test, and one followed by a grouping on the same key fails the second. Joining on a hash of the
-    key as well gives the join shuffles of its own, so both always hold. The hash also sorts faster than
-    a composite text key.
+    key as well gives the join shuffles of its own, so both always hold.
     """
     _require_same_types(rows, table, on)
-    key_hash = F.xxhash64(*on)
-    renamed = {name: f"_table_{name}" for name in (_KEY_HASH, *on)}
-    condition = [
-        F.col(ours).eqNullSafe(F.col(theirs))
-        if nulls_match and ours != _KEY_HASH
-        else F.col(ours) == F.col(theirs)
-        for ours, theirs in renamed.items()
-    ]
-    right = table.withColumn(_KEY_HASH, key_hash).withColumnsRenamed(renamed)
-    return rows.withColumn(_KEY_HASH, key_hash).join(right, condition, how).drop(_KEY_HASH, *renamed.values())
-
-
-def with_keys_in(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], *, nulls_match: bool = False
-) -> DataFrame:
+    theirs = {name: f"_table_{name}" for name in on}
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"`{name}` {equals} `{theirs[name]}`" for name in on))
+    same_hash = F.xxhash64(*on) == F.xxhash64(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), same_hash & same_key, how).drop(*theirs.values())
+
+
+def with_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose key occurs in ``keys``: how a large table is narrowed to what a change touched."""
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi", nulls_match=nulls_match)
 
@@ -59,9 +49,7 @@ def flag_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str)
     return lookup(rows, present, on).withColumn(flag, surely(F.col(flag)))
 
 
-def changed_with_parent(
-    rows: DataFrame, parents: DataFrame, on: Sequence[str], window: ChangeWindow
-) -> DataFrame:
+def changed_with_parent(rows: DataFrame, parents: DataFrame, on: Sequence[str], window: ChangeWindow) -> DataFrame:
     """The ``rows`` whose own ``change_ts``, or that of their parent, lies in ``window``."""
     flagged = flag_keys_in(rows, parents.where(window.holds("change_ts")), on, "_parent_changed")
     return flagged.where(window.holds("change_ts") | F.col("_parent_changed")).drop("_parent_changed")
@@ -70,6 +58,6 @@ def changed_with_parent(
 def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Equal values of different types hash differently, so they would silently fail to match."""
     for name in on:
-        ours, theirs = left.schema[name].dataType, right.schema[name].dataType
-        if ours.simpleString() != theirs.simpleString():
-            raise TypeError(f"key {name} is {ours.simpleString()} here and {theirs.simpleString()} there")
+        ours, theirs = (side.schema[name].dataType.simpleString() for side in (left, right))
+        if ours != theirs:
+            raise TypeError(f"key {name} is {ours} here and {theirs} there")

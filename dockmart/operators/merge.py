@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.functions.choices import none_null
+from dockmart.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -27,33 +27,30 @@ class MergeRule:
     newer_by: Sequence[str] = ()
     nulls_match: bool = False
 
+    def meet(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Join ``rows`` to the ``others`` that have their key."""
+        return lookup(rows, others, self.key, how, nulls_match=self.nulls_match)
+
 
 def merge_upsert(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """``stored`` after updating the rows that ``changes`` match and inserting the other changes.
 
-    Both have the same columns and at most one row per key that can match.
+    Both have the same columns and at most one row per key that can match. A full outer join would shuffle
+    every stored row. Here they only pass an anti-join, which needs no shuffle when the changes are few.
     """
-    changes = changes.select(*stored.columns)
-    if rule.nulls_match:
-        return _merge_keyed(stored, changes, rule)
-    # Any number of rows may lack a key. They bypass the join, where they would share a partition.
-    keyed = none_null(rule.key)
-    merged = _merge_keyed(stored.where(keyed), changes.where(keyed), rule)
-    return merged.union(stored.where(~keyed)).union(changes.where(~keyed))
-
-
-def _merge_keyed(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        identity = [F.xxhash64(*rule.key).alias("key_hash"), F.struct(*rule.key).alias("key")]
-        return rows.select(*identity, F.struct("*").alias(side))
-
-    def age(row: Column) -> Column:
-        return F.struct(*(row[name].alias(name) for name in rule.newer_by))
-
-    old, new = F.col("old"), F.col("new")
-    accepted = F.when(old.isNull() | (age(new) > age(old)), new) if rule.newer_by else new
-    pairs = packed(stored, "old").join(packed(changes, "new"), ["key_hash", "key"], "full")
-    chosen = pairs.select(F.coalesce(accepted, old).alias("latest"), F.coalesce(old, new).alias("earliest"))
-    return chosen.select(
-        *(f"{'earliest' if name in rule.keep else 'latest'}.`{name}`" for name in stored.columns)
-    )
+    written = _as_written(changes.select(*stored.columns), stored, rule)
+    return rule.meet(stored, written.select(*rule.key), "left_anti").union(written)
+
+
+def _as_written(changes: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
+    """The ``changes`` that take effect, with the values that they inherit from the rows they replace."""
+    if not (rule.keep or rule.newer_by):
+        return changes
+    consulted = F.struct(*dict.fromkeys([*rule.keep, *rule.newer_by])).alias("_stored")
+    paired = rule.meet(changes, stored.select(*rule.key, consulted), "left")
+    old = F.col("_stored")
+    if rule.newer_by:
+        stored_age = F.struct(*(old[name].alias(name) for name in rule.newer_by))
+        paired = paired.where(old.isNull() | (F.struct(*rule.newer_by) > stored_age))
+    inherited = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in rule.keep}
+    return paired.withColumns(inherited).drop("_stored")

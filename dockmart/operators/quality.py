@@ -7,20 +7,13 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.functions.choices import any_of, none_null, surely
+from dockmart.functions.choices import none_null
 from dockmart.functions.measures import only, or_zero, total
 from dockmart.functions.text import is_digits
 from dockmart.operators.reshape import stack
 from dockmart.storage.layout import Field, Layout
 
 
-def fits(layout: Layout) -> Column:
-    """Whether a row keeps to all widths and required columns of ``layout``."""
-    if not layout.has_limits:
-        return F.lit(True)
-    return ~surely(any_of(broken for _, _, broken in _rules(layout)))
-
-
 def violations(layout: Layout) -> Column:
     """A row's offences against the limits of ``layout``, as a list of structs.
 
@@ -42,7 +35,7 @@ def violations(layout: Layout) -> Column:
 
 
 def refusal_reason(layout: Layout) -> Column:
-    """A row's offences against the limits of ``layout`` in one text, like 'brand: LENGTH, qty: DIGITS'."""
+    """A row's offences against the limits of ``layout``, like 'brand: LENGTH, qty: DIGITS'; '' if it fits."""
     return F.concat_ws(", ", *(F.when(broken, f"{f.name}: {rule}") for f, rule, broken in _rules(layout)))
 
 

@@ -16,6 +16,7 @@ from dockmart.operators.reshape import stack, stack_named
 from dockmart.operators.running import span_edges
 from dockmart.plans.entities import each_movement_once
 from dockmart.sources.replica import Replica, Source
+from dockmart.storage.workspace import materialize
 
 LAG_SOURCES = ["stock_movements", "stock_units", "prep_lines", "order_lines", "shipments"]
 LAG_PERCENTS = [50, 90, 95, 99]
@@ -42,14 +43,15 @@ def approx_landing_lag(spark: SparkSession, source: Source, *, accuracy: int = 2
 def late_rows_missed(spark: SparkSession, source: Source, *, safety_hours: int = SAFETY_HOURS) -> DataFrame:
     """The journal rows that an hourly load never picks up, with the overlap that each would have needed.
 
-    Marks only rise, so a row that misses the first run to see it misses all of them.
+    Marks only rise, so a row that misses the first run to see it misses all of them. The hourly marks are
+    written out first: knowing how small they are, Spark does not shuffle the journal to meet them.
     """
     journal = Replica.of(spark, source)["stock_movements"].withColumn("hour", hour_start(F.col("landed_ts")))
     hours = journal.groupBy("hour").agg(F.max("change_ts").alias("newest"))
     marks = hours.select("hour", _mark(F.max("newest").over(earlier_periods("hour"))).alias("mark"))
 
     changed, mark = F.col("change_ts"), F.col("mark")
-    missed = lookup(journal, marks, ["hour"], "inner").where(
+    missed = lookup(journal, materialize(marks, "hourly-marks"), ["hour"], "inner").where(
         changed.isNull() | (changed < plus_hours(mark, -safety_hours))
     )
     return each_movement_once(missed, "change_ts", "landed_ts", "mark").withColumns(
@@ -79,8 +81,10 @@ def watermark_run_history(
         Replica.of(spark, source)["stock_movements"]
         .where(F.col("change_ts").isNotNull() & (F.col("landed_ts") < wall_clock(last_run)))
         .withColumn("run_at", plus_hours(start, F.greatest(hours_in + 1, F.lit(0))))
+        .withColumn("hour", hour_start(F.col("change_ts")))
     )
-    arrivals = journal.groupBy("run_at").agg(F.max("change_ts").alias("newest"))
+    hours = materialize(journal.groupBy("run_at", "hour").agg(F.max("change_ts").alias("newest")), "change-hours")
+    arrivals = hours.groupBy("run_at").agg(F.max("newest").alias("newest"))
     runs = (
         every_hour(spark, first_run, last_run, "run_at")
         .join(arrivals, "run_at", "left")
@@ -92,8 +96,9 @@ def watermark_run_history(
     )
 
     thresholds = runs.select(plus_hours(F.col("mark_before"), -safety_hours).alias("threshold"))
-    dropped_at = plus_hours(start, F.col("thresholds_met")).alias("dropped_at")
-    spans = each_movement_once(_with_thresholds_met(journal, thresholds), "run_at", dropped_at)
+    met = F.col("earlier") + F.size(F.filter("within", lambda threshold: threshold <= F.col("change_ts")))
+    placed = lookup(journal, _thresholds_per_hour(hours, thresholds), ["hour"], "inner")
+    spans = each_movement_once(placed, "run_at", plus_hours(start, met).alias("dropped_at"))
     edges = span_edges(spans, "run_at", "dropped_at").withColumnRenamed("at", "run_at")
 
     taken = F.sum(or_zero("starts") - or_zero("ends")).over(along_calendar("run_at"))
@@ -105,20 +110,17 @@ def watermark_run_history(
     )
 
 
-def _with_thresholds_met(journal: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """``journal`` with ``thresholds_met``: how many runs' thresholds are at or before a row's change time.
+def _thresholds_per_hour(hours: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """For each of ``hours``: the number of ``earlier`` thresholds, and the list of those ``within`` it.
 
-    A row is compared only with the thresholds in its own clock hour; those of earlier hours are counted.
+    So a row is compared only with the thresholds of its own clock hour. There is one threshold per run.
     """
-    rows = journal.withColumn("hour", hour_start(F.col("change_ts")))
-    per_hour = (
-        stack([thresholds.withColumn("hour", hour_start(F.col("threshold"))), rows.select("hour").distinct()])
+    return (
+        stack([thresholds.withColumn("hour", hour_start(F.col("threshold"))), hours.select("hour")])
         .groupBy("hour")
         .agg(F.collect_list("threshold").alias("within"))
         .withColumn("earlier", or_zero(F.sum(F.size("within")).over(earlier_periods("hour"))))
     )
-    reached = F.filter("within", lambda threshold: threshold <= F.col("change_ts"))
-    return lookup(rows, per_hour, ["hour"], "inner").withColumn("thresholds_met", F.col("earlier") + F.size(reached))
 
 
 def _mark(newest: Column) -> Column:

@@ -15,7 +15,7 @@ from dockmart.functions.measures import capped
 from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.times import if_set, latest_change, wall_clock
 from dockmart.operators.joins import changed_with_parent, lookup, with_keys_in
-from dockmart.operators.reshape import stack
+from dockmart.operators.reshape import distinct_keys
 from dockmart.plans.billing.families import BILLING_PREP, as_billing_prep, printed_preps, with_billing_prep
 from dockmart.plans.billing.services import consolidated, launched, service_quantities, with_cluster
 from dockmart.plans.entities import child_rows, child_shipments, is_cancelled, with_item
@@ -54,32 +54,31 @@ def billable_preps(headers: DataFrame, all_headers: DataFrame, shipments: DataFr
     )
 
 
-def serviced_picks(preps: DataFrame, prep_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Each pick of ``preps`` with each service that its billing prep's ``order_lines`` ask for its sku.
-
-    A pick is what a prep picked of one sku, owner and quality. Both sides are summed before they meet, so
-    repeated lines never multiply each other.
-    """
+def picks_of(preps: DataFrame, prep_lines: DataFrame) -> DataFrame:
+    """What each of ``preps`` picked of one sku, owner and quality, which billing calls its ``grade``."""
     picks = (
         prep_lines.where(F.col("picked_qty") > 0)
         .groupBy(*PREP, "sku", "owner", "quality")
         .agg(F.sum("picked_qty").alias("picked_qty"), F.max("change_ts").alias("pick_change"))
     )
-    services = as_billing_prep(service_quantities(order_lines))
-    pairs = lookup(lookup(picks, preps, PREP, "inner"), services, [*BILLING_PREP, "order_ref", "sku"], "inner")
-    return pairs.withColumns(
-        {
-            "owner": F.coalesce("owner", F.lit(BLANK)),
-            "grade": F.coalesce("quality", F.lit(BLANK)),
-            "billable_qty": capped(F.col("launched_qty"), F.col("picked_qty")),
-        }
-    )
+    named = {"owner": F.coalesce("owner", F.lit(BLANK)), "grade": F.coalesce("quality", F.lit(BLANK))}
+    return lookup(picks, preps, PREP, "inner").withColumns(named)
 
 
-def all_serviced_picks(replica: Replica) -> DataFrame:
-    """:func:`serviced_picks` over the whole of the sources."""
+def billable_picks(replica: Replica) -> DataFrame:
+    """The picks of all billable preps."""
     preps = billable_preps(replica["prep_headers"], replica["prep_headers"], replica["shipments"])
-    return serviced_picks(preps, replica["prep_lines"], launched(replica["order_lines"]))
+    return picks_of(preps, replica["prep_lines"])
+
+
+def serviced(picks: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Each of ``picks`` with each service that its billing prep's ``order_lines`` ask for its sku.
+
+    Both sides are summed before they meet, so repeated lines never multiply each other.
+    """
+    services = as_billing_prep(service_quantities(order_lines))
+    pairs = lookup(picks, services, [*BILLING_PREP, "order_ref", "sku"], "inner")
+    return pairs.withColumn("billable_qty", capped(F.col("launched_qty"), F.col("picked_qty")))
 
 
 def brand() -> Column:
@@ -100,25 +99,27 @@ def quantities_as(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
 def billing_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of the billing fact: one per prep, service, brand, owner and grade."""
     replica = Replica.of(spark, source)
-    return _summed(all_serviced_picks(replica), replica)
+    return _billed(billable_picks(replica), launched(replica["order_lines"]), replica)
 
 
 def billing_rows_of(preps: DataFrame, replica: Replica) -> DataFrame:
     """The billing rows of just these ``preps``, complete. All large inputs are narrowed first."""
-    headers, lines, shipments = (
-        with_keys_in(replica[table], preps, PREP) for table in ("prep_headers", "prep_lines", "shipments")
-    )
-    order_lines = with_keys_in(launched(replica["order_lines"]), headers, ["order_ref"])
-    billable = billable_preps(headers, replica["prep_headers"], shipments)
-    return _summed(serviced_picks(billable, lines, order_lines), replica)
+    own = replica.narrowed(["prep_headers", "prep_lines", "shipments"], to=preps, on=PREP)
+    own = own.narrowed(["order_lines"], to=own["prep_headers"], on=["order_ref"])
+    billable = billable_preps(own["prep_headers"], replica["prep_headers"], own["shipments"])
+    return _billed(picks_of(billable, own["prep_lines"]), launched(own["order_lines"]), replica)
 
 
-def preps_to_bill_again(replica: Replica, since: datetime) -> DataFrame:
-    """The preps that can have a billing row with ``updated_ts`` at or after ``since``, and a few more."""
-    changed = F.col("change_ts") >= wall_clock(since)
+def preps_billed_from(replica: Replica, changed: Column) -> DataFrame:
+    """The preps whose billing may draw on a prep line, order line or shipment that meets ``changed``."""
     reordered = with_keys_in(replica["prep_headers"], replica["order_lines"].where(changed), ["order_ref"])
     touched = [replica["prep_lines"].where(changed), child_rows(replica["shipments"]).where(changed), reordered]
-    return stack(rows.select(*PREP) for rows in touched).distinct()
+    return distinct_keys(touched, PREP)
+
+
+def preps_to_bill_again(replica: Replica, since: datetime) -> DataFrame:
+    """The preps that can have a billing row with ``updated_ts`` at or after ``since``, and a few more."""
+    return preps_billed_from(replica, F.col("change_ts") >= wall_clock(since))
 
 
 def vas_billing_fact(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -139,15 +140,16 @@ def vas_billing_window(spark: SparkSession, source: Source, *, window: ChangeWin
     headers, shipments = replica["prep_headers"], replica["shipments"]
     lines = changed_with_parent(replica["prep_lines"], child_shipments(shipments), PREP, window)
     positions = consolidated(launched(replica["order_lines"])).where(window.holds("change_ts"))
-    pairs = serviced_picks(billable_preps(headers, headers, shipments), lines, positions)
-    return _summed(pairs, replica).where(window.holds("updated_ts"))
+    picks = picks_of(billable_preps(headers, headers, shipments), lines)
+    return _billed(picks, positions, replica).where(window.holds("updated_ts"))
 
 
-def _summed(pairs: DataFrame, replica: Replica) -> DataFrame:
+def _billed(picks: DataFrame, order_lines: DataFrame, replica: Replica) -> DataFrame:
+    """The brand is looked up before the services multiply the picks, and the cluster after they are summed."""
     fixed_per_prep = ["billing_year", "billing_no", "order_ref", "activity_date"]
     changed = F.max(latest_change("pick_change", "last_change", "shipment_change"))
     totals = (
-        with_item(pairs, replica["item_master"], brand())
+        serviced(with_item(picks, replica["item_master"], brand()), order_lines)
         .groupBy(*PREP, *fixed_per_prep, "vas_code", "brand", "owner", "grade")
         .agg(*billed_quantities(), changed.alias("updated_ts"))
     )

@@ -19,8 +19,9 @@ from dockmart.plans.billing.fact import (
     billed_quantities,
     billing_rows,
     brand,
+    picks_of,
     quantities_as,
-    serviced_picks,
+    serviced,
 )
 from dockmart.plans.billing.families import printed_preps
 from dockmart.plans.billing.services import launched, with_cluster
@@ -75,11 +76,11 @@ def _legacy_rows(replica: Replica, since: datetime) -> DataFrame:
     preps = billable_preps(living["prep_headers"], replica["prep_headers"], living["shipments"])
     lines = living["prep_lines"].withColumns({name: empty_as_null(F.col(name)) for name in ("owner", "quality")})
     order_lines = launched(living["order_lines"]).where(F.col("launch_status") != "")
-    pairs = serviced_picks(preps.where(F.col("packed_ts") >= wall_clock(since)), lines, order_lines)
+    picks = picks_of(preps.where(F.col("packed_ts") >= wall_clock(since)), lines)
 
     brands = first_per_key(living["item_master"], ["sku"], [F.asc("activity")]).select("sku", brand())
     return (
-        with_cluster(lookup(pairs, brands, ["sku"]), replica["code_lists"], _legacy_cluster_of)
+        with_cluster(serviced(lookup(picks, brands, ["sku"]), order_lines), replica["code_lists"], _legacy_cluster_of)
         .withColumns(printed_preps())
         .groupBy(*LEGACY_GRAIN)
         .agg(F.lit(VERSION).alias("version"), *billed_quantities())

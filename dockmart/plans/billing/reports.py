@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockmart.domain import PREP, PREP_NUMBER, SITE
 from dockmart.functions.choices import classify
 from dockmart.functions.measures import or_zero, total
-from dockmart.plans.billing.fact import all_serviced_picks, billing_rows
+from dockmart.plans.billing.fact import billable_picks, billing_rows, serviced
 from dockmart.plans.billing.families import BILLING_PREP
 from dockmart.plans.billing.services import filled_slots, launched
 from dockmart.sources.replica import Replica, Source
@@ -38,13 +38,10 @@ def vas_unbilled_services(spark: SparkSession, source: Source) -> DataFrame:
     """Services that were launched but not billed in full, per mother prep and order: revenue at risk."""
     replica = Replica.of(spark, source)
     service = ["order_ref", "vas_code"]
-    ordered = (
-        filled_slots(launched(replica["order_lines"]))
-        .groupBy(*PREP, *service)
-        .agg(total("qty").alias("launched_qty"))
-    )
+    order_lines = launched(replica["order_lines"])
+    ordered = filled_slots(order_lines).groupBy(*PREP, *service).agg(total("qty").alias("launched_qty"))
     billed = (
-        all_serviced_picks(replica)
+        serviced(billable_picks(replica), order_lines)
         .groupBy(*BILLING_PREP, *service)
         .agg(total("billable_qty").alias("billed_qty"), F.count_distinct(*PREP_NUMBER).alias("billed_preps"))
         .withColumnsRenamed({"billing_year": "prep_year", "billing_no": "prep_no"})

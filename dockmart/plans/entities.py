@@ -13,7 +13,9 @@ from dockmart.operators.ranking import first_per_key
 # The columns on which a prep's header finds the shipment of its whole order.
 ERP_ORDER = ["order_ref", "principal", *SITE]
 
+# When a journal movement took place, and when a prep line was picked.
 MOVED = SplitTime("moved_")
+PICKED = SplitTime("pick_")
 
 
 def child_rows(shipments: DataFrame) -> DataFrame:

@@ -28,24 +28,15 @@ def receiving_movements(movements: DataFrame, site: Site) -> DataFrame:
     return site.rows(movements).where(F.col("move_type") == RECEIVED)
 
 
-def received_goods(replica: Replica, site: Site) -> DataFrame:
-    """Pieces per validated receipt, support, sku and quality, with the receipt's delivery and times."""
-    goods = [*RECEIPT, "support", "sku", "quality"]
-    moved = (
-        each_movement_once(receiving_movements(replica["stock_movements"], site), *goods, "qty", "change_ts")
-        .groupBy(*goods)
-        .agg(total("qty").alias("received_qty"), F.max("change_ts").alias("movement_change"))
-    )
-    confirmed = ~F.col("validated_flag").eqNullSafe("0")
-    receipts = _validated_receipts(replica, site).select(
-        *RECEIPT,
-        *DELIVERY,
-        "appointment",
-        F.when(confirmed, SplitTime("validated_").time()).alias("received_at"),
-        SplitTime("planned_").time().alias("appointment_at"),
-        F.col("change_ts").alias("receipt_change"),
-    )
-    return lookup(moved, receipts, RECEIPT, "inner")
+def received_goods(replica: Replica, site: Site, *columns: str) -> DataFrame:
+    """Each movement of goods coming in once, with its receipt, support, sku, ``qty`` and further ``columns``."""
+    movements = receiving_movements(replica["stock_movements"], site)
+    return each_movement_once(movements, *RECEIPT, "support", "sku", "qty", *columns)
+
+
+def validated_receipts(replica: Replica, site: Site) -> DataFrame:
+    """The receipts whose goods count as received."""
+    return site.rows(replica["receipts"]).where(F.col("validated_cc") != 0)
 
 
 def inbound_received(
@@ -54,24 +45,32 @@ def inbound_received(
     """Received pieces per delivery, support, sku and quality, with receipt, put-away and truck times.
 
     Interface entries and yard events are reduced to one row per key before they are joined, so neither
-    multiplies a quantity.
+    multiplies a quantity. The many columns of receipt and truck come last, just before the sums.
     """
     replica = Replica.of(spark, source)
+    receipts = validated_receipts(replica, site)
     put_aways = (
-        _validated_receipts(replica, site)
-        .select(*RECEIPT, F.inline("interface"))
+        receipts.select(*RECEIPT, F.inline("interface"))
         .groupBy(*RECEIPT, "support")
         .agg(F.max("put_away_ts").alias("put_away_at"))
     )
-    goods = lookup(received_goods(replica, site), put_aways, [*RECEIPT, "support"])
-    goods = lookup(goods, yard_timeline(spark, replica, yard=yard), ["appointment"])
-    return goods.groupBy(*POSITION, "quality").agg(
-        total("received_qty").alias("received_qty"),
-        *(F.max(name).alias(name) for name in RECEIPT_TIMES),
-        *(F.min(name).alias(name) for name in TRUCK),
-        F.max(latest_change("movement_change", "receipt_change")).alias("last_change"),
+    confirmed = ~F.col("validated_flag").eqNullSafe("0")
+    arrivals = lookup(receipts, yard_timeline(spark, replica, yard=yard), ["appointment"]).select(
+        *RECEIPT,
+        *DELIVERY,
+        *TRUCK,
+        F.when(confirmed, SplitTime("validated_").time()).alias("received_at"),
+        SplitTime("planned_").time().alias("appointment_at"),
+        F.col("change_ts").alias("receipt_change"),
+    )
+    goods = lookup(received_goods(replica, site, "quality", "change_ts"), put_aways, [*RECEIPT, "support"])
+    return (
+        lookup(goods, arrivals, RECEIPT, "inner")
+        .groupBy(*POSITION, "quality")
+        .agg(
+            total("qty").alias("received_qty"),
+            *(F.max(name).alias(name) for name in RECEIPT_TIMES),
+            *(F.min(name).alias(name) for name in TRUCK),
+            F.max(latest_change("change_ts", "receipt_change")).alias("last_change"),
+        )
     )
-
-
-def _validated_receipts(replica: Replica, site: Site) -> DataFrame:
-    return site.rows(replica["receipts"]).where(F.col("validated_cc") != 0)

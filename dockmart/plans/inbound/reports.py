@@ -1,4 +1,4 @@
-"""How well deliveries match their announcements, and how fast they reach the shelves."""
+"""How well deliveries keep to their announcements and slots, and how fast they reach the shelves."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, OWN_YARD
-from dockmart.domain import Site, Yard
-from dockmart.functions.measures import total
-from dockmart.functions.times import seconds_between, week_start
+from dockmart.domain import RECEIPT, Site, Yard
+from dockmart.functions.measures import only, total
+from dockmart.functions.split_time import SplitTime
+from dockmart.functions.times import minutes_between, seconds_between, week_start
+from dockmart.operators.joins import lookup
 from dockmart.operators.reshape import stack
 from dockmart.operators.running import nearest_rank, running_totals
 from dockmart.plans.entities import with_item
-from dockmart.plans.inbound.received import DELIVERY, POSITION, inbound_received, received_goods
+from dockmart.plans.inbound.received import DELIVERY, POSITION, inbound_received, received_goods, validated_receipts
+from dockmart.plans.yard.timeline import yard_timeline
 from dockmart.sources.replica import Replica, Source
 
 
@@ -23,9 +26,10 @@ def inbound_discrepancies(spark: SparkSession, source: Source, *, site: Site = M
     """
     replica = Replica.of(spark, source)
     announced = site.rows(replica["expected_inbound"]).select(*POSITION, "qty", F.lit(1).alias("announcement"))
-    received = received_goods(replica, site).select(*POSITION, "received_qty")
+    deliveries = validated_receipts(replica, site).select(*RECEIPT, *DELIVERY)
+    received = lookup(received_goods(replica, site), deliveries, RECEIPT, "inner")
     positions = (
-        stack([announced, received])
+        stack([announced, received.select(*POSITION, F.col("qty").alias("received_qty"))])
         .groupBy(*POSITION)
         .agg(
             total("qty").alias("forecast"),
@@ -45,6 +49,31 @@ def inbound_discrepancies(spark: SparkSession, source: Source, *, site: Site = M
     )
 
 
+def appointment_punctuality(
+    spark: SparkSession, source: Source, *, grace_minutes: int = 30, site: Site = MAIN_SITE, yard: Yard = OWN_YARD
+) -> DataFrame:
+    """Per day of their slot: the inbound trucks that came early, on time or late, or were never seen.
+
+    A truck that brings several receipts is due at the earliest of their planned times.
+    """
+    replica = Replica.of(spark, source)
+    booked = site.rows(replica["receipts"]).select("appointment", SplitTime("planned_").time().alias("slot")).dropna()
+    slots = booked.groupBy("appointment").agg(F.min("slot").alias("slot"))
+    delay = minutes_between(F.col("slot"), F.col("gate_in"))
+    return (
+        slots.join(yard_timeline(spark, replica, yard=yard), "appointment", "left")
+        .groupBy(F.col("slot").cast("date").alias("day"))
+        .agg(
+            F.count("*").alias("appointments"),
+            F.count_if(delay < -grace_minutes).alias("early"),
+            F.count_if(F.abs(delay) <= grace_minutes).alias("on_time"),
+            F.count_if(delay > grace_minutes).alias("late"),
+            F.count_if(delay.isNull()).alias("not_seen"),
+            F.avg(only(delay, delay > grace_minutes)).alias("mean_delay_minutes"),
+        )
+    )
+
+
 def dock_to_stock_times(
     spark: SparkSession, source: Source, *, site: Site = MAIN_SITE, yard: Yard = OWN_YARD
 ) -> DataFrame:

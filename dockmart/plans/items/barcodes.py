@@ -1,20 +1,25 @@
-"""Which barcode an item goes by, and which items share one."""
+"""Which barcode an item goes by, whether it can be scanned, and which items share one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.domain import ITEM
+from dockmart.functions.choices import classify
 from dockmart.functions.measures import total
 from dockmart.functions.split_time import SplitTime
+from dockmart.functions.text import is_digits
 from dockmart.operators.graph import connected_components
 from dockmart.operators.joins import lookup
 from dockmart.operators.quality import rows_per_key
 from dockmart.operators.ranking import first_per_key, highest_per_key
+from dockmart.plans.stock.places import on_hand
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.workspace import materialize
 
+EAN_DIGITS = 13
+
 # The code that many items carry until they get an EAN of their own.
 PLACEHOLDER_EAN = "3617132449729"
 
@@ -70,5 +75,26 @@ def barcode_item_groups(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(members.drop("barcodes"), sizes, ["group_sku"], "inner")
 
 
+def unscannable_barcodes(spark: SparkSession, source: Source) -> DataFrame:
+    """The skus whose newest EAN no scanner would read as stored, with the pieces on hand that this affects."""
+    replica = Replica.of(spark, source)
+    digits = F.trim("barcode")
+    faults = {
+        "NOT_NUMERIC": ~is_digits(digits),
+        "WRONG_LENGTH": F.length(digits) != EAN_DIGITS,
+        "WRONG_CHECK_DIGIT": ~_check_digit_holds(digits),
+        "PADDED": digits != F.col("barcode"),
+    }
+    judged = latest_barcode(spark, replica).select("sku", "activity", "barcode", classify(faults).alias("fault"))
+    stock = on_hand(replica["stock_units"]).groupBy("sku").agg(total("qty").alias("pieces_on_hand"))
+    return judged.where(F.col("fault").isNotNull()).join(stock, "sku", "left").fillna({"pieces_on_hand": 0})
+
+
+def _check_digit_holds(ean: Column) -> Column:
+    """The digits of an EAN, weighted 1 and 3 in turn, add up to a multiple of ten."""
+    weighted = (ean.substr(place + 1, 1).try_cast("int") * (3 if place % 2 else 1) for place in range(EAN_DIGITS))
+    return sum(weighted) % 10 == 0
+
+
 def _eans(replica: Replica) -> DataFrame:
     return replica["item_barcodes"].where(F.col("id_type") == "EAN13")

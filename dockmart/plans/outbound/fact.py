@@ -13,9 +13,9 @@ from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined, printed_number
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.operators.joins import with_keys_in
-from dockmart.operators.reshape import stack
+from dockmart.operators.reshape import distinct_keys
 from dockmart.plans.entities import child_rows
-from dockmart.plans.outbound.instructions import flow_description, with_comment_text, with_services
+from dockmart.plans.outbound.instructions import flow_description, services_per_prep, with_comment_text, with_services
 from dockmart.plans.outbound.lines import QUANTITIES, with_quantities
 from dockmart.plans.outbound.shipments import (
     milestones,
@@ -94,19 +94,15 @@ def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
     ``fact_key`` is null where the order is not fully identified.
     """
     replica = Replica.of(spark, source)
-    headers = with_services(site.rows(replica["prep_headers"]), replica, site)
-    return _assembled(headers, replica, replica["shipments"], site, yard)
+    headers = site.rows(replica["prep_headers"])
+    return _assembled(headers, services_per_prep(headers, replica, site), replica["shipments"], replica, site, yard)
 
 
 def outbound_rows_of(preps: DataFrame, replica: Replica) -> DataFrame:
     """The outbound rows of just these ``preps``, complete. The largest inputs are narrowed first."""
     headers = with_keys_in(MAIN_SITE.rows(replica["prep_headers"]), preps, PREP)
-    narrowed = replica.replacing(
-        prep_lines=with_keys_in(replica["prep_lines"], preps, PREP),
-        order_lines=with_keys_in(replica["order_lines"], headers, ["order_ref"]),
-    )
-    headers = with_services(headers, narrowed, MAIN_SITE)
-    return _assembled(headers, narrowed, replica["shipments"], MAIN_SITE, OWN_YARD)
+    own = replica.narrowed(["prep_lines"], to=preps, on=PREP).narrowed(["order_lines"], to=headers, on=["order_ref"])
+    return _assembled(headers, services_per_prep(headers, own, MAIN_SITE), own["shipments"], own, MAIN_SITE, OWN_YARD)
 
 
 def preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
@@ -123,7 +119,7 @@ def preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
         with_keys_in(headers, shipments, ["order_ref"]),
         with_keys_in(lines, shipped, ["line_no"]),
     ]
-    return stack(rows.select(*PREP) for rows in touched).distinct()
+    return distinct_keys(touched, PREP)
 
 
 def outbound_fact(
@@ -151,17 +147,24 @@ def outbound_window(
         replica[table].where(window.holds("change_ts"))
         for table in ("prep_headers", "prep_lines", "stock_units", "shipments")
     )
-    headers = with_services(site.rows(headers), replica, site)
-    return _assembled(headers, replica.replacing(prep_lines=lines, stock_units=units), messages, site, yard)
+    headers, changed = site.rows(headers), replica.replacing(prep_lines=lines, stock_units=units)
+    return _assembled(headers, services_per_prep(headers, replica, site), messages, changed, site, yard)
 
 
-def _assembled(headers: DataFrame, replica: Replica, messages: DataFrame, site: Site, yard: Yard) -> DataFrame:
-    """Everything keyed by prep is joined first, on one partitioning; the other lookups follow."""
-    preps = with_quantities(with_comment_text(headers), replica, site, need_lines=True)
-    preps = with_shipments(preps, replica["shipments"])
+def _assembled(
+    headers: DataFrame, services: DataFrame, messages: DataFrame, replica: Replica, site: Site, yard: Yard
+) -> DataFrame:
+    """Join all subjects to ``headers``. Transmissions and requests are read from the shipments in ``messages``.
+
+    Each lookup on a key of its own shuffles the rows, so those come first, while the rows are narrow.
+    Everything keyed by prep follows on one partitioning, and the full width is never shuffled.
+    """
+    preps = with_shipping_request(with_comment_text(headers), site.rows(messages))
     preps = with_transmission(preps, messages)
-    preps = with_shipping_request(preps, site.rows(messages))
     preps = with_transport(preps, replica, yard)
+    preps = with_shipments(preps, replica["shipments"])
+    preps = with_quantities(preps, replica, site, need_lines=True)
+    preps = with_services(preps, services)
     derived = {
         "fact_key": hash_key(site.building, joined(_IDENTITY)),
         "preparation_number": printed_number("prep_year", "prep_no"),

@@ -58,8 +58,8 @@ def with_comment_text(headers: DataFrame) -> DataFrame:
     return ordered.withColumns(text).drop("comment_bodies")
 
 
-def with_services(headers: DataFrame, replica: Replica, site: Site) -> DataFrame:
-    """``headers`` with a one-row summary of the services ordered for the skus that they picked."""
+def services_per_prep(headers: DataFrame, replica: Replica, site: Site) -> DataFrame:
+    """One row for each of ``headers`` that picked a sku with services: their number, and the least of them."""
     preps = with_billing_prep(headers, site.rows(replica["prep_headers"]))
     preps = preps.select(*PREP, "billing_year", "billing_no", "order_ref")
     picked = site.rows(replica["prep_lines"]).where(F.col("picked_qty") > 0).select(*PREP, "sku").distinct()
@@ -71,9 +71,13 @@ def with_services(headers: DataFrame, replica: Replica, site: Site) -> DataFrame
         .groupBy(*PREP)
         .agg(F.count("*").alias("vas_codes"), F.min("vas_code").alias("vas_code"))
     )
-    return headers.join(with_cluster(summary, replica["code_lists"]), PREP, "left").withColumns(
-        {"vas_flag": as_flag(F.col("vas_codes") > 0), "vas_codes": or_zero("vas_codes")}
-    )
+    return with_cluster(summary, replica["code_lists"])
+
+
+def with_services(headers: DataFrame, services: DataFrame) -> DataFrame:
+    """``headers`` with their row of :func:`services_per_prep`, and a ``vas_flag`` that tells if they have one."""
+    flagged = {"vas_flag": as_flag(F.col("vas_codes") > 0), "vas_codes": or_zero("vas_codes")}
+    return headers.join(services, PREP, "left").withColumns(flagged)
 
 
 def prep_comments(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -> DataFrame:
@@ -85,5 +89,6 @@ def prep_comments(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
 def outbound_vas_summary(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -> DataFrame:
     """Each prep's value-added services in one row, so that joining them to other figures adds no rows."""
     replica = Replica.of(spark, source)
-    preps = with_services(site.rows(replica["prep_headers"]), replica, site)
+    headers = site.rows(replica["prep_headers"])
+    preps = with_services(headers, services_per_prep(headers, replica, site))
     return preps.select(*PREP_NUMBER, "vas_flag", "vas_codes", "vas_code", "vas_cluster")

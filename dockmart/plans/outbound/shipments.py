@@ -26,8 +26,8 @@ def with_shipments(headers: DataFrame, shipments: DataFrame) -> DataFrame:
     def in_role(rows: DataFrame, key: list[str], role: str) -> DataFrame:
         return rows.selectExpr(*key, *(f"{name} AS {role}_{name}" for name in rows.columns))
 
-    preps = headers.join(in_role(child_shipments(shipments), PREP, "child"), PREP, "left")
-    return lookup(preps, in_role(mother_shipments(shipments), ERP_ORDER, "mother"), ERP_ORDER)
+    preps = lookup(headers, in_role(mother_shipments(shipments), ERP_ORDER, "mother"), ERP_ORDER)
+    return preps.join(in_role(child_shipments(shipments), PREP, "child"), PREP, "left")
 
 
 def with_transmission(headers: DataFrame, shipments: DataFrame) -> DataFrame:

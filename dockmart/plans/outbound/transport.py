@@ -27,8 +27,8 @@ def with_transport(headers: DataFrame, replica: Replica, yard: Yard) -> DataFram
     """``headers`` with ``load_date``, ``carrier_name`` and their truck's ``plate`` and times."""
     carriers = code_list(replica["code_lists"], "CARRIER").groupBy(F.col("code").alias("carrier"))
     trucks = yard_timeline(headers.sparkSession, replica, yard=yard).select("appointment", "plate", *TRUCK_TIMES)
-    named = lookup(headers, carriers.agg(F.min("label").alias("carrier_name")), ["carrier"])
-    return lookup(named, trucks, ["appointment"]).withColumn("load_date", LOAD_DATE.day())
+    preps = lookup(headers.withColumn("load_date", LOAD_DATE.day()), trucks, ["appointment"])
+    return lookup(preps, carriers.agg(F.min("label").alias("carrier_name")), ["carrier"])
 
 
 def requested_loads(shipments: DataFrame) -> DataFrame:

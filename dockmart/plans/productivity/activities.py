@@ -16,7 +16,7 @@ from dockmart.functions.measures import distinct_count, only, signed, total
 from dockmart.functions.periods import DayRange
 from dockmart.functions.split_time import SplitTime
 from dockmart.operators.joins import lookup, without_keys_in
-from dockmart.plans.entities import MOVED, each_movement_once, in_parcel, with_item
+from dockmart.plans.entities import MOVED, PICKED, each_movement_once, in_parcel, with_item
 from dockmart.sources.replica import Replica, Source
 
 # The item family of garments on hangers, and the qualities of samples.
@@ -45,7 +45,7 @@ def daily_receiving(spark: SparkSession, source: Source, *, days: DayRange | Non
     receipt = F.col("move_type") == RECEIVED
     recount = (F.col("move_type") == ADJUSTED) & (F.col("reason") == RECOUNT)
     relevant = replica["stock_movements"].where((receipt | recount) & F.col("stock_id").isNotNull())
-    movements = _dated(relevant, MOVED, days)
+    movements = MOVED.dated(relevant, days)
 
     unit_day = ["stock_id", "day"]
     nets = each_movement_once(movements, *unit_day, signed().alias("net"))
@@ -78,7 +78,7 @@ def daily_put_away(
     These movements carry a whole support, so garments are counted from the stock that is on it.
     """
     replica = Replica.of(spark, source)
-    carried = _dated(replica["stock_movements"].where(F.col("move_type").isin(PUT_AWAY, TRANSFER)), MOVED, days)
+    carried = MOVED.dated(replica["stock_movements"].where(F.col("move_type").isin(PUT_AWAY, TRANSFER)), days)
     put_away = (F.col("move_type") == PUT_AWAY) & (F.col("depot") == site.depot)
     off_mezzanine = (F.col("zone") == "MZN") & (F.col("done_flag") == "1") & (F.substring("to_aisle", 2, 1) == "C")
     origin = only(F.concat("zone", "lane"), put_away)
@@ -114,7 +114,7 @@ def daily_picking(
     done = (F.col("pick_done") == "1") & (F.col("pick_void") == "0")
     lines = site.rows(replica["prep_lines"]).where(done & pick_type.isin(WHOLE_SUPPORT, PICK_AND_PACK, PIECE_PICK))
     picks = (
-        _dated(lines, SplitTime("pick_"), days)
+        PICKED.dated(lines, days)
         .withColumn("support", only("pick_support", pick_type == WHOLE_SUPPORT))
         .groupBy("day", "activity", "sku", "pick_type", "workshop", "support")
         .agg(total("picked_qty").alias("pieces"))
@@ -152,7 +152,7 @@ def daily_packing(
         & (F.col("parcel") == F.col("support"))
     )
     cancelled = site.rows(replica["prep_headers"]).select(F.explode("cancelled_parcels").alias("parcel"))
-    kept = without_keys_in(_dated(into_parcels, MOVED, days), cancelled, ["parcel"])
+    kept = without_keys_in(MOVED.dated(into_parcels, days), cancelled, ["parcel"])
     nets = (
         each_movement_once(kept, "day", "activity", "sku", signed().alias("net"))
         .groupBy("day", "activity", "sku")
@@ -166,7 +166,7 @@ def daily_shipping(spark: SparkSession, source: Source, *, days: DayRange | None
     """Parcels, preps and pieces that left each day for known orders."""
     replica = Replica.of(spark, source)
     shipped = replica["stock_units"].where((F.col("stock_type") == SHIPPED) & in_parcel())
-    units = _dated(shipped, SplitTime("created_"), days).select("day", "line_no", "parcel", "qty")
+    units = SplitTime("created_").dated(shipped, days).select("day", "line_no", "parcel", "qty")
     ordered = replica["prep_headers"].where(F.col("order_ref").isNotNull()).select(*PREP)
     lines = lookup(replica["prep_lines"].select("line_no", *PREP), ordered, PREP, "left_semi")
     return (
@@ -178,10 +178,3 @@ def daily_shipping(spark: SparkSession, source: Source, *, days: DayRange | None
             total("qty").alias("shipped_pieces"),
         )
     )
-
-
-def _dated(rows: DataFrame, date: SplitTime, days: DayRange | None) -> DataFrame:
-    """The ``rows`` that have a valid date, within ``days`` if given, with that date as ``day``."""
-    if days is not None:
-        rows = rows.where(date.within(days))
-    return rows.withColumn("day", date.day()).where(F.col("day").isNotNull())

@@ -33,8 +33,7 @@ def daily_summaries(movements: DataFrame) -> DataFrame:
         F.hll_sketch_agg(only(F.xxhash64(value), F.col(value).isNotNull()), SKETCH_BITS).alias(name)
         for name, value in _COUNTED.items()
     ]
-    dated = movements.withColumn("day", MOVED.day()).where(F.col("day").isNotNull())
-    return dated.groupBy(*SITE, "day").agg(*sketches)
+    return MOVED.dated(movements).groupBy(*SITE, "day").agg(*sketches)
 
 
 def estimates_per_period(summaries: DataFrame) -> DataFrame:

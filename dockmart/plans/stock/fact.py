@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, MONTH_WINDOW
-from dockmart.domain import ITEM, Site
+from dockmart.domain import ITEM, PREP, RECEIPT, Site
 from dockmart.functions.choices import none_null
 from dockmart.functions.measures import distinct_count, or_zero, total
 from dockmart.functions.periods import NO_WINDOW, ChangeWindow
 from dockmart.functions.text import joined, printed_number
+from dockmart.functions.times import wall_clock
 from dockmart.plans.entities import storage_entry, with_item
 from dockmart.plans.items.barcodes import item_eans
 from dockmart.plans.stock.places import STOCK_POSITION, is_free, location, on_hand, physical_building, storage_area
@@ -52,6 +55,22 @@ def stock_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -
     return with_item(_placed_units(replica, site), items, *item_columns, how="inner").select(STOCK_LAYOUT.names)
 
 
+def stock_rows_of(units: DataFrame, replica: Replica) -> DataFrame:
+    """The stock rows of just these ``units``. Each table that they look up is first narrowed to their keys."""
+    own = (
+        replica.replacing(stock_units=units)
+        .narrowed(["receipts"], to=units, on=RECEIPT)
+        .narrowed(["prep_lines"], to=units, on=["line_no"])
+        .narrowed(["item_master", "item_barcodes"], to=units, on=["sku"])
+    )
+    return stock_rows(units.sparkSession, own.narrowed(["shipments"], to=own["prep_lines"], on=PREP))
+
+
+def units_changed_since(replica: Replica, since: datetime) -> DataFrame:
+    """The units on hand whose stock row has ``updated_ts`` at or after ``since``."""
+    return on_hand(MAIN_SITE.rows(replica["stock_units"])).where(F.col("change_ts") >= wall_clock(since))
+
+
 def stock_window(
     spark: SparkSession, source: Source, *, window: ChangeWindow = MONTH_WINDOW, site: Site = MAIN_SITE
 ) -> DataFrame:

@@ -45,10 +45,10 @@ def daily_stock_balance(spark: SparkSession, source: Source) -> DataFrame:
     The running balance is taken over daily totals, so even the busiest sku brings one row per day to it.
     """
     item = [*SITE, "sku"]
-    movements = Replica.of(spark, source)["stock_movements"].withColumn("day", MOVED.day())
+    movements = MOVED.dated(Replica.of(spark, source)["stock_movements"].where(none_null(["sku", "qty"])))
     incoming = F.col("sign").eqNullSafe("+").alias("incoming")
     days = (
-        each_movement_once(movements.where(none_null(["sku", "qty", "day"])), *item, "day", incoming, "qty")
+        each_movement_once(movements, *item, "day", incoming, "qty")
         .groupBy(*item, "day")
         .agg(total("qty", F.col("incoming")).alias("qty_in"), total("qty", ~F.col("incoming")).alias("qty_out"))
     )

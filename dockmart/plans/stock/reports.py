@@ -1,4 +1,4 @@
-"""Which stock lies idle, and which is picked most."""
+"""Which stock lies idle, which is picked most, and how long it will last."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockmart.defaults import REPORT_DAY
+from dockmart.defaults import DEMAND_DAYS, REPORT_DAY
 from dockmart.domain import SITE
 from dockmart.functions.choices import classify
 from dockmart.functions.measures import or_zero, total
+from dockmart.functions.periods import DayRange
 from dockmart.functions.split_time import SplitTime
+from dockmart.operators.reshape import stack
 from dockmart.operators.running import running_totals
-from dockmart.plans.entities import with_item
+from dockmart.plans.entities import PICKED, with_item
 from dockmart.plans.stock.places import is_free, on_hand
 from dockmart.sources.replica import Replica, Source
 
@@ -52,6 +54,25 @@ def stock_ageing(spark: SparkSession, source: Source, *, run_date: date = REPORT
     )
 
 
+def stock_days_of_cover(spark: SparkSession, source: Source, *, days: DayRange = DEMAND_DAYS) -> DataFrame:
+    """How many days each sku's free stock lasts at the rate at which it was picked during ``days``.
+
+    The cover is 0 for a sku that has run out, and null for one that nobody asked for.
+    """
+    replica = Replica.of(spark, source)
+    item = [*SITE, "sku"]
+    free = on_hand(replica["stock_units"]).where(is_free())
+    picks = PICKED.dated(replica["prep_lines"].where(F.col("picked_qty") > 0), days)
+    totals = (
+        stack([free.select(*item, "qty"), picks.select(*item, "picked_qty")])
+        .where(F.col("sku").isNotNull())
+        .groupBy(*item)
+        .agg(total("qty").alias("free_pieces"), total("picked_qty").alias("picked_pieces"))
+    )
+    cover = F.try_divide(F.greatest("free_pieces", F.lit(0)) * len(days), "picked_pieces")
+    return totals.withColumn("days_of_cover", cover)
+
+
 def sku_pick_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's skus ranked and classed A, B or C by how often they are picked, with their free stock.
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression dominates the planning of wide facts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more classes than the default cache holds, so each run would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
 

@@ -80,3 +80,8 @@ def ingest_extract(
         landed = Table(spark, target, layout)
         landed.replace(parsed.where(~bad))
     return landed.read()
+
+
+def land_order_lines(spark: SparkSession, source: str, *, target: str, records: int | None = None) -> DataFrame:
+    """Land the CSV extract of order lines in the folder ``source``, quarantining its bad records."""
+    return ingest_extract(spark, source, ORDER_LINE_EXTRACT, target, records=records)

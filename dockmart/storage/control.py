@@ -6,7 +6,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.functions.times import BEGINNING, wall_clock
@@ -38,8 +38,12 @@ class ControlTable:
     def record(self, load_name: str, state: LoadState) -> None:
         """Store the state of a load and leave the others as they are."""
         values = [F.lit(load_name), wall_clock(state.mark), F.lit(state.last_run)]
-        row = self.table.spark.range(0, 1, numPartitions=1).select(values).toDF(*CONTROL_LAYOUT.names)
+        row = self.table.spark.range(0, 1, numPartitions=1).select(values)
+
+        def with_row(states: DataFrame) -> DataFrame:
+            return states.where(F.col("load_name") != load_name).union(row).coalesce(1)
+
         # Losing to another load means that it has finished, so trying again always makes progress.
         while True:
             with suppress(FileExistsError):
-                return self.table.replace_where(F.col("load_name") == load_name, row)
+                return self.table.rewrite(with_row)

@@ -13,36 +13,37 @@ from pyspark.sql import SparkSession
 _renaming = Lock()
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that serves ``path``, and ``path`` as a Hadoop path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a UTF-8 file."""
-    system, location = locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file that appears whole or not at all. An existing file is never replaced."""
-    system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode("utf-8"))
-    with _renaming:
-        if not system.exists(location) and system.rename(draft, location):
-            return
-    if system.exists(location):
-        raise FileExistsError(f"{path} was created by another writer")
-    raise OSError(f"could not create {path}")
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether it holds a file of that name."""
+        return self._system.exists(self._file(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
+        with closing(self._system.open(self._file(name))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+        draft = self._file(f"{name}.{uuid4().hex}.draft")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(text.encode("utf-8"))
+        with _renaming:
+            if not self.has(name) and self._system.rename(draft, self._file(name)):
+                return
+        if self.has(name):
+            raise FileExistsError(f"{self._file(name)} was created by another writer")
+        raise OSError(f"could not create {self._file(name)}")
+
+    def discard(self) -> None:
+        """Remove the folder with all that it holds. This is for working folders that the caller made."""
+        self._system.delete(self._path, True)
+
+    def _file(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")

@@ -47,11 +47,6 @@ class Layout:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
-    @property
-    def has_limits(self) -> bool:
-        """Whether a row of the right types can still be refused."""
-        return any(field.required or field.width is not None for field in self.fields)
-
     def plus(self, *fields: Field) -> Layout:
         """This layout with more columns at its end."""
         return replace(self, fields=(*self.fields, *fields))
@@ -60,9 +55,13 @@ class Layout:
         """This layout with one column moved to the front."""
         return replace(self, fields=tuple(sorted(self.fields, key=lambda field: field.name != name)))
 
-    def partitioned_by(self, *names: str) -> Layout:
-        """This layout with its files partitioned by other columns."""
-        return replace(self, partition_by=names)
+    def widened(self, **widths: int) -> Layout:
+        """This layout with other widths for the named columns."""
+        return replace(self, fields=tuple(replace(f, width=widths.get(f.name, f.width)) for f in self.fields))
+
+    def unpartitioned(self) -> Layout:
+        """This layout for a table that is too small to partition."""
+        return replace(self, partition_by=())
 
     def gaps(self, rows: DataFrame) -> LayoutGaps:
         """What :meth:`conform` would drop from ``rows``, and what it would fill with nulls."""

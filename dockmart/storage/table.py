@@ -4,14 +4,16 @@ Spark can neither merge into plain Parquet nor overwrite it atomically. So each
 under ``data/`` and then adds a numbered file under ``versions/`` that lists the files now in force.
 Readers follow the highest number: they see a change whole or not at all, and never what a failed write
 left behind. A change rewrites only the files that hold affected rows, and nothing is ever deleted.
-A table has one writer at a time.
+Of two writers that start from the same version, the second fails with ``FileExistsError``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,47 +23,59 @@ from pyspark.sql import functions as F
 from dockmart.functions.choices import surely
 from dockmart.operators.joins import with_keys_in, without_keys_in
 from dockmart.operators.merge import MergeRule, merge_upsert
-from dockmart.storage import files
+from dockmart.storage.files import Folder
 from dockmart.storage.layout import Field, Layout
 from dockmart.storage.workspace import new_folder
 
+# After every so many changes, a table joins its files that are smaller than this.
+COMPACT_EVERY = 50
+SMALL_FILE_BYTES = 16 * 2**20
+
 # Each write has a folder named like a partition, so that Spark reads files of many writes as one table.
 _WRITE_FOLDER = "write_id="
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is a table that does not exist yet."""
+    """One published state of a table. Number 0 is a table that does not exist yet.
+
+    Attributes:
+        number: counts the table's changes.
+        files: the files in force, below ``data/``.
+        added: those of them that this change wrote.
+        matched_rows: the stored rows that this change's condition or keys met.
+        notes: what the writer published with the change. A job that restarts learns from them whether its
+            change already went through.
+    """
 
     number: int = 0
     files: Sequence[str] = ()
-    label: str | None = None
+    added: Sequence[str] = ()
+    matched_rows: int = 0
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """A table at ``path`` with a declared layout.
-
-    A change may carry a ``label``, which is published with it. A job that restarts reads the label of
-    :meth:`version` to learn whether its change already went through.
-    """
+    """A table at ``path`` with a declared layout."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = str(path)
         self.layout = layout
+        self._versions = Folder(spark, f"{path}/versions")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the layout that it was last published under."""
-        record = _newest_record(spark, path)
+        record = _newest_record(Folder(spark, f"{path}/versions"))
         if record is None:
             raise FileNotFoundError(f"no table has been published at {path}")
-        fields = tuple(Field(**field) for field in record["layout"]["fields"])
+        fields = tuple(Field(**declared) for declared in record["layout"]["fields"])
         return cls(spark, path, Layout(fields, tuple(record["layout"]["partition_by"])))
 
     def version(self) -> Version:
         """The state that readers see now."""
-        record = _newest_record(self.spark, self.path)
+        record = _newest_record(self._versions)
         return Version(**record["version"]) if record else Version()
 
     def read(self) -> DataFrame:
@@ -70,80 +84,118 @@ class Table:
 
     def create_if_missing(self) -> None:
         """Publish the table without rows, unless it exists."""
-        base = self.version()
-        if base.number == 0:
-            self._publish(base, removed=(), added=(), label=None)
+        if not self._versions.has(_record_name(1)):
+            self._publish(Version(), removed=(), rows=None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         base = self.version()
-        self._publish(base, base.files, self.write_files(rows), label=None)
+        self._publish(base, base.files, self._checked(rows))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Make the whole content what ``change`` makes of it. This suits small tables."""
+        base = self.version()
+        self._publish(base, base.files, self._checked(change(self._rows(base.files))))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``."""
+    def append(self, rows: DataFrame | None, batch: int) -> None:
+        """Add the ``rows``, if any, of a numbered ``batch``. A repeat of the last batch takes its place."""
         base = self.version()
-        self._publish(base, (), self.write_files(rows), label)
+        superseded = base.added if base.notes.get("batch") == batch else ()
+        self._publish(base, superseded, None if rows is None else self._checked(rows), notes={"batch": batch})
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Exchange the stored rows that meet ``condition`` for those of ``rows`` that do."""
-        base = self.version()
-        touched = _files_of(self._located(base.files).where(condition)) if base.files else []
-        kept = self._rows(touched).where(~surely(condition))
-        self._publish(base, touched, self.write_files(kept, rows.where(condition)), label=None)
+        self._change(
+            affected=lambda stored: stored.where(condition),
+            changed=lambda stored: stored.where(~surely(condition)).union(self._checked(rows).where(condition)),
+        )
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Exchange the stored rows that equal a row of ``keys``, in all its columns, for ``rows``."""
+        self._change(
+            affected=lambda stored: with_keys_in(stored, keys, keys.columns),
+            changed=lambda stored: without_keys_in(stored, keys, keys.columns).union(self._checked(rows)),
+            notes=notes,
+        )
+
+    def upsert(self, changes: DataFrame, rule: MergeRule, **notes: Any) -> None:
+        """Merge ``changes``, which hold one row per key. They are read more than once, so stage costly ones."""
+        changes = self._checked(changes)
+        self._change(
+            affected=lambda stored: rule.meet(stored, changes.select(*rule.key), "left_semi"),
+            changed=lambda stored: merge_upsert(stored, changes, rule),
+            notes=notes,
+        )
+
+    def compact(self) -> None:
+        """Join the small files that frequent changes leave. The last change stays as it is, notes included."""
         base = self.version()
-        touched = self._files_with_keys(base, keys, keys.columns, nulls_match=False)
-        kept = without_keys_in(self._rows(touched), keys, keys.columns)
-        self._publish(base, touched, self.write_files(kept, rows), label=None)
+        settled = sorted(set(base.files).difference(base.added))
+        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        small = self._rows_per_file(settled, lambda stored: stored.where(is_small))
+        if len(small) > 1:
+            joined = self.write_files(self._rows(small).hint("rebalance"))
+            files = sorted(set(base.files).difference(small).union(joined))
+            self._record(Version(base.number + 1, files, base.added, base.matched_rows, base.notes))
+
+    def write_files(self, rows: DataFrame) -> list[str]:
+        """Write files that no reader sees yet, and name them."""
+        folder, partitions = f"{self.path}/data/{_WRITE_FOLDER}{uuid4().hex}", self.layout.partition_by
+        # Rebalancing keeps each task from writing to every partition, and spreads a hot one over many tasks.
+        content = rows.hint("rebalance", *partitions) if partitions else rows
+        content.write.partitionBy(*partitions).parquet(folder)
+        return [_file_name(uri) for uri in self.spark.read.schema(self.layout.ddl).parquet(folder).inputFiles()]
 
-    def upsert(self, changes: DataFrame, rule: MergeRule, label: str | None = None) -> None:
-        """Merge ``changes``, which hold one row per key. They are read twice, so stage costly ones."""
+    def _change(
+        self,
+        affected: Callable[[DataFrame], DataFrame],
+        changed: Callable[[DataFrame], DataFrame],
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Exchange the files that hold ``affected`` rows for what is ``changed`` from all of their rows."""
         base = self.version()
-        changes = self._checked(changes)
-        touched = self._files_with_keys(base, changes, rule.key, rule.nulls_match)
-        merged = merge_upsert(self._rows(touched), changes, rule) if touched else changes
-        self._publish(base, touched, self.write_files(merged), label)
-
-    def write_files(self, rows: DataFrame, *more_rows: DataFrame) -> list[str]:
-        """Write files that no reader sees yet, and name them. A hot partition is spread over many."""
-        folder = f"{self.path}/data/{_WRITE_FOLDER}{uuid4().hex}"
-        content = self._checked(rows)
-        for more in more_rows:
-            content = content.union(self._checked(more))
-        partitions = self.layout.partition_by
-        content.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(folder)
-        return [_file_name(uri) for uri in self.spark.read.schema(self.layout.ddl).parquet(folder).inputFiles()]
+        touched = self._rows_per_file(base.files, affected)
+        self._publish(base, touched, changed(self._rows(touched)), sum(touched.values()), notes)
+
+    def _publish(
+        self,
+        base: Version,
+        removed: Collection[str],
+        rows: DataFrame | None,
+        matched_rows: int = 0,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        added = [] if rows is None else self.write_files(rows)
+        files = sorted(set(base.files).difference(removed).union(added))
+        version = Version(base.number + 1, files, added, matched_rows, notes or {})
+        self._record(version)
+        if version.number % COMPACT_EVERY == 0:
+            self.compact()
+
+    def _record(self, version: Version) -> None:
+        record = {"version": asdict(version), "layout": asdict(self.layout)}
+        self._versions.create_text(_record_name(version.number), json.dumps(record))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         if missing := self.layout.gaps(rows).unfilled:
             raise ValueError(f"rows for {self.path} lack the columns {missing}")
         return self.layout.conform(rows)
 
-    def _publish(
-        self, base: Version, removed: Collection[str], added: Collection[str], label: str | None
-    ) -> None:
-        version = Version(base.number + 1, sorted(set(base.files).difference(removed).union(added)), label)
-        record = json.dumps({"version": asdict(version), "layout": asdict(self.layout)})
-        files.create_text(self.spark, f"{self.path}/versions/{version.number:010d}.json", record)
+    def _rows_per_file(self, names: Collection[str], chosen: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """Collects one row per file, which is no more than Spark itself lists to plan the scan."""
+        if not names:
+            return {}
+        located = self._scan(names).withColumn("_file", F.col("_metadata.file_path"))
+        return {_file_name(uri): rows for uri, rows in chosen(located).groupBy("_file").count().collect()}
 
-    def _files_with_keys(self, base: Version, keys: DataFrame, on: Sequence[str], nulls_match: bool) -> list[str]:
-        if not base.files:
-            return []
-        return _files_of(with_keys_in(self._located(base.files), keys, on, nulls_match=nulls_match))
+    def _rows(self, names: Collection[str]) -> DataFrame:
+        return self.layout.conform(self._scan(names) if names else self.spark.range(1).limit(0))
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Collection[str]) -> DataFrame:
         data = f"{self.path}/data"
         reader = self.spark.read.schema(self.layout.ddl).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in names))
 
-    def _located(self, names: Sequence[str]) -> DataFrame:
-        return self._scan(names).withColumn("_file", F.col("_metadata.file_path"))
-
-    def _rows(self, names: Sequence[str]) -> DataFrame:
-        return self.layout.conform(self._scan(names) if names else self.spark.range(1).limit(0))
-
 
 def publish(rows: DataFrame, layout: Layout, target: str | None, name: str) -> DataFrame:
     """Create or replace the table at ``target`` and read it back.
@@ -156,14 +208,21 @@ def publish(rows: DataFrame, layout: Layout, target: str | None, name: str) -> D
     return table.read()
 
 
-def _newest_record(spark: SparkSession, path: str) -> dict | None:
-    names = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
-    return json.loads(files.read_text(spark, f"{path}/versions/{max(names)}")) if names else None
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _newest_record(versions: Folder) -> dict[str, Any] | None:
+    """Versions are numbered without gaps, so the newest is found by bisection, however many there are."""
 
+    def missing(number: int) -> bool:
+        return not versions.has(_record_name(number))
 
-def _files_of(located: DataFrame) -> list[str]:
-    """Collects one name per file, which is no more than Spark itself lists to plan the scan."""
-    return [_file_name(row["_file"]) for row in located.select("_file").distinct().collect()]
+    beyond = 1
+    while not missing(beyond):
+        beyond *= 2
+    newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+    return json.loads(versions.read_text(_record_name(newest))) if newest else None
 
 
 def _file_name(uri: str) -> str:

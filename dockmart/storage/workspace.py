@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockmart.storage.files import locate
+from dockmart.storage.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,8 +44,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder)
     finally:
-        system, location = locate(rows.sparkSession, folder)
-        system.delete(location, True)
+        Folder(rows.sparkSession, folder).discard()
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

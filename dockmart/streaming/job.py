@@ -28,6 +28,9 @@ from dockmart.storage.workspace import new_folder
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 16 * 2**30
 
+# How long a job waits on one of its queries before it looks at the next.
+_POLL_SECONDS = 5
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,20 +74,18 @@ class StreamJob:
                 for name, writer in self.writers(Replica.of(spark, source).replacing(**streams), table).items()
             ]
 
-    def catch_up(self, spark: SparkSession, source: Source, feed: str, target: str) -> DataFrame:
-        """Work off what has arrived in the feed since the last time, stop, and return the table."""
-        queries = self.start(spark, source, feed, target)
+    def run(self, spark: SparkSession, source: Source, feed: str, target: str, *, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the end. If one of the job's queries fails, all are stopped."""
+        queries = self.start(spark, source, feed, target, every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
-        return Table(spark, target, self.layout).read()
 
-    def replay(
-        self, spark: SparkSession, source: Source, *, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
-    ) -> DataFrame:
+    def replay(self, spark: SparkSession, source: Source, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS) -> DataFrame:
         """Feed whole source tables to a new table in the order that their rows landed, and return it.
 
         The job stops at each of ``cutoffs`` and resumes from its checkpoint.
@@ -94,8 +95,8 @@ class StreamJob:
             landed = ChangeWindow(start, end).holds("landed_ts")
             for table in self.feeds:
                 replica[table].where(landed).write.mode("append").parquet(f"{folder}/feed/{table}")
-            rows = self.catch_up(spark, replica, f"{folder}/feed", f"{folder}/table")
-        return rows
+            self.run(spark, replica, f"{folder}/feed", f"{folder}/table")
+        return Table(spark, f"{folder}/table", self.layout).read()
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -122,9 +123,7 @@ def upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStream
 
 def quarantine(rows: DataFrame, beside: Table, batch: int) -> None:
     """Add a batch's unusable ``rows`` to the ``quarantine`` table under another, once even if it is repeated."""
-    table, label = Table(beside.spark, f"{beside.path}/quarantine", Layout.of(rows)), f"batch {batch}"
-    if table.version().label != label:
-        table.append(rows, label)
+    Table(beside.spark, f"{beside.path}/quarantine", Layout.of(rows)).append(rows, batch)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from dockmart import get_session
 from tests.odd_tables import OddTables
-from tests.support import sample_folder, write_tables
+from tests.support import Tables, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +35,15 @@ def sample() -> str:
 def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small generated tables with nulls, copies, ties and impossible values."""
     return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All source tables without any row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    """Writes a new source folder from rows given per table."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("source"), **rows)

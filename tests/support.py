@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -20,6 +20,7 @@ from dockmart.sources.schemas import SCHEMAS
 from dockmart.statements import statement
 
 Rows = Sequence[Mapping]
+Tables = Callable[..., str]
 
 # What a hand-written row holds in the columns that it does not mention; any other is null.
 ROW_DEFAULTS = {"depot": "001", "activity": "100", "prep_year": 25, "landed_ts": datetime(2025, 8, 1)}
