@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockmart.loading.incremental import IncrementalLoad
 from dockmart.loading.replays import vas_billing_load
-from dockmart.loading.specs import BILLING_LOAD, BILLING_LOAD_BY_CODE, INBOUND_LOAD, ITEM_LOAD, OUTBOUND_LOAD, STOCK_LOAD
+from dockmart.loading.specs import (
+    BILLING_LOAD,
+    BILLING_LOAD_BY_CODE,
+    INBOUND_LOAD,
+    ITEM_LOAD,
+    OUTBOUND_LOAD,
+    STOCK_LOAD,
+)
 from dockmart.operators.quality import key_profile
 from dockmart.operators.reshape import differences, stack_named
 from dockmart.plans.billing.fact import quantities_as

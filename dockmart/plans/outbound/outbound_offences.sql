@@ -1,6 +1,7 @@
 -- The list of an outbound row's offences against the declared limits.
 [
-    struct_pack(column_name := c[1], rule := 'LENGTH', value := c[2], max_length := c[3], actual_length := length(c[2])::INT)
+    struct_pack(column_name := c[1], rule := 'LENGTH', value := c[2],
+                max_length := c[3], actual_length := length(c[2])::INT)
     FOR c IN [
         ('delivery_block', delivery_block, 2), ('brand', brand, 3), ('country', country, 3),
         ('customs_area', customs_area, 3), ('urgent_flag', urgent_flag, 3), ('erp_carrier', erp_carrier, 4),

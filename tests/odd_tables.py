@@ -23,7 +23,8 @@ QUANTITIES = [1, 1, 2, 3, 5, 8, 40, 0, -2]
 FLAGS = ["0", "1"]
 APPOINTMENTS = [f"A{number}" for number in range(24)] + ["a1", "WALK-IN", "WALK-IN"]
 SLOT_TEXTS = ["LBL0001 left, \"up\"", "LBL0001", "BOX01", " BOX01  x", "box01", "TAG1", "NONE", "RFD", "???", "", "   "]
-REQUESTS = ["LOAD0120250812", "20250812_LOAD01", "LOAD0220250230x", "20250812_L3", "LOAD01202508", "BY PHONE", "+1250812_L3"]
+REQUESTS = ["LOAD0120250812", "20250812_LOAD01", "LOAD0220250230x", "20250812_L3"]
+REQUESTS += ["LOAD01202508", "BY PHONE", "+1250812_L3"]
 LABELS = ["plain)", "tag (#TAGS)", "box (#RE)BOX#ING)", "(#)", "é (# PADDED )", "", "long (#" + "X" * 60 + ")"]
 
 EDGES = [
@@ -172,8 +173,9 @@ class OddTables:
             **self.order(),
             **self.stamps(),
             **{name: self.maybe(texts, null=0.3) for name in free_texts},
-            **self.values(channel=["ECOM", "RETAIL", None], priority=[1, 9, -9, 10, None], eu_flag=["1", "1", " ", None]),
-            **self.values(urgent_flag=[*FLAGS, None], delivery_block=[" ", "Z1", "Z1", None], request_id=REQUESTS),
+            **self.values(channel=["ECOM", "RETAIL", None], priority=[1, 9, -9, 10, None]),
+            **self.values(eu_flag=["1", "1", " ", None], urgent_flag=[*FLAGS, None]),
+            **self.values(delivery_block=[" ", "Z1", "Z1", None], request_id=REQUESTS),
             **self.values(hallmark_flag=[0] * 8 + [1, 2], packed_flag=[1] * 8 + [0, 2], shipped_flag=[0, 1, 2]),
             **self.erp_times("packed_ts", "shipped_ts", "invoice_ts", "created_ts", "delivery_ts"),
             **self.erp_times("plan_pack_ts", "latest_pack_ts", "pickup_ts", "recalc_pickup_ts"),
@@ -186,6 +188,7 @@ class OddTables:
             return families | self.split("")
 
         measures = [Decimal(text) for text in ("0", "0.001", "12.345", "80", "-3")]
+        attributes = ("sku_type", "model", "colour", "size_code", "subcategory")
         stamps = self.stamps()
         return {
             "sku": sku,
@@ -193,7 +196,7 @@ class OddTables:
             **stamps,
             **self.split("info_"),
             **self.values(**dict.fromkeys(("weight", "height", "width", "depth", "volume"), measures)),
-            **self.values(**dict.fromkeys(("sku_type", "model", "colour", "size_code", "subcategory"), ["01", "b", " "])),
+            **self.values(**dict.fromkeys(attributes, ["01", "b", " "])),
             **self.values(category=["BAGS", "SHOES", "SMALL LEATHER GOODS, OTHER"], description=["δέμα " * 500, ""]),
             **self.values(brand_code=["12", "18", "GG", "3406"], family=["CAPO_A", "CAPO_A", "CAPO_S", "CAPO_V"]),
             **self.values(weight_uom=["KG", "G", "LB"], scanned_flag=FLAGS, fragile_flag=FLAGS),
@@ -244,7 +247,8 @@ class OddTables:
             **self.stamps(),
             **self.values(stock_type=["200"] * 5 + ["900", "900", "300"], sku=SKUS, quality=QUALITIES, owner=OWNERS),
             **self.values(block_code=["PTW", "RMQ", " ", "ptw"], qty=QUANTITIES, support=SUPPORTS, parcel=PARCELS),
-            **self.values(loaded_flag=FLAGS, line_no=[0, self.random.randrange(1, 520)], reported_ts=[self.time(), None]),
+            **self.values(loaded_flag=FLAGS, line_no=[0, self.random.randrange(1, 520)]),
+            **self.values(reported_ts=[self.time(), None]),
             **self.values(location_id=[1, 2, 3874, 3875], aisle=aisles, location_type=["P", "R"]),
             **{name: self.maybe(["1"], null=0.02) for name in ("loc2", "loc3", "loc4", "loc5")},
         }

@@ -62,6 +62,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(ours) == len(theirs)
 
 
+def assert_rows(rows: DataFrame, columns: str, *expected: tuple) -> None:
+    """In the ``columns`` named, separated by spaces, ``rows`` are exactly the ``expected`` ones, in any order."""
+    assert_same_rows(rows.select(columns.split()).collect(), expected)
+
+
 def assert_matches_statement(rows: DataFrame, name: str, folder: str) -> int:
     """``rows`` equal the SQL statement ``name`` over ``folder``, in columns and content. Returns their number."""
     expected = sql_over(folder, statement(name))
