@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dockmart.domain import Site, Yard
@@ -78,7 +79,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockmart").setLevel(logging.INFO)
-    given.run(get_session(given.master), given)
+    try:
+        given.run(get_session(given.master), given)
+    except AnalysisException as mistake:
+        # Spark's own words for a wrong path, column or query say all there is to say.
+        raise SystemExit(f"dockmart: {mistake}") from mistake
 
 
 def _parser() -> ArgumentParser:

@@ -16,7 +16,7 @@ from dockmart.functions.times import wall_clock
 from dockmart.loading.specs import BILLING_LOAD
 from dockmart.operators.joins import with_keys_in
 from dockmart.operators.merge import MergeRule
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of, headers_to_bill
 from dockmart.plans.entities import child_rows, child_shipments
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
@@ -60,8 +60,8 @@ def backfill_billing(fact: Table, source: Source, days: DayRange) -> None:
     """
     replica = Replica.of(fact.spark, source)
     shipments = child_rows(replica["shipments"]).withColumn("packed_on", F.col("packed_ts").cast("date"))
-    with staged(shipments.where(days.holds("packed_on")).select(*PREP)) as preps:
-        rebuilt = billing_rows_of(preps, replica).withColumn("backfilled", F.lit(True))
+    with staged(headers_to_bill(replica, shipments.where(days.holds("packed_on")))) as headers:
+        rebuilt = billing_rows_of(headers, replica).withColumn("backfilled", F.lit(True))
         fact.replace_where(days.holds("activity_date"), rebuilt)
 
 

@@ -19,7 +19,7 @@ from dockmart.operators.merge import MergeRule
 from dockmart.operators.quality import refusal_reason
 from dockmart.operators.ranking import flag_first_per_key
 from dockmart.sources.replica import Replica, Source
-from dockmart.storage.control import ControlTable, LoadState
+from dockmart.storage.control import ControlTable, LoadState, RunResult
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
 from dockmart.storage.workspace import staged
@@ -43,11 +43,12 @@ class Scope:
     """How to build just the part of a fact that has changed, instead of building all and filtering.
 
     Attributes:
-        changed_keys: the keys whose inputs changed at or after a time. It may name too many, never too few.
-        rows_of: the complete fact rows of some keys.
+        changed: the preps, skus or the like whose inputs changed at or after a time. It may name too many,
+            never too few. They are staged, so that Spark knows how few they are when it plans the rebuild.
+        rows_of: the complete fact rows of those.
     """
 
-    changed_keys: Callable[[Replica, datetime], DataFrame]
+    changed: Callable[[Replica, datetime], DataFrame]
     rows_of: Callable[[DataFrame, Replica], DataFrame]
 
 
@@ -63,7 +64,7 @@ class LoadSpec:
         null_keys: the treatment of nulls in that key.
         feeds: the source tables whose rows a replay holds back until they landed.
         tie_break: decides between rows of equal key and change time; ``None`` if the key cannot repeat.
-        scope: narrows the work to changed keys; ``None`` if filtering ``rows`` is as good.
+        scope: narrows the work to changed keys; without one, each run builds and filters all ``rows``.
     """
 
     name: str
@@ -76,20 +77,6 @@ class LoadSpec:
     scope: Scope | None = None
 
 
-@dataclass(frozen=True)
-class RunResult:
-    """What one run did. Every row that it took was inserted, updated a stored row or was set aside."""
-
-    load_name: str
-    run: int
-    mark_before: datetime
-    mark_after: datetime
-    taken: int = 0
-    inserted: int = 0
-    updated: int = 0
-    set_aside: int = 0
-
-
 class IncrementalLoad:
     """One load into the mart in the folder ``mart``.
 
@@ -139,7 +126,7 @@ class IncrementalLoad:
         scope = self.spec.scope
         with ExitStack() as stage:
             if scope and since > NEVER_CHANGED:
-                rows = scope.rows_of(stage.enter_context(staged(scope.changed_keys(replica, since))), replica)
+                rows = scope.rows_of(stage.enter_context(staged(scope.changed(replica, since))), replica)
             else:
                 rows = self.spec.rows(self.spark, replica)
             taken = rows.where(F.col("updated_ts") >= wall_clock(since))

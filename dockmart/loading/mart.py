@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dockmart.defaults import REPLAY_CUTOFFS, SAFETY_HOURS
-from dockmart.loading.incremental import IncrementalLoad, RunResult
+from dockmart.loading.incremental import IncrementalLoad
 from dockmart.loading.specs import BILLING_LOAD, ITEM_LOAD, LOADS, OUTBOUND_LOAD, STOCK_LOAD
 from dockmart.sources.replica import Source
+from dockmart.storage.control import ControlTable, RunLog, RunResult
 from dockmart.storage.workspace import new_folder
 
 CORE_LOADS = tuple(spec.name for spec in (BILLING_LOAD, OUTBOUND_LOAD, STOCK_LOAD, ITEM_LOAD))
 
-_REPORT = """
-    load_name string, run int, mark_before timestamp_ntz, mark_after timestamp_ntz,
-    taken bigint, inserted bigint, updated bigint, set_aside bigint
-"""
-
 
 def refresh(
     spark: SparkSession,
@@ -36,7 +31,7 @@ def refresh(
     """Bring the named ``loads`` of ``mart`` up to date, and report each run. This is the job to schedule.
 
     The loads run side by side and are independent. One that fails keeps its fact and its mark; its error
-    is raised once all the others have finished.
+    is raised once all the others have finished and are in the mart's log of runs.
     """
     if unknown := sorted(set(loads) - LOADS.keys()):
         raise ValueError(f"unknown loads {unknown}; choose from {sorted(LOADS)}")
@@ -44,11 +39,15 @@ def refresh(
     def run(name: str) -> list[RunResult]:
         return IncrementalLoad(spark, LOADS[name], mart, safety_hours).replay(source, cutoffs)
 
+    ControlTable(spark, mart).table.create_if_missing()
     with ThreadPoolExecutor(max_workers=len(LOADS)) as pool:
         runs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in dict.fromkeys(loads)}
-    if failed := {name: outcome.exception() for name, outcome in runs.items() if outcome.exception()}:
+
+    failed = {name: outcome.exception() for name, outcome in runs.items() if outcome.exception()}
+    report = RunLog(spark, mart).add([result for name in runs if name not in failed for result in runs[name].result()])
+    if failed:
         raise ExceptionGroup(f"failed loads: {', '.join(failed)}", list(failed.values()))
-    return spark.createDataFrame([astuple(result) for outcome in runs.values() for result in outcome.result()], _REPORT)
+    return report
 
 
 def mart_refresh(

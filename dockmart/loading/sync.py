@@ -18,8 +18,8 @@ from dockmart.defaults import REPLAY_CUTOFFS, SAFETY_HOURS
 from dockmart.domain import ITEM, PREP
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.operators.joins import with_keys_in
-from dockmart.operators.reshape import distinct_keys, stack
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of, preps_billed_from
+from dockmart.operators.reshape import stack
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_changes, billing_rows, billing_rows_of, headers_to_bill
 from dockmart.plans.billing.families import mother_prep, names_mother
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.control import ControlTable, LoadState
@@ -44,8 +44,8 @@ def sync_billing(spark: SparkSession, source: Source, mart: str, safety_hours: i
     if before.last_run == 0:
         fact.replace(billing_rows(spark, replica))
     else:
-        with staged(_preps_touched(replica, before.mark - timedelta(hours=safety_hours))) as preps:
-            fact.replace_keys(preps, billing_rows_of(preps, replica))
+        with staged(_headers_touched(replica, before.mark - timedelta(hours=safety_hours))) as headers:
+            fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica))
     control.record(SYNC_LOAD, LoadState(mark, before.last_run + 1))
     return fact
 
@@ -71,10 +71,10 @@ def _last_landing(replica: Replica, mark: datetime) -> datetime:
     return later.agg(latest_change(F.max("landed_ts"), floor=mark)).first()[0]
 
 
-def _preps_touched(replica: Replica, since: datetime) -> DataFrame:
+def _headers_touched(replica: Replica, since: datetime) -> DataFrame:
     """A new header also touches its mother, which becomes billable with its first child."""
     landed = F.col("landed_ts") >= wall_clock(since)
     headers = replica["prep_headers"].where(landed)
     mothers = headers.where(names_mother()).select(*mother_prep())
     rebranded = with_keys_in(replica["prep_lines"], replica["item_master"].where(landed), ITEM)
-    return distinct_keys([preps_billed_from(replica, landed), headers, mothers, rebranded], PREP)
+    return headers_to_bill(replica, *billing_changes(replica, landed), headers, mothers, rebranded)

@@ -26,11 +26,6 @@ def stack_named(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def distinct_keys(parts: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each value of ``key`` that occurs in any of ``parts``, once."""
-    return stack(rows.select(*key) for rows in parts).distinct()
-
-
 def unpivot_slots(rows: DataFrame, slots: Sequence[str], position: str, value: str) -> DataFrame:
     """One row per non-null column among ``slots``, with its ``position`` (from 1) and its ``value``."""
     spread = rows.select("*", F.posexplode(F.array(*slots)).alias(position, value)).drop(*slots)

@@ -15,10 +15,9 @@ from dockmart.functions.measures import capped
 from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.times import if_set, latest_change, wall_clock
 from dockmart.operators.joins import changed_with_parent, lookup, with_keys_in
-from dockmart.operators.reshape import distinct_keys
 from dockmart.plans.billing.families import BILLING_PREP, as_billing_prep, printed_preps, with_billing_prep
 from dockmart.plans.billing.services import consolidated, launched, service_quantities, with_cluster
-from dockmart.plans.entities import child_rows, child_shipments, is_cancelled, with_item
+from dockmart.plans.entities import child_rows, child_shipments, headers_of, is_cancelled, with_item
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
@@ -102,24 +101,29 @@ def billing_rows(spark: SparkSession, source: Source) -> DataFrame:
     return _billed(billable_picks(replica), launched(replica["order_lines"]), replica)
 
 
-def billing_rows_of(preps: DataFrame, replica: Replica) -> DataFrame:
-    """The billing rows of just these ``preps``, complete. All large inputs are narrowed first."""
-    own = replica.narrowed(["prep_headers", "prep_lines", "shipments"], to=preps, on=PREP)
-    own = own.narrowed(["order_lines"], to=own["prep_headers"], on=["order_ref"])
-    billable = billable_preps(own["prep_headers"], replica["prep_headers"], own["shipments"])
+def billing_rows_of(headers: DataFrame, replica: Replica) -> DataFrame:
+    """The billing rows of just the preps of these ``headers``, complete. All large inputs are narrowed first."""
+    own = replica.narrowed(["prep_lines", "shipments"], to=headers, on=PREP)
+    own = own.narrowed(["order_lines"], to=headers, on=["order_ref"])
+    billable = billable_preps(headers, replica["prep_headers"], own["shipments"])
     return _billed(picks_of(billable, own["prep_lines"]), launched(own["order_lines"]), replica)
 
 
-def preps_billed_from(replica: Replica, changed: Column) -> DataFrame:
-    """The preps whose billing may draw on a prep line, order line or shipment that meets ``changed``."""
+def headers_to_bill(replica: Replica, *touched: DataFrame) -> DataFrame:
+    """What :func:`billing_rows_of` needs of the headers of the preps that ``touched`` rows belong to."""
+    needed = [*PREP, "mother_year", "mother_no", "order_ref", "total_qty", "closed_flag"]
+    return headers_of(replica["prep_headers"].select(needed), *touched)
+
+
+def billing_changes(replica: Replica, changed: Column) -> list[DataFrame]:
+    """Rows of the preps whose billing may draw on a prep line, order line or shipment that is ``changed``."""
     reordered = with_keys_in(replica["prep_headers"], replica["order_lines"].where(changed), ["order_ref"])
-    touched = [replica["prep_lines"].where(changed), child_rows(replica["shipments"]).where(changed), reordered]
-    return distinct_keys(touched, PREP)
+    return [replica["prep_lines"].where(changed), child_rows(replica["shipments"]).where(changed), reordered]
 
 
-def preps_to_bill_again(replica: Replica, since: datetime) -> DataFrame:
-    """The preps that can have a billing row with ``updated_ts`` at or after ``since``, and a few more."""
-    return preps_billed_from(replica, F.col("change_ts") >= wall_clock(since))
+def headers_to_bill_since(replica: Replica, since: datetime) -> DataFrame:
+    """The headers that can have a billing row with ``updated_ts`` at or after ``since``, and a few more."""
+    return headers_to_bill(replica, *billing_changes(replica, F.col("change_ts") >= wall_clock(since)))
 
 
 def vas_billing_fact(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined
 from dockmart.functions.times import latest_change
 from dockmart.operators.joins import changed_with_parent, lookup
-from dockmart.operators.reshape import distinct_keys, stack
+from dockmart.operators.reshape import stack
 from dockmart.plans.inbound.received import POSITION, RECEIPT_TIMES, TRUCK, inbound_received, receiving_movements
 from dockmart.plans.items.barcodes import item_eans
 from dockmart.sources.replica import Replica, Source
@@ -71,12 +71,13 @@ def inbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE,
 def inbound_rows_of(goods: DataFrame, replica: Replica) -> DataFrame:
     """The inbound rows of just these pairs of support and sku, complete."""
     own = replica.narrowed(["expected_inbound", "stock_movements"], to=goods, on=GOODS, nulls_match=True)
-    return inbound_rows(goods.sparkSession, own)
+    return inbound_rows(goods.sparkSession, own.narrowed(["item_master", "item_barcodes"], to=goods, on=["sku"]))
 
 
 def goods_changed_since(replica: Replica, since: datetime) -> DataFrame:
     """The pairs of support and sku that can have an inbound row with ``updated_ts`` at or after ``since``."""
-    return distinct_keys(_changes(replica, ChangeWindow(since, datetime.max), MAIN_SITE).values(), GOODS)
+    changed = _changes(replica, ChangeWindow(since, datetime.max), MAIN_SITE)
+    return stack(rows.select(*GOODS) for rows in changed.values()).distinct()
 
 
 def inbound_fact(

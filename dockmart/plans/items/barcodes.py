@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockmart.domain import ITEM
@@ -26,6 +26,8 @@ PLACEHOLDER_EAN = "3617132449729"
 # Barcodes are ranked by these numbers as stored: unchecked, and without the century.
 CREATED = ["created_yy", "created_mm", "created_dd", "created_hms"]
 
+UPDATED = SplitTime("updated_")
+
 
 def latest_barcode(spark: SparkSession, source: Source) -> DataFrame:
     """The newest real EAN of each sku, across its activities.
@@ -34,7 +36,7 @@ def latest_barcode(spark: SparkSession, source: Source) -> DataFrame:
     loads choose the same row.
     """
     real = _eans(Replica.of(spark, source)).where(F.col("barcode") != PLACEHOLDER_EAN)
-    candidates = real.withColumn("updated_at", SplitTime("updated_").time())
+    candidates = real.withColumn("updated_at", UPDATED.time())
     order = [*map(F.desc, CREATED), F.desc("barcode"), F.asc("activity"), F.desc("updated_at")]
     return first_per_key(candidates, ["sku"], order).select("sku", "activity", "barcode", "updated_at")
 
@@ -47,9 +49,14 @@ def latest_barcode_ties(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def item_eans(replica: Replica) -> DataFrame:
-    """One ``ean`` per item for the stock and inbound facts: its greatest in :func:`latest_barcode_ties`."""
-    per_item = first_per_key(_eans(replica), ITEM, [*map(F.desc, CREATED), F.desc("barcode")])
-    return highest_per_key(per_item, ["sku"], CREATED).select(*ITEM, F.col("barcode").alias("ean"))
+    """One ``ean`` per item for the stock and inbound facts: its greatest in :func:`latest_barcode_ties`.
+
+    Each item is reduced to its newest row first, so a sku brings just one row per activity to the ranking.
+    """
+    newest_first = [F.desc(part) for part in CREATED]
+    per_item = first_per_key(_eans(replica), ITEM, [*newest_first, F.desc("barcode")])
+    ranked = per_item.withColumn("place", F.rank().over(Window.partitionBy("sku").orderBy(newest_first)))
+    return ranked.where(F.col("place") == 1).select(*ITEM, F.col("barcode").alias("ean"))
 
 
 def barcode_item_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, MONTH_WINDOW
@@ -11,9 +13,9 @@ from dockmart.functions.choices import classify
 from dockmart.functions.periods import NO_WINDOW, ChangeWindow
 from dockmart.functions.split_time import SplitTime
 from dockmart.functions.text import hash_key
-from dockmart.functions.times import BEGINNING, latest_change
+from dockmart.functions.times import BEGINNING, latest_change, wall_clock
 from dockmart.plans.entities import box_litres, storage_entry
-from dockmart.plans.items.barcodes import latest_barcode
+from dockmart.plans.items.barcodes import UPDATED, latest_barcode
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
@@ -42,7 +44,6 @@ def item_rows(spark: SparkSession, source: Source) -> DataFrame:
     replica = Replica.of(spark, source)
     items = replica["item_master"].withColumn("entry", storage_entry())
     measured_by = {"Cubiscan": F.col("scanned_flag") == "1", "Not Measured": F.col("volume") == 0}
-    changes = ["updated_ts", SplitTime("info_").time(), SplitTime("entry.").time(), "updated_at"]
     derived = {
         "fact_key": F.upper(hash_key(f"{MAIN_SITE.building}-", F.col("sku"))),
         "ean": F.col("barcode"),
@@ -50,11 +51,23 @@ def item_rows(spark: SparkSession, source: Source) -> DataFrame:
         "measurement_mode": classify(measured_by, otherwise="Manual"),
         "storage_family": F.col("entry.storage_family"),
         "is_deleted": F.lit("0"),
-        "updated_ts": latest_change(*changes, floor=BEGINNING),
+        "updated_ts": F.greatest(_item_change(), "updated_at"),
     }
     return items.join(latest_barcode(spark, replica), ITEM, "left").withColumns(derived).select(ITEM_LAYOUT.names)
 
 
+def item_rows_of(skus: DataFrame, replica: Replica) -> DataFrame:
+    """The item rows of just these ``skus``, under all their activities."""
+    return item_rows(skus.sparkSession, replica.narrowed(["item_master", "item_barcodes"], to=skus, on=["sku"]))
+
+
+def skus_changed_since(replica: Replica, since: datetime) -> DataFrame:
+    """The skus that can have an item row with ``updated_ts`` at or after ``since``."""
+    items = replica["item_master"].withColumn("entry", storage_entry()).where(_item_change() >= wall_clock(since))
+    barcodes = replica["item_barcodes"].where(UPDATED.time() >= wall_clock(since))
+    return items.select("sku").union(barcodes.select("sku")).distinct()
+
+
 def item_master_window(spark: SparkSession, source: Source, *, window: ChangeWindow = MONTH_WINDOW) -> DataFrame:
     """The item fact's rows whose last change lies in a window."""
     return item_rows(spark, source).where(window.holds("updated_ts"))
@@ -65,3 +78,8 @@ def item_master_fact(
 ) -> DataFrame:
     """Build the item fact and publish it as the table at ``target``."""
     return publish(item_master_window(spark, source, window=window), ITEM_LAYOUT, target, "item-fact")
+
+
+def _item_change() -> Column:
+    """The last change of an item, its article information and its storage ``entry``."""
+    return latest_change("updated_ts", SplitTime("info_").time(), SplitTime("entry.").time(), floor=BEGINNING)

@@ -13,8 +13,7 @@ from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined, printed_number
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.operators.joins import with_keys_in
-from dockmart.operators.reshape import distinct_keys
-from dockmart.plans.entities import child_rows
+from dockmart.plans.entities import child_rows, headers_of, mother_rows
 from dockmart.plans.outbound.instructions import flow_description, services_per_prep, with_comment_text, with_services
 from dockmart.plans.outbound.lines import QUANTITIES, with_quantities
 from dockmart.plans.outbound.shipments import (
@@ -95,18 +94,27 @@ def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
     """
     replica = Replica.of(spark, source)
     headers = site.rows(replica["prep_headers"])
-    return _assembled(headers, services_per_prep(headers, replica, site), replica["shipments"], replica, site, yard)
-
-
-def outbound_rows_of(preps: DataFrame, replica: Replica) -> DataFrame:
-    """The outbound rows of just these ``preps``, complete. The largest inputs are narrowed first."""
-    headers = with_keys_in(MAIN_SITE.rows(replica["prep_headers"]), preps, PREP)
-    own = replica.narrowed(["prep_lines"], to=preps, on=PREP).narrowed(["order_lines"], to=headers, on=["order_ref"])
-    return _assembled(headers, services_per_prep(headers, own, MAIN_SITE), own["shipments"], own, MAIN_SITE, OWN_YARD)
+    preps = _with_messages(headers, replica["shipments"], site)
+    return _assembled(preps, services_per_prep(headers, replica, site), replica, site, yard)
+
+
+def outbound_rows_of(headers: DataFrame, replica: Replica) -> DataFrame:
+    """The outbound rows of just these main-site ``headers``, complete. The large inputs are narrowed first."""
+    shipments = replica["shipments"]
+    children = with_keys_in(child_rows(shipments), headers, PREP)
+    mothers = with_keys_in(mother_rows(shipments), headers, ["order_ref"])
+    own = (
+        replica.replacing(shipments=children.union(mothers))
+        .narrowed(["prep_lines"], to=headers, on=PREP)
+        .narrowed(["order_lines"], to=headers, on=["order_ref"])
+        .narrowed(["yard_history"], to=headers, on=["appointment"])
+    )
+    preps = _with_messages(headers, shipments, MAIN_SITE)
+    return _assembled(preps, services_per_prep(headers, own, MAIN_SITE), own, MAIN_SITE, OWN_YARD)
 
 
-def preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
-    """The preps whose outbound row can have ``updated_ts`` at or after ``since``, and a few more."""
+def headers_changed_since(replica: Replica, since: datetime) -> DataFrame:
+    """The headers whose outbound row can have ``updated_ts`` at or after ``since``, and a few more."""
     start = wall_clock(since)
     changed = F.col("change_ts") >= start
     headers, lines = (MAIN_SITE.rows(replica[table]) for table in ("prep_headers", "prep_lines"))
@@ -119,7 +127,7 @@ def preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
         with_keys_in(headers, shipments, ["order_ref"]),
         with_keys_in(lines, shipped, ["line_no"]),
     ]
-    return distinct_keys(touched, PREP)
+    return headers_of(headers, *touched)
 
 
 def outbound_fact(
@@ -148,20 +156,22 @@ def outbound_window(
         for table in ("prep_headers", "prep_lines", "stock_units", "shipments")
     )
     headers, changed = site.rows(headers), replica.replacing(prep_lines=lines, stock_units=units)
-    return _assembled(headers, services_per_prep(headers, replica, site), messages, changed, site, yard)
+    preps = _with_messages(headers, messages, site)
+    return _assembled(preps, services_per_prep(headers, replica, site), changed, site, yard)
 
 
-def _assembled(
-    headers: DataFrame, services: DataFrame, messages: DataFrame, replica: Replica, site: Site, yard: Yard
-) -> DataFrame:
-    """Join all subjects to ``headers``. Transmissions and requests are read from the shipments in ``messages``.
+def _with_messages(headers: DataFrame, shipments: DataFrame, site: Site) -> DataFrame:
+    """Requests and transmissions may come with any of ``shipments``, not only with a prep's own two."""
+    return with_transmission(with_shipping_request(headers, site.rows(shipments)), shipments)
+
+
+def _assembled(preps: DataFrame, services: DataFrame, replica: Replica, site: Site, yard: Yard) -> DataFrame:
+    """Join the remaining subjects to ``preps`` and derive the fact's columns.
 
     Each lookup on a key of its own shuffles the rows, so those come first, while the rows are narrow.
     Everything keyed by prep follows on one partitioning, and the full width is never shuffled.
     """
-    preps = with_shipping_request(with_comment_text(headers), site.rows(messages))
-    preps = with_transmission(preps, messages)
-    preps = with_transport(preps, replica, yard)
+    preps = with_transport(with_comment_text(preps), replica, yard)
     preps = with_shipments(preps, replica["shipments"])
     preps = with_quantities(preps, replica, site, need_lines=True)
     preps = with_services(preps, services)

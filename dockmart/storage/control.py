@@ -1,20 +1,31 @@
-"""The mart's control table: one row per load, with its high-water mark."""
+"""The mart's bookkeeping: one row per load with its high-water mark, and a log of what the runs did."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockmart.functions.times import BEGINNING, wall_clock
-from dockmart.storage.layout import Field, Layout
+from dockmart.functions.times import BEGINNING
+from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
 
 CONTROL_LAYOUT = Layout((Field("load_name"), Field("mark", "timestamp_ntz"), Field("last_run", "int")))
 
+RUNS_LAYOUT = Layout(
+    (
+        *columns("string", "refresh_id", "load_name"),
+        Field("run", "int"),
+        *columns("timestamp_ntz", "mark_before", "mark_after"),
+        *columns("bigint", "taken", "inserted", "updated", "set_aside"),
+    )
+)
+
 
 @dataclass(frozen=True)
 class LoadState:
@@ -24,6 +35,20 @@ class LoadState:
     last_run: int = 0
 
 
+@dataclass(frozen=True)
+class RunResult:
+    """What one run did. Every row that it took was inserted, updated a stored row or was set aside."""
+
+    load_name: str
+    run: int
+    mark_before: datetime
+    mark_after: datetime
+    taken: int = 0
+    inserted: int = 0
+    updated: int = 0
+    set_aside: int = 0
+
+
 class ControlTable:
     """The control table of the mart in the folder ``mart``. Different loads may use it at the same time."""
 
@@ -37,13 +62,27 @@ class ControlTable:
 
     def record(self, load_name: str, state: LoadState) -> None:
         """Store the state of a load and leave the others as they are."""
-        values = [F.lit(load_name), wall_clock(state.mark), F.lit(state.last_run)]
-        row = self.table.spark.range(0, 1, numPartitions=1).select(values)
+        row = CONTROL_LAYOUT.rows(self.table.spark, [(load_name, *astuple(state))])
+        others = F.col("load_name") != load_name
+        _in_turn(lambda: self.table.rewrite(lambda states: states.where(others).union(row).coalesce(1)))
+
+
+class RunLog:
+    """The results of all refreshes of the mart in the folder ``mart``, for monitoring."""
+
+    def __init__(self, spark: SparkSession, mart: str) -> None:
+        self.table = Table(spark, f"{mart}/runs", RUNS_LAYOUT)
+
+    def add(self, results: Sequence[RunResult]) -> DataFrame:
+        """Store the ``results`` of one refresh, and return them as stored."""
+        refresh_id = uuid4().hex
+        rows = RUNS_LAYOUT.rows(self.table.spark, [(refresh_id, *astuple(result)) for result in results])
+        _in_turn(lambda: self.table.append(rows, batch=refresh_id))
+        return self.table.read().where(F.col("refresh_id") == refresh_id).drop("refresh_id")
 
-        def with_row(states: DataFrame) -> DataFrame:
-            return states.where(F.col("load_name") != load_name).union(row).coalesce(1)
 
-        # Losing to another load means that it has finished, so trying again always makes progress.
-        while True:
-            with suppress(FileExistsError):
-                return self.table.rewrite(with_row)
+def _in_turn(change: Callable[[], None]) -> None:
+    """Losing to another writer means that it has finished, so trying again always makes progress."""
+    while True:
+        with suppress(FileExistsError):
+            return change()

@@ -13,12 +13,17 @@ from pyspark.sql import SparkSession
 _renaming = Lock()
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and ``path`` as a Hadoop path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, self._path = locate(spark, path)
 
     def has(self, name: str) -> bool:
         """Whether it holds a file of that name."""
@@ -41,9 +46,5 @@ class Folder:
             raise FileExistsError(f"{self._file(name)} was created by another writer")
         raise OSError(f"could not create {self._file(name)}")
 
-    def discard(self) -> None:
-        """Remove the folder with all that it holds. This is for working folders that the caller made."""
-        self._system.delete(self._path, True)
-
     def _file(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,14 @@ class Layout:
         """This layout for a table that is too small to partition."""
         return replace(self, partition_by=())
 
+    def rows(self, spark: SparkSession, records: Sequence[Sequence]) -> DataFrame:
+        """A few ``records`` without nulls as rows of this layout. Being literals, they need no Python worker."""
+        one_row = spark.range(0, 1, numPartitions=1)
+        if not records:
+            return self.conform(one_row.limit(0))
+        literals = (F.struct(*(F.lit(str(value)) for value in record)) for record in records)
+        return self.conform(one_row.select(F.inline(F.array(*literals))).toDF(*self.names))
+
     def gaps(self, rows: DataFrame) -> LayoutGaps:
         """What :meth:`conform` would drop from ``rows``, and what it would fill with nulls."""
         present, declared = rows.columns, self.names

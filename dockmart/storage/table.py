@@ -97,8 +97,8 @@ class Table:
         base = self.version()
         self._publish(base, base.files, self._checked(change(self._rows(base.files))))
 
-    def append(self, rows: DataFrame | None, batch: int) -> None:
-        """Add the ``rows``, if any, of a numbered ``batch``. A repeat of the last batch takes its place."""
+    def append(self, rows: DataFrame | None, batch: int | str) -> None:
+        """Add the ``rows``, if any, of a ``batch``. A repeat of the last batch takes its place."""
         base = self.version()
         superseded = base.added if base.notes.get("batch") == batch else ()
         self._publish(base, superseded, None if rows is None else self._checked(rows), notes={"batch": batch})
@@ -189,7 +189,7 @@ class Table:
         return {_file_name(uri): rows for uri, rows in chosen(located).groupBy("_file").count().collect()}
 
     def _rows(self, names: Collection[str]) -> DataFrame:
-        return self.layout.conform(self._scan(names) if names else self.spark.range(1).limit(0))
+        return self.layout.conform(self._scan(names)) if names else self.layout.rows(self.spark, [])
 
     def _scan(self, names: Collection[str]) -> DataFrame:
         data = f"{self.path}/data"

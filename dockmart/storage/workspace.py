@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockmart.storage.files import Folder
+from dockmart.storage.files import locate
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,21 +32,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/dockmart/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is needed only inside the block, and is removed at its end."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy, which cuts their lineage."""
-    return _written(rows, new_folder(rows.sparkSession, purpose))
+    return _written(rows, new_folder(rows.sparkSession, purpose), rows.sparkSession)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, continue_in: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only inside the block: the copy goes afterwards."""
-    folder = new_folder(rows.sparkSession, "staged")
-    try:
-        yield _written(rows, folder)
-    finally:
-        Folder(rows.sparkSession, folder).discard()
+    spark = continue_in or rows.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        yield _written(rows, folder, spark)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

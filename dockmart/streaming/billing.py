@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dockmart.domain import PREP
 from dockmart.operators.merge import MergeRule
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows_of
-from dockmart.plans.entities import child_shipments
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows_of, headers_to_bill
+from dockmart.plans.entities import child_rows, child_shipments
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Layout
 from dockmart.storage.table import Table
@@ -25,11 +25,11 @@ def rebill(fact: Table, replica: Replica, shipments: DataFrame) -> None:
     The shipment in force for each prep is kept in a table beside the fact, and rows are rebuilt from that
     and not from the batch. So an outdated shipment that arrives late, or a repeated batch, changes nothing.
     """
-    with staged(child_shipments(shipments).select(*_SHIPMENT)) as touched:
-        in_force = Table(fact.spark, f"{fact.path}/shipments", Layout.of(touched))
-        in_force.upsert(touched, MergeRule(PREP, newer_by=["shipment_id"], nulls_match=True))
-        preps = touched.select(*PREP)
-        fact.replace_keys(preps, billing_rows_of(preps, replica.replacing(shipments=in_force.read())))
+    newest = child_shipments(shipments).select(*_SHIPMENT)
+    in_force = Table(fact.spark, f"{fact.path}/shipments", Layout.of(newest))
+    in_force.upsert(newest, MergeRule(PREP, newer_by=["shipment_id"]))
+    with staged(headers_to_bill(replica, child_rows(shipments))) as headers:
+        fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica.replacing(shipments=in_force.read())))
 
 
 def _writers(replica: Replica, fact: Table) -> dict[str, DataStreamWriter]:

@@ -23,7 +23,7 @@ from dockmart.sources.replica import Replica, Source
 from dockmart.sources.schemas import SCHEMAS
 from dockmart.storage.layout import Layout
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import new_folder
+from dockmart.storage.workspace import new_folder, scratch_folder, staged
 
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 16 * 2**30
@@ -36,6 +36,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys for the progress report costs a read with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -68,7 +70,8 @@ class StreamJob:
         table = Table(spark, target, self.layout)
         table.create_if_missing()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(spark, _STATE_SETTINGS):
+        one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _defaults(spark, _STATE_SETTINGS | one_store_per_core):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", f"{target}/checkpoints/{name}").start()
                 for name, writer in self.writers(Replica.of(spark, source).replacing(**streams), table).items()
@@ -90,26 +93,14 @@ class StreamJob:
 
         The job stops at each of ``cutoffs`` and resumes from its checkpoint.
         """
-        replica, folder = Replica.of(spark, source), new_folder(spark, self.name)
-        for start, end in pairwise((datetime.min, *cutoffs, datetime.max)):
-            landed = ChangeWindow(start, end).holds("landed_ts")
-            for table in self.feeds:
-                replica[table].where(landed).write.mode("append").parquet(f"{folder}/feed/{table}")
-            self.run(spark, replica, f"{folder}/feed", f"{folder}/table")
-        return Table(spark, f"{folder}/table", self.layout).read()
-
-
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls ``apply`` with each batch and its number. The batch may be read more than once."""
-
-    def cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, number)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.foreachBatch(cached)
+        replica, target = Replica.of(spark, source), new_folder(spark, self.name)
+        with scratch_folder(spark, "feed") as feed:
+            for start, end in pairwise((datetime.min, *cutoffs, datetime.max)):
+                landed = ChangeWindow(start, end).holds("landed_ts")
+                for table in self.feeds:
+                    replica[table].where(landed).write.mode("append").parquet(f"{feed}/{table}")
+                self.run(spark, replica, feed, target)
+        return Table(spark, target, self.layout).read()
 
 
 def upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
@@ -117,8 +108,14 @@ def upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStream
 
     They carry whole totals, not increments, so a repeated batch changes nothing.
     """
-    rule = MergeRule(key, nulls_match=True)
-    return each_batch(totals, lambda changed, _: table.upsert(changed, rule)).outputMode("update")
+
+    def store(changed: DataFrame, _: int) -> None:
+        # A stateful query's own session has adaptive execution off, so the merge goes on in the table's. There
+        # the rebalance keeps every state store from adding a file of its own with each batch.
+        with staged(changed, continue_in=table.spark) as changes:
+            table.upsert(changes.hint("rebalance"), MergeRule(key, nulls_match=True))
+
+    return totals.writeStream.foreachBatch(store).outputMode("update")
 
 
 def quarantine(rows: DataFrame, beside: Table, batch: int) -> None:

@@ -16,7 +16,8 @@ from dockmart.plans.stock.places import STOCK_POSITION, location, on_hand
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.streaming.job import StreamJob, each_batch, quarantine
+from dockmart.storage.workspace import staged
+from dockmart.streaming.job import StreamJob, quarantine
 
 _RECENCY = ["change_ts", "stock_id"]
 
@@ -38,11 +39,12 @@ def merge_stock_changes(positions: Table, changes: DataFrame, batch: int) -> Non
     usable = none_null([*STOCK_POSITION, "change_ts"])
     quarantine(units.where(~usable), positions, batch)
     newest = first_per_key(units.where(usable), STOCK_POSITION, [F.desc(name) for name in _RECENCY])
-    positions.upsert(newest, MergeRule(STOCK_POSITION, newer_by=_RECENCY, nulls_match=True))
+    with staged(newest.select(POSITIONS_LAYOUT.names)) as batch_winners:
+        positions.upsert(batch_winners, MergeRule(STOCK_POSITION, newer_by=_RECENCY))
 
 
 def _writers(replica: Replica, positions: Table) -> dict[str, DataStreamWriter]:
-    return {"positions": each_batch(replica["stock_units"], partial(merge_stock_changes, positions))}
+    return {"positions": replica["stock_units"].writeStream.foreachBatch(partial(merge_stock_changes, positions))}
 
 
 STOCK_STREAM = StreamJob("stock_upsert", ["stock_units"], POSITIONS_LAYOUT, _writers)

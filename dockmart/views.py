@@ -13,7 +13,7 @@ from dockmart.plans.outbound.fact import outbound_rows
 from dockmart.plans.stock.fact import stock_rows
 from dockmart.plans.yard.timeline import yard_timeline
 from dockmart.sources.replica import Replica, Source
-from dockmart.storage.control import ControlTable
+from dockmart.storage.control import ControlTable, RunLog
 
 LIVE_VIEWS = {
     "billing": billing_rows,
@@ -33,8 +33,9 @@ def create_live_views(spark: SparkSession, source: Source) -> None:
 
 
 def create_mart_views(spark: SparkSession, mart: str) -> None:
-    """Show ``mart`` as it is now: ``control``, and ``<load>``, ``<load>_conflicts`` and ``<load>_rejects``."""
+    """Show ``mart`` as it is now: ``control``, ``runs``, ``<load>``, ``<load>_conflicts`` and ``<load>_rejects``."""
     ControlTable(spark, mart).table.read().createOrReplaceTempView("control")
+    RunLog(spark, mart).table.read().createOrReplaceTempView("runs")
     for name, spec in LOADS.items():
         load = IncrementalLoad(spark, spec, mart)
         for suffix, table in {"": load.fact, "_conflicts": load.conflicts, "_rejects": load.rejects}.items():

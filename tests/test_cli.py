@@ -35,6 +35,12 @@ def test_wrong_arguments_are_explained(capsys: pytest.CaptureFixture, arguments:
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_missing_source_ends_with_a_plain_message(tmp_path: Path) -> None:
+    with pytest.raises(SystemExit, match="Path does not exist.*item_barcodes.parquet"):
+        main(["latest_barcode", str(tmp_path)])
+
+
 def test_options_reach_the_job(spark: SparkSession, tables: Tables, tmp_path: Path) -> None:
     units = [unit(1), unit(2, depot="002"), unit(3, depot="002", change_ts=at(13))]
     source, target, output = tables(stock_units=units, item_master=[item()]), f"{tmp_path}/fact", f"{tmp_path}/rows"

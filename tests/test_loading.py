@@ -18,12 +18,12 @@ from dockmart.loading.corrections import (
     prep_totals_soft_delete,
     shipment_status_upsert,
 )
-from dockmart.loading.incremental import IncrementalLoad, RunResult
+from dockmart.loading.incremental import IncrementalLoad
 from dockmart.loading.mart import refresh
 from dockmart.loading.recovery import Interrupted, StopsBeforeMark, StopsWhileWriting
 from dockmart.loading.specs import BILLING_LOAD, BILLING_LOAD_BY_CODE, INBOUND_LOAD, OUTBOUND_LOAD, STOCK_LOAD
 from dockmart.loading.sync import sync_billing
-from dockmart.storage.control import ControlTable, LoadState
+from dockmart.storage.control import ControlTable, LoadState, RunLog, RunResult
 from tests.support import Tables, assert_rows, assert_same_rows
 from tests.warehouse import (
     NOON,
@@ -192,6 +192,7 @@ def test_a_failed_load_keeps_its_mark_and_spares_the_others(spark: SparkSession,
 
     report = refresh(spark, replica, mart=mart, loads=["stock_load", "item_master_load"])
     assert_rows(report, "load_name run inserted updated", ("stock_load", 1, 1, 0), ("item_master_load", 2, 0, 1))
+    assert RunLog(spark, mart).table.read().count() == 3
 
 
 def test_an_unknown_load_is_refused_before_any_runs(spark: SparkSession, empty: str, mart: str) -> None:
