@@ -60,6 +60,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return seconds_between(start, end).cast("double") / 60
 
 
+def whole_hours_between(start: Column, end: Column) -> Column:
+    """``end`` minus ``start`` in hours, with the fraction dropped."""
+    return (end - start).cast("interval hour").cast("int")
+
+
 def minute_text(time: Column) -> Column:
     """``time`` as 'YYYY-MM-DD HH:MM'."""
     return F.substring(time.cast("string"), 1, 16)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockmart.functions.measures import only, or_zero, total
 from dockmart.functions.periods import DayRange
-from dockmart.functions.times import plus_hours, seconds_between, wall_clock
+from dockmart.functions.times import plus_hours, wall_clock, whole_hours_between
 from dockmart.operators.reshape import stack
 
 
@@ -35,7 +35,7 @@ def on_calendar(spark: SparkSession, days: DayRange, figures: Iterable[DataFrame
 def with_idle_hours(figures: DataFrame, hour: str) -> DataFrame:
     """``figures``, which has one row per busy ``hour``, plus a row of zeros for each hour in between."""
     next_busy = F.lead(hour).over(along_calendar(hour))
-    idle_hours = or_zero((seconds_between(F.col(hour), next_busy) / 3600).cast("int") - 1)
+    idle_hours = or_zero(whole_hours_between(F.col(hour), next_busy) - 1)
     spread = figures.withColumn("_idle", idle_hours).withColumn("_step", F.explode(F.sequence(F.lit(0), "_idle")))
     return spread.select(
         plus_hours(F.col(hour), F.col("_step")).alias(hour),

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from dockmart.defaults import FIRST_HOURLY_RUN, LAST_HOURLY_RUN, SAFETY_HOURS
 from dockmart.functions.measures import or_zero
-from dockmart.functions.times import BEGINNING, hour_start, latest_change, plus_hours, seconds_between, wall_clock
+from dockmart.functions.times import (
+    BEGINNING,
+    hour_start,
+    latest_change,
+    plus_hours,
+    seconds_between,
+    wall_clock,
+    whole_hours_between,
+)
 from dockmart.operators.calendars import along_calendar, earlier_periods, every_hour
 from dockmart.operators.joins import lookup
 from dockmart.operators.reshape import stack, stack_named
@@ -75,12 +83,12 @@ def watermark_run_history(
     The runs are not replayed. A row is taken by every run from the first that sees it to the last whose
     mark is near enough, so it enters the count once and leaves it once, however many runs lie between.
     """
-    start = wall_clock(first_run)
-    hours_in = F.floor(seconds_between(start, F.col("landed_ts")) / 3600)
+    start, landed = wall_clock(first_run), F.col("landed_ts")
+    runs_missed = F.when(landed < start, 0).otherwise(whole_hours_between(start, landed) + 1)
     journal = (
         Replica.of(spark, source)["stock_movements"]
-        .where(F.col("change_ts").isNotNull() & (F.col("landed_ts") < wall_clock(last_run)))
-        .withColumn("run_at", plus_hours(start, F.greatest(hours_in + 1, F.lit(0))))
+        .where(F.col("change_ts").isNotNull() & (landed < wall_clock(last_run)))
+        .withColumn("run_at", plus_hours(start, runs_missed))
         .withColumn("hour", hour_start(F.col("change_ts")))
     )
     hours = materialize(journal.groupBy("run_at", "hour").agg(F.max("change_ts").alias("newest")), "change-hours")

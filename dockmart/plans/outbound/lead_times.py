@@ -39,7 +39,7 @@ def order_cycle_times(spark: SparkSession, source: Source, *, site: Site = MAIN_
     histogram = (
         timed.unpivot(["week", "channel"], list(LEGS), "leg", "seconds")
         .where(F.col("week").isNotNull() & (F.col("seconds") >= 0))
-        .groupBy(*group, (F.col("seconds") / 60).cast("bigint").alias("minutes"))
+        .groupBy(*group, F.floor(F.col("seconds").cast("bigint") / 60).alias("minutes"))
         .agg(F.count("*").alias("preps"))
     )
     return (

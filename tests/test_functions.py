@@ -27,6 +27,7 @@ from dockmart.functions.times import (
     plus_hours,
     seconds_between,
     week_start,
+    whole_hours_between,
 )
 from tests.odd_tables import SKIPPED_TIME
 
@@ -112,6 +113,7 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark: SparkSession) -> N
         hour_start(at),
         plus_hours(at, -1),
         seconds_between(plus_hours(at, -1), plus_hours(at, 1)),
+        whole_hours_between(at, hour_start(plus_hours(at, 3))),
         week_start(at),
         minute_text(at),
         clock_text(at),
@@ -121,6 +123,7 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark: SparkSession) -> N
         datetime(2025, 3, 30, 2),
         datetime(2025, 3, 30, 1, 30),
         Decimal(7200),
+        2,
         date(2025, 3, 24),
         "2025-03-30 02:30",
         "02:30",
