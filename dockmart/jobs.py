@@ -1,7 +1,12 @@
 """Every job by business area and name. Each is called as ``job(spark, source, **options)``."""
 
 from dockmart.loading.audits import billing_load_drift, fact_key_audit
-from dockmart.loading.corrections import billing_fact_backfill, prep_totals_soft_delete, shipment_status_upsert
+from dockmart.loading.corrections import (
+    billing_fact_backfill,
+    prep_totals_soft_delete,
+    rebuild_billing_days,
+    shipment_status_upsert,
+)
 from dockmart.loading.mart import mart_refresh, refresh
 from dockmart.loading.recovery import stock_load_restart
 from dockmart.loading.replays import (
@@ -154,6 +159,7 @@ AREAS = {
         stock_load,
         item_master_load,
         stock_load_restart,
+        rebuild_billing_days,
         billing_fact_backfill,
         shipment_status_upsert,
         prep_totals_soft_delete,

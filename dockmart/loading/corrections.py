@@ -53,16 +53,17 @@ TOTALS_LAYOUT = Layout(
 )
 
 
-def backfill_billing(fact: Table, source: Source, days: DayRange) -> None:
-    """Rebuild ``days`` of a stored billing fact from ``source``; the files of other days stay as they are.
+def rebuild_billing_days(spark: SparkSession, source: Source, *, target: str, days: DayRange) -> DataFrame:
+    """Rebuild ``days`` of the billing fact stored at ``target``; the files of other days stay as they are.
 
     Only the preps packed on those days are computed. If the table has a ``backfilled`` column, it is set.
     """
-    replica = Replica.of(fact.spark, source)
+    replica, fact = Replica.of(spark, source), Table.open(spark, target)
     shipments = child_rows(replica["shipments"]).withColumn("packed_on", F.col("packed_ts").cast("date"))
     with staged(headers_to_bill(replica, shipments.where(days.holds("packed_on")))) as headers:
         rebuilt = billing_rows_of(headers, replica).withColumn("backfilled", F.lit(True))
         fact.replace_where(days.holds("activity_date"), rebuilt)
+    return fact.read()
 
 
 def billing_fact_backfill(
@@ -78,8 +79,7 @@ def billing_fact_backfill(
     fact = Table(spark, target or new_folder(spark, "billing-fact"), BACKFILL_LAYOUT)
     known = billing_rows(spark, replica.landed_before(cutoff, BILLING_LOAD.feeds))
     fact.replace(known.withColumn("backfilled", F.lit(False)))
-    backfill_billing(fact, replica, days)
-    return fact.read()
+    return rebuild_billing_days(spark, replica, target=fact.path, days=days)
 
 
 def upsert_shipment_status(status: Table, shipments: DataFrame, batch: int) -> None:

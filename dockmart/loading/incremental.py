@@ -77,6 +77,13 @@ class LoadSpec:
     scope: Scope | None = None
 
 
+def overlap_of(safety_hours: int) -> timedelta:
+    """How far behind its mark a load starts reading."""
+    if safety_hours < 0:
+        raise ValueError(f"a negative overlap of {safety_hours} hours would skip changes")
+    return timedelta(hours=safety_hours)
+
+
 class IncrementalLoad:
     """One load into the mart in the folder ``mart``.
 
@@ -88,11 +95,9 @@ class IncrementalLoad:
     """
 
     def __init__(self, spark: SparkSession, spec: LoadSpec, mart: str, safety_hours: int = SAFETY_HOURS) -> None:
-        if safety_hours < 0:
-            raise ValueError(f"a negative overlap of {safety_hours} hours would skip changes")
         self.spark = spark
         self.spec = spec
-        self.overlap = timedelta(hours=safety_hours)
+        self.overlap = overlap_of(safety_hours)
 
         folder = f"{mart}/{spec.name}"
         aside = spec.layout.plus(Field("run", "int")).unpartitioned()

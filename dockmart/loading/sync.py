@@ -9,7 +9,7 @@ new fact.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dockmart.defaults import REPLAY_CUTOFFS, SAFETY_HOURS
 from dockmart.domain import ITEM, PREP
 from dockmart.functions.times import latest_change, wall_clock
+from dockmart.loading.incremental import overlap_of
 from dockmart.operators.joins import with_keys_in
 from dockmart.operators.reshape import stack
 from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_changes, billing_rows, billing_rows_of, headers_to_bill
@@ -44,7 +45,7 @@ def sync_billing(spark: SparkSession, source: Source, mart: str, safety_hours: i
     if before.last_run == 0:
         fact.replace(billing_rows(spark, replica))
     else:
-        with staged(_headers_touched(replica, before.mark - timedelta(hours=safety_hours))) as headers:
+        with staged(_headers_touched(replica, before.mark - overlap_of(safety_hours))) as headers:
             fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica))
     control.record(SYNC_LOAD, LoadState(mark, before.last_run + 1))
     return fact

@@ -13,7 +13,7 @@ from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Layout
 from dockmart.storage.table import Table
 from dockmart.storage.workspace import staged
-from dockmart.streaming.job import StreamJob
+from dockmart.streaming.job import Inputs, StreamJob
 
 # All that billing needs to know of a prep's shipment.
 _SHIPMENT = [*PREP, "shipment_id", "packed_flag", "hallmark_flag", "packed_ts", "change_ts"]
@@ -32,8 +32,10 @@ def rebill(fact: Table, replica: Replica, shipments: DataFrame) -> None:
         fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica.replacing(shipments=in_force.read())))
 
 
-def _writers(replica: Replica, fact: Table) -> dict[str, DataStreamWriter]:
-    return {"billing": replica["shipments"].writeStream.foreachBatch(lambda batch, _: rebill(fact, replica, batch))}
+def _writers(inputs: Inputs, fact: Table) -> dict[str, DataStreamWriter]:
+    """Each batch opens the static tables anew, because new shipments are mostly about new preps."""
+    shipments = inputs.streams["shipments"]
+    return {"billing": shipments.writeStream.foreachBatch(lambda batch, _: rebill(fact, inputs.static(), batch))}
 
 
 BILLING_STREAM = StreamJob("billing_refresh", ["shipments"], BILLING_LAYOUT, _writers)

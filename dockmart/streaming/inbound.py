@@ -12,19 +12,19 @@ from dockmart.functions.measures import or_zero
 from dockmart.operators.reshape import stack
 from dockmart.plans.inbound.fact import GOODS
 from dockmart.plans.inbound.received import receiving_movements
-from dockmart.sources.replica import Replica, Source
+from dockmart.sources.replica import Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.streaming.job import StreamJob, upserting
+from dockmart.streaming.job import Inputs, StreamJob, upserting
 
 MATCHES_LAYOUT = Layout((*columns("string", *GOODS), *columns("bigint", "forecast_qty", "actual_qty"), Field("status")))
 
 
-def _writers(replica: Replica, matches: Table) -> dict[str, DataStreamWriter]:
+def _writers(inputs: Inputs, matches: Table) -> dict[str, DataStreamWriter]:
     """Both streams feed one aggregate. A stream join would hold every row while it waits for a partner."""
     identified = none_null(GOODS)
-    announced = MAIN_SITE.rows(replica["expected_inbound"]).where(identified)
-    received = receiving_movements(replica["stock_movements"], MAIN_SITE).where(identified)
+    announced = MAIN_SITE.rows(inputs.streams["expected_inbound"]).where(identified)
+    received = receiving_movements(inputs.streams["stock_movements"], MAIN_SITE).where(identified)
     sides = [
         announced.select(*GOODS, or_zero("qty").alias("forecast")),
         received.select("movement_id", *GOODS, or_zero("qty").alias("actual")).dropDuplicates(["movement_id"]),

@@ -41,6 +41,19 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What a job reads.
+
+    Attributes:
+        streams: the tables that come through the feed.
+        static: opens the other tables as they are now. Once opened, a table sees no later files.
+    """
+
+    streams: Mapping[str, DataFrame]
+    static: Callable[[], Replica]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A table that streams keep current.
@@ -49,13 +62,13 @@ class StreamJob:
         name: what the job is called.
         feeds: the source tables that it reads as streams; all others are static.
         layout: the layout of its table.
-        writers: given the sources and the table, the named queries that maintain it.
+        writers: given the inputs and the table, the named queries that maintain it.
     """
 
     name: str
     feeds: Sequence[str]
     layout: Layout
-    writers: Callable[[Replica, Table], Mapping[str, DataStreamWriter]]
+    writers: Callable[[Inputs, Table], Mapping[str, DataStreamWriter]]
 
     def start(
         self, spark: SparkSession, source: Source, feed: str, target: str, *, every: str | None = None
@@ -69,12 +82,13 @@ class StreamJob:
         }
         table = Table(spark, target, self.layout)
         table.create_if_missing()
+        writers = self.writers(Inputs(streams, static=lambda: Replica.of(spark, source)), table)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with _defaults(spark, _STATE_SETTINGS | one_store_per_core):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", f"{target}/checkpoints/{name}").start()
-                for name, writer in self.writers(Replica.of(spark, source).replacing(**streams), table).items()
+                for name, writer in writers.items()
             ]
 
     def run(self, spark: SparkSession, source: Source, feed: str, target: str, *, every: str | None = None) -> None:

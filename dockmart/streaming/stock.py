@@ -13,11 +13,11 @@ from dockmart.functions.choices import none_null
 from dockmart.operators.merge import MergeRule
 from dockmart.operators.ranking import first_per_key
 from dockmart.plans.stock.places import STOCK_POSITION, location, on_hand
-from dockmart.sources.replica import Replica, Source
+from dockmart.sources.replica import Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
 from dockmart.storage.workspace import staged
-from dockmart.streaming.job import StreamJob, quarantine
+from dockmart.streaming.job import Inputs, StreamJob, quarantine
 
 _RECENCY = ["change_ts", "stock_id"]
 
@@ -43,8 +43,9 @@ def merge_stock_changes(positions: Table, changes: DataFrame, batch: int) -> Non
         positions.upsert(batch_winners, MergeRule(STOCK_POSITION, newer_by=_RECENCY))
 
 
-def _writers(replica: Replica, positions: Table) -> dict[str, DataStreamWriter]:
-    return {"positions": replica["stock_units"].writeStream.foreachBatch(partial(merge_stock_changes, positions))}
+def _writers(inputs: Inputs, positions: Table) -> dict[str, DataStreamWriter]:
+    units = inputs.streams["stock_units"]
+    return {"positions": units.writeStream.foreachBatch(partial(merge_stock_changes, positions))}
 
 
 STOCK_STREAM = StreamJob("stock_upsert", ["stock_units"], POSITIONS_LAYOUT, _writers)

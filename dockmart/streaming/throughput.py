@@ -10,10 +10,10 @@ from dockmart.domain import SITE
 from dockmart.functions.measures import signed, total
 from dockmart.functions.times import hour_start
 from dockmart.plans.entities import MOVED
-from dockmart.sources.replica import Replica, Source
+from dockmart.sources.replica import Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.streaming.job import StreamJob, quarantine, upserting
+from dockmart.streaming.job import Inputs, StreamJob, quarantine, upserting
 
 _HOURLY_KEY = ["hour_start", *SITE, "move_type"]
 
@@ -26,9 +26,9 @@ HOURLY_LAYOUT = Layout(
 )
 
 
-def _writers(replica: Replica, figures: Table) -> dict[str, DataStreamWriter]:
+def _writers(inputs: Inputs, figures: Table) -> dict[str, DataStreamWriter]:
     """A copy may follow its original by any time, so the ids seen, and only the ids, stay in the state."""
-    journal, moved_at = replica["stock_movements"], MOVED.time()
+    journal, moved_at = inputs.streams["stock_movements"], MOVED.time()
     hourly = (
         journal.where(moved_at.isNotNull())
         .select("movement_id", hour_start(moved_at).alias("hour_start"), *SITE, "move_type", signed().alias("net"))

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from dockmart.defaults import OWN_YARD
 from dockmart.functions.choices import classify
 from dockmart.plans.yard.timeline import MILESTONES, appointment_events, bay_times, gate_times, with_dock
-from dockmart.sources.replica import Replica, Source
+from dockmart.sources.replica import Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.streaming.job import StreamJob, upserting
+from dockmart.streaming.job import Inputs, StreamJob, upserting
 
 # Each stage with the milestone that begins it, latest first.
 STAGES = {"GONE": "gate_out", "RELEASED": "bay_out", "AT_BAY": "bay_in", "IN_YARD": "gate_in"}
@@ -20,9 +20,9 @@ STAGES = {"GONE": "gate_out", "RELEASED": "bay_out", "AT_BAY": "bay_in", "IN_YAR
 STATUS_LAYOUT = Layout((Field("appointment"), *columns("timestamp_ntz", *MILESTONES), Field("stage")))
 
 
-def _writers(replica: Replica, status: Table) -> dict[str, DataStreamWriter]:
+def _writers(inputs: Inputs, status: Table) -> dict[str, DataStreamWriter]:
     """The state is four earliest times per appointment, which no repeated or late event can make wrong."""
-    events = with_dock(appointment_events(replica["yard_history"], OWN_YARD), replica["code_lists"])
+    events = with_dock(appointment_events(inputs.streams["yard_history"], OWN_YARD), inputs.static()["code_lists"])
     stage = classify({name: F.col(milestone).isNotNull() for name, milestone in STAGES.items()}, "EXPECTED")
     trucks = events.groupBy("appointment").agg(*gate_times(), *bay_times()).withColumn("stage", stage)
     return {"status": upserting(trucks, status, ["appointment"])}

@@ -13,9 +13,9 @@ from dockmart import DayRange, Replica, Table
 from dockmart.functions.times import BEGINNING
 from dockmart.loading.corrections import (
     apply_deletions,
-    backfill_billing,
     billing_fact_backfill,
     prep_totals_soft_delete,
+    rebuild_billing_days,
     shipment_status_upsert,
 )
 from dockmart.loading.incremental import IncrementalLoad
@@ -241,7 +241,7 @@ def test_a_backfill_empties_days_keeps_other_files_and_can_be_repeated(
 
     fact = Table.open(spark, mart)
     other_days = {name for name in fact.version().files if "2025-08-14" not in name}
-    backfill_billing(fact, source, days)
+    rebuild_billing_days(spark, source, target=mart, days=days)
     assert_rows(fact.read(), "prep_no activity_date backfilled", *expected)
     assert len(other_days) == 2 and other_days < set(fact.version().files)
 

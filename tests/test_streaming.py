@@ -30,9 +30,11 @@ class Feed:
         self.places = (source, str(folder / "feed"), str(folder / "table"))
 
     def drop(self, **rows: Rows) -> None:
-        """Put one new file into the feed for each of the job's tables."""
+        """Let one new file appear in the feed, whole, for each of the job's tables."""
         for table in self.job.feeds:
-            write_rows(self.folder / "feed" / table / f"{uuid4().hex}.parquet", table, rows.get(table, []))
+            hidden = self.folder / "feed" / table / ".arriving"
+            write_rows(hidden, table, rows.get(table, []))
+            hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
     def deliver(self, **rows: Rows) -> DataFrame:
         """Drop ``rows``, let the job resume and work them off, and return its table."""
@@ -113,17 +115,29 @@ def test_a_resent_shipment_removes_billing_and_an_outdated_one_cannot_restore_it
     assert feed.deliver(shipments=[shipment(2, 2)]).isEmpty()
 
 
-def test_a_running_stream_picks_up_new_files(spark: SparkSession, empty: str, tmp_path: Path) -> None:
+def test_a_truck_stays_gone_when_its_arrival_is_logged_late(spark: SparkSession, empty: str, tmp_path: Path) -> None:
     feed = Feed(spark, STREAMS["yard_status"], empty, tmp_path)
-    feed.drop(yard_history=[yard_event("A1", AT_GATE, at(12, 8))])
+    feed.deliver(yard_history=[yard_event("A1", GONE, at(12, 9))])
+    assert_rows(feed.deliver(yard_history=[yard_event("A1", AT_GATE, at(12, 8))]), "gate_in stage", (at(12, 8), "GONE"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_running_stream_sees_new_files_in_its_feed_and_its_static_tables(spark: SparkSession, tmp_path: Path) -> None:
+    source = tmp_path / "source"
+    feed = Feed(spark, STREAMS["billing_refresh"], str(source), tmp_path)
+
+    def pack(prep: int) -> None:
+        rows = {"prep_headers": [header(prep)], "prep_lines": [line(prep, prep)], "order_lines": [order_line()]}
+        for table in (*rows, "item_master", "code_lists"):
+            write_rows(source / f"{table}.parquet" / f"{prep}.parquet", table, rows.get(table, []))
+        feed.drop(shipments=[shipment(prep, prep)])
+
+    pack(2)
     [query] = feed.job.start(spark, *feed.places, every="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert_rows(feed.read(), "stage", ("IN_YARD",))
-        write_rows(tmp_path / "gone.parquet", "yard_history", [yard_event("A1", GONE, at(12, 9))])
-        (tmp_path / "gone.parquet").rename(tmp_path / "feed" / "yard_history" / "gone.parquet")
+        pack(3)
         query.processAllAvailable()
-        assert_rows(feed.read(), "gate_in stage", (at(12, 8), "GONE"))
     finally:
         query.stop()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert_rows(feed.read(), "prep_no", (2,), (3,))
