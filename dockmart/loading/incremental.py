@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Enum
@@ -22,7 +21,7 @@ from dockmart.sources.replica import Replica, Source
 from dockmart.storage.control import ControlTable, LoadState, RunResult
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import staged
+from dockmart.storage.workspace import Stage, staging
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +37,6 @@ class NullKeys(Enum):
     INSERT_ALL = "they match nothing, so every run that takes one inserts it again"
 
 
-@dataclass(frozen=True)
-class Scope:
-    """How to build just the part of a fact that has changed, instead of building all and filtering.
-
-    Attributes:
-        changed: the preps, skus or the like whose inputs changed at or after a time. It may name too many,
-            never too few. They are staged, so that Spark knows how few they are when it plans the rebuild.
-        rows_of: the complete fact rows of those.
-    """
-
-    changed: Callable[[Replica, datetime], DataFrame]
-    rows_of: Callable[[DataFrame, Replica], DataFrame]
-
-
 @dataclass(frozen=True)
 class LoadSpec:
     """What distinguishes one load from another.
@@ -64,7 +49,9 @@ class LoadSpec:
         null_keys: the treatment of nulls in that key.
         feeds: the source tables whose rows a replay holds back until they landed.
         tie_break: decides between rows of equal key and change time; ``None`` if the key cannot repeat.
-        scope: narrows the work to changed keys; without one, each run builds and filters all ``rows``.
+        rows_since: builds, complete, just the rows that can have changed since a time. It may give too many,
+            never too few. It stages the changed keys, so that Spark knows how few they are and need not
+            shuffle whole tables to meet them. Without it, each run builds and filters all ``rows``.
     """
 
     name: str
@@ -74,7 +61,7 @@ class LoadSpec:
     null_keys: NullKeys
     feeds: Sequence[str]
     tie_break: Callable[[], list[Column]] | None = None
-    scope: Scope | None = None
+    rows_since: Callable[[Replica, datetime, Stage], DataFrame] | None = None
 
 
 def overlap_of(safety_hours: int) -> timedelta:
@@ -112,8 +99,8 @@ class IncrementalLoad:
         run = before.last_run + 1
         self.fact.create_if_missing()
         if self.fact.version().notes.get("run") != run:
-            with self._slice(Replica.of(self.spark, source), before.mark - self.overlap) as taken:
-                self._store(taken, run)
+            with staging(self.spark) as stage:
+                self._store(self._slice(Replica.of(self.spark, source), before.mark - self.overlap, stage), run)
 
         result = self._published(run, before.mark)
         self.control.record(self.spec.name, LoadState(result.mark_after, run))
@@ -125,17 +112,12 @@ class IncrementalLoad:
         replica = Replica.of(self.spark, source)
         return [self.run(replica.landed_before(cutoff, self.spec.feeds)) for cutoff in (*cutoffs, None)]
 
-    @contextmanager
-    def _slice(self, replica: Replica, since: datetime) -> Iterator[DataFrame]:
+    def _slice(self, replica: Replica, since: datetime, stage: Stage) -> DataFrame:
         """The rows to load and their outcomes, staged so that all later steps agree even if the sources move on."""
-        scope = self.spec.scope
-        with ExitStack() as stage:
-            if scope and since > NEVER_CHANGED:
-                rows = scope.rows_of(stage.enter_context(staged(scope.changed(replica, since))), replica)
-            else:
-                rows = self.spec.rows(self.spark, replica)
-            taken = rows.where(F.col("updated_ts") >= wall_clock(since))
-            yield stage.enter_context(staged(_with_outcome(taken, self.spec)))
+        spec = self.spec
+        narrow = spec.rows_since is not None and since > NEVER_CHANGED
+        rows = spec.rows_since(replica, since, stage) if narrow else spec.rows(self.spark, replica)
+        return stage(_with_outcome(rows.where(F.col("updated_ts") >= wall_clock(since)), spec))
 
     def _store(self, taken: DataFrame, run: int) -> None:
         """Send each row where its outcome says. The fact goes last, so once it is published all are."""

@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockmart.domain import PREP, PREP_NUMBER
-from dockmart.loading.incremental import LoadSpec, NullKeys, Scope
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of, headers_to_bill_since
-from dockmart.plans.inbound.fact import INBOUND_LAYOUT, goods_changed_since, inbound_rows, inbound_rows_of
+from dockmart.loading.incremental import LoadSpec, NullKeys
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_since
+from dockmart.plans.inbound.fact import INBOUND_LAYOUT, inbound_rows, inbound_rows_since
 from dockmart.plans.inbound.received import POSITION
-from dockmart.plans.items.fact import ITEM_LAYOUT, item_rows, item_rows_of, skus_changed_since
-from dockmart.plans.outbound.fact import OUTBOUND_LAYOUT, headers_changed_since, outbound_rows, outbound_rows_of
-from dockmart.plans.stock.fact import STOCK_LAYOUT, stock_rows, stock_rows_of, units_changed_since
+from dockmart.plans.items.fact import ITEM_LAYOUT, item_rows, item_rows_since
+from dockmart.plans.outbound.fact import OUTBOUND_LAYOUT, outbound_rows, outbound_rows_since
+from dockmart.plans.stock.fact import STOCK_LAYOUT, stock_rows, stock_rows_since
 from dockmart.plans.stock.places import STOCK_POSITION
 from dockmart.storage.layout import Field, Layout
 
@@ -52,7 +52,7 @@ BILLING_LOAD = LoadSpec(
     null_keys=NullKeys.INSERT_BEST,
     feeds=["prep_lines", "order_lines", "shipments"],
     tie_break=_least_brand_owner_grade,
-    scope=Scope(headers_to_bill_since, billing_rows_of),
+    rows_since=billing_rows_since,
 )
 
 BILLING_LOAD_BY_CODE = LoadSpec(
@@ -63,7 +63,7 @@ BILLING_LOAD_BY_CODE = LoadSpec(
     null_keys=NullKeys.MATCH,
     feeds=BILLING_LOAD.feeds,
     tie_break=_least_brand_owner_grade,
-    scope=BILLING_LOAD.scope,
+    rows_since=billing_rows_since,
 )
 
 OUTBOUND_LOAD = LoadSpec(
@@ -75,7 +75,7 @@ OUTBOUND_LOAD = LoadSpec(
     null_keys=NullKeys.MATCH,
     feeds=["prep_headers", "prep_lines", "shipments", "stock_units"],
     tie_break=lambda: [F.asc(name) for name in PREP_NUMBER],
-    scope=Scope(headers_changed_since, outbound_rows_of),
+    rows_since=outbound_rows_since,
 )
 
 INBOUND_LOAD = LoadSpec(
@@ -85,7 +85,7 @@ INBOUND_LOAD = LoadSpec(
     key=POSITION,
     null_keys=NullKeys.MATCH,
     feeds=["expected_inbound", "receipts", "stock_movements"],
-    scope=Scope(goods_changed_since, inbound_rows_of),
+    rows_since=inbound_rows_since,
 )
 
 STOCK_LOAD = LoadSpec(
@@ -96,7 +96,7 @@ STOCK_LOAD = LoadSpec(
     null_keys=NullKeys.INSERT_ALL,
     feeds=["stock_units"],
     tie_break=lambda: [F.desc("stock_id")],
-    scope=Scope(units_changed_since, stock_rows_of),
+    rows_since=stock_rows_since,
 )
 
 ITEM_LOAD = LoadSpec(
@@ -107,7 +107,7 @@ ITEM_LOAD = LoadSpec(
     null_keys=NullKeys.MATCH,
     feeds=["item_master", "item_barcodes"],
     tie_break=lambda: [F.asc("activity")],
-    scope=Scope(skus_changed_since, item_rows_of),
+    rows_since=item_rows_since,
 )
 
 LOADS = {

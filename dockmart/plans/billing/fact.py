@@ -17,10 +17,11 @@ from dockmart.functions.times import if_set, latest_change, wall_clock
 from dockmart.operators.joins import changed_with_parent, lookup, with_keys_in
 from dockmart.plans.billing.families import BILLING_PREP, as_billing_prep, printed_preps, with_billing_prep
 from dockmart.plans.billing.services import consolidated, launched, service_quantities, with_cluster
-from dockmart.plans.entities import child_rows, child_shipments, headers_of, is_cancelled, with_item
+from dockmart.plans.entities import child_rows, child_shipments, is_cancelled, preps_of, with_item
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
+from dockmart.storage.workspace import Stage
 
 VERSION = "1.0"
 
@@ -112,7 +113,7 @@ def billing_rows_of(headers: DataFrame, replica: Replica) -> DataFrame:
 def headers_to_bill(replica: Replica, *touched: DataFrame) -> DataFrame:
     """What :func:`billing_rows_of` needs of the headers of the preps that ``touched`` rows belong to."""
     needed = [*PREP, "mother_year", "mother_no", "order_ref", "total_qty", "closed_flag"]
-    return headers_of(replica["prep_headers"].select(needed), *touched)
+    return with_keys_in(replica["prep_headers"].select(needed), preps_of(*touched), PREP)
 
 
 def billing_changes(replica: Replica, changed: Column) -> list[DataFrame]:
@@ -121,9 +122,10 @@ def billing_changes(replica: Replica, changed: Column) -> list[DataFrame]:
     return [replica["prep_lines"].where(changed), child_rows(replica["shipments"]).where(changed), reordered]
 
 
-def headers_to_bill_since(replica: Replica, since: datetime) -> DataFrame:
-    """The headers that can have a billing row with ``updated_ts`` at or after ``since``, and a few more."""
-    return headers_to_bill(replica, *billing_changes(replica, F.col("change_ts") >= wall_clock(since)))
+def billing_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
+    """The billing rows of the preps whose inputs changed at or after ``since``."""
+    touched = billing_changes(replica, F.col("change_ts") >= wall_clock(since))
+    return billing_rows_of(stage(headers_to_bill(replica, *touched)), replica)
 
 
 def vas_billing_fact(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:

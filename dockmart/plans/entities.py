@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockmart.domain import BLANK, ITEM, PREP, SITE
 from dockmart.functions.split_time import SplitTime
-from dockmart.operators.joins import lookup, with_keys_in
+from dockmart.operators.joins import lookup
 from dockmart.operators.ranking import first_per_key
 from dockmart.operators.reshape import stack
 
@@ -39,9 +39,9 @@ def mother_shipments(shipments: DataFrame) -> DataFrame:
     return first_per_key(mother_rows(shipments), ERP_ORDER, [F.desc("shipment_id")])
 
 
-def headers_of(headers: DataFrame, *touched: DataFrame) -> DataFrame:
-    """The ``headers`` of the preps that any of the ``touched`` rows belong to."""
-    return with_keys_in(headers, stack(rows.select(*PREP) for rows in touched), PREP)
+def preps_of(*tables: DataFrame) -> DataFrame:
+    """Each prep that a row of ``tables`` belongs to, once."""
+    return stack(rows.select(*PREP) for rows in tables).distinct()
 
 
 def each_movement_once(movements: DataFrame, *columns: Column | str) -> DataFrame:

@@ -12,14 +12,15 @@ from dockmart.domain import ITEM, RECEIPT, Site, Yard
 from dockmart.functions.measures import total
 from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined
-from dockmart.functions.times import latest_change
-from dockmart.operators.joins import changed_with_parent, lookup
+from dockmart.functions.times import latest_change, wall_clock
+from dockmart.operators.joins import changed_with_parent, lookup, with_keys_in
 from dockmart.operators.reshape import stack
 from dockmart.plans.inbound.received import POSITION, RECEIPT_TIMES, TRUCK, inbound_received, receiving_movements
 from dockmart.plans.items.barcodes import item_eans
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
+from dockmart.storage.workspace import Stage
 
 # The part of a position that a movement carries itself; the rest comes from its receipt.
 GOODS = ["support", "sku"]
@@ -68,16 +69,23 @@ def inbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE,
     return lookup(positions, items, ["sku"]).withColumns(labels).select(INBOUND_LAYOUT.names)
 
 
-def inbound_rows_of(goods: DataFrame, replica: Replica) -> DataFrame:
-    """The inbound rows of just these pairs of support and sku, complete."""
-    own = replica.narrowed(["expected_inbound", "stock_movements"], to=goods, on=GOODS, nulls_match=True)
-    return inbound_rows(goods.sparkSession, own.narrowed(["item_master", "item_barcodes"], to=goods, on=["sku"]))
-
-
-def goods_changed_since(replica: Replica, since: datetime) -> DataFrame:
-    """The pairs of support and sku that can have an inbound row with ``updated_ts`` at or after ``since``."""
-    changed = _changes(replica, ChangeWindow(since, datetime.max), MAIN_SITE)
-    return stack(rows.select(*GOODS) for rows in changed.values()).distinct()
+def inbound_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
+    """The inbound rows of the goods with an announcement, movement or receipt that changed at or after ``since``."""
+    changed = F.col("change_ts") >= wall_clock(since)
+    announced = MAIN_SITE.rows(replica["expected_inbound"])
+    received = receiving_movements(replica["stock_movements"], MAIN_SITE)
+    receipts = stage(replica["receipts"].where(changed).select(*RECEIPT))
+    touched = [announced.where(changed), received.where(changed), with_keys_in(received, receipts, RECEIPT)]
+    goods = stage(stack(rows.select(*GOODS) for rows in touched).distinct())
+
+    announced, received = (with_keys_in(rows, goods, GOODS, nulls_match=True) for rows in (announced, received))
+    received = stage(received)
+    own = (
+        replica.replacing(expected_inbound=announced, stock_movements=received)
+        .narrowed(["receipts"], to=received, on=RECEIPT)
+        .narrowed(["item_master", "item_barcodes"], to=goods, on=["sku"])
+    )
+    return inbound_rows(goods.sparkSession, own)
 
 
 def inbound_fact(
@@ -102,13 +110,9 @@ def inbound_window(
     """
     replica = Replica.of(spark, source)
     if window.enabled:
-        replica = replica.replacing(**_changes(replica, window, site))
+        movements, receipts = receiving_movements(replica["stock_movements"], site), site.rows(replica["receipts"])
+        replica = replica.replacing(
+            expected_inbound=replica["expected_inbound"].where(window.holds("change_ts")),
+            stock_movements=changed_with_parent(movements, receipts, RECEIPT, window),
+        )
     return inbound_rows(spark, replica, site=site, yard=yard).where(window.holds("updated_ts"))
-
-
-def _changes(replica: Replica, window: ChangeWindow, site: Site) -> dict[str, DataFrame]:
-    movements, receipts = receiving_movements(replica["stock_movements"], site), site.rows(replica["receipts"])
-    return {
-        "expected_inbound": site.rows(replica["expected_inbound"]).where(window.holds("change_ts")),
-        "stock_movements": changed_with_parent(movements, receipts, RECEIPT, window),
-    }

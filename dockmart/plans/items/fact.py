@@ -19,6 +19,7 @@ from dockmart.plans.items.barcodes import UPDATED, latest_barcode
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
+from dockmart.storage.workspace import Stage
 
 ITEM_LAYOUT = Layout(
     (
@@ -56,16 +57,12 @@ def item_rows(spark: SparkSession, source: Source) -> DataFrame:
     return items.join(latest_barcode(spark, replica), ITEM, "left").withColumns(derived).select(ITEM_LAYOUT.names)
 
 
-def item_rows_of(skus: DataFrame, replica: Replica) -> DataFrame:
-    """The item rows of just these ``skus``, under all their activities."""
-    return item_rows(skus.sparkSession, replica.narrowed(["item_master", "item_barcodes"], to=skus, on=["sku"]))
-
-
-def skus_changed_since(replica: Replica, since: datetime) -> DataFrame:
-    """The skus that can have an item row with ``updated_ts`` at or after ``since``."""
+def item_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
+    """The item rows of the skus with an item or a barcode that changed at or after ``since``."""
     items = replica["item_master"].withColumn("entry", storage_entry()).where(_item_change() >= wall_clock(since))
     barcodes = replica["item_barcodes"].where(UPDATED.time() >= wall_clock(since))
-    return items.select("sku").union(barcodes.select("sku")).distinct()
+    skus = stage(items.select("sku").union(barcodes.select("sku")))
+    return item_rows(skus.sparkSession, replica.narrowed(["item_master", "item_barcodes"], to=skus, on=["sku"]))
 
 
 def item_master_window(spark: SparkSession, source: Source, *, window: ChangeWindow = MONTH_WINDOW) -> DataFrame:

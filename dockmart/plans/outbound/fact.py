@@ -13,7 +13,7 @@ from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined, printed_number
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.operators.joins import with_keys_in
-from dockmart.plans.entities import child_rows, headers_of, mother_rows
+from dockmart.plans.entities import child_rows, mother_rows, preps_of
 from dockmart.plans.outbound.instructions import flow_description, services_per_prep, with_comment_text, with_services
 from dockmart.plans.outbound.lines import QUANTITIES, with_quantities
 from dockmart.plans.outbound.shipments import (
@@ -27,6 +27,7 @@ from dockmart.plans.outbound.transport import TRUCK_TIMES, with_shipping_request
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
+from dockmart.storage.workspace import Stage
 
 # The columns that the fact's key is hashed from, in order.
 _IDENTITY = ["order_year", "order_no", "activity", "depot", "order_ref", "prep_year", "prep_no"]
@@ -98,14 +99,15 @@ def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
     return _assembled(preps, services_per_prep(headers, replica, site), replica, site, yard)
 
 
-def outbound_rows_of(headers: DataFrame, replica: Replica) -> DataFrame:
-    """The outbound rows of just these main-site ``headers``, complete. The large inputs are narrowed first."""
+def outbound_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
+    """The outbound rows of the preps whose inputs changed at or after ``since``."""
+    changed = stage(_preps_changed_since(replica, since))
+    headers, lines = (stage(with_keys_in(replica[table], changed, PREP)) for table in ("prep_headers", "prep_lines"))
     shipments = replica["shipments"]
-    children = with_keys_in(child_rows(shipments), headers, PREP)
+    children = with_keys_in(child_rows(shipments), changed, PREP)
     mothers = with_keys_in(mother_rows(shipments), headers, ["order_ref"])
     own = (
-        replica.replacing(shipments=children.union(mothers))
-        .narrowed(["prep_lines"], to=headers, on=PREP)
+        replica.replacing(prep_lines=lines, shipments=children.union(mothers))
         .narrowed(["order_lines"], to=headers, on=["order_ref"])
         .narrowed(["yard_history"], to=headers, on=["appointment"])
     )
@@ -113,23 +115,6 @@ def outbound_rows_of(headers: DataFrame, replica: Replica) -> DataFrame:
     return _assembled(preps, services_per_prep(headers, own, MAIN_SITE), own, MAIN_SITE, OWN_YARD)
 
 
-def headers_changed_since(replica: Replica, since: datetime) -> DataFrame:
-    """The headers whose outbound row can have ``updated_ts`` at or after ``since``, and a few more."""
-    start = wall_clock(since)
-    changed = F.col("change_ts") >= start
-    headers, lines = (MAIN_SITE.rows(replica[table]) for table in ("prep_headers", "prep_lines"))
-    shipments = replica["shipments"].where(changed | (F.array_max("transmissions.sent_ts") >= start))
-    shipped = replica["stock_units"].where(changed & (F.col("stock_type") == SHIPPED))
-    touched = [
-        headers.where(changed),
-        lines.where(changed),
-        child_rows(MAIN_SITE.rows(shipments)),
-        with_keys_in(headers, shipments, ["order_ref"]),
-        with_keys_in(lines, shipped, ["line_no"]),
-    ]
-    return headers_of(headers, *touched)
-
-
 def outbound_fact(
     spark: SparkSession, source: Source, *, site: Site = MAIN_SITE, yard: Yard = OWN_YARD, target: str | None = None
 ) -> DataFrame:
@@ -160,6 +145,22 @@ def outbound_window(
     return _assembled(preps, services_per_prep(headers, replica, site), changed, site, yard)
 
 
+def _preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
+    """Each of ``_CHANGES`` is traced back to the main-site preps that it may concern."""
+    start = wall_clock(since)
+    changed = F.col("change_ts") >= start
+    headers, lines = (MAIN_SITE.rows(replica[table]) for table in ("prep_headers", "prep_lines"))
+    shipments = replica["shipments"].where(changed | (F.array_max("transmissions.sent_ts") >= start))
+    shipped = replica["stock_units"].where(changed & (F.col("stock_type") == SHIPPED))
+    return preps_of(
+        headers.where(changed),
+        lines.where(changed),
+        child_rows(MAIN_SITE.rows(shipments)),
+        with_keys_in(headers, shipments, ["order_ref"]),
+        with_keys_in(lines, shipped, ["line_no"]),
+    )
+
+
 def _with_messages(headers: DataFrame, shipments: DataFrame, site: Site) -> DataFrame:
     """Requests and transmissions may come with any of ``shipments``, not only with a prep's own two."""
     return with_transmission(with_shipping_request(headers, site.rows(shipments)), shipments)

@@ -21,6 +21,7 @@ from dockmart.plans.stock.visibility import with_visibility
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
+from dockmart.storage.workspace import Stage
 
 _ITEM_TEXTS = ["sku_type", "model", "colour", "size_code", "category", "subcategory", "description", "brand_code"]
 
@@ -55,8 +56,9 @@ def stock_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -
     return with_item(_placed_units(replica, site), items, *item_columns, how="inner").select(STOCK_LAYOUT.names)
 
 
-def stock_rows_of(units: DataFrame, replica: Replica) -> DataFrame:
-    """The stock rows of just these ``units``. Each table that they look up is first narrowed to their keys."""
+def stock_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
+    """The stock rows of the units that changed at or after ``since``. All lookups are narrowed to their keys."""
+    units = stage(on_hand(MAIN_SITE.rows(replica["stock_units"])).where(F.col("change_ts") >= wall_clock(since)))
     own = (
         replica.replacing(stock_units=units)
         .narrowed(["receipts"], to=units, on=RECEIPT)
@@ -66,11 +68,6 @@ def stock_rows_of(units: DataFrame, replica: Replica) -> DataFrame:
     return stock_rows(units.sparkSession, own.narrowed(["shipments"], to=own["prep_lines"], on=PREP))
 
 
-def units_changed_since(replica: Replica, since: datetime) -> DataFrame:
-    """The units on hand whose stock row has ``updated_ts`` at or after ``since``."""
-    return on_hand(MAIN_SITE.rows(replica["stock_units"])).where(F.col("change_ts") >= wall_clock(since))
-
-
 def stock_window(
     spark: SparkSession, source: Source, *, window: ChangeWindow = MONTH_WINDOW, site: Site = MAIN_SITE
 ) -> DataFrame:

@@ -43,12 +43,12 @@ class Replica:
             raise ValueError(f"not source tables: {unknown}")
         return Replica(lambda table: tables[table] if table in tables else self[table])
 
-    def narrowed(self, tables: Iterable[str], to: DataFrame, on: Sequence[str], nulls_match: bool = False) -> Replica:
+    def narrowed(self, tables: Iterable[str], to: DataFrame, on: Sequence[str]) -> Replica:
         """This replica with only those rows of ``tables`` whose key ``on`` occurs in ``to``.
 
         While the keys are few enough to broadcast, the tables are scanned but no longer shuffled whole.
         """
-        return self.replacing(**{name: with_keys_in(self[name], to, on, nulls_match=nulls_match) for name in tables})
+        return self.replacing(**{name: with_keys_in(self[name], to, on) for name in tables})
 
     def landed_before(self, cutoff: datetime | None, tables: Iterable[str]) -> Replica:
         """This replica with ``tables`` as they stood at ``cutoff``; ``None`` is the present."""

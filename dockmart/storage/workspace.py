@@ -7,7 +7,7 @@ of any machine, and later steps see their true size and read only the columns th
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockmart.storage.files import locate
 
+# Computes rows once and returns the written copy.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -49,11 +52,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, continue_in: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows that are needed only inside the block: the copy goes afterwards."""
-    spark = continue_in or rows.sparkSession
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a function like :func:`materialize`, whose copies belong to ``spark`` and go at the block's end."""
     with scratch_folder(spark, "staged") as folder:
-        yield _written(rows, folder, spark)
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}", spark)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A written copy of ``rows`` for the length of the block."""
+    with staging(rows.sparkSession) as stage:
+        yield stage(rows)
 
 
 def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:

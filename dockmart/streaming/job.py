@@ -23,7 +23,7 @@ from dockmart.sources.replica import Replica, Source
 from dockmart.sources.schemas import SCHEMAS
 from dockmart.storage.layout import Layout
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import new_folder, scratch_folder, staged
+from dockmart.storage.workspace import new_folder, scratch_folder, staging
 
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 16 * 2**30
@@ -126,8 +126,8 @@ def upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStream
     def store(changed: DataFrame, _: int) -> None:
         # A stateful query's own session has adaptive execution off, so the merge goes on in the table's. There
         # the rebalance keeps every state store from adding a file of its own with each batch.
-        with staged(changed, continue_in=table.spark) as changes:
-            table.upsert(changes.hint("rebalance"), MergeRule(key, nulls_match=True))
+        with staging(table.spark) as stage:
+            table.upsert(stage(changed).hint("rebalance"), MergeRule(key, nulls_match=True))
 
     return totals.writeStream.foreachBatch(store).outputMode("update")
 

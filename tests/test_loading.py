@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -18,13 +18,13 @@ from dockmart.loading.corrections import (
     rebuild_billing_days,
     shipment_status_upsert,
 )
-from dockmart.loading.incremental import IncrementalLoad
+from dockmart.loading.incremental import IncrementalLoad, LoadSpec
 from dockmart.loading.mart import refresh
 from dockmart.loading.recovery import Interrupted, StopsBeforeMark, StopsWhileWriting
 from dockmart.loading.specs import BILLING_LOAD, BILLING_LOAD_BY_CODE, INBOUND_LOAD, OUTBOUND_LOAD, STOCK_LOAD
 from dockmart.loading.sync import sync_billing
 from dockmart.storage.control import ControlTable, LoadState, RunLog, RunResult
-from tests.support import Tables, assert_rows, assert_same_rows
+from tests.support import Tables, assert_rows
 from tests.warehouse import (
     NOON,
     announcement,
@@ -48,6 +48,14 @@ def mart(tmp_path: Path) -> str:
     return str(tmp_path / "mart")
 
 
+def loaded_since(mark: datetime, spark: SparkSession, spec: LoadSpec, source: str, mart: str) -> DataFrame:
+    """What one run puts into an empty fact when it starts from ``mark``."""
+    load = IncrementalLoad(spark, spec, mart)
+    load.control.record(spec.name, LoadState(mark, last_run=1))
+    load.run(source)
+    return load.fact.read()
+
+
 def test_the_overlap_catches_rows_up_to_exactly_its_length(spark: SparkSession, tables: Tables, mart: str) -> None:
     load = IncrementalLoad(spark, STOCK_LOAD, mart, safety_hours=2)
     first = load.run(tables(item_master=ITEMS, stock_units=[unit(1)]))
@@ -171,16 +179,38 @@ def test_a_restart_does_not_skip_what_arrived_in_between(spark: SparkSession, ta
     assert_rows(load.fact.read(), "stock_id", (1,), (2,))
 
 
-def test_narrowing_to_changed_keys_changes_no_result(spark: SparkSession, odd: str, tmp_path: Path) -> None:
-    narrowed, whole = (
-        IncrementalLoad(spark, spec, str(tmp_path / name), safety_hours=0)
-        for name, spec in {"narrowed": OUTBOUND_LOAD, "whole": replace(OUTBOUND_LOAD, scope=None)}.items()
+def test_the_outbound_load_notices_each_kind_of_change(spark: SparkSession, tables: Tables, mart: str) -> None:
+    def changed(prep: int, which: int) -> dict:
+        return {"change_ts": at(25) if prep == which else at(1), "order_ref": f"O{prep}"}
+
+    preps, sent = range(1, 8), [{"prep_code": "25000000006", "sent_ts": at(25)}]
+    source = tables(
+        prep_headers=[header(prep, **changed(prep, 1)) for prep in preps],
+        prep_lines=[line(prep, prep, **changed(prep, 2)) for prep in preps],
+        shipments=[
+            *(shipment(prep, prep, **changed(prep, 3) | {"order_ref": None}) for prep in preps),
+            *(order_shipment(10 + prep, **changed(prep, 4)) for prep in preps),
+            shipment(99, 99, order_ref="O6", transmissions=sent),
+        ],
+        stock_units=[unit(prep, line_no=prep, stock_type="900", **changed(prep, 5)) for prep in preps],
+        item_master=ITEMS,
+    )
+    assert_rows(loaded_since(at(20), spark, OUTBOUND_LOAD, source, mart), "prep_no", *zip(preps[:-1]))
+
+
+def test_the_inbound_load_notices_each_kind_of_change(spark: SparkSession, tables: Tables, mart: str) -> None:
+    source = tables(
+        expected_inbound=[announcement(support="announced", change_ts=at(25)), announcement(support="moved")],
+        stock_movements=[
+            movement(1, support="announced"),
+            movement(2, support="moved", change_ts=at(25)),
+            movement(3, support="validated", receipt_no=2),
+            movement(4, support="unchanged"),
+        ],
+        receipts=[receipt(1), receipt(2, change_ts=at(25))],
     )
-    for load in (narrowed, whole):
-        load.control.record("outbound_load", LoadState(at(31), 1))
-    assert narrowed.run(odd) == whole.run(odd)
-    assert_same_rows(narrowed.fact.read().collect(), whole.fact.read().collect())
-    assert_same_rows(narrowed.rejects.read().collect(), whole.rejects.read().collect())
+    fact = loaded_since(at(20), spark, INBOUND_LOAD, source, mart)
+    assert_rows(fact, "support forecast_qty actual_qty", ("announced", 10, 10), ("moved", 10, 10), ("validated", 0, 10))
 
 
 def test_a_failed_load_keeps_its_mark_and_spares_the_others(spark: SparkSession, tables: Tables, mart: str) -> None:
