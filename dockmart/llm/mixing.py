@@ -37,7 +37,7 @@ _PLAN = "source string, source_size long, target double, tilt double, draws arra
 
 @dataclass(frozen=True)
 class Draw:
-    """Rounds up the documents that have at most this ``priority`` in it, and at most this ``size``."""
+    """Picks the documents that have at most this ``priority`` in it, and at most this ``size``."""
 
     priority: int
     size: int
@@ -110,7 +110,7 @@ class Mix:
         text has no copies, and a text of any length is counted whole. No rows give no rows.
         """
         rated = self._rated(sizes, "left")
-        copies = F.floor("rate") + self._rounded_up().cast("long")
+        copies = _towards_one() + F.when(self._picked(), F.signum("tilt").cast("long")).otherwise(0)
         planned = rated.select(*sizes.columns, "source_size", "target", "rate", copies.alias("copies"))
         return planned.fillna(0, ["source_size", "target", "rate", "copies"])
 
@@ -153,13 +153,13 @@ class Mix:
         raise ArithmeticError(f"the rates did not converge in {MAX_STEPS} steps")
 
     def _rounded(self, cells: DataFrame, sizes: DataFrame) -> Mix:
-        """Round all rates down, and then documents up by priority until their source's gap is filled.
+        """Round all rates towards one, then pick documents to round the other way until the gap to the target closes.
 
-        A draw stops short of the first document that would overshoot. The next one fills what is left from the
-        documents that still fit, and the last goes as near as it can from either side.
+        A draw picks by priority, and stops short of the first document that would overshoot. The next one fills
+        what is left from the documents that still fit, and the last goes as near as it can from either side.
         """
-        whole = self._sums(cells, F.col("words") * F.floor("rate"))
-        gaps = {plan.source: round(plan.target - whole[plan.source][0]) for plan in self.sources}
+        whole = self._sums(cells, F.col("words") * _towards_one())
+        gaps = {plan.source: round(abs(plan.target - whole[plan.source][0])) for plan in self.sources}
         mix = self
         for number in range(DRAWS):
             if max(gaps.values(), default=0) > 0:
@@ -172,7 +172,7 @@ class Mix:
         with_gaps = replace(self, sources=[replace(plan, target=gaps[plan.source]) for plan in self.sources])
         rows = with_gaps._rated(sizes).withColumnRenamed("target", "gap")
         gap, filled = F.col("gap"), F.col("filled")
-        waiting = rows.where((F.col("size") <= reach * gap) & ~self._rounded_up())
+        waiting = rows.where((F.col("size") <= reach * gap) & ~self._picked())
         bins = waiting.groupBy("source", "gap", self._priority(number).alias("priority")).agg(F.sum("size").alias("n"))
         ranked = bins.dropna(subset="priority").withColumn(
             "filled", F.sum("n").over(Window.partitionBy("source").orderBy("priority"))
@@ -192,9 +192,9 @@ class Mix:
         """Pareto sampling (Rosén, 1997): going by this, a document is rounded up about as often as the fraction
         of its rate says. Null for a whole rate."""
         chance = (F.pmod(F.xxhash64("doc_id", "size", F.lit(self.seed), F.lit(draw)), F.lit(2**52)) + 0.5) / 2**52
-        return F.floor(PRIORITY_BINS * (_log_odds(chance) - _log_odds(F.col("rate") % 1)))
+        return F.floor(PRIORITY_BINS * (_log_odds(chance) - F.signum("tilt") * _log_odds(F.col("rate") % 1)))
 
-    def _rounded_up(self) -> Column:
+    def _picked(self) -> Column:
         def in_draw(number: int) -> Column:
             draw = F.get("draws", number)
             return (F.col("size") <= draw["size"]) & (self._priority(number) <= draw["priority"])
@@ -234,5 +234,9 @@ def _sized() -> list[Column]:
     return [document_id(), F.col("source").cast("string"), size]
 
 
+def _towards_one() -> Column:
+    return F.when(F.col("tilt") < 0, F.ceil("rate")).otherwise(F.floor("rate"))
+
+
 def _log_odds(chance: Column) -> Column:
     return F.ln(chance) - F.log1p(-chance)
