@@ -69,6 +69,7 @@ from dockmart.plans.yard.reports import yard_dwell_daily, yard_hourly_occupancy
 from dockmart.plans.yard.timeline import yard_timeline
 from dockmart.sources.extracts import land_order_lines
 from dockmart.sources.remote import land_billing_sources
+from dockmart.storage.table import compact_table
 from dockmart.streaming.billing import BILLING_STREAM, stream_billing_refresh
 from dockmart.streaming.inbound import MATCHING_STREAM, stream_inbound_matching
 from dockmart.streaming.stock import STOCK_STREAM, stream_stock_upsert
@@ -163,6 +164,7 @@ AREAS = {
         billing_fact_backfill,
         shipment_status_upsert,
         prep_totals_soft_delete,
+        compact_table,
     ],
     "audits": [
         fact_key_audit,

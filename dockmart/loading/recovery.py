@@ -34,9 +34,8 @@ class StopsBeforeMark(ControlTable):
 class StopsWhileWriting(Table):
     """A fact whose load ends with new files on disk that it never publishes."""
 
-    def write_files(self, rows: DataFrame) -> list[str]:
-        written = super().write_files(rows)
-        raise Interrupted(f"the run stopped with {len(written)} unpublished files")
+    def write_rows(self, rows: DataFrame) -> str:
+        raise Interrupted(f"the run stopped before it published its write {super().write_rows(rows)}")
 
 
 def stock_load_restart(spark: SparkSession, source: Source, *, mart: str | None = None) -> DataFrame:

@@ -1,38 +1,33 @@
-"""Parquet tables that change all at once.
+"""Parquet tables that change all at once, and write no more than what changes.
 
-Spark can neither merge into plain Parquet nor overwrite it atomically. So each change writes new files
-under ``data/`` and then adds a numbered file under ``versions/`` that lists the files now in force.
-Readers follow the highest number: they see a change whole or not at all, and never what a failed write
-left behind. A change rewrites only the files that hold affected rows, and nothing is ever deleted.
-Of two writers that start from the same version, the second fails with ``FileExistsError``.
+Spark can neither merge into plain Parquet nor overwrite it atomically. So a change writes its new rows to a
+folder under ``data/``, and the numbers of the stored rows that they replace to one under ``retired/``. It then
+adds a numbered file under ``versions/`` that lists the folders now in force. Readers follow the highest number
+and leave out the retired rows with an anti-join: they see a change whole or not at all, and never what a failed
+write left behind. Of two writers that start from the same version, the second fails with ``FileExistsError``.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockmart.functions.choices import surely
-from dockmart.operators.joins import with_keys_in, without_keys_in
+from dockmart.operators.joins import with_keys_in
 from dockmart.operators.merge import MergeRule, merge_upsert
 from dockmart.storage.files import Folder
 from dockmart.storage.layout import Field, Layout
 from dockmart.storage.workspace import new_folder
 
-# After every so many changes, a table joins its files that are smaller than this.
-COMPACT_EVERY = 50
-SMALL_FILE_BYTES = 16 * 2**20
-
-# Each write has a folder named like a partition, so that Spark reads files of many writes as one table.
-_WRITE_FOLDER = "write_id="
+# A stored row is known by its write, whose folder is named like a partition, and its number in that write.
+_ROW_FIELDS = (Field("write_id"), Field("row_no", "bigint"))
+_ROW = [part.name for part in _ROW_FIELDS]
 
 
 @dataclass(frozen=True)
@@ -41,19 +36,25 @@ class Version:
 
     Attributes:
         number: counts the table's changes.
-        files: the files in force, below ``data/``.
-        added: those of them that this change wrote.
+        writes: the folders in force under ``data/``.
+        retired: those under ``retired/``.
+        added: the write that this change made, if any.
         matched_rows: the stored rows that this change's condition or keys met.
         notes: what the writer published with the change. A job that restarts learns from them whether its
             change already went through.
     """
 
     number: int = 0
-    files: Sequence[str] = ()
+    writes: Sequence[str] = ()
+    retired: Sequence[str] = ()
     added: Sequence[str] = ()
     matched_rows: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def without_last_write(self) -> Version:
+        """This state less the rows that its change added."""
+        return replace(self, writes=[name for name in self.writes if name not in self.added])
+
 
 class Table:
     """A table at ``path`` with a declared layout."""
@@ -80,97 +81,92 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes to the table do not affect the result."""
-        return self._rows(self.version().files)
+        return self._rows(self.version())
 
     def create_if_missing(self) -> None:
         """Publish the table without rows, unless it exists."""
         if not self._versions.has(_record_name(1)):
-            self._publish(Version(), removed=(), rows=None)
+            self._publish(Version(), rows=None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        base = self.version()
-        self._publish(base, base.files, self._checked(rows))
+        self._publish(Version(self.version().number), self._checked(rows))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Make the whole content what ``change`` makes of it. This suits small tables."""
         base = self.version()
-        self._publish(base, base.files, self._checked(change(self._rows(base.files))))
+        self._publish(Version(base.number), self._checked(change(self._rows(base))))
 
     def append(self, rows: DataFrame | None, batch: int | str) -> None:
         """Add the ``rows``, if any, of a ``batch``. A repeat of the last batch takes its place."""
         base = self.version()
-        superseded = base.added if base.notes.get("batch") == batch else ()
-        self._publish(base, superseded, None if rows is None else self._checked(rows), notes={"batch": batch})
+        kept = base.without_last_write() if base.notes.get("batch") == batch else base
+        self._publish(kept, None if rows is None else self._checked(rows), {"batch": batch})
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Exchange the stored rows that meet ``condition`` for those of ``rows`` that do."""
-        self._change(
-            affected=lambda stored: stored.where(condition),
-            changed=lambda stored: stored.where(~surely(condition)).union(self._checked(rows).where(condition)),
-        )
+        self._change(lambda stored: stored.where(condition), lambda _: self._checked(rows).where(condition))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Exchange the stored rows that equal a row of ``keys``, in all its columns, for ``rows``."""
-        self._change(
-            affected=lambda stored: with_keys_in(stored, keys, keys.columns),
-            changed=lambda stored: without_keys_in(stored, keys, keys.columns).union(self._checked(rows)),
-            notes=notes,
-        )
+        self._change(lambda stored: with_keys_in(stored, keys, keys.columns), lambda _: self._checked(rows), notes)
 
     def upsert(self, changes: DataFrame, rule: MergeRule, **notes: Any) -> None:
         """Merge ``changes``, which hold one row per key. They are read more than once, so stage costly ones."""
         changes = self._checked(changes)
-        self._change(
-            affected=lambda stored: rule.meet(stored, changes.select(*rule.key), "left_semi"),
-            changed=lambda stored: merge_upsert(stored, changes, rule),
-            notes=notes,
-        )
+
+        def affected(stored: DataFrame) -> DataFrame:
+            for name in set(self.layout.partition_by).intersection(rule.key):
+                values = [row[name] for row in changes.select(name).distinct().collect()]
+                stored = stored.where(F.col(name).isin(values) | F.col(name).isNull())
+            return rule.meet(stored, changes.select(*rule.key), "left_semi")
+
+        def merged(met: DataFrame | None) -> DataFrame:
+            return changes if met is None else merge_upsert(met, changes, rule)
+
+        # A stored row that can win over its change is needed whole.
+        self._change(affected, merged, notes, self.layout.names if rule.newer_by else [*rule.key, *rule.keep])
 
     def compact(self) -> None:
-        """Join the small files that frequent changes leave. The last change stays as it is, notes included."""
+        """Rewrite all earlier writes as one, without their retired rows. The last change and its notes stay."""
         base = self.version()
-        settled = sorted(set(base.files).difference(base.added))
-        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-        small = self._rows_per_file(settled, lambda stored: stored.where(is_small))
-        if len(small) > 1:
-            joined = self.write_files(self._rows(small).hint("rebalance"))
-            files = sorted(set(base.files).difference(small).union(joined))
-            self._record(Version(base.number + 1, files, base.added, base.matched_rows, base.notes))
-
-    def write_files(self, rows: DataFrame) -> list[str]:
-        """Write files that no reader sees yet, and name them."""
-        folder, partitions = f"{self.path}/data/{_WRITE_FOLDER}{uuid4().hex}", self.layout.partition_by
+        settled = base.without_last_write()
+        if len(settled.writes) > 1 or settled.retired:
+            joined = self.write_rows(self._rows(settled).hint("rebalance"))
+            self._record(replace(base, number=base.number + 1, writes=[joined, *base.added], retired=()))
+
+    def write_rows(self, rows: DataFrame) -> str:
+        """Make a write that no reader sees yet, and name it."""
+        name, partitions = uuid4().hex, self.layout.partition_by
         # Rebalancing keeps each task from writing to every partition, and spreads a hot one over many tasks.
         content = rows.hint("rebalance", *partitions) if partitions else rows
-        content.write.partitionBy(*partitions).parquet(folder)
-        return [_file_name(uri) for uri in self.spark.read.schema(self.layout.ddl).parquet(folder).inputFiles()]
+        numbered = content.withColumn("row_no", F.monotonically_increasing_id())
+        numbered.write.partitionBy(*partitions).parquet(f"{self.path}/data/write_id={name}")
+        return name
 
     def _change(
         self,
         affected: Callable[[DataFrame], DataFrame],
-        changed: Callable[[DataFrame], DataFrame],
+        successors: Callable[[DataFrame | None], DataFrame],
         notes: Mapping[str, Any] | None = None,
+        consulted: Sequence[str] = (),
     ) -> None:
-        """Exchange the files that hold ``affected`` rows for what is ``changed`` from all of their rows."""
-        base = self.version()
-        touched = self._rows_per_file(base.files, affected)
-        self._publish(base, touched, changed(self._rows(touched)), sum(touched.values()), notes)
+        """Retire the ``affected`` rows, and add the ``successors`` that are made of their ``consulted`` columns."""
+        base, met, count = self.version(), None, 0
+        if base.writes:
+            name = uuid4().hex
+            found = affected(self._live(base)).select(*_ROW, *consulted)
+            found.write.parquet(f"{self.path}/retired/{name}")
+            written = self.spark.read.schema(found.schema).parquet(f"{self.path}/retired/{name}")
+            if count := written.count():
+                base, met = replace(base, retired=[*base.retired, name]), self.layout.conform(written)
+        self._publish(base, successors(met), notes, count)
 
     def _publish(
-        self,
-        base: Version,
-        removed: Collection[str],
-        rows: DataFrame | None,
-        matched_rows: int = 0,
-        notes: Mapping[str, Any] | None = None,
+        self, kept: Version, rows: DataFrame | None, notes: Mapping[str, Any] | None = None, matched_rows: int = 0
     ) -> None:
-        added = [] if rows is None else self.write_files(rows)
-        files = sorted(set(base.files).difference(removed).union(added))
-        version = Version(base.number + 1, files, added, matched_rows, notes or {})
-        self._record(version)
-        if version.number % COMPACT_EVERY == 0:
-            self.compact()
+        added = [] if rows is None else [self.write_rows(rows)]
+        self._record(Version(kept.number + 1, [*kept.writes, *added], kept.retired, added, matched_rows, notes or {}))
 
     def _record(self, version: Version) -> None:
         record = {"version": asdict(version), "layout": asdict(self.layout)}
@@ -181,20 +177,17 @@ class Table:
             raise ValueError(f"rows for {self.path} lack the columns {missing}")
         return self.layout.conform(rows)
 
-    def _rows_per_file(self, names: Collection[str], chosen: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
-        """Collects one row per file, which is no more than Spark itself lists to plan the scan."""
-        if not names:
-            return {}
-        located = self._scan(names).withColumn("_file", F.col("_metadata.file_path"))
-        return {_file_name(uri): rows for uri, rows in chosen(located).groupBy("_file").count().collect()}
+    def _rows(self, version: Version) -> DataFrame:
+        return self.layout.conform(self._live(version)) if version.writes else self.layout.rows(self.spark, [])
 
-    def _rows(self, names: Collection[str]) -> DataFrame:
-        return self.layout.conform(self._scan(names)) if names else self.layout.rows(self.spark, [])
-
-    def _scan(self, names: Collection[str]) -> DataFrame:
+    def _live(self, version: Version) -> DataFrame:
         data = f"{self.path}/data"
-        reader = self.spark.read.schema(self.layout.ddl).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in names))
+        reader = self.spark.read.schema(self.layout.plus(*_ROW_FIELDS).ddl).option("basePath", data)
+        written = reader.parquet(*(f"{data}/write_id={name}" for name in version.writes))
+        if not version.retired:
+            return written
+        folders = (f"{self.path}/retired/{name}" for name in version.retired)
+        return written.join(self.spark.read.schema(Layout(_ROW_FIELDS).ddl).parquet(*folders), _ROW, "left_anti")
 
 
 def publish(rows: DataFrame, layout: Layout, target: str | None, name: str) -> DataFrame:
@@ -208,6 +201,16 @@ def publish(rows: DataFrame, layout: Layout, target: str | None, name: str) -> D
     return table.read()
 
 
+def compact_table(spark: SparkSession, source: str) -> DataFrame:
+    """Fold the changes of the stored table ``source`` into its rows, and return them.
+
+    Reading a table slows down as changes pile up. Schedule this for a time at which nothing writes to it.
+    """
+    table = Table.open(spark, source)
+    table.compact()
+    return table.read()
+
+
 def _record_name(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -223,9 +226,3 @@ def _newest_record(versions: Folder) -> dict[str, Any] | None:
         beyond *= 2
     newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
     return json.loads(versions.read_text(_record_name(newest))) if newest else None
-
-
-def _file_name(uri: str) -> str:
-    """A file's path below ``data/``. Versions hold no absolute paths, so a table can be moved."""
-    path = unquote(uri)
-    return path[path.rindex(f"/{_WRITE_FOLDER}") + 1 :]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dockmart import Table
 from dockmart.sources.schemas import SCHEMAS
 from dockmart.statements import statement
 
@@ -28,6 +29,8 @@ ROW_DEFAULTS = {"depot": "001", "activity": "100", "prep_year": 25, "landed_ts":
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}/", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -45,6 +48,11 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def rows_on_disk(table: Table) -> int:
+    """All rows that were ever written to ``table``, in force or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.path, "data").rglob("*.parquet"))
+
+
 def sql_over(folder: str, query: str) -> duckdb.DuckDBPyRelation:
     """Run ``query`` in DuckDB over the source tables in ``folder``."""
     database = duckdb.connect()

@@ -23,7 +23,7 @@ from dockmart.loading.recovery import Interrupted, StopsBeforeMark, StopsWhileWr
 from dockmart.loading.specs import BILLING_LOAD, BILLING_LOAD_BY_CODE, INBOUND_LOAD, OUTBOUND_LOAD, STOCK_LOAD
 from dockmart.loading.sync import sync_billing
 from dockmart.storage.control import ControlTable, LoadState, RunLog, RunResult
-from tests.support import Tables, assert_rows
+from tests.support import Tables, assert_rows, rows_on_disk, sample_folder, settings
 from tests.warehouse import (
     NOON,
     announcement,
@@ -84,6 +84,18 @@ def test_the_mark_never_falls_and_an_empty_slice_changes_nothing(
     assert load.control.state("stock_load") == LoadState(NOON, 3)
 
 
+@pytest.mark.parametrize("spec", [STOCK_LOAD, OUTBOUND_LOAD], ids=lambda spec: spec.name)
+def test_an_hourly_run_writes_its_own_rows_and_not_the_fact(spark: SparkSession, mart: str, spec: LoadSpec) -> None:
+    replica, load = Replica.of(spark, sample_folder("sf0.1")), IncrementalLoad(spark, spec, mart)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        load.run(replica.landed_before(at(27, 12), spec.feeds))
+    assert len(load.fact.read().inputFiles()) >= 32
+    stored = rows_on_disk(load.fact)
+    result = load.run(replica.landed_before(at(27, 13), spec.feeds))
+    assert result.updated > 0
+    assert rows_on_disk(load.fact) - stored == result.inserted + result.updated < stored / 10
+
+
 def test_a_negative_overlap_is_refused(spark: SparkSession, mart: str) -> None:
     with pytest.raises(ValueError, match="would skip changes"):
         IncrementalLoad(spark, STOCK_LOAD, mart, safety_hours=-1)
@@ -269,10 +281,10 @@ def test_a_backfill_empties_days_keeps_other_files_and_can_be_repeated(
     assert_rows(backfilled, "prep_no activity_date backfilled", *expected)
 
     fact = Table.open(spark, mart)
-    other_days = {name for name in fact.version().files if "2025-08-14" not in name}
+    other_days = {name for name in fact.read().inputFiles() if "=2025-08-02" in name or "=__HIVE" in name}
     rebuild_billing_days(spark, source, target=mart, days=days)
     assert_rows(fact.read(), "prep_no activity_date backfilled", *expected)
-    assert len(other_days) == 2 and other_days < set(fact.version().files)
+    assert len(other_days) == 2 and other_days < set(fact.read().inputFiles())
 
 
 def test_a_later_status_overwrites_with_nulls_but_keeps_the_route(spark: SparkSession, tables: Tables) -> None:

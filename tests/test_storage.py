@@ -1,4 +1,4 @@
-"""Stored tables change whole or not at all, and rewrite no more than they must."""
+"""Stored tables change whole or not at all, and write no more than they must."""
 
 from __future__ import annotations
 
@@ -17,8 +17,9 @@ from dockmart import Table
 from dockmart.operators.merge import MergeRule
 from dockmart.storage.control import ControlTable, LoadState
 from dockmart.storage.layout import Field, Layout, LayoutGaps
+from dockmart.storage.table import compact_table
 from dockmart.storage.workspace import materialize, shared_folder, staged
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, rows_on_disk, settings
 
 LAYOUT = Layout((Field("id", "int"), Field("area"), Field("note", width=5)), partition_by=("area",))
 
@@ -76,12 +77,11 @@ def test_rows_must_have_every_column(spark: SparkSession, table: Table) -> None:
         table.replace(frame(spark, *ROWS).drop("note"))
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_hits(spark: SparkSession, table: Table) -> None:
-    before = table.version()
+def test_an_upsert_writes_only_its_own_rows(spark: SparkSession, table: Table) -> None:
     table.upsert(frame(spark, (3, "50%/=", None), (5, "new", "five")), MergeRule(["id"]), run=7)
     after = table.version()
     assert_same_rows(table.read().collect(), [*ROWS[:2], (3, "50%/=", None), ROWS[3], (5, "new", "five")])
-    assert len(set(before.files) - set(after.files)) == 1
+    assert rows_on_disk(table) == len(ROWS) + 2
     assert (after.matched_rows, after.notes) == (1, {"run": 7})
 
 
@@ -103,15 +103,31 @@ def test_a_repeated_batch_takes_the_place_of_its_earlier_attempts(spark: SparkSe
     assert_same_rows(table.read().collect(), [*ROWS, (5, "x", "kept"), (6, "x", "third")])
 
 
-def test_small_files_are_joined_and_a_batch_can_still_be_repeated(
-    spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
-) -> None:
-    monkeypatch.setattr("dockmart.storage.table.COMPACT_EVERY", 5)
+def test_compacting_joins_the_writes_and_a_batch_can_still_be_repeated(spark: SparkSession, tmp_path: Path) -> None:
     table = Table(spark, str(tmp_path), LAYOUT)
-    for batch in (1, 2, 3, 4, 5, 5):
+    for batch in range(1, 6):
         table.append(frame(spark, (batch, "x", None)), batch)
+    assert len(table.version().writes) == 5
+    table.compact()
+    table.append(frame(spark, (5, "x", None)), 5)
     assert sorted(row["id"] for row in table.read().collect()) == [1, 2, 3, 4, 5]
-    assert len(table.version().files) == 2
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_compacting_drops_retired_rows_and_keeps_the_notes(spark: SparkSession, table: Table) -> None:
+    for run in (1, 2):
+        table.upsert(frame(spark, (1, "a b", f"run {run}")), MergeRule(["id", "area"]), run=run)
+    assert_same_rows(compact_table(spark, table.path).collect(), [(1, "a b", "run 2"), *ROWS[1:]])
+    assert (table.version().retired, table.version().notes) == ([], {"run": 2})
+
+
+def test_an_upsert_by_day_or_area_reads_only_those_that_it_names(spark: SparkSession, table: Table) -> None:
+    # Deliberately corrupted, so that reading this area would fail.
+    for file in Path(table.path).glob("data/*/area=a b/*.parquet"):
+        file.write_bytes(b"unreadable")
+    changes = frame(spark, (3, "50%/=", "new"), (4, None, "new"))
+    table.upsert(changes, MergeRule(["id", "area"], nulls_match=True))
+    assert table.version().matched_rows == 2
 
 
 def test_the_newest_of_many_versions_is_found(spark: SparkSession, tmp_path: Path) -> None:
