@@ -21,7 +21,7 @@ from dockmart.plans.entities import child_rows, child_shipments
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import new_folder, staged
+from dockmart.storage.workspace import new_folder, staged, staging
 
 _PREP_FIELDS = (*columns("string", "depot", "activity"), Field("prep_year", "int"), Field("prep_no", "bigint"))
 
@@ -60,8 +60,9 @@ def rebuild_billing_days(spark: SparkSession, source: Source, *, target: str, da
     """
     replica, fact = Replica.of(spark, source), Table.open(spark, target)
     shipments = child_rows(replica["shipments"]).withColumn("packed_on", F.col("packed_ts").cast("date"))
-    with staged(headers_to_bill(replica, shipments.where(days.holds("packed_on")))) as headers:
-        rebuilt = billing_rows_of(headers, replica).withColumn("backfilled", F.lit(True))
+    with staging(spark) as stage:
+        headers = stage(headers_to_bill(replica, shipments.where(days.holds("packed_on"))))
+        rebuilt = billing_rows_of(headers, replica, stage).withColumn("backfilled", F.lit(True))
         fact.replace_where(days.holds("activity_date"), rebuilt)
     return fact.read()
 

@@ -25,7 +25,7 @@ from dockmart.plans.billing.families import mother_prep, names_mother
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.control import ControlTable, LoadState
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import new_folder, staged
+from dockmart.storage.workspace import new_folder, staging
 
 SYNC_LOAD = "vas_billing_sync"
 SYNC_FEEDS = ["prep_headers", "prep_lines", "order_lines", "shipments", "item_master"]
@@ -45,8 +45,9 @@ def sync_billing(spark: SparkSession, source: Source, mart: str, safety_hours: i
     if before.last_run == 0:
         fact.replace(billing_rows(spark, replica))
     else:
-        with staged(_headers_touched(replica, before.mark - overlap_of(safety_hours))) as headers:
-            fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica))
+        with staging(spark) as stage:
+            headers = stage(_headers_touched(replica, before.mark - overlap_of(safety_hours)))
+            fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica, stage))
     control.record(SYNC_LOAD, LoadState(mark, before.last_run + 1))
     return fact
 

@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.functions.choices import surely
+from dockmart.functions.choices import none_null, surely
 from dockmart.functions.periods import ChangeWindow
 
+# Salts fall into partitions by hash, so each needs several for all to get about the same.
+_SALTS_PER_PARTITION = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -33,6 +36,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), same_hash & same_key, how).drop(*theirs.values())
 
 
+def lookup_optional(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], placeholder: Column | None = None
+) -> DataFrame:
+    """A left :func:`lookup` on a key that many rows lack: it is null there, or meets the ``placeholder`` condition.
+
+    Those rows are scattered by their ``spread_by`` columns, so they never pile up in one partition. Should the
+    table have a row for a placeholder, it is repeated to meet them all, and the result is the same.
+    """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stands_in = F.lit(False) if placeholder is None else placeholder
+    salt = F.when(stands_in | ~none_null(on), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(stands_in, salts - 1).otherwise(0)))
+    return lookup(rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*on, "_salt"]).drop("_salt")
+
+
 def with_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose key occurs in ``keys``: how a large table is narrowed to what a change touched."""
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi", nulls_match=nulls_match)

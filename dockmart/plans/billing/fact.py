@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MONTH_WINDOW
-from dockmart.domain import BLANK, PREP
+from dockmart.domain import BLANK, ITEM, PREP
 from dockmart.functions.choices import translate
 from dockmart.functions.measures import capped
 from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.times import if_set, latest_change, wall_clock
 from dockmart.operators.joins import changed_with_parent, lookup, with_keys_in
-from dockmart.plans.billing.families import BILLING_PREP, as_billing_prep, printed_preps, with_billing_prep
+from dockmart.plans.billing.families import BILLING_PREP, as_billing_prep, children_of, printed_preps, with_billing_prep
 from dockmart.plans.billing.services import consolidated, launched, service_quantities, with_cluster
 from dockmart.plans.entities import child_rows, child_shipments, is_cancelled, preps_of, with_item
 from dockmart.sources.replica import Replica, Source
@@ -28,6 +28,8 @@ VERSION = "1.0"
 # Brand codes that invoices show as abbreviations. Any other code is shown as it is.
 BRANDS = {"12": "GG", "13": "BV", "18": "BAL", "14": "YSL", "15": "AMQ"}
 
+_GOODS = ["sku", "owner", "quality"]
+
 BILLING_LAYOUT = Layout(
     (
         *columns("string", "depot", "activity"),
@@ -58,7 +60,7 @@ def picks_of(preps: DataFrame, prep_lines: DataFrame) -> DataFrame:
     """What each of ``preps`` picked of one sku, owner and quality, which billing calls its ``grade``."""
     picks = (
         prep_lines.where(F.col("picked_qty") > 0)
-        .groupBy(*PREP, "sku", "owner", "quality")
+        .groupBy(*PREP, *_GOODS)
         .agg(F.sum("picked_qty").alias("picked_qty"), F.max("change_ts").alias("pick_change"))
     )
     named = {"owner": F.coalesce("owner", F.lit(BLANK)), "grade": F.coalesce("quality", F.lit(BLANK))}
@@ -102,12 +104,17 @@ def billing_rows(spark: SparkSession, source: Source) -> DataFrame:
     return _billed(billable_picks(replica), launched(replica["order_lines"]), replica)
 
 
-def billing_rows_of(headers: DataFrame, replica: Replica) -> DataFrame:
+def billing_rows_of(headers: DataFrame, replica: Replica, stage: Stage) -> DataFrame:
     """The billing rows of just the preps of these ``headers``, complete. All large inputs are narrowed first."""
-    own = replica.narrowed(["prep_lines", "shipments"], to=headers, on=PREP)
-    own = own.narrowed(["order_lines"], to=headers, on=["order_ref"])
-    billable = billable_preps(headers, replica["prep_headers"], own["shipments"])
-    return _billed(picks_of(billable, own["prep_lines"]), launched(own["order_lines"]), replica)
+    picked = replica["prep_lines"].where(F.col("picked_qty") > 0)
+    lines = stage(with_keys_in(picked.select(*PREP, *_GOODS, "picked_qty", "change_ts"), headers, PREP))
+    own = (
+        replica.narrowed(["shipments"], to=headers, on=PREP)
+        .narrowed(["order_lines"], to=headers, on=["order_ref"])
+        .narrowed(["item_master"], to=lines, on=ITEM)
+    )
+    billable = billable_preps(headers, children_of(headers, replica["prep_headers"]), own["shipments"])
+    return _billed(picks_of(billable, lines), launched(own["order_lines"]), own)
 
 
 def headers_to_bill(replica: Replica, *touched: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def billing_changes(replica: Replica, changed: Column) -> list[DataFrame]:
 def billing_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
     """The billing rows of the preps whose inputs changed at or after ``since``."""
     touched = billing_changes(replica, F.col("change_ts") >= wall_clock(since))
-    return billing_rows_of(stage(headers_to_bill(replica, *touched)), replica)
+    return billing_rows_of(stage(headers_to_bill(replica, *touched)), replica, stage)
 
 
 def vas_billing_fact(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -154,8 +161,9 @@ def _billed(picks: DataFrame, order_lines: DataFrame, replica: Replica) -> DataF
     """The brand is looked up before the services multiply the picks, and the cluster after they are summed."""
     fixed_per_prep = ["billing_year", "billing_no", "order_ref", "activity_date"]
     changed = F.max(latest_change("pick_change", "last_change", "shipment_change"))
+    of_split_preps = picks.where(F.col("billing_no").isNotNull())
     totals = (
-        serviced(with_item(picks, replica["item_master"], brand()), order_lines)
+        serviced(with_item(of_split_preps, replica["item_master"], brand()), order_lines)
         .groupBy(*PREP, *fixed_per_prep, "vas_code", "brand", "owner", "grade")
         .agg(*billed_quantities(), changed.alias("updated_ts"))
     )

@@ -10,7 +10,7 @@ from dockmart.functions.choices import classify, none_null
 from dockmart.functions.measures import or_zero
 from dockmart.functions.text import printed_number
 from dockmart.operators.graph import trace_roots
-from dockmart.operators.joins import lookup
+from dockmart.operators.joins import lookup, with_keys_in
 from dockmart.operators.quality import rows_per_key
 from dockmart.sources.replica import Replica, Source
 
@@ -32,6 +32,12 @@ def as_billing_prep(order_lines: DataFrame) -> DataFrame:
     return order_lines.withColumnsRenamed({"prep_year": "billing_year", "prep_no": "billing_no"})
 
 
+def children_of(headers: DataFrame, all_headers: DataFrame) -> DataFrame:
+    """Those of ``all_headers`` that were split from one of ``headers``: all that :func:`with_billing_prep` needs."""
+    mothers = headers.select(*SITE, F.col("prep_year").alias("mother_year"), F.col("prep_no").alias("mother_no"))
+    return with_keys_in(all_headers, mothers, mothers.columns)
+
+
 def with_billing_prep(headers: DataFrame, all_headers: DataFrame) -> DataFrame:
     """``headers`` with their number of ``children`` among ``all_headers``, and the prep that bills them.
 

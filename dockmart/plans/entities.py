@@ -53,8 +53,11 @@ def each_movement_once(movements: DataFrame, *columns: Column | str) -> DataFram
 
 
 def code_list(code_lists: DataFrame, name: str) -> DataFrame:
-    """The ``code`` and ``label`` entries of one dictionary. A code may be listed more than once."""
-    return code_lists.where(F.col("list_name") == name).select("code", "label")
+    """The ``code`` and ``label`` entries of one dictionary. A code may be listed more than once.
+
+    Dictionaries do not grow with the data. In one partition they are grouped without a shuffle.
+    """
+    return code_lists.where(F.col("list_name") == name).select("code", "label").coalesce(1)
 
 
 def with_item(rows: DataFrame, items: DataFrame, *columns: Column | str, how: str = "left") -> DataFrame:

@@ -80,9 +80,10 @@ def inbound_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataF
 
     announced, received = (with_keys_in(rows, goods, GOODS, nulls_match=True) for rows in (announced, received))
     received = stage(received)
+    receipts = stage(with_keys_in(replica["receipts"], received, RECEIPT))
     own = (
-        replica.replacing(expected_inbound=announced, stock_movements=received)
-        .narrowed(["receipts"], to=received, on=RECEIPT)
+        replica.replacing(expected_inbound=announced, stock_movements=received, receipts=receipts)
+        .narrowed(["yard_history"], to=receipts, on=["appointment"])
         .narrowed(["item_master", "item_barcodes"], to=goods, on=["sku"])
     )
     return inbound_rows(goods.sparkSession, own)

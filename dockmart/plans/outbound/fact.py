@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, MONTH_WINDOW, OWN_YARD
-from dockmart.domain import PREP, SHIPPED, Site, Yard
+from dockmart.domain import ITEM, PREP, SHIPPED, Site, Yard
 from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined, printed_number
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.operators.joins import with_keys_in
+from dockmart.plans.billing.families import children_of
 from dockmart.plans.entities import child_rows, mother_rows, preps_of
 from dockmart.plans.outbound.instructions import flow_description, services_per_prep, with_comment_text, with_services
 from dockmart.plans.outbound.lines import QUANTITIES, with_quantities
@@ -23,11 +25,11 @@ from dockmart.plans.outbound.shipments import (
     with_shipments,
     with_transmission,
 )
-from dockmart.plans.outbound.transport import TRUCK_TIMES, with_shipping_request, with_transport
+from dockmart.plans.outbound.transport import LOAD, TRUCK_TIMES, shipping_requests, with_shipping_request, with_transport
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
-from dockmart.storage.workspace import Stage
+from dockmart.storage.workspace import Stage, materialize
 
 # The columns that the fact's key is hashed from, in order.
 _IDENTITY = ["order_year", "order_no", "activity", "depot", "order_ref", "prep_year", "prep_no"]
@@ -35,6 +37,9 @@ _IDENTITY = ["order_year", "order_no", "activity", "depot", "order_ref", "prep_y
 # The last changes of a prep's header, lines, two shipments, shipped stock and transmissions.
 _CHANGES = ["change_ts", "last_change", "mother_change_ts", "child_change_ts", "shipped_change", "transmitted_at"]
 
+# The columns by which a header refers to its order, truck, carrier and load.
+_REFERENCES = ["order_ref", "principal", "appointment", "carrier", *LOAD]
+
 # The widths are those of the reporting table that the outbound load feeds.
 OUTBOUND_LAYOUT = Layout(
     (
@@ -94,25 +99,22 @@ def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
     ``fact_key`` is null where the order is not fully identified.
     """
     replica = Replica.of(spark, source)
-    headers = site.rows(replica["prep_headers"])
-    preps = _with_messages(headers, replica["shipments"], site)
-    return _assembled(preps, services_per_prep(headers, replica, site), replica, site, yard)
+    headers, shipments = site.rows(replica["prep_headers"]), replica["shipments"]
+    preps = _resolved(headers, shipping_requests(site.rows(shipments)), shipments, replica, yard)
+    return _assembled(preps, services_per_prep(headers, replica, site), replica, site)
+
+
+def outbound_rows_of(replica: Replica, preps: DataFrame, stage: Stage) -> DataFrame:
+    """The outbound rows of just these ``preps``, complete. All large inputs are narrowed first."""
+    headers = stage(with_keys_in(MAIN_SITE.rows(replica["prep_headers"]), stage(preps), PREP))
+    own = _narrowed(replica, headers, stage)
+    resolved = _resolved(headers, *_messages_for(headers, replica["shipments"], MAIN_SITE), own, OWN_YARD)
+    return _assembled(resolved, services_per_prep(headers, own, MAIN_SITE), own, MAIN_SITE)
 
 
 def outbound_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
     """The outbound rows of the preps whose inputs changed at or after ``since``."""
-    changed = stage(_preps_changed_since(replica, since))
-    headers, lines = (stage(with_keys_in(replica[table], changed, PREP)) for table in ("prep_headers", "prep_lines"))
-    shipments = replica["shipments"]
-    children = with_keys_in(child_rows(shipments), changed, PREP)
-    mothers = with_keys_in(mother_rows(shipments), headers, ["order_ref"])
-    own = (
-        replica.replacing(prep_lines=lines, shipments=children.union(mothers))
-        .narrowed(["order_lines"], to=headers, on=["order_ref"])
-        .narrowed(["yard_history"], to=headers, on=["appointment"])
-    )
-    preps = _with_messages(headers, shipments, MAIN_SITE)
-    return _assembled(preps, services_per_prep(headers, own, MAIN_SITE), own, MAIN_SITE, OWN_YARD)
+    return outbound_rows_of(replica, _preps_changed_since(replica, since), stage)
 
 
 def outbound_fact(
@@ -133,16 +135,17 @@ def outbound_window(
     """The outbound rows of one change window, built only from what changed in it.
 
     Headers, lines, stock units, transmissions and shipping requests each count only if they changed in
-    the window, so quantities can be partial. Order attributes, services and trucks are read whole.
+    the window, so quantities can be partial. Order attributes, services and trucks count whenever they changed.
     """
-    replica = Replica.of(spark, source)
-    headers, lines, units, messages = (
-        replica[table].where(window.holds("change_ts"))
-        for table in ("prep_headers", "prep_lines", "stock_units", "shipments")
-    )
-    headers, changed = site.rows(headers), replica.replacing(prep_lines=lines, stock_units=units)
-    preps = _with_messages(headers, messages, site)
-    return _assembled(preps, services_per_prep(headers, replica, site), changed, site, yard)
+    replica, changed = Replica.of(spark, source), window.holds("change_ts")
+    if not window.enabled:
+        return outbound_rows(spark, replica, site=site, yard=yard)
+    stage = partial(materialize, purpose="outbound-window")
+    headers = stage(site.rows(replica["prep_headers"]).where(changed))
+    own = _narrowed(replica, headers, stage)
+    in_window = own.replacing(**{table: own[table].where(changed) for table in ("prep_lines", "stock_units")})
+    preps = _resolved(headers, *_messages_for(headers, replica["shipments"].where(changed), site), own, yard)
+    return _assembled(preps, services_per_prep(headers, own, site), in_window, site)
 
 
 def _preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
@@ -161,21 +164,41 @@ def _preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
     )
 
 
-def _with_messages(headers: DataFrame, shipments: DataFrame, site: Site) -> DataFrame:
-    """Requests and transmissions may come with any of ``shipments``, not only with a prep's own two."""
-    return with_transmission(with_shipping_request(headers, site.rows(shipments)), shipments)
+def _narrowed(replica: Replica, headers: DataFrame, stage: Stage) -> Replica:
+    """What the outbound rows of ``headers`` draw on, but for messages. Its own headers are their children."""
+    lines = stage(with_keys_in(replica["prep_lines"], headers, PREP))
+    children = with_keys_in(child_rows(replica["shipments"]), headers, PREP)
+    mothers = with_keys_in(mother_rows(replica["shipments"]), headers, ["order_ref"])
+    split_off = children_of(headers, replica["prep_headers"])
+    return (
+        replica.replacing(prep_headers=split_off, prep_lines=lines, shipments=children.union(mothers))
+        .narrowed(["order_lines"], to=headers, on=["order_ref"])
+        .narrowed(["yard_history"], to=headers, on=["appointment"])
+        .narrowed(["item_master"], to=lines, on=ITEM)
+        .narrowed(["stock_units"], to=lines, on=["line_no"])
+    )
+
 
+def _messages_for(headers: DataFrame, shipments: DataFrame, site: Site) -> tuple[DataFrame, DataFrame]:
+    """The requests for the loads of ``headers``, and the shipments that may transmit about them."""
+    requests = with_keys_in(shipping_requests(site.rows(shipments)), headers, LOAD)
+    return requests, with_keys_in(shipments, headers, ["order_ref"])
 
-def _assembled(preps: DataFrame, services: DataFrame, replica: Replica, site: Site, yard: Yard) -> DataFrame:
-    """Join the remaining subjects to ``preps`` and derive the fact's columns.
 
-    Each lookup on a key of its own shuffles the rows, so those come first, while the rows are narrow.
-    Everything keyed by prep follows on one partitioning, and the full width is never shuffled.
+def _resolved(headers: DataFrame, requests: DataFrame, senders: DataFrame, replica: Replica, yard: Yard) -> DataFrame:
+    """``headers`` with all that they refer to. Any shipment of ``senders`` may carry a prep's transmissions.
+
+    Each lookup on a key of its own shuffles the rows, so only the references go through them. The other columns
+    follow by prep, like everything after this, on one partitioning; the full width is never shuffled.
     """
-    preps = with_transport(with_comment_text(preps), replica, yard)
-    preps = with_shipments(preps, replica["shipments"])
-    preps = with_quantities(preps, replica, site, need_lines=True)
-    preps = with_services(preps, services)
+    references = with_transmission(with_shipping_request(headers.select(*PREP, *_REFERENCES), requests), senders)
+    references = with_shipments(with_transport(references, replica, yard), replica["shipments"])
+    return references.join(with_comment_text(headers.drop(*_REFERENCES)), PREP)
+
+
+def _assembled(preps: DataFrame, services: DataFrame, replica: Replica, site: Site) -> DataFrame:
+    """Join quantities and services to ``preps`` and derive the fact's columns."""
+    preps = with_services(with_quantities(preps, replica, site, need_lines=True), services)
     derived = {
         "fact_key": hash_key(site.building, joined(_IDENTITY)),
         "preparation_number": printed_number("prep_year", "prep_no"),

@@ -62,21 +62,18 @@ def services_per_prep(headers: DataFrame, replica: Replica, site: Site) -> DataF
     """One row for each of ``headers`` that picked a sku with services: their number, and the least of them."""
     preps = with_billing_prep(headers, site.rows(replica["prep_headers"]))
     preps = preps.select(*PREP, "billing_year", "billing_no", "order_ref")
-    picked = site.rows(replica["prep_lines"]).where(F.col("picked_qty") > 0).select(*PREP, "sku").distinct()
+    picked = site.rows(replica["prep_lines"]).where(F.col("picked_qty") > 0).select(*PREP, "sku")
     services = as_billing_prep(service_quantities(launched(site.rows(replica["order_lines"]))))
     codes = lookup(lookup(picked, preps, PREP, "inner"), services, [*BILLING_PREP, "order_ref", "sku"], "inner")
-    summary = (
-        codes.select(*PREP, "vas_code")
-        .distinct()
-        .groupBy(*PREP)
-        .agg(F.count("*").alias("vas_codes"), F.min("vas_code").alias("vas_code"))
+    summary = codes.groupBy(*PREP).agg(
+        F.count_distinct("vas_code").alias("vas_codes"), F.min("vas_code").alias("vas_code")
     )
     return with_cluster(summary, replica["code_lists"])
 
 
 def with_services(headers: DataFrame, services: DataFrame) -> DataFrame:
     """``headers`` with their row of :func:`services_per_prep`, and a ``vas_flag`` that tells if they have one."""
-    flagged = {"vas_flag": as_flag(F.col("vas_codes") > 0), "vas_codes": or_zero("vas_codes")}
+    flagged = {"vas_flag": as_flag(F.col("vas_code").isNotNull()), "vas_codes": or_zero("vas_codes")}
     return headers.join(services, PREP, "left").withColumns(flagged)
 
 

@@ -36,7 +36,7 @@ def with_transmission(headers: DataFrame, shipments: DataFrame) -> DataFrame:
     messages = shipments.select("depot", "order_ref", F.inline("transmissions"))
     latest = messages.groupBy(*key).agg(F.max("sent_ts").alias("transmitted_at"))
     coded = headers.withColumn("prep_code", printed_number("prep_year", "prep_no", separator=""))
-    return lookup(coded, latest, key).drop("prep_code")
+    return coded.join(latest, key, "left").drop("prep_code")
 
 
 def mother_first(name: str) -> Column:

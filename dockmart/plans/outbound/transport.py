@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, OWN_YARD
-from dockmart.domain import PREP_NUMBER, Site, Yard
+from dockmart.domain import BLANK, PREP_NUMBER, Site, Yard
 from dockmart.functions.measures import or_zero
 from dockmart.functions.split_time import SplitTime
 from dockmart.functions.text import is_digits
-from dockmart.operators.joins import lookup
+from dockmart.operators.joins import lookup, lookup_optional
 from dockmart.plans.entities import code_list
-from dockmart.plans.yard.timeline import yard_timeline
+from dockmart.plans.yard.timeline import WALK_IN, yard_timeline
 from dockmart.sources.replica import Replica, Source
 
 LOAD_DATE = SplitTime("load_")
@@ -20,19 +20,20 @@ TRUCK_TIMES = ["gate_in", "bay_in", "gate_out"]
 
 # Load codes are reused, so a load is its code together with its date.
 _LOAD_DAY = ["load_cc", "load_yy", "load_mm", "load_dd"]
-_LOAD = ["load_code", *_LOAD_DAY]
+LOAD = ["load_code", *_LOAD_DAY]
 
 
 def with_transport(headers: DataFrame, replica: Replica, yard: Yard) -> DataFrame:
     """``headers`` with ``load_date``, ``carrier_name`` and their truck's ``plate`` and times."""
     carriers = code_list(replica["code_lists"], "CARRIER").groupBy(F.col("code").alias("carrier"))
     trucks = yard_timeline(headers.sparkSession, replica, yard=yard).select("appointment", "plate", *TRUCK_TIMES)
-    preps = lookup(headers.withColumn("load_date", LOAD_DATE.day()), trucks, ["appointment"])
-    return lookup(preps, carriers.agg(F.min("label").alias("carrier_name")), ["carrier"])
+    preps = lookup_optional(headers, trucks, ["appointment"], PREP_NUMBER, F.col("appointment") == WALK_IN)
+    named = lookup(preps, carriers.agg(F.min("label").alias("carrier_name")), ["carrier"])
+    return named.withColumn("load_date", LOAD_DATE.day())
 
 
-def requested_loads(shipments: DataFrame) -> DataFrame:
-    """The loads that ``shipments`` ask to ship, with the number of ``requests`` and the ``last_request``.
+def shipping_requests(shipments: DataFrame) -> DataFrame:
+    """The load that each of ``shipments`` asks to ship, if it does, and its ``change_ts``.
 
     A request id is a six-character load code followed by CCYYMMDD, or CCYYMMDD, '_' and the code. Free
     text, and ids that were cut short, name no load.
@@ -46,16 +47,13 @@ def requested_loads(shipments: DataFrame) -> DataFrame:
     )
     digits = F.col("digits")
     pairs = [digits.substr(1 + 2 * place, 2).try_cast("int").alias(part) for place, part in enumerate(_LOAD_DAY)]
-    return (
-        requests.where(is_digits(digits) & (F.length(digits) == 8))
-        .groupBy("load_code", *pairs)
-        .agg(F.count("*").alias("requests"), F.max("change_ts").alias("last_request"))
-    )
+    return requests.where(is_digits(digits) & (F.length(digits) == 8)).select("load_code", *pairs, "change_ts")
 
 
-def with_shipping_request(headers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """``headers`` with the requests for their load, whichever prep's shipment carries them."""
-    return lookup(headers, requested_loads(shipments), _LOAD).withColumns(
+def with_shipping_request(headers: DataFrame, requests: DataFrame) -> DataFrame:
+    """``headers`` with the number of ``requests`` for their load and the ``last_request``, whichever prep made them."""
+    loads = requests.groupBy(*LOAD).agg(F.count("*").alias("requests"), F.max("change_ts").alias("last_request"))
+    return lookup_optional(headers, loads, LOAD, PREP_NUMBER, F.col("load_code") == BLANK).withColumns(
         {"shipping_request": F.when(F.col("requests") > 0, "DONE"), "requests": or_zero("requests")}
     )
 
@@ -70,5 +68,6 @@ def load_transport(spark: SparkSession, source: Source, *, site: Site = MAIN_SIT
 def shipping_request_status(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -> DataFrame:
     """Whether shipping has been requested for each prep's load, how often and when last."""
     replica = Replica.of(spark, source)
-    preps = with_shipping_request(site.rows(replica["prep_headers"]), site.rows(replica["shipments"]))
+    requests = shipping_requests(site.rows(replica["shipments"]))
+    preps = with_shipping_request(site.rows(replica["prep_headers"]), requests)
     return preps.select(*PREP_NUMBER, "shipping_request", "requests", "last_request")

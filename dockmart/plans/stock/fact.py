@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, MONTH_WINDOW
@@ -14,14 +15,15 @@ from dockmart.functions.measures import distinct_count, or_zero, total
 from dockmart.functions.periods import NO_WINDOW, ChangeWindow
 from dockmart.functions.text import joined, printed_number
 from dockmart.functions.times import wall_clock
-from dockmart.plans.entities import storage_entry, with_item
+from dockmart.operators.joins import with_keys_in
+from dockmart.plans.entities import in_parcel, storage_entry, with_item
 from dockmart.plans.items.barcodes import item_eans
 from dockmart.plans.stock.places import STOCK_POSITION, is_free, location, on_hand, physical_building, storage_area
 from dockmart.plans.stock.visibility import with_visibility
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
-from dockmart.storage.workspace import Stage
+from dockmart.storage.workspace import Stage, materialize
 
 _ITEM_TEXTS = ["sku_type", "model", "colour", "size_code", "category", "subcategory", "description", "brand_code"]
 
@@ -57,22 +59,18 @@ def stock_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -
 
 
 def stock_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
-    """The stock rows of the units that changed at or after ``since``. All lookups are narrowed to their keys."""
-    units = stage(on_hand(MAIN_SITE.rows(replica["stock_units"])).where(F.col("change_ts") >= wall_clock(since)))
-    own = (
-        replica.replacing(stock_units=units)
-        .narrowed(["receipts"], to=units, on=RECEIPT)
-        .narrowed(["prep_lines"], to=units, on=["line_no"])
-        .narrowed(["item_master", "item_barcodes"], to=units, on=["sku"])
-    )
-    return stock_rows(units.sparkSession, own.narrowed(["shipments"], to=own["prep_lines"], on=PREP))
+    """The stock rows of the units that changed at or after ``since``."""
+    return _changed_rows(replica, F.col("change_ts") >= wall_clock(since), MAIN_SITE, stage)
 
 
 def stock_window(
     spark: SparkSession, source: Source, *, window: ChangeWindow = MONTH_WINDOW, site: Site = MAIN_SITE
 ) -> DataFrame:
-    """The stock fact's rows for the units that changed in a window. The window reaches the scan."""
-    return stock_rows(spark, source, site=site).where(window.holds("updated_ts"))
+    """The stock fact's rows for the units that changed in a window."""
+    if not window.enabled:
+        return stock_rows(spark, source, site=site)
+    stage = partial(materialize, purpose="stock-window")
+    return _changed_rows(Replica.of(spark, source), window.holds("change_ts"), site, stage)
 
 
 def stock_fact(
@@ -111,6 +109,19 @@ def stock_positions(spark: SparkSession, source: Source, *, site: Site = MAIN_SI
     return positions.withColumns(newest).drop("newest")
 
 
+def _changed_rows(replica: Replica, changed: Column, site: Site, stage: Stage) -> DataFrame:
+    """The condition reaches the scan of the units, and all lookups are narrowed to the keys of those that meet it."""
+    units = stage(on_hand(site.rows(replica["stock_units"])).where(changed))
+    lines = stage(with_keys_in(replica["prep_lines"].select("line_no", *PREP), units.where(in_parcel()), ["line_no"]))
+    own = (
+        replica.replacing(stock_units=units, prep_lines=lines)
+        .narrowed(["receipts"], to=units, on=RECEIPT)
+        .narrowed(["shipments"], to=lines, on=PREP)
+        .narrowed(["item_master", "item_barcodes"], to=units, on=["sku"])
+    )
+    return stock_rows(units.sparkSession, own, site=site)
+
+
 def _placed_units(replica: Replica, site: Site) -> DataFrame:
     units = on_hand(site.rows(replica["stock_units"])).where(none_null(["support", "location_id"]))
     return with_visibility(units, replica).withColumns(

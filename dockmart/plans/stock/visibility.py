@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from dockmart.defaults import MAIN_SITE
 from dockmart.domain import PREP, RECEIPT, Site
 from dockmart.functions.choices import any_of, classify, surely
-from dockmart.operators.joins import lookup
+from dockmart.operators.joins import lookup, lookup_optional
 from dockmart.plans.entities import child_shipments, in_parcel
-from dockmart.plans.stock.places import on_hand
+from dockmart.plans.stock.places import is_free, on_hand
 from dockmart.sources.replica import Replica, Source
 
 # The qualities, owners and skus that the ERP keeps stock of, and the blocks under which it still sees it.
-ERP_QUALITIES = "1ST QIN TBR PLO EQI RPL ERP 2ND SPL E2P PPL EPL E1P FRE FPL SHO OVE DAM DPL EDP FRC BCN".split()
-ERP_OWNERS = "AMG AMF AMM BAG BAF BAM BVG BVF BVM GUG GUF GUM SLG SLF SLM".split()
+ERP_QUALITIES = [
+    "1ST", "QIN", "TBR", "PLO", "EQI", "RPL", "ERP", "2ND", "SPL", "E2P", "PPL",
+    "EPL", "E1P", "FRE", "FPL", "SHO", "OVE", "DAM", "DPL", "EDP", "FRC", "BCN",
+]
+ERP_OWNERS = ["AMG", "AMF", "AMM", "BAG", "BAF", "BAM", "BVG", "BVF", "BVM", "GUG", "GUF", "GUM", "SLG", "SLF", "SLM"]
 ERP_SKU_PREFIX = "8"
 VISIBLE_BLOCKS = ["PTW", "RMQ"]
 
@@ -43,8 +46,9 @@ def with_visibility(units: DataFrame, replica: Replica) -> DataFrame:
         ]
     )
     rules = {"NOT_VISIBLE": hidden, "VISIBLE_BLOCKED": F.col("block_code").isin(VISIBLE_BLOCKS)}
+    notified = lookup_optional(units, receipts, RECEIPT, ["stock_id"], placeholder=F.col("receipt_year") == 0)
     return (
-        lookup(lookup(units, receipts, RECEIPT), invoiced_lines, ["line_no"])
+        lookup_optional(notified, invoiced_lines, ["line_no"], ["stock_id"], placeholder=is_free())
         .withColumns({"invoiced_flag": invoiced.cast("int"), "visibility": classify(rules, "VISIBLE")})
         .drop("line_invoiced")
     )

@@ -16,6 +16,9 @@ from dockmart.sources.replica import Replica, Source
 AT_GATE, AT_BAY, GONE = 20, 60, 99
 DOCKED, RELEASED = 3, 11
 
+# The appointment of all trucks that come without one.
+WALK_IN = "WALK-IN"
+
 MILESTONES = ["gate_in", "bay_in", "bay_out", "gate_out"]
 
 

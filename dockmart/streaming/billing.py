@@ -12,7 +12,7 @@ from dockmart.plans.entities import child_rows, child_shipments
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Layout
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import staged
+from dockmart.storage.workspace import staging
 from dockmart.streaming.job import Inputs, StreamJob
 
 # All that billing needs to know of a prep's shipment.
@@ -28,8 +28,10 @@ def rebill(fact: Table, replica: Replica, shipments: DataFrame) -> None:
     newest = child_shipments(shipments).select(*_SHIPMENT)
     in_force = Table(fact.spark, f"{fact.path}/shipments", Layout.of(newest))
     in_force.upsert(newest, MergeRule(PREP, newer_by=["shipment_id"]))
-    with staged(headers_to_bill(replica, child_rows(shipments))) as headers:
-        fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica.replacing(shipments=in_force.read())))
+    with staging(fact.spark) as stage:
+        headers = stage(headers_to_bill(replica, child_rows(shipments)))
+        rebuilt = billing_rows_of(headers, replica.replacing(shipments=in_force.read()), stage)
+        fact.replace_keys(headers.select(*PREP), rebuilt)
 
 
 def _writers(inputs: Inputs, fact: Table) -> dict[str, DataStreamWriter]:
