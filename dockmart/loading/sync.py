@@ -2,8 +2,11 @@
 
 A load by change time drifts in two ways: it misses rows that land later than its overlap, and it keeps rows
 that are no longer billable. This one goes by landing time, so that no delay matters, and replaces all rows
-of each prep that it touches. Only a change to the service dictionary, which has no landing time, needs a
-new fact.
+of each prep that it touches. A row that lands again touches the preps that it has ever belonged to, which are
+kept in a table beside the fact.
+
+Three changes leave no landing time to go by, and need a new fact: one to the service dictionary, a row removed
+from the replica outright, and an order line whose prep and order both change, because order lines have no key.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import REPLAY_CUTOFFS, SAFETY_HOURS
@@ -19,34 +22,55 @@ from dockmart.domain import ITEM, PREP
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.loading.incremental import overlap_of
 from dockmart.operators.joins import with_keys_in
-from dockmart.operators.reshape import stack
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_changes, billing_rows, billing_rows_of, headers_to_bill
-from dockmart.plans.billing.families import mother_prep, names_mother
+from dockmart.operators.merge import MergeRule
+from dockmart.operators.reshape import stack, stack_named
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of, headers_to_bill
+from dockmart.plans.billing.families import children_of, mother_prep
+from dockmart.plans.entities import preps_of
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.control import ControlTable, LoadState
+from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
-from dockmart.storage.workspace import new_folder, staging
+from dockmart.storage.workspace import Stage, new_folder, staging
 
 SYNC_LOAD = "vas_billing_sync"
 SYNC_FEEDS = ["prep_headers", "prep_lines", "order_lines", "shipments", "item_master"]
 
+# A line or shipment with a prep that it has belonged to, or a header with a mother that it has had.
+_SOURCE_ROW = ["feed", "source_row"]
+_OWNERS_LAYOUT = Layout(
+    (
+        Field("feed"),
+        Field("source_row", "bigint"),
+        *columns("string", "depot", "activity"),
+        Field("prep_year", "int"),
+        Field("prep_no", "bigint"),
+    )
+)
+
 
 def sync_billing(spark: SparkSession, source: Source, mart: str, safety_hours: int = SAFETY_HOURS) -> Table:
     """Rebuild the preps that were touched by whatever landed since the last time, and return the fact.
 
     The overlap only has to cover rows that become visible after others that landed later. The new mark is
-    taken before anything else is read and stored last, and rebuilding twice does no harm, so a run that
-    stops is simply repeated.
+    taken before anything else is read and stored last, owners are noted before the fact depends on them, and
+    rebuilding twice does no harm, so a run that stops is simply repeated.
     """
     replica, control = Replica.of(spark, source), ControlTable(spark, mart)
     fact = Table(spark, f"{mart}/{SYNC_LOAD}/fact", BILLING_LAYOUT)
+    owners = Table(spark, f"{mart}/{SYNC_LOAD}/owners", _OWNERS_LAYOUT)
     before = control.state(SYNC_LOAD)
     mark = _last_landing(replica, before.mark)
     if before.last_run == 0:
+        owners.replace(_owners(replica, F.lit(True)).dropna())
         fact.replace(billing_rows(spark, replica))
     else:
+        landed = F.col("landed_ts") >= wall_clock(before.mark - overlap_of(safety_hours))
         with staging(spark) as stage:
-            headers = stage(_headers_touched(replica, before.mark - overlap_of(safety_hours)))
+            arrivals = stage(_owners(replica, landed))
+            owners.upsert(arrivals.dropna(), MergeRule(_OWNERS_LAYOUT.names))
+            touched = [with_keys_in(owners.read(), arrivals, _SOURCE_ROW), *_drawing_on(replica, landed, stage)]
+            headers = stage(headers_to_bill(replica, stage(preps_of(*touched))))
             fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica, stage))
     control.record(SYNC_LOAD, LoadState(mark, before.last_run + 1))
     return fact
@@ -73,10 +97,28 @@ def _last_landing(replica: Replica, mark: datetime) -> datetime:
     return later.agg(latest_change(F.max("landed_ts"), floor=mark)).first()[0]
 
 
-def _headers_touched(replica: Replica, since: datetime) -> DataFrame:
-    """A new header also touches its mother, which becomes billable with its first child."""
-    landed = F.col("landed_ts") >= wall_clock(since)
-    headers = replica["prep_headers"].where(landed)
-    mothers = headers.where(names_mother()).select(*mother_prep())
-    rebranded = with_keys_in(replica["prep_lines"], replica["item_master"].where(landed), ITEM)
-    return headers_to_bill(replica, *billing_changes(replica, landed), headers, mothers, rebranded)
+def _owners(replica: Replica, landed: Column) -> DataFrame:
+    """The rows that have ``landed``, each with the prep whose billing depends on it now; null if there is none.
+
+    A mother is billable only while it has a child. Headers are known by a hash of their prep: a collision would
+    merely rebuild one prep too many.
+    """
+    headers, lines, shipments = (replica[table].where(landed) for table in ("prep_headers", "prep_lines", "shipments"))
+    owned = {
+        "prep_headers": headers.select(F.xxhash64(*PREP).alias("source_row"), *mother_prep()),
+        "prep_lines": lines.select(F.col("line_no").alias("source_row"), *PREP),
+        "shipments": shipments.select(F.col("shipment_id").alias("source_row"), *PREP),
+    }
+    return stack_named(owned, "feed")
+
+
+def _drawing_on(replica: Replica, landed: Column, stage: Stage) -> list[DataFrame]:
+    """Rows of the preps that draw on a header, item or order line that has ``landed``, or did before.
+
+    An order line is followed both by its order and by its prep, in case the other has changed.
+    """
+    headers = replica["prep_headers"]
+    orders = stage(replica["order_lines"].where(landed).select(*PREP, "order_ref").distinct())
+    items = stage(replica["item_master"].where(landed).select(*ITEM))
+    reordered = [orders, children_of(orders, headers), with_keys_in(headers, orders, ["order_ref"])]
+    return [headers.where(landed), with_keys_in(replica["prep_lines"], items, ITEM), *reordered]

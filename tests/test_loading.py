@@ -22,8 +22,9 @@ from dockmart.loading.mart import refresh
 from dockmart.loading.recovery import Interrupted, StopsBeforeMark, StopsWhileWriting
 from dockmart.loading.specs import BILLING_LOAD, BILLING_LOAD_BY_CODE, INBOUND_LOAD, OUTBOUND_LOAD, STOCK_LOAD
 from dockmart.loading.sync import sync_billing
+from dockmart.plans.billing.fact import billing_rows
 from dockmart.storage.control import ControlTable, LoadState, RunLog, RunResult
-from tests.support import Tables, assert_rows, rows_on_disk, sample_folder, settings
+from tests.support import Tables, assert_rows, assert_same_rows, rows_on_disk, sample_folder, settings
 from tests.warehouse import (
     NOON,
     announcement,
@@ -265,6 +266,35 @@ def test_the_sync_sees_late_rows_cancellations_new_children_and_new_brands(
     assert_rows(fact.read(), shown, (1, 5, "GG"), (3, 10, "GG"), (4, 5, "BV"), (5, 5, "GG"))
 
 
+@pytest.mark.parametrize(
+    ("table", "moved"),
+    [
+        ("prep_lines", line(1, 2)),
+        ("prep_headers", header(2, mother_no=9)),
+        ("prep_headers", header(2, mother_no=None)),
+        ("order_lines", order_line(order_ref="O2")),
+        ("shipments", shipment(1, 3)),
+    ],
+    ids=["line", "only child", "child set free", "order line", "shipment"],
+)
+def test_the_sync_also_rebuilds_the_prep_that_a_row_has_left(
+    spark: SparkSession, tables: Tables, mart: str, table: str, moved: dict
+) -> None:
+    known = {
+        "prep_headers": [header(2), header(1, mother_no=None)],
+        "prep_lines": [line(1, 1), line(2, 2)],
+        "order_lines": [order_line()],
+        "shipments": [shipment(1, 1), shipment(2, 2)],
+        "item_master": [item("9999", landed_ts=at(10))],
+    }
+    assert_rows(sync_billing(spark, tables(**known), mart).read(), "prep_no quantity_fix", (1, 3), (2, 3))
+    known[table][0] = moved | {"landed_ts": at(20)}
+    source = tables(**known)
+    synced = sync_billing(spark, source, mart).read().collect()
+    assert_same_rows(synced, billing_rows(spark, source).collect())
+    assert 1 not in [row["prep_no"] for row in synced]
+
+
 def test_a_backfill_empties_days_keeps_other_files_and_can_be_repeated(
     spark: SparkSession, tables: Tables, mart: str
 ) -> None:
