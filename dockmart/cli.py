@@ -39,6 +39,16 @@ def times(text: str) -> list[datetime]:
     return [datetime.fromisoformat(time) for time in names(text)]
 
 
+def widths(text: str) -> dict[str, int]:
+    """A comma-separated list of 'COLUMN=WIDTH'."""
+    return {name: int(width) for name, width in (entry.split("=") for entry in names(text))}
+
+
+def switch(text: str) -> bool:
+    """'yes' or 'no'."""
+    return ("no", "yes").index(text) == 1
+
+
 def site(text: str) -> Site:
     """'DEPOT/ACTIVITY', optionally followed by '/BUILDING'."""
     return Site(*text.split("/"))
@@ -61,6 +71,14 @@ OPTIONS = {
     "run_date": (date.fromisoformat, "the day on which the report is made"),
     "first_day": (date.fromisoformat, "the first day to report"),
     "loads": (names, "the loads to run, separated by commas"),
+    "load": (str, "the load whose fact to change"),
+    "brands": (names, "the brands to reload, separated by commas"),
+    "orders": (names, "the ERP orders to reload"),
+    "preps": (names, "the printed numbers of the preps to reload"),
+    "services": (names, "the service codes to reload"),
+    "rejected": (switch, "yes to reload the preps in the quarantine"),
+    "widths": (widths, "COLUMN=WIDTH for each column that has been widened, separated by commas"),
+    "run": (int, "the run's number, under which it can be repeated safely"),
     "safety_hours": (int, "how far behind its mark a load starts reading"),
     "cutoff": (datetime.fromisoformat, "the time that parts earlier rows from later ones"),
     "cutoffs": (times, "landing times at which a replay stops, separated by commas"),
@@ -80,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockmart").setLevel(logging.INFO)
     try:
-        given.run(get_session(given.master), given)
+        given.command(get_session(given.master), given)
     except AnalysisException as mistake:
         # Spark's own words for a wrong path, column or query say all there is to say.
         raise SystemExit(f"dockmart: {mistake}") from mistake
@@ -114,7 +132,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--feed", required=True, help="the folder with one subfolder of Parquet files per table")
     command.add_argument("--target", required=True, help="the table to maintain")
     command.add_argument("--every", help="an interval like '1 minute'; without it, stop once the feed is worked off")
-    command.set_defaults(run=_run_stream)
+    command.set_defaults(command=_run_stream)
     return parser
 
 
@@ -130,7 +148,7 @@ def _delivering(command: ArgumentParser, result: Callable[[SparkSession, Namespa
 
     command.add_argument("--output", help="a new folder for all rows of the result")
     command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
-    command.set_defaults(run=run)
+    command.set_defaults(command=run)
 
 
 def _job_result(job: Callable[..., DataFrame], spark: SparkSession, given: Namespace) -> DataFrame:

@@ -24,6 +24,11 @@ RISK_TRAINING_END = datetime(2025, 8, 25)
 # Replays stop at these landing times before they go on to the present.
 REPLAY_CUTOFFS = (datetime(2025, 8, 7, 12), datetime(2025, 8, 21, 12))
 
+# What the replay of a targeted reload chooses, and the column that it widens first.
+RELOAD_BRANDS = ("OLM",)
+RELOAD_ORDERS = ("6000010004",)
+MENDED_WIDTHS = {"erp_carrier": 10}
+
 # The first and the last run of the journal's hourly load.
 FIRST_HOURLY_RUN = datetime(2025, 7, 14)
 LAST_HOURLY_RUN = datetime(2025, 9, 15)

@@ -9,10 +9,12 @@ from dockmart.loading.corrections import (
 )
 from dockmart.loading.mart import mart_refresh, refresh
 from dockmart.loading.recovery import stock_load_restart
+from dockmart.loading.reloads import outbound_targeted_reload, reload
 from dockmart.loading.replays import (
     inbound_load,
     item_master_load,
     outbound_load,
+    outbound_report_load,
     stock_load,
     vas_billing_load,
     vas_billing_load_by_code,
@@ -156,6 +158,9 @@ AREAS = {
         vas_billing_load_by_code,
         vas_billing_sync,
         outbound_load,
+        outbound_report_load,
+        reload,
+        outbound_targeted_reload,
         inbound_load,
         stock_load,
         item_master_load,

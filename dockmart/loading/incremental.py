@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import Enum
 
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from dockmart.defaults import SAFETY_HOURS
 from dockmart.functions.choices import classify, none_null
-from dockmart.functions.times import NEVER_CHANGED, wall_clock
+from dockmart.functions.times import BEGINNING, NEVER_CHANGED, wall_clock
+from dockmart.loading.selection import Choice, Selectable
 from dockmart.operators.merge import MergeRule
 from dockmart.operators.quality import refusal_reason
-from dockmart.operators.ranking import flag_first_per_key
+from dockmart.operators.ranking import first_per_key
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.control import ControlTable, LoadState, RunResult
 from dockmart.storage.layout import Field, Layout, columns
@@ -52,6 +53,7 @@ class LoadSpec:
         rows_since: builds, complete, just the rows that can have changed since a time. It may give too many,
             never too few. It stages the changed keys, so that Spark knows how few they are and need not
             shuffle whole tables to meet them. Without it, each run builds and filters all ``rows``.
+        selectable: by what its rows can be chosen for a reload, if at all.
     """
 
     name: str
@@ -62,6 +64,11 @@ class LoadSpec:
     feeds: Sequence[str]
     tie_break: Callable[[], list[Column]] | None = None
     rows_since: Callable[[Replica, datetime, Stage], DataFrame] | None = None
+    selectable: Selectable | None = None
+
+    def widened(self, widths: Mapping[str, int]) -> LoadSpec:
+        """This load with other limits for the named columns."""
+        return replace(self, layout=self.layout.widened(**widths))
 
 
 def overlap_of(safety_hours: int) -> timedelta:
@@ -98,29 +105,54 @@ class IncrementalLoad:
         before = self.control.state(self.spec.name)
         run = before.last_run + 1
         self.fact.create_if_missing()
-        if self.fact.version().notes.get("run") != run:
+        if not self._has_published(run):
             with staging(self.spark) as stage:
-                self._store(self._slice(Replica.of(self.spark, source), before.mark - self.overlap, stage), run)
+                self._store(self._slice(Replica.of(self.spark, source), before.mark - self.overlap, stage), run, stage)
+        return self._finish(run, before.mark)
 
-        result = self._published(run, before.mark)
-        self.control.record(self.spec.name, LoadState(result.mark_after, run))
-        log.info("%s", result)
-        return result
+    def reload(self, source: Source, selection: Mapping[str, Choice], run: int | None = None) -> RunResult:
+        """Take the rows that meet all of ``selection``, whenever they changed, and merge them. The mark stays.
+
+        An empty selection takes nothing. A scheduler that retries should name the ``run``: repeating the
+        latest one under its number changes nothing.
+        """
+        selectable = self._selectable()
+        self.fact.create_if_missing()
+        state = self.control.state(self.spec.name)
+        if self._has_published(state.last_run + 1):
+            state = LoadState(self._finish(state.last_run + 1, state.mark).mark_after, state.last_run + 1)
+        if run == state.last_run:
+            return self._published(run, state.mark)
+        if run not in (None, state.last_run + 1):
+            raise ValueError(f"run {run} neither repeats nor follows run {state.last_run}")
+        with staging(self.spark) as stage:
+            chosen = selectable.rows(Replica.of(self.spark, source), selection, stage)
+            self._store(chosen, state.last_run + 1, stage, moves_mark=False)
+        return self._finish(state.last_run + 1, state.mark)
+
+    def rejected_preps(self) -> DataFrame:
+        """The printed numbers of the preps that have a row in the quarantine, to choose for a reload."""
+        return self.rejects.read().select(self._selectable().filters["preps"].column)
 
     def replay(self, source: Source, cutoffs: Sequence[datetime]) -> list[RunResult]:
         """Run over the sources as they stood at each of ``cutoffs``, then over all of them."""
         replica = Replica.of(self.spark, source)
         return [self.run(replica.landed_before(cutoff, self.spec.feeds)) for cutoff in (*cutoffs, None)]
 
+    def _selectable(self) -> Selectable:
+        if self.spec.selectable is None:
+            raise ValueError(f"{self.spec.name} cannot be reloaded in part")
+        return self.spec.selectable
+
     def _slice(self, replica: Replica, since: datetime, stage: Stage) -> DataFrame:
-        """The rows to load and their outcomes, staged so that all later steps agree even if the sources move on."""
         spec = self.spec
         narrow = spec.rows_since is not None and since > NEVER_CHANGED
         rows = spec.rows_since(replica, since, stage) if narrow else spec.rows(self.spark, replica)
-        return stage(_with_outcome(rows.where(F.col("updated_ts") >= wall_clock(since)), spec))
+        return rows.where(F.col("updated_ts") >= wall_clock(since))
 
-    def _store(self, taken: DataFrame, run: int) -> None:
+    def _store(self, rows: DataFrame, run: int, stage: Stage, moves_mark: bool = True) -> None:
         """Send each row where its outcome says. The fact goes last, so once it is published all are."""
+        taken = _with_outcome(rows, self.spec, stage)
         tally = taken.groupBy("outcome").agg(F.count("*").alias("rows"), F.max("updated_ts").alias("newest")).collect()
         counts = {group["outcome"]: group["rows"] for group in tally}
         numbered = taken.withColumns(dict.fromkeys(["run", "first_run", "last_run"], F.lit(run)))
@@ -132,11 +164,20 @@ class IncrementalLoad:
                 numbered.where(F.col("outcome") == _MERGED),
                 MergeRule(self.spec.key, keep=["first_run"], nulls_match=self.spec.null_keys is NullKeys.MATCH),
                 run=run,
-                newest=max(group["newest"] for group in tally).isoformat(),
+                newest=(max(group["newest"] for group in tally) if moves_mark else BEGINNING).isoformat(),
                 taken=sum(counts.values()),
                 merged=counts.get(_MERGED, 0),
             )
 
+    def _has_published(self, run: int) -> bool:
+        return self.fact.version().notes.get("run") == run
+
+    def _finish(self, run: int, mark: datetime) -> RunResult:
+        result = self._published(run, mark)
+        self.control.record(self.spec.name, LoadState(result.mark_after, run))
+        log.info("%s", result)
+        return result
+
     def _published(self, run: int, mark: datetime) -> RunResult:
         """What the fact itself records of ``run``. A run with an empty slice has left no trace there."""
         version = self.fact.version()
@@ -155,13 +196,21 @@ class IncrementalLoad:
         )
 
 
-def _with_outcome(taken: DataFrame, spec: LoadSpec) -> DataFrame:
-    """``taken`` with each row's ``outcome`` and, if it is rejected, the ``reason``."""
-    rows = taken.withColumn("reason", refusal_reason(spec.layout))
-    outcomes = {_REJECTED: F.col("reason") != ""}
-    if spec.tie_break:
-        # With the reason in the key, a rejected row never beats one that fits.
-        rows = flag_first_per_key(rows, [*spec.key, "reason"], [F.desc("updated_ts"), *spec.tie_break()], "_best")
-        competes = none_null(spec.key) if spec.null_keys is NullKeys.INSERT_ALL else F.lit(True)
-        outcomes[_BEATEN] = competes & ~F.col("_best")
-    return rows.withColumn("outcome", classify(outcomes, otherwise=_MERGED))
+def _with_outcome(taken: DataFrame, spec: LoadSpec, stage: Stage) -> DataFrame:
+    """``taken`` with each row's ``outcome`` and, if it is rejected, the ``reason``.
+
+    The rows are staged, so that all later steps agree even if the sources move on. They compete by their key
+    columns alone, and are joined to the losers only if there are any.
+    """
+    fitting = F.col("reason") == ""
+    checked = taken.withColumns({"reason": refusal_reason(spec.layout), "_no": F.monotonically_increasing_id()})
+    rows = stage(checked.withColumn("outcome", classify({_MERGED: fitting}, otherwise=_REJECTED)))
+    if spec.tie_break is None:
+        return rows
+    rivals = rows.where(fitting & none_null(spec.key) if spec.null_keys is NullKeys.INSERT_ALL else fitting)
+    winners = first_per_key(rivals, spec.key, [F.desc("updated_ts"), *spec.tie_break()])
+    losers = stage(rivals.select("_no").join(winners, "_no", "left_anti"))
+    if losers.isEmpty():
+        return rows
+    judged = rows.join(losers.withColumn("_lost", F.lit(_BEATEN)), "_no", "left")
+    return stage(judged.withColumn("outcome", F.coalesce("_lost", "outcome")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -27,17 +27,19 @@ def refresh(
     loads: Sequence[str] = CORE_LOADS,
     safety_hours: int = SAFETY_HOURS,
     cutoffs: Sequence[datetime] = (),
+    widths: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Bring the named ``loads`` of ``mart`` up to date, and report each run. This is the job to schedule.
 
     The loads run side by side and are independent. One that fails keeps its fact and its mark; its error
-    is raised once all the others have finished and are in the mart's log of runs.
+    is raised once all the others have finished and are in the mart's log of runs. ``widths`` names columns
+    whose limits differ from the declared ones.
     """
     if unknown := sorted(set(loads) - LOADS.keys()):
         raise ValueError(f"unknown loads {unknown}; choose from {sorted(LOADS)}")
 
     def run(name: str) -> list[RunResult]:
-        return IncrementalLoad(spark, LOADS[name], mart, safety_hours).replay(source, cutoffs)
+        return IncrementalLoad(spark, LOADS[name].widened(widths or {}), mart, safety_hours).replay(source, cutoffs)
 
     ControlTable(spark, mart).table.create_if_missing()
     with ThreadPoolExecutor(max_workers=len(LOADS)) as pool:

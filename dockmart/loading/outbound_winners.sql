@@ -1,5 +1,5 @@
 -- The best of the including statement's taken rows that fit, for each run and merge key.
 SELECT DISTINCT ON (run, fact_key) *
 FROM taken
-WHERE len([o FOR o IN ${outbound_offences} IF o.column_name <> 'customs_area']) = 0
+WHERE ${fits_outbound_load}
 ORDER BY updated_ts DESC, prep_year, prep_no

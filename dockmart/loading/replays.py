@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockmart.defaults import REPLAY_CUTOFFS, SAFETY_HOURS
 from dockmart.loading import specs
 from dockmart.loading.incremental import IncrementalLoad, LoadSpec
+from dockmart.plans.outbound.sink import REPORTING_LAYOUT
 from dockmart.sources.replica import Source
 from dockmart.storage.workspace import new_folder
 
@@ -58,6 +59,27 @@ def outbound_load(
     return _replayed(spark, source, specs.OUTBOUND_LOAD, mart, safety_hours, cutoffs)
 
 
+def outbound_report_load(
+    spark: SparkSession,
+    source: Source,
+    *,
+    mart: str | None = None,
+    safety_hours: int = SAFETY_HOURS,
+    cutoffs: Sequence[datetime] = REPLAY_CUTOFFS,
+) -> DataFrame:
+    """Merge outbound changes into the reporting table, whose dates are text; returns its main columns.
+
+    It takes and rejects rows as the outbound load does, except that comments are neither written nor checked.
+    """
+    table = _replayed(spark, source, specs.OUTBOUND_REPORT_LOAD, mart, safety_hours, cutoffs)
+    return table.select(
+        *REPORTING_LAYOUT.names,
+        *("erp_order", "erp_carrier", "vas_flag", "planned_packing_date", "planned_packing_time"),
+        *("latest_packing_date", "latest_packing_time", "pickup_date", "recalculated_pickup"),
+        *("invoiced_at", "cancel_at", "transmitted_at", "gate_out", "comments", "first_run", "last_run"),
+    )
+
+
 def inbound_load(
     spark: SparkSession,
     source: Source,

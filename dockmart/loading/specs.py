@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockmart.domain import PREP, PREP_NUMBER
 from dockmart.loading.incremental import LoadSpec, NullKeys
+from dockmart.loading.selection import BILLING_SELECTABLE, OUTBOUND_SELECTABLE
 from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_since
 from dockmart.plans.inbound.fact import INBOUND_LAYOUT, inbound_rows, inbound_rows_since
 from dockmart.plans.inbound.received import POSITION
 from dockmart.plans.items.fact import ITEM_LAYOUT, item_rows, item_rows_since
-from dockmart.plans.outbound.fact import OUTBOUND_LAYOUT, outbound_rows, outbound_rows_since
+from dockmart.plans.outbound.fact import (
+    LOAD_WIDTHS,
+    OUTBOUND_LAYOUT,
+    outbound_rows,
+    outbound_rows_of,
+    outbound_rows_since,
+)
+from dockmart.plans.outbound.sink import WHOLE_REPORTING_LAYOUT, for_report_load
 from dockmart.plans.stock.fact import STOCK_LAYOUT, stock_rows, stock_rows_since
 from dockmart.plans.stock.places import STOCK_POSITION
 from dockmart.storage.layout import Field, Layout
@@ -53,6 +63,7 @@ BILLING_LOAD = LoadSpec(
     feeds=["prep_lines", "order_lines", "shipments"],
     tie_break=_least_brand_owner_grade,
     rows_since=billing_rows_since,
+    selectable=BILLING_SELECTABLE,
 )
 
 BILLING_LOAD_BY_CODE = LoadSpec(
@@ -64,18 +75,29 @@ BILLING_LOAD_BY_CODE = LoadSpec(
     feeds=BILLING_LOAD.feeds,
     tie_break=_least_brand_owner_grade,
     rows_since=billing_rows_since,
+    selectable=BILLING_SELECTABLE,
 )
 
 OUTBOUND_LOAD = LoadSpec(
     name="outbound_load",
     rows=outbound_rows,
-    # The reporting table's three characters would turn away every prep whose customs area is 'EXTRA'.
-    layout=OUTBOUND_LAYOUT.widened(customs_area=5),
+    layout=OUTBOUND_LAYOUT.widened(**LOAD_WIDTHS),
     key=["fact_key"],
     null_keys=NullKeys.MATCH,
     feeds=["prep_headers", "prep_lines", "shipments", "stock_units"],
     tie_break=lambda: [F.asc(name) for name in PREP_NUMBER],
     rows_since=outbound_rows_since,
+    selectable=OUTBOUND_SELECTABLE,
+)
+
+OUTBOUND_REPORT_LOAD = replace(
+    OUTBOUND_LOAD,
+    name="outbound_report_load",
+    rows=lambda *given: for_report_load(outbound_rows(*given)),
+    layout=WHOLE_REPORTING_LAYOUT.widened(**LOAD_WIDTHS),
+    key=["pk_fact_outbound"],
+    rows_since=lambda *given: for_report_load(outbound_rows_since(*given)),
+    selectable=replace(OUTBOUND_SELECTABLE, rows_of=lambda *given: for_report_load(outbound_rows_of(*given))),
 )
 
 INBOUND_LOAD = LoadSpec(
@@ -110,6 +132,5 @@ ITEM_LOAD = LoadSpec(
     rows_since=item_rows_since,
 )
 
-LOADS = {
-    spec.name: spec for spec in (BILLING_LOAD, BILLING_LOAD_BY_CODE, OUTBOUND_LOAD, INBOUND_LOAD, STOCK_LOAD, ITEM_LOAD)
-}
+_ALL = (BILLING_LOAD, BILLING_LOAD_BY_CODE, OUTBOUND_LOAD, OUTBOUND_REPORT_LOAD, INBOUND_LOAD, STOCK_LOAD, ITEM_LOAD)
+LOADS = {spec.name: spec for spec in _ALL}

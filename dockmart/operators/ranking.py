@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from dockmart.operators.joins import lookup
 
-# The number of parts into which flag_first_per_key cuts a key, and so the most rows of it that meet in a task.
-HEATS = 2**16
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in ``order``; nulls in the key are alike.
@@ -21,18 +18,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", _place(key, order)).where(F.col("_place") == 1).drop("_place")
 
 
-def flag_first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
-    """All ``rows``, with a boolean ``flag`` that is true for the first of each key in ``order``.
-
-    No row is dropped, so Spark cannot thin out a hot key before the shuffle. The rows compete in heats
-    instead, drawn by their content. Only the winners of the heats meet; the losers stay apart.
-    """
-    leads = _place([*key, "_heat"], order) == 1
-    heats = rows.withColumn("_heat", F.pmod(F.xxhash64("*"), F.lit(HEATS)))
-    final = heats.withColumn("_heat", F.when(~leads, F.col("_heat")))
-    return final.withColumn(flag, F.col("_heat").isNull() & leads).drop("_heat")
-
-
 def highest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """All rows that tie for their key's highest values of ``by``; null is lowest and equals null.
 

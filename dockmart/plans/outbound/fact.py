@@ -92,6 +92,10 @@ OUTBOUND_LAYOUT = Layout(
     )
 )
 
+# Where the loads' limits differ from those. Three characters would turn away every prep whose customs area is
+# 'EXTRA'; plates and quantities are limited only on their way into a table.
+LOAD_WIDTHS = {"customs_area": 5, "plate": 20, **dict.fromkeys(QUANTITIES, 10)}
+
 
 def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE, yard: Yard = OWN_YARD) -> DataFrame:
     """The rows of the outbound fact: one per header that has a line of a known item.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,31 @@ _RENAMED_TIMES = {
     "gate_in": "truck_gate_arrival",
     "bay_in": "truck_bay_arrival",
 }
+_NAMES = _RENAMED | _RENAMED_TIMES
+
+
+def _whole_reporting_layout() -> Layout:
+    fact = {_NAMES.get(field.name, field.name): field for field in OUTBOUND_LAYOUT.fields}
+    declared = [replace(field, width=fact.pop(field.name, field).width) for field in REPORTING_LAYOUT.fields]
+    others = [Field(name) if field.type in ("date", "timestamp_ntz") else field for name, field in fact.items()]
+    return Layout((*declared, *others))
+
+
+# The reporting table with the fact's other columns after its own, and with the fact's limits.
+WHOLE_REPORTING_LAYOUT = _whole_reporting_layout()
+
+
+def as_reported(rows: DataFrame) -> DataFrame:
+    """Outbound ``rows`` under the reporting table's names, with all times but the change time as text."""
+    times = [field.name for field in OUTBOUND_LAYOUT.fields if field.type == "timestamp_ntz"]
+    texts = {name: minute_text(F.col(name)) for name in times if name != "updated_ts"}
+    return rows.withColumns(texts | {"pickup_time": F.lit("00:00")}).withColumnsRenamed(_NAMES)
+
+
+def for_report_load(rows: DataFrame) -> DataFrame:
+    """Outbound ``rows`` as the reporting table's load takes them. It never writes comments."""
+    conformed = WHOLE_REPORTING_LAYOUT.conform(as_reported(rows).drop("comments"))
+    return conformed.withColumn("updated_ts", F.col("updated_date"))
 
 
 def outbound_sink_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,13 +81,7 @@ def outbound_sink_conform(spark: SparkSession, source: Source, *, target: str |
 
     The columns that this drops, and those that it has to leave null, are logged.
     """
-    rows = (
-        outbound_rows(spark, source)
-        .where(F.col("fact_key").isNotNull())
-        .withColumns({name: minute_text(F.col(name)) for name in _RENAMED_TIMES})
-        .withColumnsRenamed(_RENAMED | _RENAMED_TIMES)
-        .withColumn("pickup_time", F.lit("00:00"))
-    )
+    rows = as_reported(outbound_rows(spark, source).where(F.col("fact_key").isNotNull()))
     gaps = REPORTING_LAYOUT.gaps(rows)
     log.warning("the reporting table has no column for: %s", ", ".join(gaps.dropped))
     log.warning("the reporting table gets no values for: %s", ", ".join(gaps.unfilled))

@@ -84,18 +84,6 @@ def test_first_and_highest_per_key(spark: SparkSession, keyed: list[tuple]) -> N
     assert_same_rows(ranking.highest_per_key(rows, ["key"], ["score"]).collect(), tied)
 
 
-@pytest.mark.parametrize("heats", [3, ranking.HEATS])
-def test_flagging_the_first_keeps_all_rows(
-    spark: SparkSession, keyed: list[tuple], monkeypatch: pytest.MonkeyPatch, heats: int
-) -> None:
-    monkeypatch.setattr(ranking, "HEATS", heats)
-    best = {row[0]: row for row in sorted(keyed, key=lambda row: (row[2], row[1]))}
-    twice = spark.createDataFrame(keyed * 2, KEYED)
-    found = ranking.flag_first_per_key(twice, ["key"], [F.desc("score"), F.desc("id")], "first")
-    expected = [(*row, row == best[row[0]]) for row in keyed] + [(*row, False) for row in keyed]
-    assert_same_rows(found.collect(), expected)
-
-
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("keep", [[], ["note"]])
 @pytest.mark.parametrize("newer_by", [[], ["age"]])
