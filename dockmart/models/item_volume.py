@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.functions.choices import all_of, classify, translate
 from dockmart.functions.measures import or_zero
-from dockmart.models.linear import fit_and_store, traits, with_prior
+from dockmart.models.linear import AdditiveModel
 from dockmart.plans.entities import box_litres
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.workspace import new_folder
 
 KILOGRAMS_PER_UNIT = {"KG": 1.0, "G": 0.001}
 
-_NUMBERS = ["log_weight", "weighed"]
-_KINDS = ["category", "subcategory", "size_code", "family"]
+_MODEL = AdditiveModel(
+    numbers=["log_weight", "weighed"],
+    traits=["category", "subcategory", "family", "size_code"],
+    linear_margin=lambda: F.col("prediction"),
+    response=lambda margin: (margin, F.lit(1.0)),
+    smoothing=0.5,
+)
 
 # The logarithm of an estimate is kept within this of 0, so that absurd inputs cannot overflow it.
 _LOG_LIMIT = 30.0
@@ -37,26 +41,23 @@ def item_features(items: DataFrame) -> DataFrame:
         "activity",
         classify({"UNMEASURED": measured.isNull(), "TRAIN": F.col("scanned_flag") == "1"}, "CHECK").alias("role"),
         measured.alias("measured_litres"),
-        traits({kind: F.concat_ws("/", weighed.cast("string"), kind) for kind in _KINDS}).alias("traits"),
+        *(F.concat_ws("/", weighed.cast("string"), kind).alias(kind) for kind in _MODEL.traits),
         or_zero(log_weight).alias("log_weight"),
         weighed.cast("double").alias("weighed"),
     )
 
 
 def train_volume_model(items: DataFrame, path: str) -> None:
-    """Fit the logarithm of volume on the scanned ``items``, in one pass, and store the model at ``path``."""
+    """Fit the logarithm of volume on the scanned ``items`` and store the model at ``path``."""
     scanned = items.where(F.col("role") == "TRAIN").withColumn("label", F.log("measured_litres"))
-    examples = with_prior(scanned, _NUMBERS, labels=[-1.0, 1.0], weight=0.001)
-    learner = LinearRegression(
-        weightCol="weight", solver="normal", regParam=0.1 / examples.count(), standardization=False
-    )
-    fit_and_store(examples, _NUMBERS, learner, path)
+    learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6, standardization=False)
+    _MODEL.fit(scanned, learner, prior_labels=[-1.0, 1.0], path=path)
 
 
 def estimate_volume(items: DataFrame, path: str) -> DataFrame:
     """``items`` with the ``estimated_litres`` of the model at ``path``."""
-    bounded = F.least(F.greatest("prediction", F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
-    scored = PipelineModel.load(path).transform(items)
+    bounded = F.least(F.greatest("margin", F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
+    scored = _MODEL.with_margin(items, path)
     return scored.select("sku", "activity", "role", "measured_litres", F.exp(bounded).alias("estimated_litres"))
 
 

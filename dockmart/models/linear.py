@@ -1,44 +1,75 @@
-"""What the models share: turning traits and numbers into features, and storing the result."""
+"""What the models share: a linear model of some numbers, plus an effect for every value of every trait.
+
+Traits such as the customer have ever more values, so their effects are tables and not coefficients: each is
+learned by grouping the training rows, stored with the model, and joined back. No value is too rare for one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A trait gets a coefficient once it has been seen this often, among at most so many. Rarer and unseen ones
-# fall back on the other features, and the model's size does not grow with the data.
-TRAIT_SUPPORT = 3
-MAX_TRAITS = 1000
+from dockmart.functions.measures import or_zero
+from dockmart.operators.joins import lookup
+
 
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A model whose ``margin`` is the sum of a linear part and of one effect per trait.
 
-def traits(values: Mapping[str, Column]) -> Column:
-    """A row's categorical inputs as texts like 'flow=EXP'. Null is a value of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+    Attributes:
+        numbers: the columns of the linear part.
+        traits: the columns whose values have effects, the more general first. Null is a value of its own.
+        linear_margin: reads the linear part from what its learner predicts.
+        response: gives the expected label at a margin, and its slope there.
+        smoothing: how much evidence, in the units of that slope, halves an effect. It keeps rare values modest.
+    """
 
+    numbers: Sequence[str]
+    traits: Sequence[str]
+    linear_margin: Callable[[], Column]
+    response: Callable[[Column], tuple[Column, Column]]
+    smoothing: float
 
-def fit_and_store(examples: DataFrame, numbers: Sequence[str], learner: Estimator, path: str) -> None:
-    """Fit ``learner`` on the ``traits`` and ``numbers`` of ``examples`` and store it at a new ``path``."""
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="known_traits", vocabSize=MAX_TRAITS, minDF=TRAIT_SUPPORT),
-        VectorAssembler(inputCols=[*numbers, "known_traits"], outputCol="features"),
-        learner,
-    ]
-    Pipeline(stages=stages).fit(examples).save(path)
+    def fit(self, examples: DataFrame, learner: Estimator, prior_labels: Sequence[float], path: str) -> None:
+        """Learn the ``label`` of ``examples`` and store the result at a new ``path``.
 
+        Each trait in turn explains what is left over, by one Newton step for each of its values.
+        """
+        features = VectorAssembler(inputCols=list(self.numbers), outputCol="features")
+        linear = Pipeline(stages=[features, learner]).fit(self._with_prior(examples, prior_labels))
+        linear.save(f"{path}/linear")
+        rows = linear.transform(examples).select(*self.traits, "label", self.linear_margin().alias("margin"))
+        expected, slope = self.response(F.col("margin"))
+        effect = F.sum(F.col("label") - expected) / (F.sum(slope) + self.smoothing)
+        for trait in self.traits:
+            rows.groupBy(trait).agg(effect.alias("effect")).write.parquet(f"{path}/effects/{trait}")
+            rows = _with_effect(rows, trait, path)
 
-def with_prior(examples: DataFrame, numbers: Sequence[str], labels: Sequence[float], weight: float) -> DataFrame:
-    """``examples``, each of ``weight`` 1, and a weak prior: one featureless observation of each of ``labels``.
+    def with_margin(self, rows: DataFrame, path: str) -> DataFrame:
+        """``rows`` with their ``margin`` under the model at ``path``. A value that it never saw has no effect."""
+        rows = PipelineModel.load(f"{path}/linear").transform(rows).withColumn("margin", self.linear_margin())
+        for trait in self.traits:
+            rows = _with_effect(rows, trait, path)
+        return rows
 
-    It hardly moves a model with real examples, and keeps one defined that has none or only of one class.
-    """
-    prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("traits"),
-        *(F.lit(0.0).alias(name) for name in numbers),
-        F.explode(F.lit(list(labels))).alias("label"),
-        F.lit(weight).alias("weight"),
-    )
-    return examples.select("traits", *numbers, "label", F.lit(1.0).alias("weight")).union(prior)
+    def _with_prior(self, examples: DataFrame, labels: Sequence[float]) -> DataFrame:
+        """``examples`` and a weak prior: a fraction of one featureless observation of each of ``labels``.
+
+        It hardly moves a model with real examples, and keeps one defined that has none or only of one class.
+        """
+        prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
+            *(F.lit(0.0).alias(name) for name in self.numbers), F.explode(F.lit(list(labels))), F.lit(0.01)
+        )
+        return examples.select(*self.numbers, "label", F.lit(1.0).alias("weight")).union(prior)
+
+
+def _with_effect(rows: DataFrame, trait: str, path: str) -> DataFrame:
+    effects = rows.sparkSession.read.parquet(f"{path}/effects/{trait}")
+    joined = lookup(rows, effects, [trait], nulls_match=True)
+    return joined.withColumn("margin", F.col("margin") + or_zero("effect")).drop("effect")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +13,18 @@ from dockmart.defaults import RISK_TRAINING_END
 from dockmart.domain import PREP
 from dockmart.functions.measures import or_zero, total
 from dockmart.functions.times import if_set, minutes_between, wall_clock, week_start
-from dockmart.models.linear import fit_and_store, traits, with_prior
+from dockmart.models.linear import AdditiveModel
 from dockmart.plans.entities import child_shipments
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.workspace import materialize, new_folder
 
-_NUMBERS = ["slack", "lines", "pieces"]
+_MODEL = AdditiveModel(
+    numbers=["slack", "lines", "pieces"],
+    traits=["urgent_flag", "channel", "priority", "flow", "customer"],
+    linear_margin=lambda: vector_to_array("rawPrediction")[1],
+    response=lambda margin: (_chance(margin), _chance(margin) * _chance(-margin)),
+    smoothing=2.0,
+)
 
 
 def prep_features(replica: Replica) -> DataFrame:
@@ -27,7 +32,6 @@ def prep_features(replica: Replica) -> DataFrame:
     created, deadline, packed = (if_set(F.col(name)) for name in ("created_ts", "latest_pack_ts", "packed_ts"))
     shipments = child_shipments(replica["shipments"]).where(created.isNotNull() & deadline.isNotNull())
     sizes = replica["prep_lines"].groupBy(*PREP).agg(F.count("*").alias("lines"), total("ordered_qty").alias("pieces"))
-    known = {name: F.col(name) for name in ("flow", "customer", "channel", "priority", "urgent_flag")}
     return (
         replica["prep_headers"]
         .select(*PREP, "flow", "customer")
@@ -37,7 +41,7 @@ def prep_features(replica: Replica) -> DataFrame:
             *PREP,
             "created_ts",
             (packed > deadline).cast("int").alias("was_late"),
-            traits(known).alias("traits"),
+            *_MODEL.traits,
             _magnitude(_working_hours(created, deadline)).alias("slack"),
             _magnitude(F.col("lines")).alias("lines"),
             _magnitude(F.col("pieces")).alias("pieces"),
@@ -48,16 +52,15 @@ def prep_features(replica: Replica) -> DataFrame:
 def train_risk_model(preps: DataFrame, path: str) -> None:
     """Fit a logistic regression on those of ``preps`` whose outcome is known, and store it at ``path``."""
     labelled = preps.where(F.col("was_late").isNotNull()).withColumn("label", F.col("was_late").cast("double"))
-    examples = with_prior(labelled, _NUMBERS, labels=[0.0, 1.0], weight=0.1)
     # Unstandardized, this penalty pulls each coefficient to 0 as strongly as a few observations would.
-    learner = LogisticRegression(weightCol="weight", regParam=2 / examples.count(), standardization=False, tol=1e-4)
-    fit_and_store(examples, _NUMBERS, learner, path)
+    penalty = _MODEL.smoothing / (labelled.count() + 1)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+    _MODEL.fit(labelled, learner, prior_labels=[0.0, 1.0], path=path)
 
 
 def score_risk(preps: DataFrame, path: str) -> DataFrame:
     """``preps`` with ``risk``, their chance of being packed late according to the model at ``path``."""
-    scored = PipelineModel.load(path).transform(preps)
-    return scored.select(*PREP, "was_late", vector_to_array("probability")[1].alias("risk"))
+    return _MODEL.with_margin(preps, path).select(*PREP, "was_late", _chance(F.col("margin")).alias("risk"))
 
 
 def late_packing_risk(
@@ -79,3 +82,7 @@ def _working_hours(start: Column, end: Column) -> Column:
 
 def _magnitude(amount: Column) -> Column:
     return F.log1p(F.greatest(or_zero(amount), F.lit(0)))
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

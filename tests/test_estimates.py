@@ -84,6 +84,20 @@ def test_risk_learns_that_tight_deadlines_are_missed(spark: SparkSession, tables
     assert area_under_curve(late_packing_risk(spark, source).collect()) > 0.95
 
 
+def test_a_rare_and_always_late_customer_raises_the_risk_among_thousands(spark: SparkSession, tables: Tables) -> None:
+    past = [(f"C{number % 5200}", number % 7 == 0) for number in range(15_600)] + [("rare", True)] * 2
+    preps = [(*prep, 12) for prep in past] + [("rare", False, 26), ("unseen", False, 26)]
+    source = tables(
+        prep_headers=[header(number, customer=prep[0]) for number, prep in enumerate(preps)],
+        shipments=[
+            shipment(number, number, created_ts=at(day), latest_pack_ts=at(day, 9), packed_ts=at(day, 8 + 2 * late))
+            for number, (_, late, day) in enumerate(preps)
+        ],
+    )
+    rare, unseen = (prep["risk"] for prep in late_packing_risk(spark, source).orderBy("prep_no").collect())
+    assert unseen == pytest.approx(1 / 7, abs=0.01) and rare > 1.5 * unseen
+
+
 def test_later_outcomes_never_inform_the_risk(spark: SparkSession, odd: str) -> None:
     replica = Replica.of(spark, odd)
     past = F.col("created_ts") < wall_clock(RISK_TRAINING_END)
