@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, OWN_YARD
-from dockmart.domain import RECEIPT, Site, Yard
+from dockmart.domain import RECEIPT, SITE, Site, Yard
 from dockmart.functions.measures import only, total
 from dockmart.functions.split_time import SplitTime
 from dockmart.functions.times import minutes_between, seconds_between, week_start
@@ -50,19 +50,19 @@ def inbound_discrepancies(spark: SparkSession, source: Source, *, site: Site = M
 
 
 def appointment_punctuality(
-    spark: SparkSession, source: Source, *, grace_minutes: int = 30, site: Site = MAIN_SITE, yard: Yard = OWN_YARD
+    spark: SparkSession, source: Source, *, grace_minutes: int = 30, yard: Yard = OWN_YARD
 ) -> DataFrame:
-    """Per day of their slot: the inbound trucks that came early, on time or late, or were never seen.
+    """Per site and day of their slot: the inbound trucks that reached ``yard`` early, on time, late or never.
 
-    A truck that brings several receipts is due at the earliest of their planned times.
+    A truck that brings several receipts of a site is due at the earliest of their planned times.
     """
     replica = Replica.of(spark, source)
-    booked = site.rows(replica["receipts"]).select("appointment", SplitTime("planned_").time().alias("slot")).dropna()
-    slots = booked.groupBy("appointment").agg(F.min("slot").alias("slot"))
+    booked = replica["receipts"].select(*SITE, "appointment", SplitTime("planned_").time().alias("slot")).dropna()
+    slots = booked.groupBy(*SITE, "appointment").agg(F.min("slot").alias("slot"))
     delay = minutes_between(F.col("slot"), F.col("gate_in"))
     return (
         slots.join(yard_timeline(spark, replica, yard=yard), "appointment", "left")
-        .groupBy(F.col("slot").cast("date").alias("day"))
+        .groupBy(*SITE, F.col("slot").cast("date").alias("day"))
         .agg(
             F.count("*").alias("appointments"),
             F.count_if(delay < -grace_minutes).alias("early"),

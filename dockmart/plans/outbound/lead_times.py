@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockmart.defaults import MAIN_SITE, OWN_YARD
-from dockmart.domain import Site, Yard
+from dockmart.defaults import OWN_YARD
+from dockmart.domain import SITE, Yard
 from dockmart.functions.measures import only, total
 from dockmart.functions.times import if_set, seconds_between, week_start
 from dockmart.operators.running import nearest_rank, running_totals
@@ -23,21 +23,22 @@ LEGS = {
 }
 
 
-def order_cycle_times(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE) -> DataFrame:
-    """The median, 90th percentile and worst time of each leg, per week of order intake and channel.
+def order_cycle_times(spark: SparkSession, source: Source) -> DataFrame:
+    """The median, 90th percentile and worst time of each leg, per site, week of order intake and channel.
 
     A prep counts for a leg once it has both milestones, in order. The percentiles are exact to the minute.
     """
     replica = Replica.of(spark, source)
-    preps = with_shipments(site.rows(replica["prep_headers"]), replica["shipments"])
+    preps = with_shipments(replica["prep_headers"], replica["shipments"])
     timed = preps.withColumns({"integrated_at": if_set(mother_first("created_ts")), **milestones()}).select(
+        *SITE,
         week_start(F.col("integrated_at")).alias("week"),
         mother_first("channel").alias("channel"),
         *(seconds_between(F.col(start), F.col(end)).alias(leg) for leg, (start, end) in LEGS.items()),
     )
-    group = ["week", "channel", "leg"]
+    group = [*SITE, "week", "channel", "leg"]
     histogram = (
-        timed.unpivot(["week", "channel"], list(LEGS), "leg", "seconds")
+        timed.unpivot([*SITE, "week", "channel"], list(LEGS), "leg", "seconds")
         .where(F.col("week").isNotNull() & (F.col("seconds") >= 0))
         .groupBy(*group, F.floor(F.col("seconds").cast("bigint") / 60).alias("minutes"))
         .agg(F.count("*").alias("preps"))
@@ -54,18 +55,18 @@ def order_cycle_times(spark: SparkSession, source: Source, *, site: Site = MAIN_
     )
 
 
-def carrier_punctuality(
-    spark: SparkSession, source: Source, *, site: Site = MAIN_SITE, yard: Yard = OWN_YARD
-) -> DataFrame:
-    """Per carrier and week of planned pickup: the preps whose truck left by that day, later or not yet."""
+def carrier_punctuality(spark: SparkSession, source: Source, *, yard: Yard = OWN_YARD) -> DataFrame:
+    """Per site, week of planned pickup and carrier: the preps whose truck left ``yard`` by that day, later or not yet.
+
+    Preps without a carrier are a group of their own.
+    """
     replica = Replica.of(spark, source)
-    assigned = site.rows(replica["prep_headers"]).where(F.col("carrier").isNotNull())
-    preps = with_shipments(with_transport(assigned, replica, yard), replica["shipments"])
+    preps = with_shipments(with_transport(replica["prep_headers"], replica, yard), replica["shipments"])
     planned, days_late = first_set("pickup_ts").cast("date"), F.col("days_late")
     return (
         preps.where(planned.isNotNull())
         .withColumn("days_late", F.datediff(F.col("gate_out").cast("date"), planned))
-        .groupBy(week_start(planned).alias("week"), "carrier", "carrier_name")
+        .groupBy(*SITE, week_start(planned).alias("week"), "carrier", "carrier_name")
         .agg(
             F.count("*").alias("preps"),
             F.count_if(days_late <= 0).alias("on_time"),
