@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockmart.functions.measures import only, or_zero, total
+from dockmart.functions.measures import or_zero, total
 from dockmart.functions.periods import DayRange
 from dockmart.functions.times import plus_hours, wall_clock, whole_hours_between
 from dockmart.operators.reshape import stack
+from dockmart.session import shuffle_partitions
+
+# Long gaps between busy hours are filled in pieces of this many hours.
+_PIECE_HOURS = 1024
 
 
 def every_day(spark: SparkSession, days: DayRange) -> DataFrame:
@@ -32,14 +36,21 @@ def on_calendar(spark: SparkSession, days: DayRange, figures: Iterable[DataFrame
     return stacked.groupBy("day").agg(*(total(name).alias(name) for name in stacked.columns if name != "day"))
 
 
-def with_idle_hours(figures: DataFrame, hour: str) -> DataFrame:
-    """``figures``, which has one row per busy ``hour``, plus a row of zeros for each hour in between."""
+def with_idle_hours(figures: DataFrame, hour: str, idle: Mapping[str, Column] | None = None) -> DataFrame:
+    """``figures``, which has one row per busy ``hour``, plus a row for each hour in between.
+
+    Its columns are 0, or what ``idle`` makes of the busy row before it. One wrong date can open a gap of
+    centuries, so gaps are cut into pieces and dealt out to all tasks before they are expanded.
+    """
     next_busy = F.lead(hour).over(along_calendar(hour))
-    idle_hours = or_zero(whole_hours_between(F.col(hour), next_busy) - 1)
-    spread = figures.withColumn("_idle", idle_hours).withColumn("_step", F.explode(F.sequence(F.lit(0), "_idle")))
-    return spread.select(
+    gaps = figures.withColumn("_idle", or_zero(whole_hours_between(F.col(hour), next_busy) - 1))
+    pieces = gaps.withColumn("_first", F.explode(F.sequence(F.lit(0), "_idle", F.lit(_PIECE_HOURS))))
+    steps = F.sequence("_first", F.least("_idle", F.col("_first") + _PIECE_HOURS - 1))
+    dealt = pieces.repartition(shuffle_partitions(figures.sparkSession), hour, "_first")
+    busy, others = F.col("_step") == 0, [name for name in figures.columns if name != hour]
+    return dealt.withColumn("_step", F.explode(steps)).select(
         plus_hours(F.col(hour), F.col("_step")).alias(hour),
-        *(or_zero(only(name, F.col("_step") == 0)).alias(name) for name in figures.columns if name != hour),
+        *(F.when(busy, F.col(name)).otherwise((idle or {}).get(name, 0)).alias(name) for name in others),
     )
 
 

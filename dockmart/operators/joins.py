@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockmart.functions.choices import none_null, surely
 from dockmart.functions.periods import ChangeWindow
+from dockmart.session import shuffle_partitions
 
 # Salts fall into partitions by hash, so each needs several for all to get about the same.
 _SALTS_PER_PARTITION = 16
@@ -44,7 +45,7 @@ def lookup_optional(
     Those rows are scattered by their ``spread_by`` columns, so they never pile up in one partition. Should the
     table have a row for a placeholder, it is repeated to meet them all, and the result is the same.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     stands_in = F.lit(False) if placeholder is None else placeholder
     salt = F.when(stands_in | ~none_null(on), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(stands_in, salts - 1).otherwise(0)))

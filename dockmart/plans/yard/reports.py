@@ -63,10 +63,13 @@ def yard_hourly_occupancy(spark: SparkSession, source: Source, *, yard: Yard = O
     )
 
     carried = or_zero(F.sum(net).over(earlier_periods("hour_start")))
-    return with_idle_hours(busy_hours, "hour_start").select(
+    figures = busy_hours.select(
         "hour_start",
         F.col("starts").alias("arrivals"),
         F.col("ends").alias("departures"),
         (carried + F.col("net_on_the_hour")).alias("trucks_at_start"),
         (carried + F.greatest("net_on_the_hour", "highest_net")).alias("peak_trucks"),
+        (carried + net).alias("trucks_at_end"),
     )
+    still_there = dict.fromkeys(["trucks_at_start", "peak_trucks"], F.col("trucks_at_end"))
+    return with_idle_hours(figures, "hour_start", still_there).drop("trucks_at_end")
