@@ -89,6 +89,7 @@ OPTIONS = {
     "table": (str, "the source table"),
     "columns": (names, "its text columns, separated by commas"),
     "records": (int, "the number of records that the sender counted"),
+    "line_breaks": (switch, "yes if quoted values may span lines; each file is then read by one task"),
 }
 
 

@@ -1,8 +1,7 @@
 """Delimited text extracts that keep every value exactly.
 
 An extract is a folder of UTF-8 CSV files, each with a header. An empty field is null and a quoted empty
-field is ''. Blanks are never trimmed, and quotes inside a value are doubled. A value may span lines, so each
-file is read by one task: large extracts should come as many files.
+field is ''. Blanks are never trimmed, and quotes inside a value are doubled. Lines end in LF or CRLF.
 """
 
 from __future__ import annotations
@@ -36,7 +35,6 @@ QUARANTINE_LAYOUT = Layout(columns("string", "file", "raw_text"))
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -54,16 +52,26 @@ def write_extract(rows: DataFrame, folder: str, **dialect: str) -> None:
 
 
 def ingest_extract(
-    spark: SparkSession, folder: str, layout: Layout, target: str, *, records: int | None = None, **dialect: str
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    target: str,
+    *,
+    records: int | None = None,
+    line_breaks: bool = True,
+    **dialect: str,
 ) -> DataFrame:
     """Land the extract in ``folder`` as the table at ``target`` and return its rows.
 
     A record with a value that does not fit its type, or with too few or too many values, goes to the table
     ``<target>/quarantine`` as raw text. Nothing is published if a header differs from ``layout``, or if the
     records do not number ``records``, the sender's control total. Without one, the files are counted again.
+
+    Where values may have ``line_breaks``, a record's start cannot be found from the middle of a file, so each
+    file is read by one task. Without them, a large file is split like any other.
     """
     # Spark takes any field equal to nullValue for null, quoted or not. No field equals this one.
-    options = _DIALECT | {"multiLine": True, "nullValue": uuid4().hex} | dialect
+    options = _DIALECT | {"multiLine": line_breaks, "nullValue": uuid4().hex} | dialect
     checked = options | {"enforceSchema": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_raw_text"}
     extract = spark.read.options(**checked).schema(f"{layout.ddl}, _raw_text string").csv(folder)
     if records is None:
@@ -82,6 +90,8 @@ def ingest_extract(
     return landed.read()
 
 
-def land_order_lines(spark: SparkSession, source: str, *, target: str, records: int | None = None) -> DataFrame:
+def land_order_lines(
+    spark: SparkSession, source: str, *, target: str, records: int | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Land the CSV extract of order lines in the folder ``source``, quarantining its bad records."""
-    return ingest_extract(spark, source, ORDER_LINE_EXTRACT, target, records=records)
+    return ingest_extract(spark, source, ORDER_LINE_EXTRACT, target, records=records, line_breaks=line_breaks)

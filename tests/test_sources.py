@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockmart import Replica, Table
 from dockmart.plans.billing.fact import billing_rows
 from dockmart.sources.extracts import IncompleteExtract, ingest_extract, write_extract
-from dockmart.sources.remote import SPLIT_LINKS, RemoteDatabase, RemoteTable, land_billing_sources, with_landed_sources
+from dockmart.sources.remote import RemoteDatabase, RemoteTable, land_billing_sources, with_landed_sources
 from dockmart.sources.schemas import SCHEMAS
 from dockmart.storage.layout import Field, Layout
 from tests.odd_tables import SKIPPED_TIME
@@ -74,6 +74,16 @@ def test_an_extract_keeps_every_value(spark: SparkSession, tmp_path: Path) -> No
     assert_same_rows(landed.collect(), rows)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(("line_breaks", "value"), [(True, "a\rb\nc\r"), (False, "a,b")])
+def test_lines_may_end_either_way(
+    spark: SparkSession, tmp_path: Path, ending: str, line_breaks: bool, value: str
+) -> None:
+    folder = extract_of(tmp_path, ending.join(["code,qty,changed", f'"{value}",1,', " x,2,2025-08-01 00:00:00", ""]))
+    landed = ingest_extract(spark, folder, EXTRACT, f"{tmp_path}/landed", records=2, line_breaks=line_breaks)
+    assert_same_rows(landed.collect(), [(value, 1, None), (" x", 2, at(1))])
+
+
 def test_bad_records_are_quarantined_with_their_text(spark: SparkSession, tmp_path: Path) -> None:
     # These records are corrupted on purpose.
     bad = ["b;n/a;", "c;1.5;", "d;1;yesterday", "e;1", "f;1;;surplus"]
@@ -103,7 +113,9 @@ def test_a_doubtful_extract_lands_nothing(
 def test_connections_share_a_table_evenly_and_completely(spark: SparkSession) -> None:
     numbers = [None, -7, 9_999_999_999, *range(1, 91)]
     rows = spark.createDataFrame([(number,) for number in numbers], "prep_no bigint")
-    shares = [rows.where(share).collect() for share in RemoteDatabase("unused", connections=3).shares(SPLIT_LINKS)]
+    database = RemoteDatabase("unused", connections=3)
+    assert database.shares(rows.limit(0), "prep_no") == ["1 = 1"]
+    shares = [rows.where(share).collect() for share in database.shares(rows, "prep_no")]
     assert_same_rows([row for share in shares for row in share], rows.collect())
     assert all(30 <= len(share) <= 33 for share in shares)
 
