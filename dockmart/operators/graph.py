@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockmart.functions.choices import classify
 from dockmart.operators.joins import lookup
 from dockmart.operators.reshape import stack
-from dockmart.storage.workspace import materialize
+from dockmart.storage.workspace import materialize, passes
 
 ROOTED, BROKEN, LOOP = "ROOTED", "BROKEN", "LOOP"
 
@@ -73,9 +73,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). They need only a minimum per node, never its list of neighbours, and they
     never add edges.
     """
-    edges = materialize(_downward(edges), "edges")
+    next_pass = passes(edges.sparkSession, "edges")
+    edges = next_pass(_downward(edges))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = next_pass(_small_star(_large_star(edges)))
     return edges.select("node", F.col("other").alias("component"))
 
 

@@ -29,3 +29,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle, which is how it is sized for its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockmart.session import is_local
 from dockmart.storage.files import locate
 
 # Computes rows once and returns the written copy.
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dockmart-"))
     return context.getCheckpointDir()
@@ -42,8 +43,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -51,6 +51,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, purpose), rows.sparkSession)
 
 
+def passes(spark: SparkSession, purpose: str) -> Stage:
+    """Gives a function like :func:`materialize` for an iteration: each copy removes the one that it was made from."""
+    folders = []
+
+    def next_pass(rows: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark, purpose))
+        written = _written(rows, folders[-1], spark)
+        if len(folders) > 1:
+            _remove(spark, folders.pop(0))
+        return written
+
+    return next_pass
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Gives a function like :func:`materialize`, whose copies belong to ``spark`` and go at the block's end."""
@@ -68,3 +82,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.delete(location, True)

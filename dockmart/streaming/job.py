@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dockmart.defaults import REPLAY_CUTOFFS
 from dockmart.functions.periods import ChangeWindow
 from dockmart.operators.merge import MergeRule
+from dockmart.session import is_local
 from dockmart.sources.replica import Replica, Source
 from dockmart.sources.schemas import SCHEMAS
 from dockmart.storage.layout import Layout
@@ -28,6 +29,9 @@ from dockmart.storage.workspace import new_folder, scratch_folder, staging
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 16 * 2**30
 
+# The fewest state stores that a stream starts with on a cluster.
+CLUSTER_STATE_STORES = 1024
+
 # How long a job waits on one of its queries before it looks at the next.
 _POLL_SECONDS = 5
 
@@ -84,8 +88,7 @@ class StreamJob:
         table.create_if_missing()
         writers = self.writers(Inputs(streams, static=lambda: Replica.of(spark, source)), table)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, _STATE_SETTINGS | one_store_per_core):
+        with _defaults(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_stores(spark))}):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", f"{target}/checkpoints/{name}").start()
                 for name, writer in writers.items()
@@ -117,6 +120,15 @@ class StreamJob:
         return Table(spark, target, self.layout).read()
 
 
+def state_stores(spark: SparkSession) -> int:
+    """The number of state stores if the session sets no shuffle partitions. A checkpoint keeps it for good.
+
+    One machine never gains cores. A cluster may have hardly any when a stream starts, and thousands later.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, CLUSTER_STATE_STORES)
+
+
 def upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
     """A writer that stores the groups of a streaming aggregate that each batch changed.
 

@@ -18,7 +18,7 @@ from dockmart.operators.merge import MergeRule
 from dockmart.storage.control import ControlTable, LoadState
 from dockmart.storage.layout import Field, Layout, LayoutGaps
 from dockmart.storage.table import compact_table
-from dockmart.storage.workspace import materialize, shared_folder, staged
+from dockmart.storage.workspace import materialize, passes, shared_folder, staged
 from tests.support import assert_same_rows, rows_on_disk, settings
 
 LAYOUT = Layout((Field("id", "int"), Field("area"), Field("note", width=5)), partition_by=("area",))
@@ -177,6 +177,14 @@ def test_working_copies_go_to_the_checkpoint_folder_and_only_staged_ones_are_rem
     assert kept.count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark: SparkSession) -> None:
+    next_pass, rows = passes(spark, "doubling"), spark.range(1, 2)
+    for _ in range(3):
+        rows = next_pass(rows.withColumn("id", F.col("id") * 2))
+    assert rows.first()["id"] == 8
+    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("dockmart/doubling-*"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder() -> None:
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from dockmart import Table
 from dockmart.jobs import STREAMS
 from dockmart.plans.yard.timeline import AT_GATE, GONE
 from dockmart.storage.files import Folder
-from dockmart.streaming.job import StreamJob
+from dockmart.streaming.job import StreamJob, state_stores
 from tests.support import Rows, Tables, assert_matches_statement, assert_rows, write_rows
 from tests.warehouse import NOON, announcement, at, header, line, movement, order_line, shipment, unit, yard_event
 
@@ -141,3 +142,9 @@ def test_a_running_stream_sees_new_files_in_its_feed_and_its_static_tables(spark
     finally:
         query.stop()
     assert_rows(feed.read(), "prep_no", (2,), (3,))
+
+
+@pytest.mark.parametrize(("master", "cores", "stores"), [("local[2]", 2, 2), ("yarn", 2, 1024), ("yarn", 4000, 4000)])
+def test_a_cluster_that_starts_small_still_gets_many_state_stores(master: str, cores: int, stores: int) -> None:
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, defaultParallelism=cores))
+    assert state_stores(session) == stores
