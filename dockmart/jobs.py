@@ -36,8 +36,10 @@ from dockmart.plans.billing.legacy import vas_billing_legacy, vas_billing_migrat
 from dockmart.plans.billing.reports import vas_monthly_statement, vas_unbilled_services
 from dockmart.plans.billing.services import order_line_slots, vas_service_lines
 from dockmart.plans.inbound.fact import inbound_fact, inbound_window
+from dockmart.plans.inbound.recall import receipt_recall_trace
 from dockmart.plans.inbound.received import inbound_received
 from dockmart.plans.inbound.reports import appointment_punctuality, dock_to_stock_times, inbound_discrepancies
+from dockmart.plans.items.affinity import sku_order_affinity
 from dockmart.plans.items.barcodes import barcode_item_groups, latest_barcode, latest_barcode_ties, unscannable_barcodes
 from dockmart.plans.items.fact import item_master_fact, item_master_window
 from dockmart.plans.outbound.fact import outbound_fact, outbound_window
@@ -62,6 +64,8 @@ from dockmart.plans.productivity.activities import (
 )
 from dockmart.plans.productivity.handling import approx_distinct_handling
 from dockmart.plans.productivity.report import daily_productivity_report, productivity_report
+from dockmart.plans.productivity.spells import work_spell_productivity
+from dockmart.plans.stock.allocation import open_line_allocation
 from dockmart.plans.stock.fact import stock_fact, stock_positions, stock_window
 from dockmart.plans.stock.journal import daily_stock_balance, stock_ledger_reconciliation
 from dockmart.plans.stock.places import stock_storage_areas
@@ -98,6 +102,7 @@ AREAS = {
         inbound_discrepancies,
         dock_to_stock_times,
         appointment_punctuality,
+        receipt_recall_trace,
     ],
     "yard": [yard_timeline, yard_dwell_daily, yard_hourly_occupancy],
     "items": [
@@ -107,6 +112,7 @@ AREAS = {
         latest_barcode_ties,
         barcode_item_groups,
         unscannable_barcodes,
+        sku_order_affinity,
     ],
     "stock": [
         stock_fact,
@@ -119,6 +125,7 @@ AREAS = {
         stock_ageing,
         stock_days_of_cover,
         sku_pick_classes,
+        open_line_allocation,
     ],
     "outbound": [
         outbound_fact,
@@ -150,6 +157,7 @@ AREAS = {
         daily_packing,
         daily_shipping,
         approx_distinct_handling,
+        work_spell_productivity,
     ],
     "loads": [
         refresh,
