@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from dataclasses import dataclass
 from functools import cache
 
@@ -12,13 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dockmart.llm.arrays import split_words
+from dockmart.llm.arrays import offsets, split_words
 
-# A worker remembers the ids of about this many words, each of at most this many characters.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 32
+# A worker remembers the ids of the words that it saw last: this many, each of at most this many bytes.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 750_000, 32
 
-# The library's result for one word takes far more memory than its ids, so words are encoded in lots.
-_WORDS_PER_CALL = 4096
+# New words are encoded this many to a text, with a rare word between them at whose id the result is cut.
+_WORDS_PER_TEXT, _SEPARATOR = 512, "^"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,35 +65,55 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each whole text, without special tokens, and then ``end_id``, packed as :attr:`dtype`."""
-        bodies = self._encode_by_word(texts) if self.by_word else pa.array(self._packed(texts.to_pylist()))
+        bodies = _word_memory(self).encode(texts) if self.by_word else _encode_each(self, texts.to_pylist())
         return pc.binary_join_element_wise(bodies, np.array(self.end_id, self.dtype).tobytes(), b"")
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = load_tokenizer(self.path).encode_batch_fast(texts, add_special_tokens=False)
-        code = self.dtype.char
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        words, known = split_words(texts), _known_words(self)
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            lot = new[first : first + _WORDS_PER_CALL]
-            known.update(zip(lot, self._packed(lot)))
-        ids = pa.array([known[word] for word in distinct], pa.binary())
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del known[word]
-        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids.take(words.codes)), b"")
-
 
 def widened(ids: bytes, dtype: np.dtype) -> bytes:
     """Packed ids as little-endian unsigned 32-bit integers, the form in which all operators return them."""
     return np.frombuffer(ids, dtype).astype("<u4").tobytes()
 
 
-@cache
-def _known_words(vocabulary: Vocabulary) -> dict[str, bytes]:
-    return {}
+class _WordMemory:
+    """The ids of recent words, the most recent first. Arrow holds them in a fifth of a dictionary's space."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The ids of each text's words in a row."""
+        words = split_words(texts.cast(pa.string()))
+        places = pc.index_in(self._words, words.distinct)
+        recalled, idle = places.drop_null().to_numpy(), places.is_null()
+        new = np.delete(np.arange(len(words.distinct)), recalled)
+        new_words = words.distinct.take(new).to_numpy(zero_copy_only=False).tolist()
+        lots = (new_words[first : first + _WORDS_PER_TEXT] for first in range(0, len(new), _WORDS_PER_TEXT))
+        found = [self._ids.filter(places.is_valid()), *(_encode_words(self._vocabulary, lot) for lot in lots)]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([recalled, new])))
+
+        short = pc.less_equal(pc.binary_length(words.distinct), REMEMBERED_BYTES)
+        self._words, self._ids = (
+            pa.concat_arrays([latest.filter(short), older.filter(idle)])[:REMEMBERED_WORDS]
+            for latest, older in ((words.distinct, self._words), (ids, self._ids))
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids.take(words.codes)), b"")
+
+
+_word_memory = cache(_WordMemory)
+
+
+def _encode_each(vocabulary: Vocabulary, texts: list[str]) -> pa.BinaryArray:
+    encodings = load_tokenizer(vocabulary.path).encode_batch_fast(texts, add_special_tokens=False)
+    dtype = vocabulary.dtype
+    return pa.array([np.array(encoding.ids, dtype).tobytes() for encoding in encodings], pa.binary())
+
+
+def _encode_words(vocabulary: Vocabulary, words: list[str]) -> pa.BinaryArray:
+    """One call for all takes half the time of one each, which is left for words that have the separator's id."""
+    encoded = _encode_each(vocabulary, [_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
+    separator, ids = (np.frombuffer(packed, vocabulary.dtype) for packed in encoded.to_pylist())
+    if len(separator) != 1 or len(ends := np.flatnonzero(ids == separator)) != len(words):
+        return _encode_each(vocabulary, words)
+    bounds = offsets((np.diff(ends, prepend=-1) - 1) * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (bounds, np.delete(ids, ends)))])

@@ -22,7 +22,7 @@ from dockmart.llm.token_store import TokenStore
 from dockmart.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpus import ODD_DOCS, Doc, frame, plain_ids, prose, unpacked
 
-AWKWARD = st.sampled_from([" ", "\n", "\t", "\x85", " ", "'s", "'", "Σ", "́", "e", "1", "<|endoftext|>", "İ"])
+AWKWARD = st.sampled_from([" ", "\n", "\t", "\x85", " ", "'s", "'", "Σ", "́", "e", "^", "<|endoftext|>", "İ"])
 
 
 def written(*documents: tuple[int | None, list[int]]) -> bytes:
