@@ -119,7 +119,7 @@ def test_the_index_follows_inserts_overflows_and_deletes(
     assert not docs_in(index.keep(late))
 
 
-def test_a_change_that_fails_leaves_the_index_as_it_was(spark: SparkSession, index: DigestIndex, tmp_path: Path) -> None:
+def test_a_failed_change_leaves_the_index_as_it_was(spark: SparkSession, index: DigestIndex, tmp_path: Path) -> None:
     rival = DigestIndex(spark, str(tmp_path), buckets=2)
     index.insert(frame(spark, numbered(range(2))))
     with pytest.raises(FileExistsError):

@@ -65,7 +65,8 @@ def test_rates_are_exponential_in_the_size_and_meet_the_targets(mixed: dict) ->
     for source in ("hot", "even", "scarce", None):
         rows = mixed[source]
         tilt = math.log((shortest := min(rows, key=lambda row: row.size)).rate) / shortest.size
-        assert [row.rate for row in rows] == pytest.approx([math.exp(min(tilt * row.size, math.log(3))) for row in rows])
+        tilted = [math.exp(min(tilt * row.size, math.log(3))) for row in rows]
+        assert [row.rate for row in rows] == pytest.approx(tilted)
         assert sum(row.rate * row.size for row in rows) == pytest.approx(rows[0].target, rel=1e-6)
     copies = {source: {row.copies for row in mixed[source]} for source in ("capped", "off", "unnamed")}
     assert copies == {"capped": {3}, "off": {0}, "unnamed": {0}}

@@ -68,7 +68,7 @@ def test_statistics_are_those_worked_out_by_hand(spark: SparkSession) -> None:
 
 
 def test_odd_rows_and_odd_labels_give_a_score_each(spark: SparkSession) -> None:
-    docs = [*ODD_DOCS, *(Doc(number, prose(number).upper() if number % 2 else prose(number)) for number in range(10, 90))]
+    docs = [*ODD_DOCS, *(Doc(n, prose(n).upper() if n % 2 else prose(n)) for n in range(10, 90))]
     labels = [(number, 1 - number % 2) for number in range(10, 80)] + [(None, 1), (4, None), (999, 0), (1, 0), (1, 1)]
     statistics = document_statistics(frame(spark, docs))
     scores = quality_scores(statistics, fit_quality_model(statistics, spark.createDataFrame(labels, LABELS)))
