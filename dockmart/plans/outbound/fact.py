@@ -25,7 +25,13 @@ from dockmart.plans.outbound.shipments import (
     with_shipments,
     with_transmission,
 )
-from dockmart.plans.outbound.transport import LOAD, TRUCK_TIMES, shipping_requests, with_shipping_request, with_transport
+from dockmart.plans.outbound.transport import (
+    LOAD,
+    TRUCK_TIMES,
+    shipping_requests,
+    with_shipping_request,
+    with_transport,
+)
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish

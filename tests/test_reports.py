@@ -73,7 +73,7 @@ def test_dock_to_stock_percentiles_are_nearest_ranks(spark: SparkSession, tables
 
 def test_unsound_visits_are_counted_but_not_averaged(spark: SparkSession, tables: Tables) -> None:
     steps = [(AT_GATE, None), (AT_BAY, DOCKED), (AT_BAY, RELEASED), (GONE, None)]
-    minutes = {"sound": [0, 10, 30, 35], "brisk": [0, 0, 1, 1], "disordered": [0, 20, 10, 30], "open": [0, 5], "new": [0]}
+    minutes = {"sound": [0, 10, 30, 35], "brisk": [0, 0, 1, 1], "mixed": [0, 20, 10, 30], "open": [0, 5], "new": [0]}
     events = [
         yard_event(name, state, at(12, 8, minute), status=status, dock="D1")
         for name, times in minutes.items()
@@ -86,12 +86,14 @@ def test_unsound_visits_are_counted_but_not_averaged(spark: SparkSession, tables
 
 
 def test_an_item_is_in_a_window_by_its_latest_change(spark: SparkSession, tables: Tables) -> None:
-    changes = {"start": at(10), "end": at(20), "old": at(1), "recoded": at(1), "recoded later": NOON}
+    changes = {"start": at(10), "end": at(20), "old": at(1), "recoded": at(1), "later": NOON}
+    recodings = {"recoded": at(15), "later": at(25)}
     source = tables(
         item_master=[item(sku, updated_ts=time) for sku, time in changes.items()],
-        item_barcodes=[barcode(sku, "1", **split("updated", at(day))) for sku, day in (("recoded", 15), ("recoded later", 25))],
+        item_barcodes=[barcode(sku, "1", **split("updated", time)) for sku, time in recodings.items()],
     )
-    assert_rows(item_master_window(spark, source, window=WINDOW), "sku updated_ts", ("start", at(10)), ("recoded", at(15)))
+    rows = item_master_window(spark, source, window=WINDOW)
+    assert_rows(rows, "sku updated_ts", ("start", at(10)), ("recoded", at(15)))
 
 
 def test_a_stock_window_looks_up_what_changed_outside_it(spark: SparkSession, tables: Tables) -> None:
@@ -207,8 +209,8 @@ def test_a_prep_has_the_services_of_the_skus_that_it_picked(spark: SparkSession,
 
 
 def test_flow_volumes_keep_unknown_flows_and_days(spark: SparkSession, tables: Tables) -> None:
-    loaded = {"flow": "VAN", **split("load", NOON)}
-    headers = [header(1, **loaded), header(2, total_qty=0, **loaded), header(3, total_qty=None, done_qty=None, **loaded)]
+    van = {"flow": "VAN", **split("load", NOON)}
+    headers = [header(1, **van), header(2, total_qty=0, **van), header(3, total_qty=None, done_qty=None, **van)]
     volumes = outbound_flow_volumes(spark, tables(prep_headers=[*headers, header(4, flow="van")]))
     assert_same_rows(volumes.collect(), [(TUESDAY, "VAN", "Vanilla", 3, 1, 10), (None, "van", None, 1, 0, 5)])
 
@@ -235,8 +237,9 @@ def test_an_order_is_filled_by_the_shipped_units_of_its_live_preps(spark: SparkS
 
 
 def test_packing_at_the_deadline_is_on_time(spark: SparkSession, tables: Tables) -> None:
+    headers = [header(1), header(2), header(3, total_qty=None), header(4, total_qty=0), header(5, order_ref=None)]
     source = tables(
-        prep_headers=[header(1), header(2), header(3, total_qty=None), header(4, total_qty=0), header(5, order_ref=None)],
+        prep_headers=headers,
         shipments=[
             order_shipment(9, latest_pack_ts=NOON, channel="WEB"),
             shipment(1, 1, latest_pack_ts=at(1)),
