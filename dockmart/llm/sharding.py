@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from dockmart.llm.columns import document_id, whole_text
 from dockmart.llm.permutation import FeistelPermutation
-from dockmart.llm.tasks import ship_library, shuffle_partitions
+from dockmart.llm.tasks import ship_library
+from dockmart.session import shuffle_partitions
 
 # Ranges are dealt to partitions by hash, so each needs several for all to get about the same.
 _RANGES_PER_PARTITION = 8

@@ -59,11 +59,6 @@ def as_columns(records: Iterable[tuple], names: Iterable[str]) -> Columns:
     return {name: [record[place] for record in records] for place, name in enumerate(names)}
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many parts the session cuts a shuffle, which is how it is sized for its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors once, so that it need not be installed there."""
     context = spark.sparkContext

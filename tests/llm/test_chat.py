@@ -21,7 +21,6 @@ from dockmart.llm.chat_trees import prefix_trees, read_conversations
 from dockmart.llm.jobs import CHAT_TOKENIZER, conversation_digests
 from dockmart.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import prose
-from tests.support import assert_rows
 
 Turns = Sequence[tuple[str, str]]
 
