@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import SUPPRESS, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import SUPPRESS, Action, ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -85,6 +85,7 @@ OPTIONS = {
     "first_run": (datetime.fromisoformat, "the first hourly run"),
     "last_run": (datetime.fromisoformat, "the last hourly run"),
     "grace_minutes": (int, "how far off its slot a truck still counts as on time"),
+    "break_minutes": (int, "the longest pause that does not end a spell of work"),
     "accuracy": (int, "the inverse of a percentile's greatest error in rank"),
     "table": (str, "the source table"),
     "columns": (names, "its text columns, separated by commas"),
@@ -95,7 +96,11 @@ OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, or else that of the process."""
-    given = _parser().parse_args(arguments)
+    run_command(_parser().parse_args(arguments))
+
+
+def run_command(given: Namespace) -> None:
+    """Run a parsed command in a session of its own."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockmart").setLevel(logging.INFO)
     try:
@@ -105,21 +110,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"dockmart: {mistake}") from mistake
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="dockmart", description="Facts, loads, streams and audits of a warehouse data mart.")
+def job_parser(
+    program: str, purpose: str, jobs: Mapping[str, Callable[..., DataFrame]], options: Mapping[str, tuple]
+) -> tuple[ArgumentParser, Action]:
+    """A parser with a command for each of ``jobs``, whose keywords ``options`` explains, and its list of commands."""
+    parser = ArgumentParser(prog=program, description=purpose)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    for name, job in JOBS.items():
-        purpose = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
+    for name, job in jobs.items():
+        described = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=described.partition("\n")[0], description=described)
         command.add_argument("source", help="where to read from; for most jobs, the folder of the source tables")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
-                read, meaning = OPTIONS[option.name]
+                read, meaning = options[option.name]
                 flag, required = "--" + option.name.replace("_", "-"), option.default is option.empty
                 command.add_argument(flag, type=read, help=meaning, required=required, default=SUPPRESS)
-        _delivering(command, partial(_job_result, job))
+        _delivering(command, partial(_job_result, job, options))
+    return parser, commands
+
+
+def _parser() -> ArgumentParser:
+    purpose = "Facts, loads, streams and audits of a warehouse data mart."
+    parser, commands = job_parser("dockmart", purpose, JOBS, OPTIONS)
 
     command = commands.add_parser("sql", help="Query the facts, computed from the sources or as stored in a mart.")
     command.add_argument("query")
@@ -152,8 +166,8 @@ def _delivering(command: ArgumentParser, result: Callable[[SparkSession, Namespa
     command.set_defaults(command=run)
 
 
-def _job_result(job: Callable[..., DataFrame], spark: SparkSession, given: Namespace) -> DataFrame:
-    return job(spark, given.source, **{name: value for name, value in vars(given).items() if name in OPTIONS})
+def _job_result(job: Callable[..., DataFrame], options: Mapping, spark: SparkSession, given: Namespace) -> DataFrame:
+    return job(spark, given.source, **{name: value for name, value in vars(given).items() if name in options})
 
 
 def _query_result(spark: SparkSession, given: Namespace) -> DataFrame:
