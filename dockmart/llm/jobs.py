@@ -109,6 +109,11 @@ def conversation_digests(conversations: DataFrame, tokenizers: str | None = None
     )
 
 
+def chat_digests(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Format all conversations as prefix trees, and give digests of each one's turns and loss as read back."""
+    return conversation_digests(read_table(spark, source, "conversations"), tokenizers)
+
+
 def exact_duplicates(spark: SparkSession, source: str, *, index: str | None = None) -> DataFrame:
     """Say of each document which of its exact copies stays, counting those in the digest ``index`` if one is named."""
     return DigestIndex(spark, index or new_folder(spark, "digest-index")).verdicts(read_table(spark, source))
@@ -148,3 +153,20 @@ def balanced_mix(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str, *, similarity: float = 0.8) -> DataFrame:
     """Give each document's class of near copies, and whether it is the one that stays."""
     return NearDuplicates(similarity).classes(read_table(spark, source))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        adaptive_quality_rules,
+        boosted_quality_scores,
+        pseudonymized_documents,
+        exact_duplicates,
+        near_duplicates,
+        balanced_mix,
+        retrieval_packing,
+        shuffled_shards,
+        token_frames,
+        chat_digests,
+    )
+}
