@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import SAFETY_HOURS
-from dockmart.functions.choices import classify, none_null
+from dockmart.functions.choices import none_null
+from dockmart.functions.measures import distinct_count
 from dockmart.functions.times import BEGINNING, NEVER_CHANGED, wall_clock
 from dockmart.loading.selection import Choice, Selectable
 from dockmart.operators.merge import MergeRule
@@ -26,9 +27,6 @@ from dockmart.storage.workspace import Stage, staging
 
 log = logging.getLogger(__name__)
 
-# What becomes of a row that a run takes.
-_MERGED, _BEATEN, _REJECTED = "merged", "beaten", "rejected"
-
 
 class NullKeys(Enum):
     """What becomes of rows with a null in their merge key."""
@@ -66,6 +64,12 @@ class LoadSpec:
     rows_since: Callable[[Replica, datetime, Stage], DataFrame] | None = None
     selectable: Selectable | None = None
 
+    def competes(self) -> Column:
+        """Whether a row can lose to another with its key."""
+        if self.tie_break is None:
+            return F.lit(False)
+        return none_null(self.key) if self.null_keys is NullKeys.INSERT_ALL else F.lit(True)
+
     def widened(self, widths: Mapping[str, int]) -> LoadSpec:
         """This load with other limits for the named columns."""
         return replace(self, layout=self.layout.widened(**widths))
@@ -151,22 +155,34 @@ class IncrementalLoad:
         return rows.where(F.col("updated_ts") >= wall_clock(since))
 
     def _store(self, rows: DataFrame, run: int, stage: Stage, moves_mark: bool = True) -> None:
-        """Send each row where its outcome says. The fact goes last, so once it is published all are."""
-        taken = _with_outcome(rows, self.spec, stage)
-        tally = taken.groupBy("outcome").agg(F.count("*").alias("rows"), F.max("updated_ts").alias("newest")).collect()
-        counts = {group["outcome"]: group["rows"] for group in tally}
-        numbered = taken.withColumns(dict.fromkeys(["run", "first_run", "last_run"], F.lit(run)))
-
-        for table, outcome in ((self.rejects, _REJECTED), (self.conflicts, _BEATEN)):
-            table.append(numbered.where(F.col("outcome") == outcome) if outcome in counts else None, batch=run)
-        if counts:
+        """Reject, set aside or merge each row. The fact goes last, so once it is published all are.
+
+        The rows are staged, so that all steps agree even if the sources move on.
+        """
+        spec, fits = self.spec, F.col("reason") == ""
+        labels = {"reason": refusal_reason(spec.layout), "_no": F.monotonically_increasing_id()}
+        taken = stage(rows.withColumns(labels | dict.fromkeys(["run", "first_run", "last_run"], F.lit(run))))
+        competes = fits & spec.competes()
+        tally = taken.agg(
+            F.count("*").alias("taken"),
+            F.count_if(~fits).alias("rejected"),
+            (F.count_if(competes) - distinct_count(F.struct(*spec.key), competes)).alias("beaten"),
+            F.max("updated_ts").alias("newest"),
+        ).first()
+
+        winners, losers = taken.where(fits), None
+        if tally.beaten:
+            winners, losers = _contest(winners, competes, spec, stage)
+        self.rejects.append(taken.where(~fits) if tally.rejected else None, batch=run)
+        self.conflicts.append(losers, batch=run)
+        if tally.taken:
             self.fact.upsert(
-                numbered.where(F.col("outcome") == _MERGED),
-                MergeRule(self.spec.key, keep=["first_run"], nulls_match=self.spec.null_keys is NullKeys.MATCH),
+                winners,
+                MergeRule(spec.key, keep=["first_run"], nulls_match=spec.null_keys is NullKeys.MATCH),
                 run=run,
-                newest=(max(group["newest"] for group in tally) if moves_mark else BEGINNING).isoformat(),
-                taken=sum(counts.values()),
-                merged=counts.get(_MERGED, 0),
+                newest=(tally.newest if moves_mark else BEGINNING).isoformat(),
+                taken=tally.taken,
+                merged=tally.taken - tally.rejected - tally.beaten,
             )
 
     def _has_published(self, run: int) -> bool:
@@ -196,21 +212,13 @@ class IncrementalLoad:
         )
 
 
-def _with_outcome(taken: DataFrame, spec: LoadSpec, stage: Stage) -> DataFrame:
-    """``taken`` with each row's ``outcome`` and, if it is rejected, the ``reason``.
+def _contest(rows: DataFrame, competes: Column, spec: LoadSpec, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that no other beats on their key, and those that one does.
 
-    The rows are staged, so that all later steps agree even if the sources move on. They compete by their key
-    columns alone, and are joined to the losers only if there are any.
+    They are ranked by their key columns alone. The whole rows are shuffled once, and only if the losers are many.
     """
-    fitting = F.col("reason") == ""
-    checked = taken.withColumns({"reason": refusal_reason(spec.layout), "_no": F.monotonically_increasing_id()})
-    rows = stage(checked.withColumn("outcome", classify({_MERGED: fitting}, otherwise=_REJECTED)))
-    if spec.tie_break is None:
-        return rows
-    rivals = rows.where(fitting & none_null(spec.key) if spec.null_keys is NullKeys.INSERT_ALL else fitting)
-    winners = first_per_key(rivals, spec.key, [F.desc("updated_ts"), *spec.tie_break()])
-    losers = stage(rivals.select("_no").join(winners, "_no", "left_anti"))
-    if losers.isEmpty():
-        return rows
-    judged = rows.join(losers.withColumn("_lost", F.lit(_BEATEN)), "_no", "left")
-    return stage(judged.withColumn("outcome", F.coalesce("_lost", "outcome")))
+    rivals = rows.where(competes)
+    best = first_per_key(rivals, spec.key, [F.desc("updated_ts"), *spec.tie_break()])
+    beaten = stage(rivals.join(best, "_no", "left_anti").select("_no", F.lit(True).alias("_beaten")))
+    judged = stage(rows.join(beaten, "_no", "left"))
+    return judged.where(F.col("_beaten").isNull()), judged.where("_beaten")

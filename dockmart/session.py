@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load compiles more classes than the default cache holds, so each run would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Adaptive execution describes the whole plan anew after every stage, which in full costs more than a small stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

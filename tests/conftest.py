@@ -18,8 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Europe/Rome",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # With so few rows, describing plans and starting Python workers would take longer than the work.
-            "spark.sql.ui.explainMode": "simple",
+            # With so few rows, starting Python workers would take longer than the work.
             "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
         },
