@@ -4,7 +4,7 @@ What is normal differs: German has longer words than English, and a forum for pr
 than a newspaper. So each signal is sketched per language and source, and a document is rejected if it lies far
 outside the middle half of its own group. Unlike a cut at a percentile, that takes nothing from a clean group.
 
-Everything here is built from Spark's own functions. The texts are read once and never shuffled.
+Everything here is built from Spark's own functions. To judge them, the texts are read once and not shuffled.
 """
 
 from __future__ import annotations
@@ -69,9 +69,10 @@ class QualityRules:
     def verdicts(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs`` its counts, ``base_failed``, ``kept`` and the names of its ``failed_rules``.
 
-        A null or empty text has counts of 0 and fails the base rules; a text of any length is counted whole. A
-        null language or source is one like any other. The id plays no part, and may be null or shared.
-        Repeated rows get the same verdict, a signal exactly at its threshold passes, and no rows give no rows.
+        A text that fails the base rules is not put to the others. A null or empty one has counts of 0 and fails
+        them; a text of any length is counted whole. A null language or source is one like any other. The id plays
+        no part, and may be null or shared. Repeated rows get the same verdict, a signal exactly at its threshold
+        passes, and no rows give no rows.
         """
         counted = docs.select(
             row_key(*GROUP),
@@ -80,7 +81,8 @@ class QualityRules:
         )
         counts = materialize(counted, "text-counts")
         judged = lookup(counts, self.thresholds(self.sketches(counts)), GROUP, nulls_match=True)
-        failed = F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in self.rules)))
+        broken = (F.when(~_base_failed() & _breaks(rule), rule.name) for rule in self.rules)
+        failed = F.array_compact(F.array(*broken))
         return judged.select(
             "row_key.doc_id",
             *COUNTS,

@@ -8,12 +8,15 @@ from collections.abc import Iterable, Sequence
 from random import Random
 from typing import NamedTuple
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.llm.vocabulary import Vocabulary, load_tokenizer
+from dockmart.statements import statement
+from tests.support import assert_same_rows
 
 SYLLABLES = ["ba", "ko", "mi", "te", "ru", "sa", "len", "or", "pu", "di", "gan", "el", "vo", "ni", "ta", "is"]
 
@@ -69,6 +72,15 @@ def docs_in(rows: DataFrame) -> Counter[Doc]:
     return Counter(Doc(*row[: len(Doc._fields)]) for row in collected)
 
 
+def assert_equals_statement(rows: DataFrame, name: str, folder: str) -> None:
+    """``rows`` equal the SQL statement ``name`` over the documents in ``folder``, in columns and content."""
+    database = duckdb.connect()
+    database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    expected = database.sql(statement(name))
+    assert rows.columns == expected.columns
+    assert_same_rows(rows.collect(), expected.fetchall())
+
+
 def words_in(text: str | None) -> list[str]:
     """The words of a text."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -6,7 +6,6 @@ from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import SparkSession
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 from dockmart.llm.cuckoo import CuckooFilter
 from dockmart.llm.exact_dedup import DigestIndex
 from dockmart.llm.jobs import exact_duplicates
-from dockmart.statements import statement
-from tests.llm.corpus import ODD_DOCS, Doc, docs_in, frame
+from tests.llm.corpus import ODD_DOCS, Doc, assert_equals_statement, docs_in, frame
 from tests.support import assert_rows, assert_same_rows
 
 VERDICT = "doc_id keep_id group_size kept"
@@ -134,8 +132,4 @@ def test_no_rows_give_no_rows(spark: SparkSession, index: DigestIndex) -> None:
 
 
 def test_the_job_equals_its_statement(spark: SparkSession, sample: str) -> None:
-    database = duckdb.connect()
-    database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
-    verdicts, expected = exact_duplicates(spark, sample), database.sql(statement("exact_duplicates"))
-    assert verdicts.columns == expected.columns
-    assert_same_rows(verdicts.collect(), expected.fetchall())
+    assert_equals_statement(exact_duplicates(spark, sample), "exact_duplicates", sample)
