@@ -10,9 +10,10 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from urllib.parse import quote, unquote
 
+import numpy as np
+
 from dockmart.llm.vocabulary import load_tokenizer, vocabulary_size
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -47,20 +48,21 @@ class ChatTemplate:
     trained_role: str = "assistant"
     train_on_end: bool = False
 
-    def encode(self, role: str, text: str) -> tuple[list[int], list[bool]]:
+    def encode(self, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one turn, and for each whether the loss is taken on it."""
         parts = [f"{quote(role)}\n", escape(text), "\n"]
         encodings = load_tokenizer(self.tokenizer_path).encode_batch_fast(parts, add_special_tokens=False)
         header, body, line_break = (encoding.ids for encoding in encodings)
         start_id = vocabulary_size(self.tokenizer_path)
-        ids = [start_id, *header, *body, start_id + 1, *line_break]
-        before = 1 + len(header)
-        trained = len(body) + self.train_on_end if role == self.trained_role else 0
-        return ids, [False] * before + [True] * trained + [False] * (len(ids) - before - trained)
+        ids = np.array([start_id, *header, *body, start_id + 1, *line_break], np.int32)
+        mask, first = np.zeros(len(ids), bool), 1 + len(header)
+        mask[first : first + len(body) + self.train_on_end] = role == self.trained_role
+        return ids, mask
 
     def decode(self, ids: Sequence[int]) -> str:
         """The formatted text that ``ids`` stand for."""
         tokenizer, start_id = load_tokenizer(self.tokenizer_path), vocabulary_size(self.tokenizer_path)
-        markers = {start_id: TURN_START, start_id + 1: TURN_END}
-        runs = ((marker, list(run)) for marker, run in groupby(ids, markers.get))
-        return "".join(marker * len(run) if marker else tokenizer.decode(run, False) for marker, run in runs)
+        ids = np.asarray(ids, np.int32)
+        opening, *marked = (run.tolist() for run in np.split(ids, np.flatnonzero(ids >= start_id)))
+        texts = ((TURN_START, TURN_END)[run[0] - start_id] + tokenizer.decode(run[1:], False) for run in marked)
+        return tokenizer.decode(opening, False) + "".join(texts)

@@ -66,7 +66,7 @@ def prefix_trees(conversations: DataFrame, template: ChatTemplate, *, tree_token
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
         trees = _grow_trees(rows, template, tree_tokens)
-        sized = ((len(tree.input_ids) + len(tree.conversations), tree.record()) for tree in trees)
+        sized = ((tree.size + len(tree.conversations), tree.record()) for tree in trees)
         return _in_batches(sized, _TREE_COLUMNS)
 
     return map_partitions(ordered.select("conv_id", "turns.role", "turns.text"), build, _schema(_TREE_COLUMNS))
@@ -89,15 +89,14 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
 
 class _Turn(NamedTuple):
     said: tuple[str, str]
-    ids: list[int]
-    mask: list[bool]
+    ids: np.ndarray
+    mask: np.ndarray
 
 
 @dataclass
 class _Tree:
-    input_ids: list[int] = field(default_factory=list)
-    position_ids: list[int] = field(default_factory=list)
-    loss_mask: list[bool] = field(default_factory=list)
+    size: int = 0
+    tokens: list[tuple[np.ndarray, ...]] = field(default_factory=list)
     nodes: list[dict] = field(default_factory=list)
     conversations: list[tuple[int | None, int]] = field(default_factory=list)
     branch: list[int] = field(default_factory=list)
@@ -113,16 +112,15 @@ class _Tree:
 
     def record(self) -> tuple:
         """Its row of the result."""
-        return tuple(getattr(self, name) for name in _TREE_COLUMNS)
+        return *map(np.concatenate, zip(*self.tokens)), self.nodes, self.conversations
 
     def _extend_branch(self, turn: _Turn) -> None:
         ancestors = _visible_from(self.nodes[self.branch[-1]]) if self.branch else []
-        start, position = len(self.input_ids), sum(seen["end"] - seen["start"] for seen in ancestors)
-        self.input_ids += turn.ids
-        self.position_ids += range(position, position + len(turn.ids))
-        self.loss_mask += turn.mask
+        start, position = self.size, sum(seen["end"] - seen["start"] for seen in ancestors)
+        self.size += len(turn.ids)
+        self.tokens.append((turn.ids, np.arange(position, position + len(turn.ids), dtype=np.int32), turn.mask))
         self.branch.append(len(self.nodes))
-        self.nodes.append({"start": start, "end": len(self.input_ids), "ancestors": ancestors, "n_conversations": 0})
+        self.nodes.append({"start": start, "end": self.size, "ancestors": ancestors, "n_conversations": 0})
 
 
 def _visible_from(node: dict) -> list[dict]:
@@ -142,7 +140,7 @@ def _grow_trees(rows: Iterable[dict], template: ChatTemplate, limit: int) -> Ite
             shared += 1
         new_turns = [_Turn(turn, *template.encode(*turn)) for turn in said[shared:]]
         turns = turns[:shared] + new_turns
-        size = len(tree.input_ids) + sum(len(turn.ids) for turn in new_turns)
+        size = tree.size + sum(len(turn.ids) for turn in new_turns)
         if tree.conversations and (not shared or size > limit or len(tree.conversations) >= limit):
             yield tree
             tree, shared = _Tree(), 0
@@ -156,7 +154,7 @@ def _decode(tree: pa.StructScalar, template: ChatTemplate) -> Iterator[tuple]:
     for conversation in tree["conversations"].as_py():
         visible = _visible_from(tree["nodes"][conversation["node"]].as_py())
         places = ranges(*np.array([(seen["start"], seen["end"]) for seen in visible]).T)
-        ids = all_ids[places].tolist()
+        ids = all_ids[places]
         masked_runs = np.flatnonzero(np.diff(whole_mask[places], prepend=False, append=False)).reshape(-1, 2)
         loss_text = "".join(unescape(template.decode(ids[start:end])) for start, end in masked_runs)
         formatted = template.decode(ids)
