@@ -40,32 +40,40 @@ SUPPORT_WORKSHOPS = {"manual": ["300", "000"], "bench": ["400"], "sorter": ["100
 
 
 def daily_receiving(spark: SparkSession, source: Source, *, days: DayRange | None = None) -> DataFrame:
-    """Hanging garments, flat cartons and samples unloaded each day, net of recounts on the same day."""
+    """Hanging garments, flat cartons and samples unloaded each day, net of recounts on the same day.
+
+    Each distinct entry of a unit is worth the unit's whole net for the day. The journal is read once: its rows
+    are totalled by unit for the pieces, and by carton for the cartons, in one grouping.
+    """
     replica = Replica.of(spark, source)
     receipt = F.col("move_type") == RECEIVED
     recount = (F.col("move_type") == ADJUSTED) & (F.col("reason") == RECOUNT)
     relevant = replica["stock_movements"].where((receipt | recount) & F.col("stock_id").isNotNull())
-    movements = MOVED.dated(relevant, days)
-
-    unit_day = ["stock_id", "day"]
-    nets = each_movement_once(movements, *unit_day, signed().alias("net"))
-    nets = nets.groupBy(*unit_day).agg(total("net").alias("net"))
-    entries = (
-        with_item(movements.where(receipt), replica["item_master"], "family", how="inner")
-        .where(F.col("family").isNotNull())
-        .select(*unit_day, "quality", "family", "badge", "support", "sku", "qty")
-        .distinct()
+    described = ["quality", "badge", "support", "sku", "qty"]
+    kept = ["day", "stock_id", "activity", *described, receipt.alias("received"), signed().alias("net")]
+    movements = with_item(each_movement_once(MOVED.dated(relevant, days), *kept), replica["item_master"], "family")
+    entry = only(F.struct("family", *described), F.col("received") & F.col("family").isNotNull())
+    entries = movements.groupBy("day", "stock_id", entry.alias("entry")).agg(total("net").alias("net"))
+
+    sample, hanging = F.col("entry.quality").isin(SAMPLE_QUALITIES), F.col("entry.family") == HANGING
+    flat = ~sample & ~hanging & F.col("entry.support").isNotNull()
+    groups = (
+        entries.withColumn("carton", only(F.struct("entry.quality", "entry.family", "entry.support"), flat))
+        .groupingSets([["day", "stock_id"], ["day", "carton"]], "day", "stock_id", "carton")
+        .agg(
+            F.count("entry").alias("entries"),
+            (total("net") * F.count_if(~sample & hanging)).alias("hanging"),
+            (total("net") * F.count_if(sample)).alias("samples"),
+        )
     )
-
-    sample, hanging = F.col("quality").isin(SAMPLE_QUALITIES), F.col("family") == HANGING
-    flat = ~sample & ~hanging & F.col("support").isNotNull()
+    of_a_unit = F.col("stock_id").isNotNull()
     return (
-        lookup(entries, nets, unit_day, "inner")
+        groups.where(F.col("entries") > 0)
         .groupBy("day")
         .agg(
-            total("net", ~sample & hanging).alias("unloading_goh"),
-            distinct_count(F.struct("quality", "family", "support"), flat).alias("flat_cartons"),
-            total("net", sample).alias("samples_units"),
+            total("hanging", of_a_unit).alias("unloading_goh"),
+            F.count("carton").alias("flat_cartons"),
+            total("samples", of_a_unit).alias("samples_units"),
         )
     )
 
