@@ -63,9 +63,11 @@ class DigestIndex:
         is the smallest, and of repeated rows just one is kept. Texts of any length are compared whole. No rows
         give no rows. The index is not changed.
         """
-        rows = _digested(docs).drop("row")
+        rows, hit = _digested(docs).drop("row"), F.col("hit")
         suspects = self._suspects(rows)
-        hits = materialize(_among(rows, suspects, "left_semi"), "filter-hits")
+        flagged = _among(rows, suspects.withColumn("hit", F.lit(True)), "left")
+        screened = materialize(flagged.withColumn("text", F.when(hit, F.col("text"))), "screened-digests")
+        hits = screened.where(hit)
         rivals = self._with_stored(hits, suspects)
         groups = rivals.groupBy(*_SAME_TEXT).agg(
             F.bool_or("stored").alias("known"),
@@ -77,7 +79,7 @@ class DigestIndex:
         first = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")) == 1
         kept = ~F.col("known") & keep_id.eqNullSafe(F.col("doc_id")) & first
         verified = lookup(hits, groups, _SAME_TEXT, "inner").withColumns({"keep_id": keep_id, "kept": kept})
-        unique = _among(rows, suspects, "left_anti").withColumns(
+        unique = screened.where(hit.isNull()).withColumns(
             {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
         )
         return stack([verified, unique]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
