@@ -21,9 +21,6 @@ from dockmart.llm.permutation import FeistelPermutation
 from dockmart.llm.tasks import ship_library
 from dockmart.session import shuffle_partitions
 
-# Ranges are dealt to partitions by hash, so each needs several for all to get about the same.
-_RANGES_PER_PARTITION = 8
-
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """For each row its ``doc_id``, ``text``, ``row_number``, ``shard`` and ``slot``, all counted from 0.
@@ -69,10 +66,10 @@ def _numbered(texts: DataFrame) -> tuple[DataFrame, int]:
     Ranges of ids are chosen and counted on the id column alone. The texts are then shuffled once, and each range
     is numbered on its own from the count of those before it. The bounds only balance the work.
     """
-    n_ranges = _RANGES_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    n_ranges = shuffle_partitions(texts.sparkSession)
     points = texts.withColumn("point", F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**64))))
-    bounds = points.approxQuantile("point", [i / n_ranges for i in range(1, n_ranges)], 0.25 / n_ranges)
-    splits = [-np.inf, *sorted({0.0, *bounds}), np.inf]
+    bounds = points.approxQuantile("point", [i / n_ranges for i in range(1, n_ranges)], 0.05 / n_ranges)
+    splits = [-np.inf, *sorted(set(bounds) or [0.0]), np.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="point", outputCol="range")
     ranged = bucketizer.transform(points).withColumn("range", F.col("range").cast("int"))
 
@@ -81,4 +78,4 @@ def _numbered(texts: DataFrame) -> tuple[DataFrame, int]:
     first_numbers = F.split(F.lit(",".join(map(str, rows_before))), ",").cast("array<long>")
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("doc_id", "text"))
     row_number = (first_numbers[F.col("range")] + in_range - 1).alias("row_number")
-    return ranged.select(*texts.columns, row_number), rows_before[-1]
+    return ranged.repartitionById(n_ranges, "range").select(*texts.columns, row_number), rows_before[-1]
