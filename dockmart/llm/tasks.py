@@ -20,7 +20,7 @@ from dockmart.storage.workspace import new_folder
 Columns = Mapping[str, Iterable]
 
 # What a function is handed at once, unless a single row is larger. Its arrays take some tens of times as much.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
 
 _LIBRARY = Path(__file__).parents[1]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,10 @@ from tokenizers import Tokenizer
 from dockmart.llm.arrays import offsets, split_words
 
 # A worker remembers the ids of the words that it saw last: this many, each of at most this many bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 750_000, 32
+REMEMBERED_WORDS, REMEMBERED_BYTES = 1_500_000, 32
 
-# New words are encoded this many to a text, with a rare word between them at whose id the result is cut.
-_WORDS_PER_TEXT, _SEPARATOR = 512, "^"
+# New words are encoded this many to a text, which takes half the time of a call for each.
+_WORDS_PER_TEXT = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -110,10 +111,9 @@ def _encode_each(vocabulary: Vocabulary, texts: list[str]) -> pa.BinaryArray:
 
 
 def _encode_words(vocabulary: Vocabulary, words: list[str]) -> pa.BinaryArray:
-    """One call for all takes half the time of one each, which is left for words that have the separator's id."""
-    encoded = _encode_each(vocabulary, [_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
-    separator, ids = (np.frombuffer(packed, vocabulary.dtype) for packed in encoded.to_pylist())
-    if len(separator) != 1 or len(ends := np.flatnonzero(ids == separator)) != len(words):
-        return _encode_each(vocabulary, words)
-    bounds = offsets((np.diff(ends, prepend=-1) - 1) * ids.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (bounds, np.delete(ids, ends)))])
+    """Encode ``words`` as one text, and cut its ids where the tokens' offsets pass from one word to the next."""
+    encoding = load_tokenizer(vocabulary.path).encode(" ".join(words), add_special_tokens=False)
+    ids = np.array(encoding.ids, vocabulary.dtype)
+    token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(ids))
+    bounds = np.searchsorted(token_starts, offsets(np.fromiter(map(len, words), np.int64) + 1)) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (bounds.astype(np.int32), ids))])
