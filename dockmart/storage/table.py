@@ -155,7 +155,7 @@ class Table:
         base, met, count = self.version(), None, 0
         if base.writes:
             name = uuid4().hex
-            found = affected(self._live(base)).select(*_ROW, *consulted)
+            found = self._in_force(affected(self._written(base)), base).select(*_ROW, *consulted)
             found.write.parquet(f"{self.path}/retired/{name}")
             written = self.spark.read.schema(found.schema).parquet(f"{self.path}/retired/{name}")
             if count := written.count():
@@ -178,12 +178,16 @@ class Table:
         return self.layout.conform(rows)
 
     def _rows(self, version: Version) -> DataFrame:
-        return self.layout.conform(self._live(version)) if version.writes else self.layout.rows(self.spark, [])
+        if not version.writes:
+            return self.layout.rows(self.spark, [])
+        return self.layout.conform(self._in_force(self._written(version), version))
 
-    def _live(self, version: Version) -> DataFrame:
+    def _written(self, version: Version) -> DataFrame:
         data = f"{self.path}/data"
         reader = self.spark.read.schema(self.layout.plus(*_ROW_FIELDS).ddl).option("basePath", data)
-        written = reader.parquet(*(f"{data}/write_id={name}" for name in version.writes))
+        return reader.parquet(*(f"{data}/write_id={name}" for name in version.writes))
+
+    def _in_force(self, written: DataFrame, version: Version) -> DataFrame:
         if not version.retired:
             return written
         folders = (f"{self.path}/retired/{name}" for name in version.retired)
