@@ -16,8 +16,8 @@ from dockmart.functions.times import wall_clock
 from dockmart.loading.specs import BILLING_LOAD
 from dockmart.operators.joins import with_keys_in
 from dockmart.operators.merge import MergeRule
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of, headers_to_bill
-from dockmart.plans.entities import child_rows, child_shipments
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of
+from dockmart.plans.entities import child_rows, child_shipments, preps_of
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import Table
@@ -61,8 +61,8 @@ def rebuild_billing_days(spark: SparkSession, source: Source, *, target: str, da
     replica, fact = Replica.of(spark, source), Table.open(spark, target)
     shipments = child_rows(replica["shipments"]).withColumn("packed_on", F.col("packed_ts").cast("date"))
     with staging(spark) as stage:
-        headers = stage(headers_to_bill(replica, shipments.where(days.holds("packed_on"))))
-        rebuilt = billing_rows_of(headers, replica, stage).withColumn("backfilled", F.lit(True))
+        preps = stage(preps_of(shipments.where(days.holds("packed_on"))))
+        rebuilt = billing_rows_of(replica, preps, stage).withColumn("backfilled", F.lit(True))
         fact.replace_where(days.holds("activity_date"), rebuilt)
     return fact.read()
 

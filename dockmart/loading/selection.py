@@ -13,7 +13,7 @@ from dockmart.domain import PREP
 from dockmart.functions.text import printed_number
 from dockmart.operators.joins import with_keys_in
 from dockmart.operators.reshape import stack
-from dockmart.plans.billing.fact import billing_rows_of, brand, headers_to_bill
+from dockmart.plans.billing.fact import billing_rows_of, brand
 from dockmart.plans.billing.services import filled_slots
 from dockmart.plans.entities import child_rows, preps_of, with_item
 from dockmart.plans.outbound.fact import outbound_rows_of
@@ -50,7 +50,8 @@ class Selectable:
         headers = replica["prep_headers"]
         given = [(self.filters[name], _accepting(headers.sparkSession, choice)) for name, choice in selection.items()]
         candidates = [preps_of(chosen.candidates(replica, accepted)) for chosen, accepted in given]
-        rows = self.rows_of(replica, reduce(DataFrame.intersect, candidates or [preps_of(headers.limit(0))]), stage)
+        preps = reduce(DataFrame.intersect, candidates or [preps_of(headers.limit(0))])
+        rows = self.rows_of(replica, stage(preps), stage)
         for chosen, accepted in given:
             rows = accepted(rows, F.col(chosen.column))
         return rows
@@ -90,10 +91,6 @@ def _serviced(replica: Replica, accepted: Accepted) -> DataFrame:
     return with_keys_in(replica["prep_headers"], slots, ["order_ref"])
 
 
-def _billing_rows_of(replica: Replica, preps: DataFrame, stage: Stage) -> DataFrame:
-    return billing_rows_of(stage(headers_to_bill(replica, stage(preps))), replica, stage)
-
-
 OUTBOUND_SELECTABLE = Selectable(
     {
         "brands": Filter("brand", _shipped_with("principal")),
@@ -110,5 +107,5 @@ BILLING_SELECTABLE = Selectable(
         "preps": Filter("preparation_child", _numbered),
         "services": Filter("vas_code", _serviced),
     },
-    _billing_rows_of,
+    billing_rows_of,
 )

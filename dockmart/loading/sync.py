@@ -24,7 +24,7 @@ from dockmart.loading.incremental import overlap_of
 from dockmart.operators.joins import with_keys_in
 from dockmart.operators.merge import MergeRule
 from dockmart.operators.reshape import stack, stack_named
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of, headers_to_bill
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows, billing_rows_of
 from dockmart.plans.billing.families import children_of, mother_prep
 from dockmart.plans.entities import preps_of
 from dockmart.sources.replica import Replica, Source
@@ -70,8 +70,8 @@ def sync_billing(spark: SparkSession, source: Source, mart: str, safety_hours: i
             arrivals = stage(_owners(replica, landed))
             owners.upsert(arrivals.dropna(), MergeRule(_OWNERS_LAYOUT.names))
             touched = [with_keys_in(owners.read(), arrivals, _SOURCE_ROW), *_drawing_on(replica, landed, stage)]
-            headers = stage(headers_to_bill(replica, stage(preps_of(*touched))))
-            fact.replace_keys(headers.select(*PREP), billing_rows_of(headers, replica, stage))
+            preps = stage(preps_of(*touched))
+            fact.replace_keys(preps, billing_rows_of(replica, preps, stage))
     control.record(SYNC_LOAD, LoadState(mark, before.last_run + 1))
     return fact
 

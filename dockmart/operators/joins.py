@@ -52,9 +52,15 @@ def lookup_optional(
     return lookup(rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*on, "_salt"]).drop("_salt")
 
 
-def with_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
-    """The ``rows`` whose key occurs in ``keys``: how a large table is narrowed to what a change touched."""
-    return lookup(rows, keys.select(*on).distinct(), on, "left_semi", nulls_match=nulls_match)
+def with_keys_in(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], *, nulls_match: bool = False, unique: bool = False
+) -> DataFrame:
+    """The ``rows`` whose key occurs in ``keys``: how a large table is narrowed to what a change touched.
+
+    Keys that are known to be ``unique`` are spared the shuffle that thins out repeated ones.
+    """
+    wanted = keys.select(*on)
+    return lookup(rows, wanted if unique else wanted.distinct(), on, "left_semi", nulls_match=nulls_match)
 
 
 def without_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -104,12 +104,14 @@ def billing_rows(spark: SparkSession, source: Source) -> DataFrame:
     return _billed(billable_picks(replica), launched(replica["order_lines"]), replica)
 
 
-def billing_rows_of(headers: DataFrame, replica: Replica, stage: Stage) -> DataFrame:
-    """The billing rows of just the preps of these ``headers``, complete. All large inputs are narrowed first."""
-    picked = replica["prep_lines"].where(F.col("picked_qty") > 0)
-    lines = stage(with_keys_in(picked.select(*PREP, *_GOODS, "picked_qty", "change_ts"), headers, PREP))
+def billing_rows_of(replica: Replica, preps: DataFrame, stage: Stage) -> DataFrame:
+    """The billing rows of just these ``preps``, which are distinct and staged. All large inputs are narrowed."""
+    needed = replica["prep_headers"].select(*PREP, "mother_year", "mother_no", "order_ref", "total_qty", "closed_flag")
+    headers = stage(with_keys_in(needed, preps, PREP, unique=True))
+    picked = replica["prep_lines"].where(F.col("picked_qty") > 0).select(*PREP, *_GOODS, "picked_qty", "change_ts")
+    lines = stage(with_keys_in(picked, preps, PREP, unique=True))
     own = (
-        replica.narrowed(["shipments"], to=headers, on=PREP)
+        replica.replacing(shipments=with_keys_in(replica["shipments"], preps, PREP, unique=True))
         .narrowed(["order_lines"], to=headers, on=["order_ref"])
         .narrowed(["item_master"], to=lines, on=ITEM)
     )
@@ -117,22 +119,13 @@ def billing_rows_of(headers: DataFrame, replica: Replica, stage: Stage) -> DataF
     return _billed(picks_of(billable, lines), launched(own["order_lines"]), own)
 
 
-def headers_to_bill(replica: Replica, *touched: DataFrame) -> DataFrame:
-    """What :func:`billing_rows_of` needs of the headers of the preps that ``touched`` rows belong to."""
-    needed = [*PREP, "mother_year", "mother_no", "order_ref", "total_qty", "closed_flag"]
-    return with_keys_in(replica["prep_headers"].select(needed), preps_of(*touched), PREP)
-
-
-def billing_changes(replica: Replica, changed: Column) -> list[DataFrame]:
-    """Rows of the preps whose billing may draw on a prep line, order line or shipment that is ``changed``."""
-    reordered = with_keys_in(replica["prep_headers"], replica["order_lines"].where(changed), ["order_ref"])
-    return [replica["prep_lines"].where(changed), child_rows(replica["shipments"]).where(changed), reordered]
-
-
 def billing_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
-    """The billing rows of the preps whose inputs changed at or after ``since``."""
-    touched = billing_changes(replica, F.col("change_ts") >= wall_clock(since))
-    return billing_rows_of(stage(headers_to_bill(replica, *touched)), replica, stage)
+    """The billing rows of the preps with a line, order line or shipment that changed at or after ``since``."""
+    changed = F.col("change_ts") >= wall_clock(since)
+    orders = stage(replica["order_lines"].where(changed).select("order_ref").distinct())
+    reordered = with_keys_in(replica["prep_headers"], orders, ["order_ref"], unique=True)
+    preps = preps_of(replica["prep_lines"].where(changed), child_rows(replica["shipments"]).where(changed), reordered)
+    return billing_rows_of(replica, stage(preps), stage)
 
 
 def vas_billing_fact(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from dockmart.plans.items.barcodes import UPDATED, latest_barcode
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Field, Layout, columns
 from dockmart.storage.table import publish
-from dockmart.storage.workspace import Stage
+from dockmart.storage.workspace import Stage, materialize
 
 ITEM_LAYOUT = Layout(
     (
@@ -59,15 +60,15 @@ def item_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def item_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
     """The item rows of the skus with an item or a barcode that changed at or after ``since``."""
-    items = replica["item_master"].withColumn("entry", storage_entry()).where(_item_change() >= wall_clock(since))
-    barcodes = replica["item_barcodes"].where(UPDATED.time() >= wall_clock(since))
-    skus = stage(items.select("sku").union(barcodes.select("sku")))
-    return item_rows(skus.sparkSession, replica.narrowed(["item_master", "item_barcodes"], to=skus, on=["sku"]))
+    return _changed_rows(replica, ChangeWindow(since, datetime.max), stage)
 
 
 def item_master_window(spark: SparkSession, source: Source, *, window: ChangeWindow = MONTH_WINDOW) -> DataFrame:
     """The item fact's rows whose last change lies in a window."""
-    return item_rows(spark, source).where(window.holds("updated_ts"))
+    if not window.enabled:
+        return item_rows(spark, source)
+    rows = _changed_rows(Replica.of(spark, source), window, partial(materialize, purpose="item-window"))
+    return rows.where(window.holds("updated_ts"))
 
 
 def item_master_fact(
@@ -77,6 +78,13 @@ def item_master_fact(
     return publish(item_master_window(spark, source, window=window), ITEM_LAYOUT, target, "item-fact")
 
 
+def _changed_rows(replica: Replica, window: ChangeWindow, stage: Stage) -> DataFrame:
+    items = replica["item_master"].withColumn("entry", storage_entry()).select("sku", _item_change().alias("changed"))
+    changes = items.union(replica["item_barcodes"].select("sku", UPDATED.time()))
+    skus = stage(changes.where(window.holds("changed")).select("sku"))
+    return item_rows(skus.sparkSession, replica.narrowed(["item_master", "item_barcodes"], to=skus, on=["sku"]))
+
+
 def _item_change() -> Column:
     """The last change of an item, its article information and its storage ``entry``."""
     return latest_change("updated_ts", SplitTime("info_").time(), SplitTime("entry.").time(), floor=BEGINNING)

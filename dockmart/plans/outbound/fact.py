@@ -14,6 +14,7 @@ from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined, printed_number
 from dockmart.functions.times import latest_change, wall_clock
 from dockmart.operators.joins import with_keys_in
+from dockmart.operators.reshape import stack
 from dockmart.plans.billing.families import children_of
 from dockmart.plans.entities import child_rows, mother_rows, preps_of
 from dockmart.plans.outbound.instructions import flow_description, services_per_prep, with_comment_text, with_services
@@ -115,8 +116,8 @@ def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
 
 
 def outbound_rows_of(replica: Replica, preps: DataFrame, stage: Stage) -> DataFrame:
-    """The outbound rows of just these ``preps``, complete. All large inputs are narrowed first."""
-    headers = stage(with_keys_in(MAIN_SITE.rows(replica["prep_headers"]), stage(preps), PREP))
+    """The outbound rows of just these ``preps``, which are distinct and staged. All large inputs are narrowed."""
+    headers = stage(with_keys_in(MAIN_SITE.rows(replica["prep_headers"]), preps, PREP, unique=True))
     own = _narrowed(replica, headers, stage)
     resolved = _resolved(headers, *_messages_for(headers, replica["shipments"], MAIN_SITE), own, OWN_YARD)
     return _assembled(resolved, services_per_prep(headers, own, MAIN_SITE), own, MAIN_SITE)
@@ -124,7 +125,7 @@ def outbound_rows_of(replica: Replica, preps: DataFrame, stage: Stage) -> DataFr
 
 def outbound_rows_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
     """The outbound rows of the preps whose inputs changed at or after ``since``."""
-    return outbound_rows_of(replica, _preps_changed_since(replica, since), stage)
+    return outbound_rows_of(replica, stage(_preps_changed_since(replica, since, stage)), stage)
 
 
 def outbound_fact(
@@ -158,34 +159,36 @@ def outbound_window(
     return _assembled(preps, services_per_prep(headers, own, site), in_window, site)
 
 
-def _preps_changed_since(replica: Replica, since: datetime) -> DataFrame:
+def _preps_changed_since(replica: Replica, since: datetime, stage: Stage) -> DataFrame:
     """Each of ``_CHANGES`` is traced back to the main-site preps that it may concern."""
     start = wall_clock(since)
     changed = F.col("change_ts") >= start
     headers, lines = (MAIN_SITE.rows(replica[table]) for table in ("prep_headers", "prep_lines"))
     shipments = replica["shipments"].where(changed | (F.array_max("transmissions.sent_ts") >= start))
     shipped = replica["stock_units"].where(changed & (F.col("stock_type") == SHIPPED))
+    keys = stage(stack([shipments.select("order_ref"), shipped.select("line_no")]).distinct())
     return preps_of(
         headers.where(changed),
         lines.where(changed),
         child_rows(MAIN_SITE.rows(shipments)),
-        with_keys_in(headers, shipments, ["order_ref"]),
-        with_keys_in(lines, shipped, ["line_no"]),
+        with_keys_in(headers, keys, ["order_ref"], unique=True),
+        with_keys_in(lines, keys, ["line_no"], unique=True),
     )
 
 
 def _narrowed(replica: Replica, headers: DataFrame, stage: Stage) -> Replica:
     """What the outbound rows of ``headers`` draw on, but for messages. Its own headers are their children."""
-    lines = stage(with_keys_in(replica["prep_lines"], headers, PREP))
-    children = with_keys_in(child_rows(replica["shipments"]), headers, PREP)
+    lines = stage(with_keys_in(replica["prep_lines"], headers, PREP, unique=True))
+    children = with_keys_in(child_rows(replica["shipments"]), headers, PREP, unique=True)
     mothers = with_keys_in(mother_rows(replica["shipments"]), headers, ["order_ref"])
     split_off = children_of(headers, replica["prep_headers"])
+    units = with_keys_in(replica["stock_units"], lines, ["line_no"], unique=True)
     return (
-        replica.replacing(prep_headers=split_off, prep_lines=lines, shipments=children.union(mothers))
+        replica.replacing(prep_headers=split_off, prep_lines=lines, stock_units=units)
+        .replacing(shipments=children.union(mothers))
         .narrowed(["order_lines"], to=headers, on=["order_ref"])
         .narrowed(["yard_history"], to=headers, on=["appointment"])
         .narrowed(["item_master"], to=lines, on=ITEM)
-        .narrowed(["stock_units"], to=lines, on=["line_no"])
     )
 
 

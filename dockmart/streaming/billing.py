@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dockmart.domain import PREP
 from dockmart.operators.merge import MergeRule
-from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows_of, headers_to_bill
-from dockmart.plans.entities import child_rows, child_shipments
+from dockmart.plans.billing.fact import BILLING_LAYOUT, billing_rows_of
+from dockmart.plans.entities import child_rows, child_shipments, preps_of
 from dockmart.sources.replica import Replica, Source
 from dockmart.storage.layout import Layout
 from dockmart.storage.table import Table
@@ -29,9 +29,8 @@ def rebill(fact: Table, replica: Replica, shipments: DataFrame) -> None:
     in_force = Table(fact.spark, f"{fact.path}/shipments", Layout.of(newest))
     in_force.upsert(newest, MergeRule(PREP, newer_by=["shipment_id"]))
     with staging(fact.spark) as stage:
-        headers = stage(headers_to_bill(replica, child_rows(shipments)))
-        rebuilt = billing_rows_of(headers, replica.replacing(shipments=in_force.read()), stage)
-        fact.replace_keys(headers.select(*PREP), rebuilt)
+        preps = stage(preps_of(child_rows(shipments)))
+        fact.replace_keys(preps, billing_rows_of(replica.replacing(shipments=in_force.read()), preps, stage))
 
 
 def _writers(inputs: Inputs, fact: Table) -> dict[str, DataStreamWriter]:
