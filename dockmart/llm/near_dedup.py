@@ -5,9 +5,9 @@
    text to a few circles instead of dozens of buckets, and every two candidates still meet in one.
 3. Circles are cut into blocks of bounded size, and a task links the nodes of a block. A few nodes visit a second
    block as well, through which a huge group of near copies becomes one class in linear time.
-4. What may remain between the blocks of a circle is found exactly. Nodes with too many shingles of their own
-   cannot be linked and leave, which is the fate of texts that merely share a passage. The others meet block by
-   block, except those that are known to be in the circle's largest class.
+4. What may remain between the blocks of a circle is found exactly. A node with too many shingles that no other
+   class has cannot be linked further and leaves, which is the fate of texts that merely share a passage. The
+   others meet block by block, except those that are known to be in the circle's largest class.
 
 No bucket is capped and no pair is ever listed: tasks return only the links that join two classes.
 """
@@ -29,7 +29,6 @@ from dockmart.llm.tasks import Columns, map_batches, map_groups
 from dockmart.operators.graph import connected_components
 from dockmart.operators.joins import lookup
 from dockmart.operators.ranking import first_per_key
-from dockmart.operators.reshape import stack
 from dockmart.storage.workspace import Stage, materialize, staging
 
 # One in this many nodes of a circle with several blocks visits a second one.
@@ -73,11 +72,12 @@ class NearDuplicates:
             seats = self._circles(nodes, stage).hint("shuffle_hash")
             members = stage(texts.join(seats, "row_key").drop("row_key"))
             components = connected_components(self._links(_blocks(members).withColumn("component", F.col("node"))))
+            by_digest = _with_components(nodes, components).select("digest", "component")
             crowded = members.where(F.col("blocks") > 1)
             if not crowded.isEmpty():
-                links = self._links(self._tiles(stage(self._undecided(crowded, components))))
-                components = connected_components(stack([components.withColumnRenamed("component", "other"), links]))
-            by_digest = _with_components(nodes, components).select("digest", "component")
+                mergers = connected_components(self._links(self._tiles(stage(self._undecided(crowded, components)))))
+                merged = lookup(by_digest, mergers.toDF("component", "merged"), ["component"])
+                by_digest = merged.select("digest", F.coalesce("merged", "component").alias("component"))
             rows = stage(lookup(sketched.select("row", "row_key", "digest"), by_digest, ["digest"], "inner"))
             return materialize(_named_classes(rows), "near-duplicate-classes")
 
@@ -111,8 +111,8 @@ class NearDuplicates:
         return F.ceil(F.greatest(n_texts / self.block_texts, n_shingles / self.block_shingles))
 
     def _undecided(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
-        """The members that could be linked to another: each shingle that no other has costs one edit."""
-        texts = first_per_key(crowded.select("node", "text"), ["node"], [F.col("node")])
+        """The members that could be linked to another class: each shingle that only theirs has costs one edit."""
+        texts = _with_components(first_per_key(crowded.select("node", "text"), ["node"], [F.col("node")]), components)
         [n_shingles] = crowded.agg(F.sum("length")).first()
         counted = crowded.join(count_own_shingles(texts, self.sketch, n_shingles), "node", "left")
         hopeful = F.coalesce("own_shingles", F.lit(0)) <= F.col("length") * (1 - self.similarity) + 1e-9

@@ -1,4 +1,4 @@
-"""Counting the shingles that a text shares with no other, over any number of texts."""
+"""Counting the shingles that a text shares with no class but its own, over any number of texts."""
 
 from __future__ import annotations
 
@@ -10,42 +10,50 @@ from pyspark.sql import functions as F
 from dockmart.llm.order_minhash import OrderMinHash, with_occurrences
 from dockmart.llm.tasks import Columns, map_batches, map_groups
 
+_ENTRIES = ["shingles", "components", "nodes"]
 _SHARED = -1
 
+# A shingle that a batch has more often than this is sent once, as a shared one.
+_FREQUENT = 32
+
 # About the most shingles that one task counts at once.
 _PART_SHINGLES = 2**20
 
 
 def count_own_shingles(texts: DataFrame, sketch: OrderMinHash, n_shingles: int) -> DataFrame:
-    """For rows of ``node`` (distinct, not negative) and ``text``, the number of ``own_shingles`` of those with any.
+    """For rows of ``node``, ``component`` (not negative) and ``text``: the ``own_shingles`` of the nodes with any.
 
-    ``n_shingles`` is how many there are at most. They are dealt into parts by their hash and travel as arrays,
-    each once per batch, so a passage that most texts share weighs no more than any other.
+    ``n_shingles`` is how many there are at most. They are dealt into parts by their hash and travel as arrays. So
+    that a passage or a huge class cannot swamp a part, frequent ones count as shared: a count is never too high.
     """
     n_parts = n_shingles // _PART_SHINGLES + 1
 
     def deal(batch: pa.RecordBatch) -> Columns:
         by_text = [with_occurrences(own).view(np.int64) for own in sketch.shingles(batch["text"])]
-        nodes = np.repeat(batch["node"].to_numpy(), [len(own) for own in by_text])
-        shingles, owners = _sole_owners(np.concatenate(by_text), nodes)
-        order = np.argsort(shingles % n_parts)
-        parts, starts = np.unique(shingles[order] % n_parts, return_index=True)
-        bounds = np.append(starts, len(order))
-        return {
-            "part": parts,
-            "shingles": pa.ListArray.from_arrays(bounds, shingles[order]),
-            "owners": pa.ListArray.from_arrays(bounds, owners[order]),
-        }
+        lengths = [len(own) for own in by_text]
+        owners = (np.repeat(batch[name].to_numpy(), lengths) for name in ("component", "node"))
+        entries = _without_shared(np.concatenate(by_text), *owners, most=_FREQUENT)
+        order = np.argsort(entries[0] % n_parts)
+        parts, starts = np.unique(entries[0][order] % n_parts, return_index=True)
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(order)), values[order]) for values in entries)
+        return {"part": parts, **dict(zip(_ENTRIES, lists))}
 
     def count(part: pa.Table) -> Columns:
-        _, owners = _sole_owners(*(part[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "owners")))
-        nodes, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-        return {"node": nodes, "n": counts}
+        *_, nodes = _without_shared(*(part[name].combine_chunks().flatten().to_numpy() for name in _ENTRIES))
+        owners, counts = np.unique(nodes[nodes != _SHARED], return_counts=True)
+        return {"node": owners, "n": counts}
 
-    dealt = map_batches(texts, deal, "part long, shingles array<long>, owners array<long>")
+    dealt = map_batches(texts, deal, "part long, " + ", ".join(f"{name} array<long>" for name in _ENTRIES))
     return map_groups(dealt, ["part"], count, "node long, n long").groupBy("node").agg(F.sum("n").alias("own_shingles"))
 
 
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
-    return distinct, np.where(counts == 1, owners[first], _SHARED)
+def _without_shared(
+    shingles: np.ndarray, components: np.ndarray, nodes: np.ndarray, most: float = np.inf
+) -> list[np.ndarray]:
+    """Replace the entries of each shingle that several components have, or over ``most`` nodes, by one for no owner."""
+    distinct, first, codes, counts = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
+    shared = counts > most
+    shared[codes[components != components[first][codes]]] = True
+    own, no_owner = ~shared[codes], np.full(np.count_nonzero(shared), _SHARED)
+    owners = (np.concatenate([values[own], no_owner]) for values in (components, nodes))
+    return [np.concatenate([shingles[own], distinct[shared]]), *owners]
