@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -178,11 +179,12 @@ def test_working_copies_go_to_the_checkpoint_folder_and_only_staged_ones_are_rem
 
 
 def test_an_iteration_keeps_only_its_latest_pass(spark: SparkSession) -> None:
-    next_pass, rows = passes(spark, "doubling"), spark.range(1, 2)
+    next_pass, rows, files = passes(spark, "doubling"), spark.range(1, 2), []
     for _ in range(3):
         rows = next_pass(rows.withColumn("id", F.col("id") * 2))
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
     assert rows.first()["id"] == 8
-    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("dockmart/doubling-*"))) == 1
+    assert [file.exists() for file in files] == [False, False, True]
 
 
 def test_a_cluster_must_name_its_shared_folder() -> None:
