@@ -16,7 +16,7 @@ from dockmart.storage.workspace import new_folder
 KILOGRAMS_PER_UNIT = {"KG": 1.0, "G": 0.001}
 
 _MODEL = AdditiveModel(
-    numbers=["log_weight", "weighed"],
+    numbers=["weighed"],
     traits=["category", "subcategory", "family", "size_code"],
     linear_margin=lambda: F.col("prediction"),
     response=lambda margin: (margin, F.lit(1.0)),
@@ -48,15 +48,16 @@ def item_features(items: DataFrame) -> DataFrame:
 
 
 def train_volume_model(items: DataFrame, path: str) -> None:
-    """Fit the logarithm of volume on the scanned ``items`` and store the model at ``path``."""
-    scanned = items.where(F.col("role") == "TRAIN").withColumn("label", F.log("measured_litres"))
+    """Fit the logarithm of the litres per kilogram, or per piece, of the scanned ``items``; store it at ``path``."""
+    label = F.log("measured_litres") - F.col("log_weight")
+    scanned = items.where(F.col("role") == "TRAIN").withColumn("label", label)
     learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6, standardization=False)
     _MODEL.fit(scanned, learner, prior_labels=[-1.0, 1.0], path=path)
 
 
 def estimate_volume(items: DataFrame, path: str) -> DataFrame:
     """``items`` with the ``estimated_litres`` of the model at ``path``."""
-    bounded = F.least(F.greatest("margin", F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
+    bounded = F.least(F.greatest(F.col("margin") + F.col("log_weight"), F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
     scored = _MODEL.with_margin(items, path)
     return scored.select("sku", "activity", "role", "measured_litres", F.exp(bounded).alias("estimated_litres"))
 
