@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The type that a row key has when it is read from a file. A join that had to cast one would lose its partitioning.
+ROW_KEY = "struct<doc_id: long, content: long>"
+
 
 def document_id() -> Column:
     """``doc_id`` as a long."""
@@ -28,7 +31,7 @@ def whole_row() -> Column:
 
 def row_key(*content: str) -> Column:
     """A ``row_key`` that finds a row again even if its id is null or shared. Repeated rows have the same one."""
-    return F.struct(document_id(), F.xxhash64(whole_text(), *content).alias("content")).alias("row_key")
+    return F.struct(document_id(), F.xxhash64(whole_text(), *content)).cast(ROW_KEY).alias("row_key")
 
 
 def words_of(text: Column) -> Column:

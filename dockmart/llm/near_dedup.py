@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockmart.llm.alignment import link_similar
-from dockmart.llm.columns import row_key, whole_row, whole_text
+from dockmart.llm.columns import ROW_KEY, row_key, whole_row, whole_text
 from dockmart.llm.order_minhash import OrderMinHash
 from dockmart.llm.own_shingles import count_own_shingles
 from dockmart.llm.tasks import Columns, map_batches, map_groups
@@ -61,8 +61,8 @@ class NearDuplicates:
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that :meth:`classes` keeps, with all their columns."""
         kept = self._classified(docs).where("kept").select("row_key")
-        rows = first_per_key(docs.select(row_key(), whole_row()), ["row_key"], [F.col("row_key")])
-        return rows.join(kept.hint("shuffle_hash"), "row_key", "left_semi").select("row.*")
+        rows = docs.select(row_key(), whole_row()).join(kept.hint("shuffle_hash"), "row_key")
+        return first_per_key(rows, ["row_key"], [F.col("row_key")]).select("row.*")
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(row_key(), whole_text())
@@ -93,7 +93,7 @@ class NearDuplicates:
                 "keys": [self.sketch.keys(own) for own in shingles],
             }
 
-        schema = "row_key struct<doc_id: long, content: long>, digest binary, length long, keys array<long>"
+        schema = f"row_key {ROW_KEY}, digest binary, length long, keys array<long>"
         sketched = map_batches(texts.withColumn("digest", F.unhex(F.sha2("text", 224))), sketch, schema)
         return sketched.withColumn("row", F.monotonically_increasing_id())
 
