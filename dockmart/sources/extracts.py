@@ -68,10 +68,12 @@ def ingest_extract(
     records do not number ``records``, the sender's control total. Without one, the files are counted again.
 
     Where values may have ``line_breaks``, a record's start cannot be found from the middle of a file, so each
-    file is read by one task. Without them, a large file is split like any other.
+    file is read by one task, and all must end their lines alike. Without them, large files are split.
     """
     # Spark takes any field equal to nullValue for null, quoted or not. No field equals this one.
     options = _DIALECT | {"multiLine": line_breaks, "nullValue": uuid4().hex} | dialect
+    if line_breaks and "lineSep" not in options:
+        options["lineSep"] = _line_ending(spark, folder)
     checked = options | {"enforceSchema": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_raw_text"}
     extract = spark.read.options(**checked).schema(f"{layout.ddl}, _raw_text string").csv(folder)
     if records is None:
@@ -95,3 +97,9 @@ def land_order_lines(
 ) -> DataFrame:
     """Land the CSV extract of order lines in the folder ``source``, quarantining its bad records."""
     return ingest_extract(spark, source, ORDER_LINE_EXTRACT, target, records=records, line_breaks=line_breaks)
+
+
+def _line_ending(spark: SparkSession, folder: str) -> str:
+    """That of the first header. Left to detect it, Spark would turn a CRLF inside a value into an LF."""
+    header = spark.read.text(folder, lineSep="\n").first()
+    return "\r\n" if header and header["value"].endswith("\r") else "\n"

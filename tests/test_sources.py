@@ -75,7 +75,7 @@ def test_an_extract_keeps_every_value(spark: SparkSession, tmp_path: Path) -> No
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize(("line_breaks", "value"), [(True, "a\rb\nc\r"), (False, "a,b")])
+@pytest.mark.parametrize(("line_breaks", "value"), [(True, "a\rb\nc\r\nd\r"), (False, "a,b")])
 def test_lines_may_end_either_way(
     spark: SparkSession, tmp_path: Path, ending: str, line_breaks: bool, value: str
 ) -> None:
