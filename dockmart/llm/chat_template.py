@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import quote, unquote
 
 import numpy as np
 
-from dockmart.llm.vocabulary import load_tokenizer, vocabulary_size
+from dockmart.llm.text_codec import load_codec
 
-TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+MARKERS = TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
@@ -38,7 +39,7 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The template, with a tokenizer that loses nothing, such as a byte-level one.
+    """The template, with a tokenizer that loses nothing: a ``tokenizers`` file or a ``.tiktoken`` rank file.
 
     The two markers get the first ids beyond the tokenizer's own. The loss is taken on the texts of
     ``trained_role``, and with ``train_on_end`` also on the marker that ends them.
@@ -50,19 +51,20 @@ class ChatTemplate:
 
     def encode(self, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one turn, and for each whether the loss is taken on it."""
-        parts = [f"{quote(role)}\n", escape(text), "\n"]
-        encodings = load_tokenizer(self.tokenizer_path).encode_batch_fast(parts, add_special_tokens=False)
-        header, body, line_break = (encoding.ids for encoding in encodings)
-        start_id = vocabulary_size(self.tokenizer_path)
-        ids = np.array([start_id, *header, *body, start_id + 1, *line_break], np.int32)
-        mask, first = np.zeros(len(ids), bool), 1 + len(header)
-        mask[first : first + len(body) + self.train_on_end] = role == self.trained_role
+        header, footer = _around_text(self.tokenizer_path, role)
+        body = load_codec(self.tokenizer_path, MARKERS).encode(escape(text))
+        ids = np.array([*header, *body, *footer], np.int32)
+        mask = np.zeros(len(ids), bool)
+        mask[len(header) : len(header) + len(body) + self.train_on_end] = role == self.trained_role
         return ids, mask
 
     def decode(self, ids: Sequence[int]) -> str:
         """The formatted text that ``ids`` stand for."""
-        tokenizer, start_id = load_tokenizer(self.tokenizer_path), vocabulary_size(self.tokenizer_path)
-        ids = np.asarray(ids, np.int32)
-        opening, *marked = (run.tolist() for run in np.split(ids, np.flatnonzero(ids >= start_id)))
-        texts = ((TURN_START, TURN_END)[run[0] - start_id] + tokenizer.decode(run[1:], False) for run in marked)
-        return tokenizer.decode(opening, False) + "".join(texts)
+        return load_codec(self.tokenizer_path, MARKERS).decode(np.asarray(ids, np.int32))
+
+
+@lru_cache(maxsize=256)
+def _around_text(tokenizer_path: str, role: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """The ids before and after the text of a turn."""
+    codec = load_codec(tokenizer_path, MARKERS)
+    return (codec.first_marker, *codec.encode(f"{quote(role)}\n")), (codec.first_marker + 1, *codec.encode("\n"))

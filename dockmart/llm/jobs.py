@@ -25,7 +25,7 @@ from dockmart.llm.vocabulary import Vocabulary, tokenizer_file
 from dockmart.storage.workspace import materialize, new_folder
 
 DOCUMENT_TOKENIZER, END_ID = "word_bpe_49k.json", 2
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 # The weights that sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)

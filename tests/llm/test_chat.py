@@ -10,6 +10,7 @@ from dataclasses import replace
 from hashlib import sha256
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,22 @@ def test_any_roles_and_texts_survive_the_template(template: ChatTemplate, turns:
     assert parse_turns(template.decode([token for turn in turns for token in template.encode(*turn)[0]])) == turns
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(TRICKY, TRICKY)
+def test_both_kinds_of_tokenizer_file_give_the_same_turn(template: ChatTemplate, role: str, text: str) -> None:
+    other = ChatTemplate(tokenizer_file("byte_bpe_50k.json"))
+    ids, _ = template.encode(role, text)
+    assert other.decode(ids) == other.decode(other.encode(role, text)[0]) == template.decode(ids)
+    plain = f"{prose(len(text), 20)} {text.encode('ascii', 'ignore').decode()} déjà vu"
+    assert np.array_equal(other.encode(role, plain), template.encode(role, plain))
+
+
+@pytest.mark.parametrize("character", [" ", "\n", "a", "!"])
+def test_a_run_of_over_a_million_characters_survives(template: ChatTemplate, character: str) -> None:
+    turn = ("user", f"from {character * 1_100_000} to")
+    assert parse_turns(template.decode(template.encode(*turn)[0])) == [turn]
+
+
 def test_the_loss_is_on_the_assistants_text_alone(template: ChatTemplate) -> None:
     def trained(chosen: ChatTemplate, role: str) -> str:
         return chosen.decode([token for token, masked in zip(*chosen.encode(role, "\nSure.")) if masked])
