@@ -61,16 +61,14 @@ class NearDuplicates:
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that :meth:`classes` keeps, with all their columns."""
         kept = self._classified(docs).where("kept").select("row_key")
-        rows = docs.select(row_key(), whole_row()).join(kept.hint("shuffle_hash"), "row_key")
-        return first_per_key(rows, ["row_key"], [F.col("row_key")]).select("row.*")
+        return _join_each_once(docs.select(row_key(), whole_row()), kept).select("row.*")
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(row_key(), whole_text())
         with staging(docs.sparkSession) as stage:
             sketched = stage(self._sketched(texts))
             nodes = stage(first_per_key(sketched, ["digest"], [F.col("row")]).withColumnRenamed("row", "node"))
-            seats = self._circles(nodes, stage).hint("shuffle_hash")
-            members = stage(texts.join(seats, "row_key").drop("row_key"))
+            members = stage(_join_each_once(texts, self._circles(nodes, stage)).drop("row_key"))
             components = connected_components(self._links(_blocks(members).withColumn("component", F.col("node"))))
             by_digest = _with_components(nodes, components).select("digest", "component")
             crowded = members.where(F.col("blocks") > 1)
@@ -150,6 +148,11 @@ class NearDuplicates:
         return map_groups(needed, ["circle", "block"], link, "node long, other long")
 
 
+def _join_each_once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Join on ``row_key``. Repeats of a row are dropped before the shuffle, or they would all meet in one task."""
+    return first_per_key(rows, ["row_key"], [F.col("row_key")]).join(chosen.hint("shuffle_hash"), "row_key")
+
+
 def _drawn(choices: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("circle", "node", F.lit(draw)), choices)
 
