@@ -96,7 +96,7 @@ class QualityRules:
         """The rows of ``docs`` that pass, with all their columns. This costs one shuffle of them."""
         rejected = self.verdicts(docs).where(~F.col("kept")).select("row_key").distinct()
         rows = docs.select(row_key(*GROUP), whole_row())
-        return rows.join(rejected.hint("shuffle_hash"), "row_key", "left_anti").select("row.*")
+        return lookup(rows, rejected.hint("shuffle_hash"), ["row_key"], "left_anti").select("row.*")
 
     def sketches(self, counts: DataFrame) -> DataFrame:
         """A sketch per language, source and ``rule``, of all texts that pass the base rules.
