@@ -29,8 +29,9 @@ from dockmart.storage.workspace import new_folder, scratch_folder, staging
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 16 * 2**30
 
-# The fewest state stores that a stream starts with on a cluster.
-CLUSTER_STATE_STORES = 1024
+# The fewest state stores that a stream starts with on a cluster, and the most anywhere. Each task reports a
+# figure for every store of its query, so the size of a batch's reports grows with the square of their number.
+CLUSTER_STATE_STORES, MOST_STATE_STORES = 64, 256
 
 # How long a job waits on one of its queries before it looks at the next.
 _POLL_SECONDS = 5
@@ -126,7 +127,7 @@ def state_stores(spark: SparkSession) -> int:
     One machine never gains cores. A cluster may have hardly any when a stream starts, and thousands later.
     """
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, CLUSTER_STATE_STORES)
+    return min(cores if is_local(spark) else max(cores, CLUSTER_STATE_STORES), MOST_STATE_STORES)
 
 
 def upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:

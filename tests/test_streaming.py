@@ -144,7 +144,7 @@ def test_a_running_stream_sees_new_files_in_its_feed_and_its_static_tables(spark
     assert_rows(feed.read(), "prep_no", (2,), (3,))
 
 
-@pytest.mark.parametrize(("master", "cores", "stores"), [("local[2]", 2, 2), ("yarn", 2, 1024), ("yarn", 4000, 4000)])
+@pytest.mark.parametrize(("master", "cores", "stores"), [("local[2]", 2, 2), ("yarn", 2, 64), ("yarn", 4000, 256)])
 def test_a_cluster_that_starts_small_still_gets_many_state_stores(master: str, cores: int, stores: int) -> None:
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, defaultParallelism=cores))
     assert state_stores(session) == stores
