@@ -33,6 +33,11 @@ BATCH_BYTES = 16 * 2**30
 # figure for every store of its query, so the size of a batch's reports grows with the square of their number.
 CLUSTER_STATE_STORES, MOST_STATE_STORES = 64, 256
 
+# The session setting that names the number of state stores outright, even beyond those bounds.
+STATE_STORES_SETTING = "spark.dockmart.stateStores"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # How long a job waits on one of its queries before it looks at the next.
 _POLL_SECONDS = 5
 
@@ -89,7 +94,7 @@ class StreamJob:
         table.create_if_missing()
         writers = self.writers(Inputs(streams, static=lambda: Replica.of(spark, source)), table)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_stores(spark))}):
+        with _applied(spark, _query_settings(spark)):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", f"{target}/checkpoints/{name}").start()
                 for name, writer in writers.items()
@@ -150,14 +155,27 @@ def quarantine(rows: DataFrame, beside: Table, batch: int) -> None:
     Table(beside.spark, f"{beside.path}/quarantine", Layout.of(rows)).append(rows, batch)
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open, and the number of state stores.
+
+    A session's shuffle partitions grow with its data, so the stores follow them only up to their bound.
+    """
+    stores = min(int(spark.conf.get(_PARTITIONS, None) or state_stores(spark)), MOST_STATE_STORES)
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    return unset | {_PARTITIONS: spark.conf.get(STATE_STORES_SETTING, str(stores))}
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open. A query keeps the ones it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block. A query keeps the ones it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

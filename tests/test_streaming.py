@@ -18,8 +18,8 @@ from dockmart import Table
 from dockmart.jobs import STREAMS
 from dockmart.plans.yard.timeline import AT_GATE, GONE
 from dockmart.storage.files import Folder
-from dockmart.streaming.job import StreamJob, state_stores
-from tests.support import Rows, Tables, assert_matches_statement, assert_rows, write_rows
+from dockmart.streaming.job import STATE_STORES_SETTING, StreamJob, state_stores
+from tests.support import Rows, Tables, assert_matches_statement, assert_rows, settings, write_rows
 from tests.warehouse import NOON, announcement, at, header, line, movement, order_line, shipment, unit, yard_event
 
 
@@ -144,6 +144,18 @@ def test_a_running_stream_sees_new_files_in_its_feed_and_its_static_tables(spark
     assert_rows(feed.read(), "prep_no", (2,), (3,))
 
 
+@pytest.mark.parametrize(("named", "stores"), [({}, 2), ({STATE_STORES_SETTING: "3"}, 3)])
+def test_state_stores_do_not_grow_with_the_shuffle_partitions(
+    spark: SparkSession, empty: str, tmp_path: Path, monkeypatch: pytest.MonkeyPatch, named: dict, stores: int
+) -> None:
+    monkeypatch.setattr("dockmart.streaming.job.MOST_STATE_STORES", 2)
+    feed = Feed(spark, STREAMS["hourly_throughput"], empty, tmp_path)
+    with settings(spark, {"spark.sql.shuffle.partitions": "12", **named}):
+        assert_rows(feed.deliver(stock_movements=[movement(1), movement(2), movement(1)]), "movements", (2,))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    assert len(list(tmp_path.glob("table/checkpoints/figures/state/0/[0-9]*"))) == stores
+
+
 @pytest.mark.parametrize(("master", "cores", "stores"), [("local[2]", 2, 2), ("yarn", 2, 64), ("yarn", 4000, 256)])
 def test_a_cluster_that_starts_small_still_gets_many_state_stores(master: str, cores: int, stores: int) -> None:
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, defaultParallelism=cores))
