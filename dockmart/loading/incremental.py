@@ -215,10 +215,10 @@ class IncrementalLoad:
 def _contest(rows: DataFrame, competes: Column, spec: LoadSpec, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that no other beats on their key, and those that one does.
 
-    They are ranked by their key columns alone. The whole rows are shuffled once, and only if the losers are many.
+    They are ranked by their key columns alone. Only the losers' numbers are staged, since writing the whole rows
+    again costs more than joining them. They are shuffled only if the losers are many.
     """
     rivals = rows.where(competes)
     best = first_per_key(rivals, spec.key, [F.desc("updated_ts"), *spec.tie_break()])
-    beaten = stage(rivals.join(best, "_no", "left_anti").select("_no", F.lit(True).alias("_beaten")))
-    judged = stage(rows.join(beaten, "_no", "left"))
-    return judged.where(F.col("_beaten").isNull()), judged.where("_beaten")
+    beaten = stage(rivals.join(best, "_no", "left_anti").select("_no"))
+    return rows.join(beaten, "_no", "left_anti"), rows.join(beaten, "_no", "left_semi")

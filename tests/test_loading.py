@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dockmart import DayRange, Replica, Table
 from dockmart.functions.times import BEGINNING
@@ -113,6 +114,20 @@ def test_losers_are_kept_and_rows_without_a_key_are_always_inserted(
     assert_rows(load.conflicts.read(), "stock_id run", (1, 1), (3, 1), (1, 2), (3, 2))
 
 
+def test_rows_that_compete_are_staged_once_and_stored_once(
+    spark: SparkSession, tables: Tables, mart: str, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_note(writer: DataFrameWriter, path: str, **options: str) -> None:
+        write(writer, path, **options)
+        written.extend(row["stock_id"] for row in pq.read_table(path).to_pylist() if "stock_id" in row)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    result = IncrementalLoad(spark, STOCK_LOAD, mart).run(tables(item_master=ITEMS, stock_units=[unit(1), unit(2)]))
+    assert (result.inserted, result.set_aside, sorted(written)) == (1, 1, [1, 1, 2, 2])
+
+
 def test_a_rejected_row_moves_the_mark_but_beats_no_other(spark: SparkSession, tables: Tables, mart: str) -> None:
     source = tables(
         prep_headers=[header(2)],
