@@ -38,11 +38,11 @@ def merge_upsert(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Data
     Both have the same columns and at most one row per key that can match. A full outer join would shuffle
     every stored row. Here they only pass an anti-join, which needs no shuffle when the changes are few.
     """
-    written = _as_written(changes.select(*stored.columns), stored, rule)
+    written = as_written(changes.select(*stored.columns), stored, rule)
     return rule.meet(stored, written.select(*rule.key), "left_anti").union(written)
 
 
-def _as_written(changes: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
+def as_written(changes: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
     """The ``changes`` that take effect, with the values that they inherit from the rows they replace."""
     if not (rule.keep or rule.newer_by):
         return changes

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.operators.joins import with_keys_in
-from dockmart.operators.merge import MergeRule, merge_upsert
+from dockmart.operators.merge import MergeRule, as_written, merge_upsert
 from dockmart.storage.files import Folder
 from dockmart.storage.layout import Field, Layout
 from dockmart.storage.workspace import new_folder
@@ -122,7 +122,10 @@ class Table:
             return rule.meet(stored, changes.select(*rule.key), "left_semi")
 
         def merged(met: DataFrame | None) -> DataFrame:
-            return changes if met is None else merge_upsert(met, changes, rule)
+            if met is None:
+                return changes
+            # Unless age decides, every row that was met is replaced, so there are no survivors to look for.
+            return merge_upsert(met, changes, rule) if rule.newer_by else as_written(changes, met, rule)
 
         # A stored row that can win over its change is needed whole.
         self._change(affected, merged, notes, self.layout.names if rule.newer_by else [*rule.key, *rule.keep])

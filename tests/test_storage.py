@@ -86,6 +86,17 @@ def test_an_upsert_writes_only_its_own_rows(spark: SparkSession, table: Table) -
     assert (after.matched_rows, after.notes) == (1, {"run": 7})
 
 
+def test_an_upsert_writes_its_changes_in_one_pass(
+    spark: SparkSession, table: Table, monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture
+) -> None:
+    write_rows = table.write_rows
+    monkeypatch.setattr(table, "write_rows", lambda rows: rows.explain() or write_rows(rows))
+    table.upsert(frame(spark, (1, "new", "changed"), (5, "new", "five")), MergeRule(["id"], keep=["area"]))
+    plan = capsys.readouterr().out
+    assert plan.count("Join ") == 1 and "Union" not in plan
+    assert_same_rows(table.read().collect(), [(1, "a b", "changed"), *ROWS[1:], (5, "new", "five")])
+
+
 def test_replacing_by_condition_leaves_unknown_and_outside_rows(spark: SparkSession, table: Table) -> None:
     table.replace_where(F.col("area") == "a b", frame(spark, (7, "a b", "new"), (8, "other", "stray")))
     assert_same_rows(table.read().collect(), [(7, "a b", "new"), *ROWS[2:]])
