@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import SparkSession
 
 from dockmart.llm.frames import DamagedFile, FrameReader, FrameWriter
-from dockmart.llm.jobs import CHAT_TOKENIZER, token_frames
+from dockmart.llm.jobs import token_frames
 from dockmart.llm.token_store import TokenStore
 from dockmart.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpus import ODD_DOCS, Doc, frame, plain_ids, prose, unpacked
@@ -73,7 +73,7 @@ def test_a_cut_file_is_refused(length: int) -> None:
 @pytest.mark.parametrize("kind", ["by word", "whole texts and wide ids"])
 def test_odd_rows_come_back_in_order(spark: SparkSession, vocabulary: Vocabulary, tmp_path: Path, kind: str) -> None:
     if kind != "by word":
-        vocabulary = Vocabulary(tokenizer_file(CHAT_TOKENIZER), end_id=100_000)
+        vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json"), end_id=100_000)
     store = TokenStore(spark, str(tmp_path / "my störe"))
     store.write(frame(spark, ODD_DOCS), vocabulary, file_tokens=300)
 
