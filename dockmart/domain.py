@@ -14,6 +14,9 @@ PREP = [*SITE, *PREP_NUMBER]
 RECEIPT = [*SITE, "receipt_year", "receipt_no"]
 ITEM = ["activity", "sku"]
 
+# A prep's key for grouping and ranking. Sorts are fast only on their first column, and most rows share their depot.
+PREP_GROUPING = PREP[::-1]
+
 # What the source's fixed-width text columns hold when they are empty.
 BLANK = " "
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockmart.domain import BLANK, PREP, SITE
+from dockmart.domain import BLANK, PREP, PREP_GROUPING, SITE
 from dockmart.functions.choices import classify, none_null
 from dockmart.functions.measures import or_zero
 from dockmart.functions.text import printed_number
@@ -43,7 +43,7 @@ def with_billing_prep(headers: DataFrame, all_headers: DataFrame) -> DataFrame:
 
     That is the mother, one step up, or else the prep itself if it has children. Any other has none.
     """
-    children = rows_per_key(all_headers.where(names_mother()).select(*mother_prep()), PREP, "children")
+    children = rows_per_key(all_headers.where(names_mother()).select(*mother_prep()), PREP_GROUPING, "children")
 
     def billing(mothers: str, own: str) -> Column:
         return F.when(names_mother(), F.col(mothers)).when(F.col("children") > 0, F.col(own))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.domain import BLANK, ITEM, PREP, SITE
+from dockmart.domain import BLANK, ITEM, PREP, PREP_GROUPING, SITE
 from dockmart.functions.split_time import SplitTime
 from dockmart.operators.joins import lookup
 from dockmart.operators.ranking import first_per_key
@@ -31,7 +31,7 @@ def mother_rows(shipments: DataFrame) -> DataFrame:
 
 def child_shipments(shipments: DataFrame) -> DataFrame:
     """The shipment in force for each prep. A re-sent shipment is a new row with a higher id."""
-    return first_per_key(child_rows(shipments), PREP, [F.desc("shipment_id")])
+    return first_per_key(child_rows(shipments), PREP_GROUPING, [F.desc("shipment_id")])
 
 
 def mother_shipments(shipments: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE, MONTH_WINDOW, OWN_YARD
 from dockmart.domain import ITEM, PREP, SHIPPED, Site, Yard
+from dockmart.functions.choices import surely
 from dockmart.functions.periods import ChangeWindow
 from dockmart.functions.text import hash_key, joined, printed_number
 from dockmart.functions.times import latest_change, wall_clock
@@ -47,6 +48,12 @@ _CHANGES = ["change_ts", "last_change", "mother_change_ts", "child_change_ts", "
 # The columns by which a header refers to its order, truck, carrier and load.
 _REFERENCES = ["order_ref", "principal", "appointment", "carrier", *LOAD]
 
+# The columns of a line that the fact has no use for: how it was picked, and how it was replicated.
+_IDLE_IN_LINES = [
+    *("pick_type", "workshop", "pick_support", "pick_done", "pick_void", "pick_cc", "pick_yy", "pick_mm", "pick_dd"),
+    *("landed_ts", "deleted_ts"),
+]
+
 # The widths are those of the reporting table that the outbound load feeds.
 OUTBOUND_LAYOUT = Layout(
     (
@@ -118,7 +125,7 @@ def outbound_rows(spark: SparkSession, source: Source, *, site: Site = MAIN_SITE
 def outbound_rows_of(replica: Replica, preps: DataFrame, stage: Stage) -> DataFrame:
     """The outbound rows of just these ``preps``, which are distinct and staged. All large inputs are narrowed."""
     headers = stage(with_keys_in(MAIN_SITE.rows(replica["prep_headers"]), preps, PREP, unique=True))
-    own = _narrowed(replica, headers, stage)
+    own = _narrowed(replica, headers, MAIN_SITE, stage)
     resolved = _resolved(headers, *_messages_for(headers, replica["shipments"], MAIN_SITE), own, OWN_YARD)
     return _assembled(resolved, services_per_prep(headers, own, MAIN_SITE), own, MAIN_SITE)
 
@@ -153,7 +160,7 @@ def outbound_window(
         return outbound_rows(spark, replica, site=site, yard=yard)
     stage = partial(materialize, purpose="outbound-window")
     headers = stage(site.rows(replica["prep_headers"]).where(changed))
-    own = _narrowed(replica, headers, stage)
+    own = _narrowed(replica, headers, site, stage)
     in_window = own.replacing(**{table: own[table].where(changed) for table in ("prep_lines", "stock_units")})
     preps = _resolved(headers, *_messages_for(headers, replica["shipments"].where(changed), site), own, yard)
     return _assembled(preps, services_per_prep(headers, own, site), in_window, site)
@@ -171,14 +178,14 @@ def _preps_changed_since(replica: Replica, since: datetime, stage: Stage) -> Dat
         headers.where(changed),
         lines.where(changed),
         child_rows(MAIN_SITE.rows(shipments)),
-        with_keys_in(headers, keys, ["order_ref"], unique=True),
-        with_keys_in(lines, keys, ["line_no"], unique=True),
+        with_keys_in(headers.where(~surely(changed)), keys, ["order_ref"], unique=True),
+        with_keys_in(lines.where(~surely(changed)), keys, ["line_no"], unique=True),
     )
 
 
-def _narrowed(replica: Replica, headers: DataFrame, stage: Stage) -> Replica:
+def _narrowed(replica: Replica, headers: DataFrame, site: Site, stage: Stage) -> Replica:
     """What the outbound rows of ``headers`` draw on, but for messages. Its own headers are their children."""
-    lines = stage(with_keys_in(replica["prep_lines"], headers, PREP, unique=True))
+    lines = stage(with_keys_in(site.rows(replica["prep_lines"]).drop(*_IDLE_IN_LINES), headers, PREP, unique=True))
     children = with_keys_in(child_rows(replica["shipments"]), headers, PREP, unique=True)
     mothers = with_keys_in(mother_rows(replica["shipments"]), headers, ["order_ref"])
     split_off = children_of(headers, replica["prep_headers"])

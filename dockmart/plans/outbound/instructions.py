@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE
-from dockmart.domain import PREP, PREP_NUMBER, Site
+from dockmart.domain import PREP, PREP_GROUPING, PREP_NUMBER, Site
 from dockmart.functions.choices import as_flag, translate
 from dockmart.functions.measures import or_zero
 from dockmart.functions.text import texts_in_order
@@ -65,7 +65,7 @@ def services_per_prep(headers: DataFrame, replica: Replica, site: Site) -> DataF
     picked = site.rows(replica["prep_lines"]).where(F.col("picked_qty") > 0).select(*PREP, "sku")
     services = as_billing_prep(service_quantities(launched(site.rows(replica["order_lines"]))))
     codes = lookup(lookup(picked, preps, PREP, "inner"), services, [*BILLING_PREP, "order_ref", "sku"], "inner")
-    summary = codes.groupBy(*PREP).agg(
+    summary = codes.groupBy(*PREP_GROUPING).agg(
         F.count_distinct("vas_code").alias("vas_codes"), F.min("vas_code").alias("vas_code")
     )
     return with_cluster(summary, replica["code_lists"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.defaults import MAIN_SITE
-from dockmart.domain import PREP, PREP_NUMBER, SHIPPED, Site
+from dockmart.domain import PREP, PREP_GROUPING, PREP_NUMBER, SHIPPED, Site
 from dockmart.functions.choices import as_flag
 from dockmart.functions.measures import only, or_zero, total
 from dockmart.functions.split_time import SplitTime
@@ -34,7 +34,7 @@ def line_totals(replica: Replica, site: Site) -> DataFrame:
     """One row per prep of ``site`` that has lines of known items."""
     automated = (storage_entry()["prep_family"] == AUTOMATED_FAMILY).alias("automated")
     lines = with_item(site.rows(replica["prep_lines"]), replica["item_master"], "category", automated, how="inner")
-    totals = lines.groupBy(*PREP).agg(
+    totals = lines.groupBy(*PREP_GROUPING).agg(
         F.max(F.concat("owner", "quality")).alias("grade"),
         F.sum("ordered_qty").alias("ordered_qty"),
         total("ordered_qty", F.col("automated")).alias("automated_qty"),
@@ -71,7 +71,7 @@ def parcel_totals(replica: Replica, site: Site) -> DataFrame:
             F.max(only("change_ts", shipped)).alias("shipped_change"),
         )
     )
-    return parcels.groupBy(*PREP).agg(
+    return parcels.groupBy(*PREP_GROUPING).agg(
         *(total(stage).alias(f"{stage}_pieces") for stage in stages),
         *(F.count(only("parcel", F.col(stage).isNotNull())).alias(f"{stage}_parcels") for stage in stages),
         F.max("shipped_change").alias("shipped_change"),
